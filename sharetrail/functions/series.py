@@ -1,8 +1,8 @@
 """Trailing values read from a packed monthly series.
 
-A packed series is three columns, made by :func:`sharetrail.operators.series.pack_series`: ``<name>``, a map from month
-to number, and ``<name>_first`` and ``<name>_last``, its first and last month. Looking months up in the map gives what a
-window over a gapless table would give, without ever shuffling or sorting the filled-in rows.
+A packed series is three columns, made by :func:`sharetrail.operators.series.pack_series`: the map ``<name>_by_month``,
+and its first and last month, ``<name>_first`` and ``<name>_last``. Looking months up in the map gives what a window
+over a gapless table would give, without ever shuffling or sorting the filled-in rows.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ class MonthlySeries:
     """
 
     def __init__(self, name: str, since: Column | None = None) -> None:
-        self.values = F.col(name)
+        self.values = F.col(f"{name}_by_month")
         self.first = F.col(f"{name}_first")
         self.last = F.col(f"{name}_last")
         self._month = F.col("month")

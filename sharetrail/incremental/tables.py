@@ -22,7 +22,7 @@ from sharetrail.operators.monthly import combine_sums, measures_of
 from sharetrail.operators.series import Layout, unpack
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import DEFAULT_SETTINGS, FOCUS_PRODUCT, FeatureSettings
-from sharetrail.sources.store import Store
+from sharetrail.sources.store import Snapshot, Store
 
 
 class MaintainedTable(ABC):
@@ -33,7 +33,7 @@ class MaintainedTable(ABC):
         name: The name of the rows' table in the store.
         schema: The columns of the rows.
         keys: The columns that identify a row.
-        parameters: What the rows depend on besides the data. A store refuses updates made with other parameters.
+        parameters: What the rows depend on besides the data. A store that was built with others is refused.
     """
 
     def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], parameters: dict) -> None:
@@ -44,9 +44,7 @@ class MaintainedTable(ABC):
 
     def merge(self, increments: DataFrame, feed: str, sequence: int = 0) -> None:
         """Add the sums of new records, unless update ``sequence`` of ``feed``, or a later one, has been merged already."""
-        notes = self.store.latest().notes.get(self._name, {"parameters": self._parameters, "merged": {}})
-        if notes["parameters"] != self._parameters:
-            raise ValueError(f"{self._name} in {self.store.path} was built with {notes['parameters']}; use a new store")
+        notes = self._notes_in(self.store.latest())
         if sequence <= notes["merged"].get(feed, -1):
             return
         with self.store.commit() as draft:
@@ -67,9 +65,16 @@ class MaintainedTable(ABC):
         """The stored table, with what the latest merge did to each row: ``insert``, ``update`` or ``none``."""
         snapshot = self.store.latest()
         rows = snapshot.read(self._name, f"{self._schema}, change_type string, changed_in int")
-        is_fresh = F.col("changed_in") == snapshot.notes.get(self._name, {}).get("version")
+        is_fresh = F.col("changed_in") == self._notes_in(snapshot)["version"]
         return rows.withColumn("change_type", F.when(is_fresh, F.col("change_type")).otherwise("none")).drop("changed_in")
 
+    def _notes_in(self, snapshot: Snapshot) -> dict:
+        """The table's notes, after making sure that they were left by a run with the same parameters."""
+        notes = snapshot.notes.get(self._name, {"parameters": self._parameters, "merged": {}, "version": 0})
+        if notes["parameters"] != self._parameters:
+            raise ValueError(f"{self._name} in {self.store.path} was built with {notes['parameters']}; use a new store")
+        return notes
+
     @abstractmethod
     def _combine(self, sums: DataFrame) -> DataFrame:
         """Condense stacked sums to one row per key."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sharetrail.analytics.environment import AREA_MONTH, allergy_rates, monthly_weather
 from sharetrail.functions.dates import month_index
-from sharetrail.operators.regression import least_squares
+from sharetrail.operators.regression import least_squares, stable
 from sharetrail.runtime import checkpointed
 
 
@@ -13,7 +13,7 @@ def predict_rates(surveys: DataFrame, reports: DataFrame, held_out_months: int =
     """Every area and month with a weather report, with its measured and its predicted allergy rate.
 
     The rate is fitted on temperature, its square and rain, leaving out the last ``held_out_months``. A month without a
-    reading takes the area's latest earlier one, or else the mean of the fitted rows.
+    reading takes the area's latest earlier one, or else the mean of the months that are not left out.
     """
     up_to_now = Window.partitionBy("area_id").orderBy("date")
     warmth = F.last("mean_temp_c", ignorenulls=True).over(up_to_now)
@@ -22,6 +22,8 @@ def predict_rates(surveys: DataFrame, reports: DataFrame, held_out_months: int =
     months = checkpointed(monthly_weather(reports).withColumns(terms).join(allergy_rates(surveys), AREA_MONTH, "left"))
     last_month = F.lit(months.agg(F.max(month_index("date"))).first()[0]).cast("int")
     months = months.withColumn("held_out", month_index("date") > last_month - held_out_months)
+    usual = months.where("NOT held_out").agg(*(F.avg(name).alias(name) for name in terms)).first()
+    months = months.fillna({name: stable(usual[name] or 0.0) for name in terms})
     fit = least_squares(months.where("NOT held_out"), "allergy_rate", list(terms))
     predicted = F.least(F.greatest(fit.predict(), F.lit(0.0)), F.lit(1.0))
     return months.select(*AREA_MONTH, "allergy_rate", "held_out", predicted.alias("predicted_rate"))

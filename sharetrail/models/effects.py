@@ -53,7 +53,7 @@ def with_rival_contacts(features: DataFrame, rival_events: DataFrame) -> DataFra
     """
     packed = pack_series(monthly_events(rival_events, name="rival_events"), ["acct_id"], ["rival_events"])
     joined = features.join(packed, "acct_id", "left").withColumn("month", month_index("date"))
-    return joined.withColumn("rival_events", damped(MonthlySeries("rival_events").value())).drop("month")
+    return joined.select(*features.columns, damped(MonthlySeries("rival_events").value()).alias("rival_events"))
 
 
 def event_weights(features: DataFrame, months: int = 3) -> DataFrame:

@@ -39,13 +39,10 @@ class LinearFit:
     std_errors: np.ndarray
     constant: float
     constant_std_error: float
-    term_means: np.ndarray
 
     def predict(self) -> Column:
-        """The fitted value of a row. A missing term is taken at its mean."""
-        parts = zip(self.terms, self.term_means, self.coefficients, strict=True)
-        effects = (F.coalesce(term, F.lit(stable(mean))) * stable(slope) for term, mean, slope in parts)
-        return add_up(effects) + stable(self.constant)
+        """The fitted value of a row."""
+        return _linear(self.terms, self.coefficients, self.constant)
 
 
 def least_squares(rows: DataFrame, target: str, terms: Sequence[str]) -> LinearFit:
@@ -91,7 +88,6 @@ def _solve(terms: Sequence[str], row_count: int, means: np.ndarray, covariance:
         std_errors=np.sqrt(noise * np.abs(np.diag(inverse))),
         constant=float(means[-1] - coefficients @ means[:-1]),
         constant_std_error=float(np.sqrt(noise * (1 + means[:-1] @ inverse @ means[:-1]))),
-        term_means=means[:-1],
     )
 
 
@@ -106,5 +102,9 @@ def logistic_probability(rows: DataFrame, label: str, terms: Sequence[str], pena
         return F.lit((positives + 1) / (row_count + 2))
     vectors = training.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=penalty).fit(vectors)
-    log_odds = add_up(F.col(term) * stable(weight) for term, weight in zip(terms, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-(log_odds + stable(model.intercept))))
+    return 1 / (1 + F.exp(-_linear(terms, model.coefficients, model.intercept)))
+
+
+def _linear(terms: Sequence[str], coefficients: Sequence[float], constant: float) -> Column:
+    effects = (F.col(term) * stable(coefficient) for term, coefficient in zip(terms, coefficients, strict=True))
+    return add_up(effects) + stable(constant)

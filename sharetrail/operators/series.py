@@ -67,6 +67,6 @@ def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
 def _packed(measures: Sequence[str]) -> Iterator[Column]:
     for name in measures:
         present = f"FILTER (WHERE `{name}` IS NOT NULL)"
-        yield F.expr(f"map_from_entries(collect_list(struct(month, `{name}`)) {present}) AS `{name}`")
+        yield F.expr(f"map_from_entries(collect_list(struct(month, `{name}`)) {present}) AS `{name}_by_month`")
         yield F.expr(f"min(month) {present} AS `{name}_first`")
         yield F.expr(f"max(month) {present} AS `{name}_last`")

@@ -20,18 +20,27 @@ from sharetrail.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def application_session() -> SparkSession:
+    """The active session, or a new one on whichever master ``spark-submit`` was given."""
+    return SparkSession.getActiveSession() or _builder(_SESSION_DEFAULTS).getOrCreate()
+
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for one machine. On a cluster, pass the jobs the session that ``spark-submit`` provides instead."""
-    defaults = {
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("sharetrail")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    """A session for one machine. The jobs work with any session and need none of these settings."""
+    local = {"spark.sql.session.timeZone": "UTC", "spark.sql.shuffle.partitions": "8"}
+    return _builder(_SESSION_DEFAULTS | local | (settings or {})).master(f"local[{cores}]").getOrCreate()
+
+
+def _builder(settings: dict[str, str]) -> SparkSession.Builder:
+    return SparkSession.builder.appName("sharetrail").config(map=settings)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -7,13 +7,16 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetrail.plans.definitions import sql_definition
+from sharetrail.sources.filesystem import Folder
 from sharetrail.sources.tables import SCHEMAS
 
 ALIASES = [(1, "q", "Quandrivex"), (2, "q (old)", "Quandrivex"), (3, "p", "Plimsorin"), (4, "p.", "Plimsorin")]
@@ -124,3 +127,19 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in usual.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_version(version: int, *, published: bool) -> Iterator[None]:
+    """Expect the block to die just before, or just after, a store publishes a version."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> bool:
+        if int(name.removesuffix(".json")) != version:
+            return publish(folder, name, text)
+        if published:
+            publish(folder, name, text)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
