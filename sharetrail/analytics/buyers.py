@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sharetrail.functions.dates import month_date
 from sharetrail.functions.numbers import add_up, sum_or_zero
 from sharetrail.functions.series import MonthlySeries
-from sharetrail.operators.arranging import stack
+from sharetrail.operators.arranging import filter_in_place, stack
 from sharetrail.operators.monthly import buying_months, focus_and_rest, monthly_events, monthly_sales, monthly_units
 from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.series import Layout, pack_series, unpack, with_totals
@@ -62,9 +62,9 @@ def spikes(sales: DataFrame, months: int = 6, deviations: int = 3) -> DataFrame:
     total = add_up(map(F.col, prior))
     excess = F.col("unit_sales") * months - total
     scatter = add_up(_exact_square(F.col(name)) for name in prior) * months - _exact_square(total)
-    scored = series.where(excess > 0).withColumn("scatter", scatter)
+    scored = filter_in_place(series, excess > 0).withColumn("scatter", scatter)
     beyond = _exact_square(excess) * (months - 1) > F.col("scatter") * (months * deviations**2)
-    return scored.where((F.col("scatter") > 0) & beyond).select(
+    return filter_in_place(scored, (F.col("scatter") > 0) & beyond).select(
         "acct_id",
         "date",
         "unit_sales",

@@ -36,7 +36,8 @@ def join_area_months(rows: DataFrame, areas: DataFrame, conditions: DataFrame, h
     located = rows.join(areas.select("acct_id", "area_id"), "acct_id", how)
     salted = located.withColumn("_salt", F.pmod(F.xxhash64("acct_id"), F.lit(AREA_SALTS)).cast("int"))
     copies = conditions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AREA_SALTS - 1))))
-    return salted.join(copies, [*AREA_MONTH, "_salt"], how).drop("_salt")
+    # Spark's size estimate does not know about the copies, so it must not decide on a broadcast.
+    return salted.join(copies.hint("merge"), [*AREA_MONTH, "_salt"], how).drop("_salt")
 
 
 def with_local_conditions(features: DataFrame, areas: DataFrame, surveys: DataFrame, reports: DataFrame) -> DataFrame:

@@ -23,14 +23,16 @@ def window_sweep(
     """The trailing features under several settings. All are read from the same packed rows, at no further shuffle."""
     if not weight_lists or len({len(weights) for weights in weight_lists}) < len(weight_lists):
         raise ValueError("weight_lists must hold one or more lists, all of different lengths")
-    variants = []
+    measures, variants = {}, []
     for weights in weight_lists:
-        layout = feature_layout(FeatureSettings(focus_product, len(weights), len(weights), weights))
-        trailing = (layout.measures[name].alias(name) for name in TRAILING_MEASURES)
-        variants.append(F.struct(F.lit(len(weights)).alias("window_months"), *trailing))
+        window = len(weights)
+        layout = feature_layout(FeatureSettings(focus_product, window, window, weights))
+        measures |= {f"{name}_{window}": layout.measures[name] for name in TRAILING_MEASURES}
+        trailing = (F.col(f"{name}_{window}").alias(name) for name in TRAILING_MEASURES)
+        variants.append(F.struct(F.lit(window).alias("window_months"), *trailing))
     packed = histories(account_sums(sales, events, focus_product))
-    rows = unpack(packed, ["acct_id"], Layout(layout.first, layout.last, {"variants": F.array(*variants)}))
-    return rows.select("*", F.inline("variants")).select("window_months", "acct_id", "date", *TRAILING_MEASURES)
+    rows = unpack(packed, ["acct_id"], Layout(layout.first, layout.last, measures))
+    return rows.select("*", F.inline(F.array(*variants))).select("window_months", "acct_id", "date", *TRAILING_MEASURES)
 
 
 def sample_accounts(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

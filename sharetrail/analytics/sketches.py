@@ -91,12 +91,12 @@ def share_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 def heavy_accounts(sales: DataFrame, fraction: float = 0.001) -> DataFrame:
     """The accounts behind at least ``fraction`` of a product's sale records, and none behind less than half of that.
 
-    The frequent-items sketch never underestimates, and overestimates by at most 3.5 records in as many as it has slots.
-    It is sized to keep that below a quarter of ``fraction``.
+    The frequent-items sketch never underestimates. Tracking n accounts, it overestimates by less than 2.7 / n of all
+    records, which is kept below half of ``fraction``.
     """
     if not 2e-5 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0.00002 and 1, not {fraction!r}")
-    slots, most_reported = math.ceil(14 / fraction), math.ceil(2 / fraction)
+    slots, most_reported = math.ceil(6 / fraction), math.ceil(2 / fraction)
     partial = (
         sales.where("acct_id IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

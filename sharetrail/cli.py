@@ -77,6 +77,6 @@ def _run(spark: SparkSession, options: argparse.Namespace, job_arguments: dict)
         return
     store = Store(spark, options.output)
     if not any(name in job_arguments for name in _FOLDER_PARAMETERS):
-        store.publish_csv({options.job: result})
+        store.publish({options.job: result})
     for table, folders in store.latest().locations().items():
         print(f"{table}: {' '.join(folders)}")

@@ -1,40 +1,40 @@
 """A stored table of monthly units that follows redelivered files."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import month_start
 from sharetrail.functions.numbers import sum_or_zero, zero_if_null
-from sharetrail.incremental.history import VERSION, SalesHistory, current_versions
+from sharetrail.incremental.history import VERSION, SalesHistory, current_sales, stored_sales, superseded_versions
 from sharetrail.operators.arranging import stack
-from sharetrail.sources.store import Snapshot
+from sharetrail.operators.products import ProductDictionary
+from sharetrail.sources.store import Snapshot, Store
 
 KEYS = ["acct_id", "product_name", "date"]
 TABLE = "monthly_units"
 
 
-@dataclass(frozen=True)
 class MonthlyUnits:
-    """Units per account, product and month over all files of a history, kept in the same store as that history.
+    """Units per account, product and month over all delivered files.
 
-    A merge takes out what the replaced versions of files had put in and adds what the new ones bring. It shuffles and
-    writes only the keys that these files touch.
+    The store also holds the files' ``history``, which must take in deliveries only through :meth:`merge`. A merge takes
+    out what the replaced versions of files had put in and adds what the new ones bring, so it shuffles and writes only
+    the keys that these files touch.
     """
 
-    history: SalesHistory
+    def __init__(self, store: Store, dictionary: ProductDictionary) -> None:
+        self.store = store
+        self.history = SalesHistory(store, dictionary)
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Take in deliveries, and report each key whose units were inserted, updated or deleted."""
-        before = self.history.store.latest()
-        with self.history.store.commit() as draft:
+        before = self.store.latest()
+        with self.store.commit() as draft:
             arrived = self.history.ingest_into(draft, deliveries)
             if TABLE in before:
                 merged = _applied(_net_change(before, draft, arrived), before.read(TABLE))
             else:
-                current = draft.read("sales").join(current_versions(draft), VERSION, "left_semi")
-                merged = _sums(current.withColumn("sign", F.lit(1))).withColumn("old_unit_sales", F.lit(None).cast("bigint"))
+                merged = _sums(_signed(current_sales(draft), 1)).withColumn("old_unit_sales", F.lit(None).cast("long"))
             written = draft.upsert(TABLE, merged, KEYS, deleted=F.col("sale_count") == 0)
         old, new = F.col("old_unit_sales"), F.when(F.col("sale_count") > 0, F.col("unit_sales"))
         change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
@@ -44,7 +44,11 @@ class MonthlyUnits:
 
     def rows(self) -> DataFrame:
         """The stored table."""
-        return self.history.store.latest().read(TABLE).select(*KEYS, "sale_count", "unit_sales")
+        return self.store.latest().read(TABLE).select(*KEYS, "sale_count", "unit_sales")
+
+
+def _signed(sales: DataFrame, sign: int) -> DataFrame:
+    return sales.withColumn("sign", F.lit(sign))
 
 
 def _sums(signed_sales: DataFrame) -> DataFrame:
@@ -56,10 +60,10 @@ def _sums(signed_sales: DataFrame) -> DataFrame:
 
 
 def _net_change(before: Snapshot, after: Snapshot, arrived: DataFrame) -> DataFrame:
-    old_versions, new_versions = current_versions(before), current_versions(after)
-    retired = old_versions.join(new_versions, VERSION, "left_anti")
-    taken_out = before.read("sales").join(retired, VERSION, "left_semi").withColumn("sign", F.lit(-1))
-    put_in = arrived.join(new_versions, VERSION, "left_semi").withColumn("sign", F.lit(1))
+    superseded = superseded_versions(after)
+    retired = superseded.join(superseded_versions(before), VERSION, "left_anti")
+    taken_out = _signed(stored_sales(before).join(retired, VERSION, "left_semi"), -1)
+    put_in = _signed(arrived.join(superseded, VERSION, "left_anti"), 1)
     return _sums(stack([taken_out, put_in])).where("sale_count != 0 OR unit_sales != 0")
 
 

@@ -11,15 +11,16 @@ from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
 from sharetrail.runtime import run_together
-from sharetrail.sources.sales_files import parse_once, screen_parsed
+from sharetrail.sources.files import read_folder
+from sharetrail.sources.sales_files import SALES_PATTERN, parse, screen_parsed
 from sharetrail.sources.store import Draft, Snapshot, Store
 
 # The files of the first load have no delivery id. Inside the store they carry this one, which ranks below all others.
 FIRST_LOAD = -(2**63)
-
 VERSION = ["file_path", "delivery_id"]
-LEDGER_SCHEMA = "file_path string, delivery_id bigint, status string"
-SALES_SCHEMA = (
+
+_LEDGER_SCHEMA = "file_path string, delivery_id bigint, status string"
+_RECORDS_SCHEMA = (
     "file_path string, delivery_id bigint, acct_id string, product_name string, date date, unit_sales bigint, "
     "created_at timestamp_ntz, sales_month date"
 )
@@ -33,10 +34,10 @@ def as_first_load(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SalesHistory:
-    """Clean sales stored as Parquet by month, with a ledger of every delivery and a quarantine.
+    """Parsed records stored as Parquet by ``sales_month``, with a ledger of every delivery and a quarantine.
 
-    Rows are only ever appended. The ledger decides which version of a file counts, so replacing a file's rows, even by
-    none, takes one ledger entry and never a rewrite of old months.
+    Records are written once and only appended; those that are no sales have no month. The ledger decides which version
+    of a file counts, so replacing a file's rows, even by none, takes one ledger entry and no rewrite of old months.
     """
 
     store: Store
@@ -45,66 +46,98 @@ class SalesHistory:
     def ingest(self, deliveries: DataFrame, *, close_past_months: bool = False) -> None:
         """Take in a table of ``file_path``, ``delivery_id`` and ``content``, in any order and any number of times.
 
-        With ``close_past_months``, deliveries to :meth:`closed_paths` are entered as ``closed`` without being parsed.
+        With ``close_past_months``, deliveries to closed paths are entered in the ledger without being parsed. Closed
+        are the well-formed files of the first load whose names carry an earlier month than the latest among them.
         """
         with self.store.commit() as draft:
             self.ingest_into(draft, deliveries, close_past_months=close_past_months)
 
     def ingest_into(self, draft: Draft, deliveries: DataFrame, *, close_past_months: bool = False) -> DataFrame:
         """Do the work of :meth:`ingest` inside a larger commit, and return the sales that it appended."""
-        fresh, ignored = deliveries.select(*VERSION, "content"), []
+        fresh, entries = deliveries.select(*VERSION, "content"), []
         if "ledger" in draft:
-            ledger = draft.read("ledger")
-            fresh = fresh.join(ledger, VERSION, "left_anti")
+            fresh = fresh.join(_ledger(draft), VERSION, "left_anti")
             if close_past_months:
-                closed = _closed_paths(ledger)
-                ignored = [fresh.join(closed, "file_path", "left_semi").select(*VERSION, F.lit("closed").alias("status"))]
+                closed = _closed_paths(draft)
+                ignored = fresh.join(closed, "file_path", "left_semi")
+                entries.append(ignored.select(*VERSION, F.lit("closed").alias("status")))
                 fresh = fresh.join(closed, "file_path", "left_anti")
-        parsed = parse_once(fresh, self.dictionary)
-        screened = screen_parsed(parsed, tuple(VERSION))
-        entries = parsed.where("position IS NULL OR position = 0").select(*VERSION, "status")
-        by_month = screened.accepted.withColumn("sales_month", month_start("date")).hint("rebalance", "sales_month")
-        writes = [
-            lambda: draft.append("sales", by_month, partition_by=["sales_month"]),
-            lambda: draft.append("ledger", stack([entries, *ignored]), compact=lambda ledger: ledger.hint("rebalance")),
-            lambda: draft.append("quarantine", screened.rejected),
-        ]
-        return run_together(draft.spark, writes)[0]
+        sales_month = F.when(F.col("product_name").isNotNull(), month_start("date"))
+        parsed = parse(fresh, self.dictionary).withColumn("sales_month", sales_month)
+        records = draft.append("records", parsed.hint("rebalance", "sales_month"), partition_by=["sales_month"])
+        entries.append(records.where("position IS NULL OR position = 0").select(*VERSION, "status"))
+        rejected = screen_parsed(records.where("sales_month IS NULL"), VERSION).rejected
+        run_together(
+            draft.spark,
+            lambda: draft.append("ledger", stack(entries), compact=_evenly),
+            lambda: draft.append("quarantine", rejected),
+        )
+        return _only_sales(records)
+
+    def reload_folder(self, path: str) -> None:
+        """Take in a folder of loose files as it is now: all of it the first time, and then only what is not closed."""
+        snapshot = self.store.latest()
+        files = read_folder(snapshot.spark, path, SALES_PATTERN, unread=_closed_paths(snapshot))
+        self.ingest(files.withColumn("delivery_id", F.lit(snapshot.version or FIRST_LOAD).cast("bigint")))
+
+    def compact(self) -> None:
+        """Rewrite the records into one part, without superseded versions. This changes no result."""
+        with self.store.commit() as draft:
+            current = draft.read("records").join(superseded_versions(draft), VERSION, "left_anti")
+            draft.rewrite("records", current.hint("rebalance", "sales_month"))
+            draft.rewrite("quarantine", _evenly(draft.read("quarantine")))
 
     def sales(self) -> DataFrame:
         """The sales of the versions that count. ``delivery_id`` is null for those of the first load."""
-        snapshot = self.store.latest()
-        current = snapshot.read("sales", SALES_SCHEMA).join(current_versions(snapshot), VERSION, "left_semi")
-        return current.select("file_path", *SALE_COLUMNS, _public_id())
+        return current_sales(self.store.latest()).select("file_path", *SALE_COLUMNS, _public_id())
 
     def deliveries(self) -> DataFrame:
         """What became of each delivery: ``current``, ``superseded``, ``closed``, ``skipped`` or its kind of damage."""
         snapshot = self.store.latest()
-        counting = current_versions(snapshot).withColumn("counts", F.lit(True))
-        outcome = F.when(F.col("counts"), "current").when(F.col("status") == "ok", "superseded").otherwise(F.col("status"))
-        ledger = snapshot.read("ledger", LEDGER_SCHEMA).join(counting, VERSION, "left")
-        return ledger.select("file_path", _public_id(), outcome.alias("outcome"))
-
-    def closed_paths(self) -> DataFrame:
-        """The well-formed files of the first load whose names carry an earlier month than the latest among them."""
-        return _closed_paths(self.store.latest().read("ledger", LEDGER_SCHEMA))
+        superseded = superseded_versions(snapshot).withColumn("outcome", F.lit("superseded"))
+        outcome = F.coalesce("outcome", F.nullif(F.col("status"), F.lit("ok")), F.lit("current"))
+        entries = _ledger(snapshot).join(superseded, VERSION, "left")
+        return entries.select("file_path", _public_id(), outcome.alias("outcome"))
 
     def quarantine(self) -> DataFrame:
         """The malformed deliveries and refused records of all loads."""
         return self.store.latest().read("quarantine", QUARANTINE_SCHEMA)
 
 
-def current_versions(snapshot: Snapshot) -> DataFrame:
-    """For each path, the highest ``delivery_id`` among its well-formed deliveries."""
-    well_formed = snapshot.read("ledger", LEDGER_SCHEMA).where("status = 'ok'")
-    return well_formed.groupBy("file_path").agg(F.max("delivery_id").alias("delivery_id"))
+def stored_sales(snapshot: Snapshot) -> DataFrame:
+    """The sales of all stored versions of all files."""
+    return _only_sales(snapshot.read("records", _RECORDS_SCHEMA))
+
+
+def current_sales(snapshot: Snapshot) -> DataFrame:
+    """The sales of the versions that count. Superseded versions are few, so leaving them out rarely needs a shuffle."""
+    return stored_sales(snapshot).join(superseded_versions(snapshot), VERSION, "left_anti")
 
 
-def _closed_paths(ledger: DataFrame) -> DataFrame:
-    first_load = ledger.where((F.col("delivery_id") == FIRST_LOAD) & (F.col("status") == "ok"))
-    dated = first_load.select("file_path", F.regexp_extract("file_path", _FILE_MONTH, 1).alias("month")).where("month != ''")
+def superseded_versions(snapshot: Snapshot) -> DataFrame:
+    """The well-formed deliveries whose path has a well-formed one with a higher ``delivery_id``."""
+    well_formed = _ledger(snapshot).where("status = 'ok'")
+    latest = well_formed.groupBy("file_path").agg(F.max("delivery_id").alias("latest"))
+    return well_formed.join(latest, "file_path").where("delivery_id < latest").select(VERSION)
+
+
+def _ledger(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read("ledger", _LEDGER_SCHEMA)
+
+
+def _closed_paths(snapshot: Snapshot) -> DataFrame:
+    first_load = _ledger(snapshot).where((F.col("delivery_id") == FIRST_LOAD) & (F.col("status") == "ok"))
+    dated = first_load.withColumn("month", F.regexp_extract("file_path", _FILE_MONTH, 1)).where("month != ''")
     return dated.where(F.col("month") < dated.agg(F.max("month")).scalar()).select("file_path")
 
 
+def _only_sales(records: DataFrame) -> DataFrame:
+    return records.where("sales_month IS NOT NULL").select(*VERSION, *SALE_COLUMNS)
+
+
+def _evenly(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 def _public_id() -> Column:
     return F.nullif(F.col("delivery_id"), F.lit(FIRST_LOAD)).alias("delivery_id")

@@ -6,23 +6,22 @@ those; old records are never read again. Only rows that are new or have changed
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.analytics.contacts import daily_sums, followups
-from sharetrail.functions.numbers import zero_if_null
-from sharetrail.operators.arranging import stack
+from sharetrail.operators.arranging import filter_in_place, stack
 from sharetrail.operators.features import KEY_TYPES, AccountTable, histories
 from sharetrail.operators.monthly import combine_sums, measures_of
 from sharetrail.operators.series import Layout, unpack
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import DEFAULT_SETTINGS, FOCUS_PRODUCT, FeatureSettings
-from sharetrail.sources.store import Snapshot, Store
+from sharetrail.sources.store import Draft, Snapshot, Store
 
 
 class MaintainedTable(ABC):
@@ -40,33 +39,37 @@ class MaintainedTable(ABC):
         self.store = store
         self._name, self._schema, self._keys = name, schema, list(keys)
         self._sums_name = f"{name}_sums"
-        self._parameters = json.loads(json.dumps(parameters))
+        self._parameters = json.dumps(parameters)
 
     def merge(self, increments: DataFrame, feed: str, sequence: int = 0) -> None:
-        """Add the sums of new records, unless update ``sequence`` of ``feed``, or a later one, has been merged already."""
-        notes = self._notes_in(self.store.latest())
-        if sequence <= notes["merged"].get(feed, -1):
+        """Add the sums of new records, unless update ``sequence`` of ``feed``, or a later one, was merged before."""
+        if sequence <= self._notes_in(self.store.latest())["merged"].get(feed, -1):
             return
         with self.store.commit() as draft:
             stored = draft.read(self._sums_name) if self._sums_name in draft else None
             added = draft.append(self._sums_name, increments, compact=self._combine)
             if stored is None:
-                changed = self._build(added).withColumn("change_type", F.lit("insert"))
+                self._upsert(draft, self._build(added).withColumn("change_type", F.lit("insert")))
             else:
-                changed = self._restate(stored, added)
-            draft.upsert(self._name, changed.withColumn("changed_in", F.lit(draft.version)), self._keys)
-            draft.notes[self._name] = notes | {"merged": notes["merged"] | {feed: sequence}, "version": draft.version}
+                self._upsert(draft, self._restate(stored, added))
+            draft.notes[self._name]["merged"][feed] = sequence
 
     def rows(self) -> DataFrame:
         """The stored table."""
         return self.rows_with_changes().drop("change_type")
 
     def rows_with_changes(self) -> DataFrame:
-        """The stored table, with what the latest merge did to each row: ``insert``, ``update`` or ``none``."""
+        """The stored table, with what the latest update did to each row: ``insert``, ``update`` or ``none``."""
         snapshot = self.store.latest()
         rows = snapshot.read(self._name, f"{self._schema}, change_type string, changed_in int")
         is_fresh = F.col("changed_in") == self._notes_in(snapshot)["version"]
-        return rows.withColumn("change_type", F.when(is_fresh, F.col("change_type")).otherwise("none")).drop("changed_in")
+        change_type = F.when(is_fresh, F.col("change_type")).otherwise("none")
+        return rows.withColumn("change_type", change_type).drop("changed_in")
+
+    def _upsert(self, draft: Draft, changed: DataFrame) -> None:
+        draft.notes[self._name] = self._notes_in(draft) | {"version": draft.version}
+        stamped = changed.withColumn("changed_in", F.lit(draft.version))
+        draft.upsert(self._name, stamped, self._keys, deleted=F.col("change_type") == "delete")
 
     def _notes_in(self, snapshot: Snapshot) -> dict:
         """The table's notes, after making sure that they were left by a run with the same parameters."""
@@ -91,59 +94,67 @@ class MaintainedTable(ABC):
 class MaintainedAccountTable(MaintainedTable):
     """Market share, CRM activity or the feature table. Increments are the monthly sums that the table is built from.
 
-    Changes are found by evaluating the table's layout over an account's series both with and without the increments,
-    side by side in one row. The stored rows, which far outnumber the sums, are neither read nor shuffled.
+    Changes are found by evaluating the table's layout over an account's old and new series side by side, in one row.
+    The stored rows, which far outnumber the sums, are neither read nor shuffled.
     """
 
     def __init__(self, store: Store, table: AccountTable, settings: FeatureSettings = DEFAULT_SETTINGS) -> None:
         super().__init__(store, table.name, table.schema, list(KEY_TYPES), asdict(settings))
-        self._table, self.settings = table, settings
+        self._table, self._settings = table, settings
 
-    def catch_up(self, all_sums: DataFrame) -> None:
-        """Merge whatever the sums of a source that only grows hold beyond the stored ones. Does nothing if they agree."""
-        snapshot = self.store.latest()
+    def reconcile(self, all_sums: DataFrame) -> None:
+        """Bring a filled store in line with the sums of all records, when it is not known which of them are new.
+
+        Records may also have been corrected or withdrawn. Nothing is written if the stored sums agree.
+        """
         names = measures_of(all_sums)
-        stored = snapshot.read(self._sums_name, all_sums.schema.toDDL())
-        both = combine_sums(stack([all_sums, stored.withColumnsRenamed({name: f"old_{name}" for name in names})]))
-        gains = (
-            F.when(~F.equal_null(name, f"old_{name}"), F.col(name) - zero_if_null(f"old_{name}")).alias(name)
-            for name in names
-        )
-        increments = checkpointed(both.select("acct_id", "month", *gains).dropna(how="all", subset=names))
-        if not increments.isEmpty():
-            self.merge(increments, "catch_up", snapshot.version)
+        stored = self.store.latest().read(self._sums_name).withColumnsRenamed({name: f"old_{name}" for name in names})
+        both = checkpointed(combine_sums(stack([all_sums, stored])))
+        if not both.where(~_same_as_old(names)).isEmpty():
+            with self.store.commit() as draft:
+                draft.rewrite(self._sums_name, both.select(all_sums.columns).dropna(how="all", subset=names))
+                self._upsert(draft, self._differences(both))
 
     def _combine(self, sums: DataFrame) -> DataFrame:
         return combine_sums(sums)
 
     def _build(self, sums: DataFrame) -> DataFrame:
-        return self._table.build(histories(sums), self.settings)
+        return self._table.build(histories(sums), self._settings)
 
     def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         if "unit_sales" not in added.columns:
             # Only sales reach other accounts, through the market total.
             stored = _of_accounts_in(stored, added)
-        both = stack([stored.withColumns({f"old_{name}": F.col(name) for name in measures_of(stored)}), added])
-        old, new = self._table.layout(self.settings, "old_"), self._table.layout(self.settings, "")
-        same = reduce(and_, (value.eqNullSafe(old.measures[name]) for name, value in new.measures.items()))
-        change_type = F.when(~old.has_month(), "insert").when(~same, "update")
-        compared = Layout(new.first, new.last, {**new.measures, "change_type": change_type})
-        return unpack(histories(combine_sums(both)), ["acct_id"], compared).where("change_type IS NOT NULL")
+        also_as_old = stored.withColumns({f"old_{name}": F.col(name) for name in measures_of(stored)})
+        return self._differences(combine_sums(stack([also_as_old, added])))
+
+    def _differences(self, old_and_new_sums: DataFrame) -> DataFrame:
+        old, new = self._table.layout(self._settings, "old_"), self._table.layout(self._settings, "")
+        measures = {**new.measures, **{f"old_{name}": value for name, value in old.measures.items()}}
+        measures |= {"existed": old.has_month(), "exists": new.has_month()}
+        either = Layout(F.least(old.first, new.first), F.greatest(old.last, new.last), measures)
+        rows = unpack(histories(old_and_new_sums), ["acct_id"], either)
+        existed, exists = F.col("existed"), F.col("exists")
+        change_type = (
+            F.when(exists & ~existed, "insert")
+            .when(existed & ~exists, "delete")
+            .when(exists & ~_same_as_old(new.measures), "update")
+        )
+        changed = filter_in_place(rows, change_type.isNotNull())
+        return changed.select(*KEY_TYPES, *new.measures, change_type.alias("change_type"))
 
 
 class MaintainedFollowups(MaintainedTable):
     """The sales that follow each contact day. Increments are :func:`~sharetrail.analytics.contacts.daily_sums`."""
 
-    SCHEMA = (
-        "acct_id string, contact_date date, event_count bigint, sale_count bigint, unit_sales bigint, "
-        "first_sale_at timestamp_ntz"
-    )
-    KEYS = ("acct_id", "contact_date")
-
     def __init__(self, store: Store, focus_product: str = FOCUS_PRODUCT, within_days: int = 30) -> None:
+        schema = (
+            "acct_id string, contact_date date, event_count bigint, sale_count bigint, unit_sales bigint, "
+            "first_sale_at timestamp_ntz"
+        )
         parameters = {"focus_product": focus_product, "within_days": within_days}
-        super().__init__(store, "contact_followups", self.SCHEMA, self.KEYS, parameters)
-        self.focus_product, self._within_days = focus_product, within_days
+        super().__init__(store, "contact_followups", schema, ["acct_id", "contact_date"], parameters)
+        self._within_days = within_days
 
     def _combine(self, sums: DataFrame) -> DataFrame:
         return daily_sums(sums)
@@ -154,10 +165,14 @@ class MaintainedFollowups(MaintainedTable):
     def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         touched = _of_accounts_in(stored, added)
         new = self._build(daily_sums(stack([touched, added])))
-        values = F.struct(*new.drop(*self.KEYS).columns)
-        old = self._build(daily_sums(touched)).select(*self.KEYS, values.alias("old"))
-        changed = new.join(old, list(self.KEYS), "left").where(~values.eqNullSafe(F.col("old")))
-        return changed.withColumn("change_type", F.when(F.col("old").isNull(), "insert").otherwise("update")).drop("old")
+        values, old = F.struct(*new.drop(*self._keys).columns), F.col("old")
+        earlier = self._build(daily_sums(touched)).select(*self._keys, values.alias("old"))
+        changed = new.join(earlier, self._keys, "left").where(~values.eqNullSafe(old))
+        return changed.select(*new.columns, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"))
+
+
+def _same_as_old(names: Iterable[str]) -> Column:
+    return reduce(and_, (F.equal_null(name, f"old_{name}") for name in names))
 
 
 def _of_accounts_in(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ comparison would credit contacts with sales that were coming anyway. The estimat
 
 1. measures an account's units relative to its own mean, and compares the account only with itself;
 2. holds competitors' contacts, the local allergy level and the size of the whole market fixed;
-3. adds up what a contact does in its own month and the months after, with diminishing returns to many contacts;
+3. lets a contact act in its own month and the months after, with diminishing returns to many contacts;
 4. lets an account's response differ from the common one as far as its own months support that (empirical Bayes).
 
 It is causal only as far as nothing else moves an account's contacts and its sales together.
@@ -21,7 +21,7 @@ from sharetrail.models.effects import with_contact_lags, with_rival_contacts
 from sharetrail.operators.regression import LinearFit, least_squares, stable
 from sharetrail.runtime import checkpointed
 
-CONTROLS = ["rival_events", "allergy_level", "market_level"]
+TERMS = ["pressure", "rival_events", "allergy_level", "market_level"]
 # An account with fewer months says too little about its own response, and keeps the common one.
 MIN_OWN_MONTHS = 6
 
@@ -48,13 +48,15 @@ def estimate_uplift(
         levels: The result of :func:`allergy_levels`.
         effect_months: The months, its own included, in which a contact can have an effect.
     """
-    lagged, contacts = with_contact_lags(with_rival_contacts(features, rival_events), effect_months)
-    panel = checkpointed(_within_accounts(join_area_months(lagged, areas, levels), contacts))
-    fit = least_squares(panel, "relative_units", [*contacts, *CONTROLS])
-    accounts = checkpointed(_own_evidence(panel, fit, contacts))
+    rows = join_area_months(with_rival_contacts(features, rival_events), areas, levels)
+    lagged, contacts = with_contact_lags(rows, effect_months)
+    rows = lagged.withColumn("pressure", add_up(map(F.col, contacts)) / effect_months)
+    panel = checkpointed(_within_accounts(rows))
+    fit = least_squares(panel, "relative_units", TERMS)
+    accounts = checkpointed(_own_evidence(panel, fit))
     own_weight = _credibility(accounts)
     own_departure = zero_if_null(F.try_divide("agreement", "information"))
-    response = stable(fit.coefficients[:effect_months].sum()) + own_weight * own_departure
+    response = stable(fit.coefficients[0]) + own_weight * own_departure
     return accounts.select(
         "acct_id",
         "month_count",
@@ -66,12 +68,12 @@ def estimate_uplift(
     )
 
 
-def _within_accounts(rows: DataFrame, contacts: list[str]) -> DataFrame:
+def _within_accounts(rows: DataFrame) -> DataFrame:
     """Terms as deviations from the account's mean. ``relative_units`` is null in the months that cannot be fitted."""
     account = Window.partitionBy("acct_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    usable = F.col(contacts[-1]).isNotNull() & (F.col("all_product_unit_sales") > 0)
+    usable = F.col("pressure").isNotNull() & (F.col("all_product_unit_sales") > 0)
     rows = rows.withColumns({"units": F.greatest("unit_sales", F.lit(0)), "market_level": damped("all_product_unit_sales")})
-    fitted = {name: F.when(usable, F.col(name)) for name in ("units", *contacts, *CONTROLS)}
+    fitted = {name: F.when(usable, F.col(name)) for name in ("units", *TERMS)}
     units = fitted.pop("units")
     return rows.select(
         "acct_id",
@@ -82,10 +84,10 @@ def _within_accounts(rows: DataFrame, contacts: list[str]) -> DataFrame:
     )
 
 
-def _own_evidence(panel: DataFrame, fit: LinearFit, contacts: list[str]) -> DataFrame:
+def _own_evidence(panel: DataFrame, fit: LinearFit) -> DataFrame:
     """Per account, the sums that regress what the common fit leaves unexplained on the account's own contacts."""
     residual = F.col("relative_units") - fit.predict()
-    pressure = F.when(residual.isNotNull(), add_up(map(F.col, contacts)) / len(contacts))
+    pressure = F.when(residual.isNotNull(), F.col("pressure"))
     information = F.sum(pressure * pressure)
     telling = (F.count(residual) >= MIN_OWN_MONTHS) & (information > 1e-9)
     return panel.groupBy("acct_id").agg(

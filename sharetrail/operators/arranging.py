@@ -1,4 +1,4 @@
-"""Stacking and ordering of whole tables."""
+"""Stacking and ordering of whole tables, and control over where Spark evaluates an expression."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -21,6 +21,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but Spark applies it here instead of pushing it down.
+
+    That is better when pushing it would compute large expressions twice, or would keep another branch of the plan from
+    sharing the scan and shuffle below.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def by_account_and_date(rows: DataFrame) -> DataFrame:
     """Put each account's rows into one partition, next to each other and in date order.
 

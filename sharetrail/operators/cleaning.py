@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import loose_day_fault, parse_loose_day
+from sharetrail.operators.arranging import filter_in_place
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import Screened, quarantined, require_columns
 
@@ -39,8 +40,8 @@ def split_sales(resolved: DataFrame) -> Screened:
 
 def clean_events(records: DataFrame) -> DataFrame:
     """The records with an account and a real ``yyyy-M-d`` day, which becomes a date. Repeats and null types stay."""
-    typed = require_columns(records, EVENT_COLUMNS, "events").withColumn("date", parse_loose_day(F.col("date")))
-    return typed.where("acct_id IS NOT NULL AND date IS NOT NULL")
+    attributed = require_columns(records, EVENT_COLUMNS, "events").where("acct_id IS NOT NULL")
+    return filter_in_place(attributed.withColumn("date", parse_loose_day(F.col("date"))), F.col("date").isNotNull())
 
 
 def screen_events(records: DataFrame) -> Screened:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import month_index, month_start
 from sharetrail.functions.numbers import add_up, sum_or_zero
+from sharetrail.operators.arranging import filter_in_place
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import require_columns
 
@@ -59,18 +60,13 @@ def focus_and_rest(sales: DataFrame, focus_product: str, *more_keys: Column | st
 
 
 def of_known_accounts(sums: DataFrame) -> DataFrame:
-    """The monthly sums that belong to an account.
-
-    A plain test of ``acct_id`` would be pushed into the scan, which the market totals could then no longer share.
-    Tying the test to a sum keeps it above the shuffle.
-    """
-    units = F.when(F.col("acct_id").isNotNull(), F.col("unit_sales"))
-    return sums.where(units == F.col("unit_sales"))
+    """The monthly sums that belong to an account. The market totals can still share the scan behind them."""
+    return filter_in_place(sums, F.col("acct_id").isNotNull())
 
 
 def buying_months(sums: DataFrame) -> DataFrame:
     """The monthly sums in which an account bought more than it returned."""
-    return of_known_accounts(sums).where("unit_sales > 0")
+    return of_known_accounts(sums.where("unit_sales > 0"))
 
 
 def month_totals(sales: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,14 +94,15 @@ def _solve(terms: Sequence[str], row_count: int, means: np.ndarray, covariance:
 def logistic_probability(rows: DataFrame, label: str, terms: Sequence[str], penalty: float = 1e-3) -> Column:
     """Fit a logistic regression of a boolean ``label``, and return the expression for a row's probability.
 
-    If the rows do not show both outcomes there is nothing to learn, and every row gets their smoothed rate.
+    Equal rows are folded into one with a weight before the iterations, so with terms made from small counts their cost
+    hardly grows with the data. If the rows do not show both outcomes, every row gets their smoothed rate.
     """
-    training = checkpointed(rows.select(F.col(label).cast("double").alias("label"), F.array(*terms).alias("features")))
-    row_count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    cases = checkpointed(rows.groupBy(F.col(label).cast("double").alias("label"), *terms).count())
+    row_count, positives = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()
     if positives in (0, row_count):
         return F.lit((positives + 1) / (row_count + 2))
-    vectors = training.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=penalty).fit(vectors)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
+    model = estimator.fit(cases.withColumn("features", array_to_vector(F.array(*terms))))
     return 1 / (1 + F.exp(-_linear(terms, model.coefficients, model.intercept)))
 
 

@@ -52,8 +52,11 @@ def with_totals(rows: DataFrame, sums: DataFrame, *measures: str) -> DataFrame:
     The totals are a single row bounded by the calendar. As a scalar subquery they reach every task without a join.
     """
     names = [f"total_{measure}" for measure in measures]
-    totals = sums.groupBy("month").agg(*(F.sum(measure).alias(f"total_{measure}") for measure in measures))
-    return rows.withColumn("_totals", totals.agg(F.struct(*_packed(names))).scalar()).select("*", "_totals.*").drop("_totals")
+    # If sums of several sources are stacked, the filter lets Spark skip those that lack these measures.
+    relevant = sums.where(F.coalesce(*measures).isNotNull())
+    totals = relevant.groupBy("month").agg(*(F.sum(measure).alias(f"total_{measure}") for measure in measures))
+    packed = totals.agg(F.struct(*_packed(names))).scalar()
+    return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
 
 
 def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
@@ -66,7 +69,7 @@ def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
 
 def _packed(measures: Sequence[str]) -> Iterator[Column]:
     for name in measures:
-        present = f"FILTER (WHERE `{name}` IS NOT NULL)"
-        yield F.expr(f"map_from_entries(collect_list(struct(month, `{name}`)) {present}) AS `{name}_by_month`")
-        yield F.expr(f"min(month) {present} AS `{name}_first`")
-        yield F.expr(f"max(month) {present} AS `{name}_last`")
+        by_month = f"map_from_entries(collect_list(IF(`{name}` IS NULL, NULL, struct(month, `{name}`))))"
+        yield F.expr(f"{by_month} AS `{name}_by_month`")
+        yield F.expr(f"array_min(map_keys({by_month})) AS `{name}_first`")
+        yield F.expr(f"array_max(map_keys({by_month})) AS `{name}_last`")

@@ -1,4 +1,4 @@
-"""Jobs that build the feature table and its stages, and publish them as CSV.
+"""Jobs that build the feature table and its stages, and publish them, as CSV unless stated otherwise.
 
 They share three options. ``output_dir`` is the :class:`~sharetrail.sources.store.Store` in which the result replaces
 earlier output, next to a ``quarantine`` of the files and records that were set aside; without it, the output lasts only
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.operators import features, monthly
-from sharetrail.operators.arranging import by_account_and_date, stack, with_line_in_account
+from sharetrail.operators.arranging import stack, with_line_in_account
 from sharetrail.operators.cleaning import screen_events, screen_sales
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import Screened
@@ -46,7 +46,7 @@ def account_features_from_files(
     crm_files = read_files(spark, crm_path or f"{data_dir}/crm_files.parquet", "*.csv")
     dictionary = dictionary or Inputs(spark, data_dir).dictionary
     sales, events = run_together(
-        spark, [lambda: load_sales_files(sales_files, dictionary), lambda: load_crm_files(crm_files)]
+        spark, lambda: load_sales_files(sales_files, dictionary), lambda: load_crm_files(crm_files)
     )
     sums = features.account_sums(sales.accepted, events.accepted, settings.focus_product)
     packed = checkpointed(features.histories(sums))
@@ -66,15 +66,15 @@ def load_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 def load_crm_events(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Turn the field teams' CSV exports, each read by its own header, into one typed event table."""
+    """Turn the field teams' CSV exports, each read by its own header, into one typed Parquet table of events."""
     events = load_crm_files(Inputs(spark, data_dir).files("crm_files"))
-    return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict).read("events")
+    return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict, csv=False).read("events")
 
 
 def month_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Size the whole market: the units of all accounts and products in each month that has a sale."""
     totals = monthly.month_totals(Inputs(spark, data_dir).sales)
-    return Store(spark, output_dir).publish_csv({"month_totals": totals}).read("month_totals")
+    return Store(spark, output_dir).publish({"month_totals": totals}).read("month_totals")
 
 
 def market_share(
@@ -129,14 +129,17 @@ def export_sorted_features(
 
     The result is what the files hold, with each record's ``file_name`` and its ``line_in_account``.
     """
-    ordered = by_account_and_date(Inputs(spark, data_dir).features(settings))
-    written = Store(spark, output_dir).publish_csv({"account_features": ordered}).read("account_features")
+    # All rows of an account come from one packed row, so they share a partition, and thus a file, without a shuffle.
+    ordered = Inputs(spark, data_dir).features(settings).sortWithinPartitions("acct_id", "date")
+    written = Store(spark, output_dir).publish({"account_features": ordered}).read("account_features")
     located = written.withColumn("file_name", F.col("_metadata.file_name"))
     return with_line_in_account(located).select(*ordered.columns, "line_in_account", "file_name")
 
 
-def _publish(store: Store, tables: Mapping[str, DataFrame], inputs: Sequence[Screened], strict: bool) -> Snapshot:
+def _publish(
+    store: Store, tables: Mapping[str, DataFrame], inputs: Sequence[Screened], strict: bool, csv: bool = True
+) -> Snapshot:
     if strict:
         for screened in inputs:
             screened.enforce()
-    return store.publish_csv({**tables, "quarantine": stack(screened.rejected for screened in inputs)})
+    return store.publish({**tables, "quarantine": stack(screened.rejected for screened in inputs)}, csv=csv)

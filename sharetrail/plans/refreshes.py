@@ -12,7 +12,7 @@ from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
 from sharetrail.operators.arranging import stack
-from sharetrail.operators.features import ACCOUNT_FEATURES
+from sharetrail.operators.features import ACCOUNT_FEATURES, account_sums
 from sharetrail.operators.monthly import combine_sums, focus_and_rest, monthly_events
 from sharetrail.plans.inputs import Inputs
 from sharetrail.runtime import checkpointed
@@ -33,9 +33,8 @@ def delivery_outcomes(spark: SparkSession, data_dir: str, *, store_dir: str | No
 def sales_corrections_merge(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Merge redelivered files of any month into the stored monthly units, and report every key that changed."""
     inputs = Inputs(spark, data_dir)
-    store = Store(spark, store_dir)
-    units = MonthlyUnits(SalesHistory(store, inputs.dictionary))
-    if not store.latest().version:
+    units = MonthlyUnits(Store(spark, store_dir), inputs.dictionary)
+    if not units.store.latest().version:
         units.merge(as_first_load(inputs.files("sales_files")))
     return units.merge(inputs.files("sales_refreshes"))
 
@@ -45,21 +44,32 @@ def account_features_upsert(
 ) -> DataFrame:
     """Close a month: upsert it, and the sales that came late, into the stored feature table.
 
-    The cut-off is the start of the latest month that has a sale. An empty store is first filled with what was on record
-    before it. The result equals a full rebuild, and ``change_type`` says what the refresh did to each row.
+    The cut-off is the start of the latest month that has a sale. An empty store is filled with what was on record
+    before it, and all other records are then merged in as new arrivals. A store that an earlier run has filled is
+    reconciled with the tables. Either way the result equals a full rebuild, only changed rows are written, and
+    ``change_type`` says what happened to each row.
     """
     inputs = Inputs(spark, data_dir)
-    recorded = month_index(F.coalesce(F.to_date("created_at"), "date")).alias("recorded")
-    units = focus_and_rest(inputs.sales, settings.focus_product, recorded)
-    sums = checkpointed(stack([units, monthly_events(inputs.events).withColumn("recorded", F.col("month"))]))
     table = MaintainedAccountTable(Store(spark, store_dir), ACCOUNT_FEATURES, settings)
-    if not table.store.latest().version:
-        cut_off = sums.where("unit_sales IS NOT NULL").agg(F.max("month")).first()[0]
-        table.merge(combine_sums(sums.where(F.col("recorded") < F.lit(cut_off)).drop("recorded")), "before_cut_off")
-    table.catch_up(sums.drop("recorded"))
+    if table.store.latest().version:
+        table.reconcile(account_sums(inputs.sales, inputs.events, settings.focus_product))
+    else:
+        on_record, arrivals = _split_at_cut_off(inputs.sales, inputs.events, settings.focus_product)
+        table.merge(on_record, "before_cut_off")
+        table.merge(arrivals, "after_cut_off")
     return table.rows_with_changes()
 
 
+def _split_at_cut_off(sales: DataFrame, events: DataFrame, focus_product: str) -> tuple[DataFrame, DataFrame]:
+    """The monthly sums of what was recorded before the latest sales month, and of the rest, from a single scan."""
+    recorded = month_index(F.coalesce(F.to_date("created_at"), "date")).alias("recorded")
+    units = focus_and_rest(sales, focus_product, recorded)
+    sums = checkpointed(stack([units, monthly_events(events).withColumn("recorded", F.col("month"))]))
+    cut_off = sums.where("unit_sales IS NOT NULL").agg(F.max("month")).first()[0]
+    is_early = F.lit(False) if cut_off is None else F.col("recorded") < cut_off
+    return combine_sums(sums.where(is_early).drop("recorded")), combine_sums(sums.where(~is_early).drop("recorded"))
+
+
 def _reloaded_history(spark: SparkSession, data_dir: str, store_dir: str | None) -> SalesHistory:
     inputs = Inputs(spark, data_dir)
     history = SalesHistory(Store(spark, store_dir), inputs.dictionary)

@@ -57,7 +57,7 @@ def parsed_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the cleaned direct sales as CSV, replacing earlier output, and return what the files hold."""
-    return Store(spark, output_dir).publish_csv({"sales": Inputs(spark, data_dir).sales}).read("sales")
+    return Store(spark, output_dir).publish({"sales": Inputs(spark, data_dir).sales}).read("sales")
 
 
 def sales_with_month(spark: SparkSession, data_dir: str) -> DataFrame:

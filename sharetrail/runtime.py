@@ -46,17 +46,17 @@ def _builder(settings: dict[str, str]) -> SparkSession.Builder:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sharetrail-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
-    return Folder(spark, checkpoint_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}").path
+    return Folder(spark, checkpoint_root(spark)).make_temporary(f"sharetrail-{purpose}-{uuid.uuid4().hex}").path
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def staged(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -10,8 +10,9 @@ _UNUSED_NULL_SPELLING = "\x1f<null>\x1f"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write CSV files with headers into a new folder. Nulls are empty fields, empty texts are ``""``."""
-    frame.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    """Write one CSV file with a header per partition into a new folder. Null is an empty field, empty text ``""``."""
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 0}
+    frame.write.options(**_DIALECT, **verbatim).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:

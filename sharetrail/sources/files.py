@@ -1,13 +1,17 @@
 """Delivered files as a table of ``file_path`` and ``content``, one row per file."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.operators.validation import require_columns
 from sharetrail.runtime import small_frame
-from sharetrail.sources.filesystem import Folder
+from sharetrail.sources.filesystem import Folder, escape_pattern
 
 FILE_COLUMNS = ("file_path", "content")
+# The usual size of a Parquet row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -18,28 +22,37 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return read_folder(spark, path, pattern)
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+def read_folder(spark: SparkSession, path: str, pattern: str = "*", unread: DataFrame | None = None) -> DataFrame:
     """Read one file, or all files under a folder whose names match ``pattern``, as UTF-8 text.
 
-    Paths are relative to the folder. Like every Spark reader, this passes over names that start with ``_`` or ``.``.
+    Paths are relative to the folder. Files whose ``file_path`` is in ``unread`` are not even opened. Like every Spark
+    reader, this passes over names that start with ``_`` or ``.``.
     """
     folder = Folder(spark, path)
     depth = len([step for step in folder.path.split("/") if step]) - (0 if folder.exists() else 1)
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder.path)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    scan = reader.load(escape_pattern(folder.path))
+    listed = small_frame(spark, ((address,) for address in scan.inputFiles()), "address string")
+    listed = listed.withColumn("file_path", _below(F.col("address"), depth))
+    if unread is not None and not unread.isEmpty():
+        # This narrows down the list of names that Spark already holds in order to plan the scan.
+        listed = listed.join(unread, "file_path", "left_anti")
+        wanted = [escape_pattern(unquote(row.address)) for row in listed.collect()]
+        scan = reader.load(wanted) if wanted else scan.limit(0)
     filled = scan.select(
         _below(F.col("_metadata.file_path"), depth).alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
-    # The scan lists empty files but yields no row for them, and an empty delivery must not go unnoticed.
-    listed = small_frame(spark, ((address,) for address in scan.inputFiles()), "address string")
-    empty = listed.select(_below(F.col("address"), depth).alias("file_path")).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+    # The scan yields no row for an empty file, and an empty delivery must not go unnoticed.
+    empty = listed.join(filled, "file_path", "left_anti").select("file_path", F.lit("").alias("content"))
+    return filled.unionByName(empty)
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to parse when they come packed in a few Parquet files. Larger inputs stay put."""
+    """Give every core some files to parse if the table is too small for its scan to do so. Larger tables stay put."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if len(files.inputFiles()) < cores else files
+    size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return files.repartition(cores, "file_path") if size < cores * ROW_GROUP_BYTES else files
 
 
 def _below(address: Column, depth: int) -> Column:

@@ -1,10 +1,16 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """A path in the form that Spark's readers, which take every path for a pattern, match literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Spark's Hadoop client."""
 

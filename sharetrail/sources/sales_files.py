@@ -5,7 +5,9 @@ Every function takes a table of ``file_path`` and ``content`` or an earlier step
 such as ``delivery_id`` along.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.errors import MissingColumnError
@@ -18,6 +20,7 @@ from sharetrail.operators.validation import Screened, quarantined, require_colum
 from sharetrail.runtime import staged
 from sharetrail.sources.files import FILE_COLUMNS, read_files
 
+SALES_PATTERN = "*.json"
 MALFORMED = ["bad_wrapper", "bad_payload"]
 
 # How each known field of a record turns from a variant into a typed value.
@@ -38,7 +41,7 @@ def is_sales_path(path: Column) -> Column:
 
 def read_sales_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder, loose or packed into Parquet, that are read as sales files."""
-    return read_files(spark, path, "*.json").where(is_sales_path(F.col("file_path")))
+    return read_files(spark, path, SALES_PATTERN).where(is_sales_path(F.col("file_path")))
 
 
 def unwrap(files: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def unwrap(files: DataFrame) -> DataFrame:
     return with_column_once(files, "payload", strings).withColumn("payload", only_string)
 
 
-def decode(files: DataFrame, fields: tuple[str, ...] = SALE_COLUMNS) -> DataFrame:
+def decode(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """Replace each file's content by its ``status`` and, if that is ``ok``, its ``records``.
 
     The other statuses are ``skipped``, ``bad_wrapper`` and ``bad_payload``. A record holds each of ``fields`` as a
@@ -67,44 +70,48 @@ def decode(files: DataFrame, fields: tuple[str, ...] = SALE_COLUMNS) -> DataFram
     return parsed.withColumn("status", status).drop("content", "payload")
 
 
-def read_records(files: DataFrame, fields: tuple[str, ...] = SALE_COLUMNS) -> DataFrame:
+def read_records(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """One typed row per record of the well-formed files. A field that is absent or not of its form is null."""
     records = decode(files, fields).withColumn("record", F.explode("records"))
     return records.withColumns(_typed(fields)).drop("status", "records", "record")
 
 
-def parse_once(files: DataFrame, dictionary: ProductDictionary, *, require_fields: bool = False) -> DataFrame:
-    """Parse the files in a single pass and stage the outcome for any number of readers.
-
-    There is one row per record, with its name resolved, and one for each file without records. ``position`` counts a
-    file's records from 0 and is null in the latter.
+def parse(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
+    """Everything that one pass learns about the files: a row per record, and one for each file without any.
 
-    Raises:
-        MissingColumnError: If ``require_fields`` is set, and there are records but some field occurs in none.
+    Records are typed and their names resolved. ``position`` counts a file's records from 0, and ``absent_fields`` lists
+    the keys that a record lacks; both are null in the row of a file without records.
     """
     rows = decode(files).select("*", F.posexplode_outer("records").alias("position", "record"))
-    carried = Observation()
-    if require_fields:
-        has_key = {name: F.when(F.col("position") >= 0, F.col("record")[name].isNotNull()) for name in SALE_COLUMNS}
-        rows = rows.drop("records").observe(carried, *(F.bool_or(flag).alias(name) for name, flag in has_key.items()))
-    parsed = staged(dictionary.resolve(rows.withColumns(_typed(SALE_COLUMNS)).drop("records", "record")))
-    if require_fields and (missing := [name for name, seen in carried.get.items() if seen is False]):
-        raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")
-    return parsed
-
-
-def screen_parsed(parsed: DataFrame, origin: tuple[str, ...] = ("file_path",)) -> Screened:
-    """Split the result of :func:`parse_once` into clean sales and the files and records that are set aside."""
-    records = split_sales(parsed.where(F.col("position").isNotNull()).select(*origin, *SALE_COLUMNS, "raw_name"))
+    absent = F.concat_ws(",", *(F.when(F.col("record")[name].isNull(), name) for name in SALE_COLUMNS))
+    typed = rows.withColumns(_typed(SALE_COLUMNS) | {"absent_fields": F.when(F.col("position") >= 0, absent)})
+    return dictionary.resolve(typed.drop("records", "record"))
+
+
+def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) -> Screened:
+    """Split the result of :func:`parse` into clean sales and the files and records that are set aside."""
+    records = split_sales(parsed.where("position IS NOT NULL").select(*origin, *SALE_COLUMNS, "raw_name"))
     malformed = parsed.where(F.col("status").isin(MALFORMED))
     bad_files = quarantined(malformed, "sales", F.col("status"), F.col("file_path"), origin)
     return Screened(records.accepted, bad_files.unionByName(records.rejected))
 
 
 def load_sales_files(files: DataFrame, dictionary: ProductDictionary) -> Screened:
-    """The clean sales of a folder, each with its ``file_path``, and what had to be set aside."""
-    return screen_parsed(parse_once(files, dictionary, require_fields=True))
+    """The clean sales of a folder, each with its ``file_path``, and what had to be set aside.
+
+    The files are parsed once, and the outcome is staged for both results.
+
+    Raises:
+        MissingColumnError: If there are records, but some field occurs in none of them.
+    """
+    parsed = staged(parse(files, dictionary))
+    if parsed.where("absent_fields = ''").isEmpty():
+        # There are at most 31 ways to lack some of five fields.
+        shapes = [row.absent_fields.split(",") for row in parsed.select("absent_fields").dropna().distinct().collect()]
+        if missing := [name for name in SALE_COLUMNS if shapes and all(name in shape for shape in shapes)]:
+            raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")
+    return screen_parsed(parsed)
 
 
-def _typed(fields: tuple[str, ...]) -> dict[str, Column]:
+def _typed(fields: Sequence[str]) -> dict[str, Column]:
     return {name: _FIELDS[name](F.col("record")[name]) for name in fields}

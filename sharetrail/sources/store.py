@@ -11,6 +11,7 @@ whoever manages retention. A store has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,11 +25,13 @@ from sharetrail.errors import ConcurrentWriteError
 from sharetrail.operators.arranging import stack
 from sharetrail.runtime import run_together, scratch_folder, small_frame
 from sharetrail.sources.csv_files import read_csv, write_csv
-from sharetrail.sources.filesystem import Folder
+from sharetrail.sources.filesystem import Folder, escape_pattern
 
 # A table that can be compacted is rewritten into one part once it has more parts than this.
 MAX_PARTS = 16
 _DELETED = "_deleted"
+_PART = "part"
+_PART_NAME = re.compile(rf"(?:{_PART}=)?v(?P<version>\d{{8}})-[0-9a-f]{{12}}")
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,13 @@ class Snapshot:
         return stack([untouched.join(changes, list(table.keys), "left_anti"), newest]).select(untouched.columns)
 
     def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
+        patterns = [escape_pattern(folder) for folder in folders]
         if table.csv:
-            return read_csv(self.spark, folders, table.schema)
+            return read_csv(self.spark, patterns, table.schema)
+        reader = self.spark.read.schema(table.schema)
         if table.partition_by:
-            return stack(self.spark.read.schema(table.schema).parquet(folder) for folder in folders)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*patterns).drop(_PART)
+        return reader.parquet(*patterns)
 
 
 class Draft(Snapshot):
@@ -128,7 +133,9 @@ class Draft(Snapshot):
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
     def _add_part(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
-        part = f"v{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        # Spark reads several partitioned folders in one scan only if they look like partitions themselves.
+        prefix = f"{_PART}=" if table.partition_by else ""
+        part = f"{prefix}v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self._path}/{name}/{part}"
         if table.csv:
             write_csv(rows, folder)
@@ -163,22 +170,20 @@ class Store:
         if not self._manifests.publish_text(_manifest_name(draft.version), draft.manifest()):
             raise ConcurrentWriteError(f"version {draft.version} of {self.path} was published by another writer")
 
-    def publish_csv(self, tables: Mapping[str, DataFrame]) -> Snapshot:
-        """Write tables as CSV side by side, and let them replace the earlier ones in one step."""
+    def publish(self, tables: Mapping[str, DataFrame], *, csv: bool = True) -> Snapshot:
+        """Write tables side by side, as CSV or else Parquet, and let them replace the earlier ones in one step."""
         with self.commit() as draft:
-            run_together(self.spark, [partial(draft.replace, name, rows, csv=True) for name, rows in tables.items()])
+            run_together(self.spark, *(partial(draft.replace, name, rows, csv=csv) for name, rows in tables.items()))
         return draft
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions and abandoned runs, which the newest version does not need."""
+        """The folders of earlier versions and abandoned runs. Those of a run still under way are not among them."""
         latest = self.latest()
-        unpublished = f"v{latest.version + 1:08d}"
-        return [
-            folder
-            for name, needed in latest.locations().items()
-            for part in Folder(self.spark, f"{self.path}/{name}").names()
-            if "v" <= part < unpublished and (folder := f"{self.path}/{name}/{part}") not in needed
-        ]
+        published = []
+        for name in latest.locations():
+            parts = filter(None, map(_PART_NAME.fullmatch, Folder(self.spark, f"{self.path}/{name}").names()))
+            published += [f"{self.path}/{name}/{part[0]}" for part in parts if int(part["version"]) <= latest.version]
+        return sorted(set(published).difference(*latest.locations().values()))
 
     def _open[Kind: Snapshot](self, kind: type[Kind], advance: int) -> Kind:
         version = self._latest_version()

@@ -1,10 +1,9 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetrail.operators.validation import require_columns
+from sharetrail.sources.filesystem import escape_pattern
 
 _EVENTS = {"acct_id": "string", "event_type": "string", "date": "string"}
 _FILES = {"file_path": "string", "content": "string"}
@@ -43,7 +42,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its stored schema, since a declared one would turn a missing column into nulls."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    return conform(spark.read.parquet(f"{escape_pattern(data_dir)}/{name}.parquet"), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,5 +53,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # By default Spark passes over files that are a week older than the newest one, as copied files may well be.
     reader = reader.option("maxFileAge", "36500d")
     # A stream refuses a path that names a single file, but takes a pattern that matches it.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_pattern(data_dir)}/{{{name}.parquet}}")

@@ -56,6 +56,14 @@ def sales_file(*records: object) -> str:
     return json.dumps([json.dumps(records)])
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> Path:
+    """Write loose files, given by their paths inside the folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content, encoding="utf-8", newline="")
+    return folder
+
+
 def add_rows(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     """Add one more file to a table."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])

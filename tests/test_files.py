@@ -18,7 +18,7 @@ from sharetrail.runtime import small_frame
 from sharetrail.sources import crm_files, sales_files
 from sharetrail.sources.files import read_folder
 from sharetrail.sources.store import Store
-from tests.helpers import assert_rows, month, record, sales_file
+from tests.helpers import assert_rows, month, record, sales_file, write_files
 
 GOOD = sales_file(record())
 CRM = "date,acct_id,event_type\n2021-1-5,A,call\n"
@@ -29,13 +29,6 @@ def files_of(spark, contents):
     return small_frame(spark, rows, "file_path string, content string")
 
 
-def write_files(folder: Path, contents: dict[str, str]) -> Path:
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(content, encoding="utf-8", newline="")
-    return folder
-
-
 def test_only_exactly_one_array_of_objects_in_exactly_one_string_is_well_formed(spark):
     bad_wrappers = ["", "[]", '["[]"', '["[]",]', '["[]", "[]"]', '["[]", null]', ' ["[]"]', '[ "[]"]', "['[]']"]
     bad_wrappers += [f"{GOOD}{tail}" for tail in ("x", "]", ",", GOOD, f",{GOOD}", '],"mark":"1"}')]

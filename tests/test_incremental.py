@@ -1,5 +1,7 @@
 """Stored tables end up equal to a full rebuild, however their updates are cut up, repeated or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from sharetrail.incremental.corrections import MonthlyUnits
@@ -19,7 +21,9 @@ from tests.helpers import (
     sale,
     sales_file,
     stopping_at_version,
+    write_files,
 )
+from tests.samples import awkward_tables
 
 JANUARY, FEBRUARY, MARCH = (f"sales-{month(number)}.json" for number in (1, 2, 3))
 # The cut-off contents are made up for these tests.
@@ -61,6 +65,26 @@ def test_closed_files_stay_and_open_ones_are_replaced_wholly(spark, data, store_
     )
 
 
+def test_reloading_a_folder_does_not_touch_closed_files(spark, data, store_dir, tmp_path):
+    inbox = write_files(tmp_path / "inbox [1]", dict(FIRST_LOAD))
+    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    history.reload_folder(str(inbox))
+    write_files(inbox, {JANUARY: CUT_OFF, FEBRUARY: sales_file(record(number=2, units=7)), "50% new.json": ""})
+    history.reload_folder(str(inbox))
+    reloaded = [(FEBRUARY, 1, "current"), (MARCH, 1, "bad_wrapper"), ("50% new.json", 1, "bad_wrapper")]
+    assert_rows(history.deliveries().dropna(), reloaded)
+    assert_rows(history.sales().select("unit_sales"), [(1,), (0,), (7,)])
+
+
+def test_history_is_stored_by_month_and_survives_compaction(spark, data, store_dir):
+    before = refreshes.sales_history_reload(spark, data, store_dir=store_dir).collect()
+    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    history.compact()
+    assert_rows(history.sales(), before)
+    (part,) = history.store.latest().locations()["records"]
+    assert {path.name for path in Path(part).iterdir()} >= {"sales_month=2021-01-01", "sales_month=2021-03-01"}
+
+
 def test_corrections_are_reported_and_applied_once(spark, data, store_dir):
     assert_rows(
         refreshes.sales_corrections_merge(spark, data, store_dir=store_dir).drop("product_name"),
@@ -75,10 +99,10 @@ def test_corrections_are_reported_and_applied_once(spark, data, store_dir):
     add_rows(data, "sales_refreshes", [(0, JANUARY, sales_file()), (7, FEBRUARY, sales_file(record("A", "q", 2, 5)))])
     later = refreshes.sales_corrections_merge(spark, data, store_dir=store_dir)
     assert_rows(later.drop("product_name"), [("A", month(2), None, 5, "insert")])
-    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
-    stored = MonthlyUnits(history).rows().drop("product_name")
+    units = MonthlyUnits(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    stored = units.rows().drop("product_name")
     assert_rows(stored, [("A", month(1), 1, 10), ("A", month(2), 1, 5), ("A", month(3), 2, 6)])
-    assert_rows(history.quarantine().select("file_path", "reason"), [(MARCH, "bad_wrapper")] * 2)
+    assert_rows(units.history.quarantine().select("file_path", "reason"), [(MARCH, "bad_wrapper")] * 2)
 
 
 @pytest.mark.parametrize("job", ["sales_history_reload", "sales_corrections_merge", "account_features_upsert"])
@@ -111,6 +135,13 @@ def test_monthly_refreshes_write_only_what_changed(spark, data_folder, store_dir
     assert spark.read.parquet(Store(spark, store_dir).latest().locations()["account_features"][-1]).count() == 3
 
 
+def test_a_refresh_follows_withdrawn_records_too(spark, awkward_data, data_folder, store_dir):
+    refreshes.account_features_upsert(spark, awkward_data, store_dir=store_dir)
+    fewer = data_folder(**awkward_tables(seed=4, size=150))
+    table = refreshes.account_features_upsert(spark, fewer, store_dir=store_dir)
+    assert_matches(table.drop("change_type"), expected(fewer, "account_features"))
+
+
 def test_a_store_refuses_other_settings_than_it_was_built_with(spark, data_folder, store_dir):
     data = data_folder(sale_records=[sale("A", "q", 1, 1)], crm_events=[event("A", 1)])
     refreshes.account_features_upsert(spark, data, store_dir=store_dir)

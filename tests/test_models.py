@@ -108,7 +108,6 @@ def test_propensity_ranks_held_out_buyers(spark, medium_data):
     tested = rows.dropna().astype({"bought_next": bool})
     buyers, others = tested.bought_next.sum(), (~tested.bought_next).sum()
     area = (tested.probability.rank()[tested.bought_next].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
-    print("AUC", area)
     assert area >= 0.68
     assert ((tested.probability - tested.bought_next) ** 2).mean() < tested.bought_next.var(ddof=0)
 

@@ -24,24 +24,24 @@ def test_csv_reads_back_exactly(spark, store):
     rows = [(text, -(2**63), 1 / 3e7, date(1, 1, 1), datetime(1582, 10, 10, 1, 2, 3, 456789), text) for text in texts]
     rows.append((None,) * 6)
     frame = small_frame(spark, rows, "a string, b bigint, c double, d date, e timestamp_ntz, f string")
-    assert sorted(map(tuple, store.publish_csv({"t": frame}).read("t").collect()), key=repr) == sorted(rows, key=repr)
+    assert sorted(map(tuple, store.publish({"t": frame}).read("t").collect()), key=repr) == sorted(rows, key=repr)
 
 
 def test_a_failed_run_leaves_all_earlier_tables_in_place(spark, store):
-    store.publish_csv({"a": spark.range(1), "b": spark.range(2)})
+    store.publish({"a": spark.range(1), "b": spark.range(2)})
     failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("stopped")).alias("id"))
     with pytest.raises(Exception, match="stopped"):
-        store.publish_csv({"a": spark.range(7), "b": failing})
+        store.publish({"a": spark.range(7), "b": failing})
     assert [store.latest().read(name).count() for name in "ab"] == [1, 2]
-    store.publish_csv({"a": spark.range(7), "b": spark.range(8)})
+    store.publish({"a": spark.range(7), "b": spark.range(8)})
     assert [store.latest().read(name).count() for name in "ab"] == [7, 8]
 
 
 def test_replacing_removes_nothing_and_lists_what_is_no_longer_needed(spark, store):
-    earlier = store.publish_csv({"t": spark.range(1)})
+    earlier = store.publish({"t": spark.range(1)})
     bystander = Path(store.path, "t", "notes.txt")
     bystander.write_text("kept")
-    store.publish_csv({"t": spark.range(2)})
+    store.publish({"t": spark.range(2)})
     assert earlier.read("t").count() == 1 and bystander.exists()
     assert store.superseded() == earlier.locations()["t"]
 
@@ -49,7 +49,7 @@ def test_replacing_removes_nothing_and_lists_what_is_no_longer_needed(spark, sto
 def test_the_slower_of_two_writers_is_told(spark, store):
     with pytest.raises(ConcurrentWriteError), store.commit() as draft:
         draft.replace("t", spark.range(1))
-        store.publish_csv({"t": spark.range(2)})
+        store.publish({"t": spark.range(2)})
     assert store.latest().read("t").count() == 2
 
 
