@@ -1,5 +1,5 @@
 """Reports and studies as functions of DataFrames.
 
-Throughout, ``sales`` and ``events`` are the results of :mod:`sharetrail.operators.cleaning`, ``records`` are rows before
-cleaning, and ``features`` is the result of :func:`sharetrail.operators.features.account_features`.
+Throughout, ``sales`` and ``events`` are the results of :mod:`sharetrail.operators.cleaning`, ``records`` are rows
+before cleaning, and ``features`` is the result of :func:`sharetrail.operators.features.account_features`.
 """

@@ -9,21 +9,14 @@ from sharetrail.functions.series import MonthlySeries
 from sharetrail.operators.arranging import filter_in_place, stack
 from sharetrail.operators.monthly import buying_months, focus_and_rest, monthly_events, monthly_sales, monthly_units
 from sharetrail.operators.ranking import running_totals
-from sharetrail.operators.series import Layout, pack_series, unpack, with_totals
+from sharetrail.operators.series import Layout, fill_months, pack_series, unpack, with_totals
 from sharetrail.settings import FOCUS_PRODUCT, require_positive
 
 
 def gapless_sales(sales: DataFrame) -> DataFrame:
     """Sale counts and units of each account and product, in every month from the pair's first sale to its last."""
     keys = ["acct_id", "product_name"]
-    sums = monthly_sales(sales.where("acct_id IS NOT NULL"), *keys)
-    units = MonthlySeries("unit_sales")
-    measures = {
-        "month_number": F.col("month") - units.first + 1,
-        "sale_count": MonthlySeries("sale_count").value(),
-        "unit_sales": units.value(),
-    }
-    return unpack(pack_series(sums, keys, ["sale_count", "unit_sales"]), keys, Layout(units.first, units.last, measures))
+    return fill_months(monthly_sales(sales.where("acct_id IS NOT NULL"), *keys), keys)
 
 
 def volume_deciles(sales: DataFrame) -> DataFrame:

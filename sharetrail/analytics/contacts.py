@@ -40,21 +40,23 @@ def carryover(events: DataFrame, retention: float = 0.5) -> DataFrame:
 
     def add_month(steps: Column, entry: Column) -> Column:
         previous = F.try_element_at(steps, F.lit(-1))
-        left_over = zero_if_null(previous["level"] * F.pow(float(retention), entry["key"] - previous["month"]))
-        step = [entry["key"].alias("month"), entry["value"].alias("events"), (entry["value"] + left_over).alias("level")]
-        return F.array_append(steps, F.struct(*step))
+        month, count = entry["key"], entry["value"]
+        left_over = zero_if_null(previous["level"] * F.pow(float(retention), month - previous["month"]))
+        step = F.struct(month.alias("month"), count.alias("events"), (count + left_over).alias("level"))
+        return F.array_append(steps, step)
 
     counts = monthly_events(events)
+    oldest_first = F.sort_array(F.map_entries(MonthlySeries("sum_events").values))
     no_steps = F.array().cast("array<struct<month: int, events: bigint, level: double>>")
     packed = with_totals(pack_series(counts, ["acct_id"], ["sum_events"]), counts, "sum_events").select(
         "acct_id",
-        F.aggregate(F.sort_array(F.map_entries(MonthlySeries("sum_events").values)), no_steps, add_month).alias("steps"),
+        F.aggregate(oldest_first, no_steps, add_month).alias("steps"),
         MonthlySeries("total_sum_events").last.alias("end"),
     )
     contact_months = packed.select("*", F.posexplode("steps").alias("place", "step"))
     step, since = F.col("step"), F.col("months_since_contact")
-    quiet_until = F.coalesce(F.get("steps", F.col("place") + 1)["month"] - 1, F.col("end"))
-    months = contact_months.withColumn("months_since_contact", F.explode(F.sequence(F.lit(0), quiet_until - step["month"])))
+    quiet_months = F.coalesce(F.get("steps", F.col("place") + 1)["month"] - 1, F.col("end")) - step["month"]
+    months = contact_months.withColumn("months_since_contact", F.explode(F.sequence(F.lit(0), quiet_months)))
     return months.select(
         "acct_id",
         month_date(step["month"] + since).alias("date"),
@@ -64,8 +66,10 @@ def carryover(events: DataFrame, retention: float = 0.5) -> DataFrame:
     )
 
 
-def share_of_voice(events: DataFrame, rival_events: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Own and competitors' monthly contacts from an account's first to its last of either, and the own trailing part."""
+def share_of_voice(
+    events: DataFrame, rival_events: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Own and competitors' monthly contacts, from an account's first to its last of either, and the own part."""
     counts = stack([monthly_events(events, name="own"), monthly_events(rival_events, name="rival")])
     first = F.least(MonthlySeries("own").first, MonthlySeries("rival").first)
     own, rival = MonthlySeries("own", since=first), MonthlySeries("rival", since=first)
@@ -87,7 +91,7 @@ def attribute_to_last_contact(
 
     Of several contacts on one day, the least ``event_type`` counts.
     """
-    focus_sales = sales.where(F.col("product_name") == focus_product).select("acct_id", "date", "unit_sales", "created_at")
+    focus_sales = sales.where(F.col("product_name") == focus_product).drop("product_name")
     contact_days = events.groupBy("acct_id", F.col("date").alias("contact_date")).agg(
         F.min("event_type").alias("event_type")
     )
@@ -132,9 +136,9 @@ def sales_around_first_contact(
 
 def contact_and_sale_entries(sales: DataFrame, events: DataFrame, focus_product: str = FOCUS_PRODUCT) -> DataFrame:
     """Events and focus sales as entries on an account's day, sales on the day they were recorded. Works on streams."""
-    is_followup = (F.col("product_name") == focus_product) & F.col("acct_id").isNotNull() & F.col("created_at").isNotNull()
+    focus_sales = sales.where(F.col("product_name") == focus_product).dropna(subset=["acct_id", "created_at"])
     one = F.lit(1).cast("bigint")
-    bought = sales.where(is_followup).select(
+    bought = focus_sales.select(
         "acct_id", F.to_date("created_at").alias("day"), one.alias("sale_count"), "unit_sales", "created_at"
     )
     return stack([events.select("acct_id", F.col("date").alias("day"), one.alias("event_count")), bought])

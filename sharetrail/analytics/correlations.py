@@ -20,7 +20,8 @@ def measure_correlations(features: DataFrame) -> DataFrame:
     """Pearson's coefficient of every CRM measure with every sales measure, each over the rows that have both."""
     pairs = list(product(CRM_MEASURES, SALES_MEASURES))
     values = (F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) for x, y in pairs)
-    complete = features.select(F.posexplode(F.array(*values)).alias("pair", "values")).select("pair", "values.*").dropna()
+    paired = features.select(F.posexplode(F.array(*values)).alias("pair", "values"))
+    complete = paired.select("pair", "values.*").dropna()
     found = complete.groupBy("pair").agg(F.count("*").alias("pair_count"), correlation("x", "y").alias("correlation"))
     labels = [(place, *pair) for place, pair in enumerate(pairs)]
     wanted = small_frame(features.sparkSession, labels, "pair int, crm_measure string, sales_measure string")
@@ -71,8 +72,10 @@ def lag_correlations(features: DataFrame, max_lag: int = 6) -> DataFrame:
     return wanted.join(found, "place", "left").drop("place").fillna({"pair_count": 0})
 
 
-def response_curve(features: DataFrame, events_window: int = DEFAULT_SETTINGS.events_window, top: int = 10) -> DataFrame:
-    """Focus sales by the number of contacts in the features' ``events_window``; ``top`` stands for that many or more."""
+def response_curve(
+    features: DataFrame, events_window: int = DEFAULT_SETTINGS.events_window, top: int = 10
+) -> DataFrame:
+    """Focus sales by the number of contacts in the features' ``events_window``; ``top`` also stands for more."""
     contacts = F.least(F.rint(F.col("lagged_sum_events") * events_window), F.lit(top)).cast("int").alias("contacts")
     per_account = features.where("lagged_sum_events IS NOT NULL").groupBy("acct_id", contacts, "unit_sales").count()
     is_first = F.row_number().over(Window.partitionBy("acct_id", "contacts").orderBy("unit_sales")) == 1
@@ -104,7 +107,12 @@ def buying_gap(features: DataFrame, resamples: int = 1000, seed: int = 0) -> Dat
     """
     require_positive("resamples", resamples)
     contacted, buys = F.col("sum_events") > 0, F.col("unit_sales") > 0
-    kinds = {"contacted": contacted, "contacted_buys": contacted & buys, "other": ~contacted, "other_buys": ~contacted & buys}
+    kinds = {
+        "contacted": contacted,
+        "contacted_buys": contacted & buys,
+        "other": ~contacted,
+        "other_buys": ~contacted & buys,
+    }
     profile = list(kinds)
     years = features.groupBy("acct_id", F.year("date").alias("sales_year")).agg(
         *(F.count_if(kind).alias(name) for name, kind in kinds.items())

@@ -1,16 +1,17 @@
 """Reports on what is wrong with the inputs, and on what that costs downstream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import loose_day_fault, month_index, month_start
 from sharetrail.functions.numbers import sum_or_zero, zero_if_null
-from sharetrail.operators.arranging import stack
+from sharetrail.functions.text import trim_white_space
+from sharetrail.operators.arranging import stack, with_column_once
 from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
-from sharetrail.operators.validation import require_columns
+from sharetrail.operators.validation import Screened, require_columns
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import FOCUS_PRODUCT
 from sharetrail.sources import sales_files
@@ -19,10 +20,11 @@ from sharetrail.sources import sales_files
 def file_statuses(files: DataFrame) -> DataFrame:
     """Every file of a sales folder with its status, its size and, if it is well formed, its number of records."""
     decoded = sales_files.decode(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), fields=())
-    return decoded.select("file_path", "status", "size_bytes", F.array_size("records").cast("bigint").alias("record_count"))
+    record_count = F.array_size("records").cast("bigint").alias("record_count")
+    return decoded.select("file_path", "status", "size_bytes", record_count)
 
 
-def field_presence(files: DataFrame, fields: tuple[str, ...] = SALE_COLUMNS) -> DataFrame:
+def field_presence(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """For each well-formed sales file and field, how many records lack the key and how many have it with a null."""
 
     def counts(name: str) -> Column:
@@ -137,6 +139,33 @@ def join_coverage(sales: DataFrame, events: DataFrame, focus_product: str = FOCU
     )
 
 
+def id_variants(sales: DataFrame, events: DataFrame) -> DataFrame:
+    """The account ids that differ from a more frequent ``usual_id`` only in case or padding, with their rows."""
+    rows = stack([sales.select("acct_id", F.lit(1).alias("sale")), events.select("acct_id", F.lit(1).alias("event"))])
+    ids = (
+        rows.where("acct_id IS NOT NULL")
+        .groupBy("acct_id")
+        .agg(F.count("sale").alias("sale_count"), F.count("event").alias("event_count"))
+        .transform(with_column_once, "folded", F.lower(trim_white_space("acct_id")))
+    )
+    most_frequent_first = F.struct(-(F.col("sale_count") + F.col("event_count")), "acct_id")
+    usual = ids.groupBy("folded").agg(
+        F.min_by("acct_id", most_frequent_first).alias("usual_id"), F.count("*").alias("ids")
+    )
+    variants = ids.join(usual.where("ids > 1"), "folded").where("acct_id != usual_id")
+    return variants.select("acct_id", "usual_id", "sale_count", "event_count")
+
+
+def refusal_counts(inputs: Mapping[str, Screened]) -> DataFrame:
+    """What each named input has refused, by reason, with the files concerned and the least offending value."""
+    rejected = stack(screened.rejected.withColumn("input_table", F.lit(name)) for name, screened in inputs.items())
+    return rejected.groupBy("input_table", "reason").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("file_path").alias("file_count"),
+        F.min("value").alias("example"),
+    )
+
+
 def feed_health(records: DataFrame, dictionary: ProductDictionary) -> DataFrame:
     """Counts of faulty and late sale records by the day they were recorded. Works on streams."""
     faults = {

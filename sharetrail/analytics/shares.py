@@ -39,12 +39,8 @@ def share_averages(sales: DataFrame, settings: FeatureSettings = DEFAULT_SETTING
 
 def share_of_own_purchases(sales: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The focus product's part of an account's own units in each month with a sale, and over the sales window."""
-    focus_units = F.when(F.col("product_name") == settings.focus_product, F.col("unit_sales"))
-    sums = (
-        sales.where("acct_id IS NOT NULL")
-        .groupBy("acct_id", month_index("date").alias("month"))
-        .agg(sum_or_zero(focus_units).alias("focus_units"), sum_or_zero("unit_sales").alias("account_units"))
-    )
+    sums = _focus_and_all_units(sales.where("acct_id IS NOT NULL"), settings.focus_product)
+    sums = sums.withColumnRenamed("all_units", "account_units")
     trailing = Window.partitionBy("acct_id").orderBy("month").rangeBetween(1 - settings.sales_window, 0)
     trailing_share = F.try_divide(F.sum("focus_units").over(trailing), F.sum("account_units").over(trailing))
     return sums.select(
@@ -71,8 +67,28 @@ def product_trends(sales: DataFrame, settings: FeatureSettings = DEFAULT_SETTING
     return unpack(histories(monthly_units(sales, *keys), keys), keys, Layout(market.first, market.last, measures))
 
 
+def shares_by_area(sales: DataFrame, areas: DataFrame, focus_product: str = FOCUS_PRODUCT) -> DataFrame:
+    """The focus product's part of each area's monthly units, and as ``share_index`` that over its part of all units.
+
+    Sales that cannot be placed come under a null area, so the areas of a month add up to the whole market.
+    """
+    measures = ("focus_units", "all_units")
+    placed = _focus_and_all_units(sales, focus_product).join(areas, "acct_id", "left")
+    sums = placed.groupBy("area_id", "month").agg(*(F.sum(name).alias(name) for name in measures))
+    share = F.try_divide(*measures)
+    overall_share = F.try_divide(*(MonthlySeries(f"total_{name}").value() for name in measures))
+    return with_totals(sums, sums, *measures).select(
+        "area_id",
+        month_date("month").alias("date"),
+        "focus_units",
+        F.col("all_units").alias("area_units"),
+        share.alias("area_share"),
+        F.try_divide(share, overall_share).alias("share_index"),
+    )
+
+
 def shares_as_first_known(sales: DataFrame, focus_product: str = FOCUS_PRODUCT) -> DataFrame:
-    """Each account-month with a focus sale: its units and share from the records at hand when it ended, and from all."""
+    """Each account-month with a focus sale: its units and share from the records at hand at its end, and from all."""
     on_time = month_index("created_at") <= month_index("date")
     sums = sales.groupBy(focus_account(focus_product), month_index("date").alias("month")).agg(
         sum_or_zero(F.when(on_time, F.col("unit_sales"))).alias("first_unit_sales"),
@@ -102,3 +118,10 @@ def top_accounts(sales: DataFrame, count: int = 10) -> DataFrame:
     return with_totals(leaders, sums, "unit_sales").select(
         "product_name", month_date("month").alias("date"), "place", "acct_id", "unit_sales", share
     )
+
+
+def _focus_and_all_units(sales: DataFrame, focus_product: str) -> DataFrame:
+    focus_units = F.when(F.col("product_name") == focus_product, F.col("unit_sales"))
+    return sales.groupBy("acct_id", month_index("date").alias("month")).agg(
+        sum_or_zero(focus_units).alias("focus_units"), sum_or_zero("unit_sales").alias("all_units")
+    )

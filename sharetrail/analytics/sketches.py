@@ -67,13 +67,13 @@ def _sketch_accounts() -> Column:
 
 
 def _estimate_union(sketches: Column) -> Column:
-    """A union with itself makes a sketch estimate from its registers alone, which do not depend on the order of rows."""
+    """A union with itself makes a sketch estimate from its registers alone, which do not depend on row order."""
     merged = F.hll_union_agg(sketches, True)
     return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def share_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the buyers' market shares, per product and month, where the month's total is positive."""
+    """Estimated percentiles of the buyers' market shares, per product and month with a positive total."""
     bought = F.when(F.col("acct_id").isNotNull() & (F.col("unit_sales") > 0), F.col("unit_sales"))
     quantiles = F.percentile_approx(bought, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     products = (
@@ -82,7 +82,9 @@ def share_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         .agg(F.sum("unit_sales").alias("units"), F.count(bought).alias("buyer_count"), quantiles.alias("quantiles"))
         .withColumn("total", F.sum("units").over(Window.partitionBy("month")))
     )
-    shares = ((F.col("quantiles")[place] / F.col("total")).alias(f"p{percent}") for place, percent in enumerate(percents))
+    shares = (
+        (F.col("quantiles")[place] / F.col("total")).alias(f"p{percent}") for place, percent in enumerate(percents)
+    )
     return products.where("buyer_count > 0 AND total > 0").select(
         "product_name", month_date("month").alias("date"), "buyer_count", *shares
     )

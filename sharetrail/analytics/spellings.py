@@ -33,7 +33,7 @@ def unknown_spellings(records: DataFrame, dictionary: ProductDictionary) -> Data
 
 
 def entry_usage(records: DataFrame, dictionary: ProductDictionary) -> DataFrame:
-    """Every entry as ``used`` or ``unused``, or, if an earlier one has its spelling, as ``repeated`` or ``conflict``."""
+    """Every entry as ``used`` or ``unused``; if an earlier one has its spelling, as ``repeated`` or ``conflict``."""
     winners = dictionary.winners().withColumnsRenamed({"entry_id": "winner_id", "canonical": "winner_canonical"})
     wins = F.col("entry_id") == F.col("winner_id")
     status = (
@@ -76,12 +76,11 @@ def suggest_entries(records: DataFrame, dictionary: ProductDictionary, max_dista
 def cluster_spellings(records: DataFrame) -> DataFrame:
     """Group spellings that are linked by chains of single edits, ignoring case. The most frequent names its cluster."""
     counts = spelling_counts(records).select("spelling", "row_count").where("spelling != ''")
-    # A digest stands for each lower-cased text, so that a long text is not shuffled once for each of its patterns.
-    spellings = checkpointed(counts.withColumn("node", F.unhex(F.sha2(F.lower("spelling"), 256))))
-    texts = spellings.select("node", F.lower("spelling").alias("folded"))
     # Patterns are far larger than their texts, so the texts go to all cores however small they look to Spark.
-    texts = texts.repartition(records.sparkSession.sparkContext.defaultParallelism, "node").distinct()
-    components = connected_components(edges_within_groups(one_edit_patterns(texts, "folded", "node"), "pattern", "node"))
+    counts = counts.repartition(records.sparkSession.sparkContext.defaultParallelism, "spelling")
+    spellings = checkpointed(counts.withColumn("node", F.monotonically_increasing_id()))
+    patterns = one_edit_patterns(spellings.withColumn("folded", F.lower("spelling")), "folded", "node")
+    components = connected_components(edges_within_groups(patterns, "pattern", "node"))
     members = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     clusters = members.groupBy("component").agg(
         F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("cluster_name"),

@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'sharetrail list'")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="the store to publish to; without it, the first rows are shown")
-    run.add_argument("--strict", action="store_true", default=None, help="fail on bad input instead of setting it aside")
+    run.add_argument("--strict", action="store_true", default=None, help="fail on the first bad file or value")
     run.add_argument("--sales-path", help="a folder of loose sales files, instead of the sales_files table")
     run.add_argument("--crm-path", help="a CRM export or a folder of them, instead of the crm_files table")
     run.add_argument("--files-per-batch", type=int, help="the most files that a stream takes into one batch")

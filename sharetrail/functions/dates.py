@@ -25,7 +25,7 @@ def parse_time(text: Column) -> Column:
 
 
 def loose_day_fault(text: Column) -> Column:
-    """Why :func:`parse_loose_day` refuses a text: ``missing``, ``bad_format`` or ``no_such_day``. Null if it does not."""
+    """Why :func:`parse_loose_day` refuses a text: ``missing``, ``bad_format`` or ``no_such_day``; else null."""
     return (
         F.when(parse_loose_day(text).isNotNull(), None)
         .when(text.isNull() | (text == ""), "missing")

@@ -8,6 +8,7 @@ from sharetrail.functions.numbers import sum_or_zero, zero_if_null
 from sharetrail.incremental.history import VERSION, SalesHistory, current_sales, stored_sales, superseded_versions
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.products import ProductDictionary
+from sharetrail.runtime import checkpointed
 from sharetrail.sources.store import Snapshot, Store
 
 KEYS = ["acct_id", "product_name", "date"]
@@ -32,7 +33,7 @@ class MonthlyUnits:
         with self.store.commit() as draft:
             arrived = self.history.ingest_into(draft, deliveries)
             if TABLE in before:
-                merged = _applied(_net_change(before, draft, arrived), before.read(TABLE))
+                merged = _applied(checkpointed(_net_change(before, draft, arrived)), before.read(TABLE))
             else:
                 merged = _sums(_signed(current_sales(draft), 1)).withColumn("old_unit_sales", F.lit(None).cast("long"))
             written = draft.upsert(TABLE, merged, KEYS, deleted=F.col("sale_count") == 0)

@@ -39,7 +39,7 @@ def account_slopes(features: DataFrame, min_months: int = 6) -> DataFrame:
 
 
 def with_contact_lags(features: DataFrame, months: int) -> tuple[DataFrame, list[str]]:
-    """Add the damped contacts of the row's month and the ``months`` - 1 feature rows before it; also give their names."""
+    """The features with the damped contacts of each of the latest ``months``, newest first, and these new names."""
     require_positive("months", months)
     by_month = Window.partitionBy("acct_id").orderBy("date")
     lags = {f"contacts_{back}": F.lag(damped("sum_events"), back).over(by_month) for back in range(months)}
@@ -62,7 +62,10 @@ def event_weights(features: DataFrame, months: int = 3) -> DataFrame:
     fit = least_squares(lagged.withColumn("sales", damped("unit_sales")), "sales", terms)
     total = fit.coefficients.sum()
     cancels = abs(total) <= 1e-12 * np.abs(fit.coefficients).sum()
-    rows = [(back, value, None if cancels else value / total, fit.row_count) for back, value in enumerate(fit.coefficients)]
+    rows = [
+        (back, coefficient, None if cancels else coefficient / total, fit.row_count)
+        for back, coefficient in enumerate(fit.coefficients)
+    ]
     schema = "months_back int, coefficient double, weight double, row_count bigint"
     return small_frame(features.sparkSession, rows if fit.unique else [], schema)
 

@@ -18,7 +18,7 @@ SCHEMA = "slope double, row_count bigint, account_count bigint, month_count bigi
 
 
 def two_way_slope(features: DataFrame) -> DataFrame:
-    """One row with the slope of damped sales on damped weighted contacts; null if the constants explain the contacts."""
+    """One row with the slope of damped sales on damped weighted contacts; null if the constants explain these."""
     summary = _summarise(features).collect()
     runs = [row for row in summary if row.month is None]
     months = sorted((row for row in summary if row.month is not None), key=lambda row: row.month)

@@ -7,7 +7,7 @@ each account gets the part of it that it has had lately.
 from collections.abc import Mapping
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.numbers import add_up
@@ -32,12 +32,15 @@ def backtest_units(sales: DataFrame, focus_product: str = FOCUS_PRODUCT, horizon
     origin = max(totals, default=0) - horizon
     history = {month: units for month, units in sorted(totals.items()) if month <= origin}
     remembered = sum(units * MEMORY ** (origin - month) for month, units in history.items())
-    per_unit = [project_total(history, origin, step) / remembered if remembered else 0.0 for step in range(1, horizon + 1)]
+    projected = [project_total(history, origin, step) for step in range(1, horizon + 1)]
+    per_unit = [total / remembered if remembered else 0.0 for total in projected]
+
+    def remember(so_far: Column, entry: Column) -> Column:
+        return so_far + F.greatest(entry["value"], F.lit(0)) * F.pow(MEMORY, origin - entry["key"])
 
     units = MonthlySeries("unit_sales")
     past = F.filter(F.sort_array(F.map_entries(units.values)), lambda entry: entry["key"] <= origin)
-    weighted = F.transform(past, lambda entry: F.greatest(entry["value"], F.lit(0)) * F.pow(MEMORY, origin - entry["key"]))
-    level = F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term)
+    level = F.aggregate(past, F.lit(0.0), remember)
     accounts = pack_series(sums, ["acct_id"], ["unit_sales"]).where(units.first <= origin).withColumn("level", level)
     measures = {
         "unit_sales": units.value(),

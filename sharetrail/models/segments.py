@@ -25,7 +25,8 @@ def segment_accounts(features: DataFrame, segments: int = 5, seed: int = 0) -> D
             damped(F.avg("sum_events")).alias("contact_level"),
         )
     )
-    moments = accounts.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in MEASURES)).first()
+    mean_and_spread = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in MEASURES)
+    moments = accounts.agg(*mean_and_spread).first()
     scores = {
         f"{name}_score": (F.col(name) - stable(mean)) / stable(spread) if spread else F.lit(0.0)
         for name, (mean, spread) in zip(MEASURES, moments, strict=True)

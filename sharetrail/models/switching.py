@@ -21,7 +21,7 @@ def main_product_moves(sales: DataFrame) -> DataFrame:
     main = bought.withColumn("is_main", ~previous_month.eqNullSafe(F.col("month"))).where("is_main")
     by_month = account.orderBy("month")
     following = F.when(F.lead("month").over(by_month) == F.col("month") + 1, F.lead("product_name").over(by_month))
-    return main.withColumn("next_product", following).groupBy("product_name", "next_product").agg(F.count("*").alias("moves"))
+    return main.withColumn("next_product", following).groupBy("product_name", "next_product").count()
 
 
 def project_mix(sales: DataFrame, months: int = 60) -> DataFrame:

@@ -36,9 +36,9 @@ def allergy_levels(surveys: DataFrame, reports: DataFrame) -> DataFrame:
 def estimate_uplift(
     features: DataFrame, rival_events: DataFrame, areas: DataFrame, levels: DataFrame, effect_months: int = 3
 ) -> DataFrame:
-    """One row per account of the feature table, with the ``uplift`` in units that one more contact is expected to bring.
+    """One row per account of the feature table, with the ``uplift`` in units to be expected from one more contact.
 
-    ``response`` is the relative change in units per step in ln(1 + contacts), and ``own_weight``, from 0 to 1, tells how
+    ``response`` is the relative change in units per step in ln(1 + contacts). ``own_weight``, from 0 to 1, tells how
     much of it rests on the account's own months instead of on all accounts.
 
     Args:
@@ -70,9 +70,11 @@ def estimate_uplift(
 
 def _within_accounts(rows: DataFrame) -> DataFrame:
     """Terms as deviations from the account's mean. ``relative_units`` is null in the months that cannot be fitted."""
-    account = Window.partitionBy("acct_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    account = Window.partitionBy("acct_id")
     usable = F.col("pressure").isNotNull() & (F.col("all_product_unit_sales") > 0)
-    rows = rows.withColumns({"units": F.greatest("unit_sales", F.lit(0)), "market_level": damped("all_product_unit_sales")})
+    rows = rows.withColumns(
+        {"units": F.greatest("unit_sales", F.lit(0)), "market_level": damped("all_product_unit_sales")}
+    )
     fitted = {name: F.when(usable, F.col(name)) for name in ("units", *TERMS)}
     units = fitted.pop("units")
     return rows.select(

@@ -31,7 +31,7 @@ def join_latest(rows: DataFrame, day: Column, events: DataFrame, key: str, event
     matchable = F.col(key).isNotNull() & day.isNotNull()
     bucket = F.when(matchable, _bucket(F.unix_date(day))).otherwise(F.xxhash64(*rows.columns))
     probes = rows.withColumns({"_day": F.unix_date(day), "_probe": bucket})
-    # Spark would judge the periods by the compressed size of the events, and might broadcast far more than it expects.
+    # Spark would go by the compressed size of the events, and might broadcast far more periods than it expects.
     periods = periods.withColumnRenamed(key, "_key").hint("merge")
     same_bucket = (F.col(key) == F.col("_key")) & (F.col("_probe") == F.col("_bucket"))
     joined = probes.join(periods, same_bucket & F.col("_day").between(F.col("_from"), F.col("_until")), "left")

@@ -12,9 +12,10 @@ from sharetrail.runtime import checkpointed
 
 
 def edges_within_groups(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges ``(high, low)`` from every node of a group to its least one, which connect it as well as all pairs would."""
+    """Edges ``(high, low)`` from every node of a group to its least one, which connect it as all pairs would."""
     hubs = members.groupBy(group).agg(F.min(node).alias("low"), F.max(node).alias("_greatest"))
-    linked = members.join(hubs.where("low < _greatest"), group).where(F.col(node) != F.col("low"))
+    # Members are usually exploded rows, whose number Spark underestimates too far to be trusted with a broadcast.
+    linked = members.join(hubs.where("low < _greatest").hint("merge"), group).where(F.col(node) != F.col("low"))
     return linked.select(F.col(node).alias("high"), "low")
 
 
@@ -42,7 +43,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its other smaller neighbours over to its least one."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    with_least = edges.join(_least_neighbours(edges), "high")
+    return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

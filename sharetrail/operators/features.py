@@ -10,19 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.functions.dates import month_index
-from sharetrail.functions.numbers import zero_if_null
 from sharetrail.functions.series import MonthlySeries
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS
-from sharetrail.operators.monthly import (
-    complete_month_totals,
-    focus_and_rest,
-    measures_of,
-    monthly_events,
-    monthly_sales,
-)
-from sharetrail.operators.products import ProductDictionary
+from sharetrail.operators.monthly import focus_and_rest, measures_of, monthly_events
 from sharetrail.operators.series import Layout, pack_series, unpack, with_totals
 from sharetrail.operators.validation import require_columns
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
@@ -141,24 +132,3 @@ def account_features(sales: DataFrame, events: DataFrame, settings: FeatureSetti
     Each input is scanned once. The result is partitioned by account, so grouping it by account needs no new shuffle.
     """
     return ACCOUNT_FEATURES.build(histories(account_sums(sales, events, settings.focus_product)), settings)
-
-
-def legacy_market_share(
-    sales: DataFrame, dictionary: ProductDictionary, settings: FeatureSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """:func:`market_share` with the denominator of older reports, for reconciling their figures.
-
-    That denominator counts the month's total once for each of the account's focus sales in it, and is 0 in a month in
-    which some product of the dictionary has no sale.
-    """
-    require_columns(sales, SALE_COLUMNS, "sales")
-    totals = complete_month_totals(sales, dictionary).select(
-        month_index("date").alias("month"), zero_if_null("all_product_unit_sales").alias("units")
-    )
-    sums = monthly_sales(sales.where(F.col("product_name") == settings.focus_product), "acct_id")
-    packed = pack_series(sums, ["acct_id"], ["unit_sales", "sale_count"])
-    market = MonthlySeries("total_units")
-    inflated = market.value() * F.greatest(MonthlySeries("sale_count").value(), F.lit(1))
-    measures = share_measures(MonthlySeries("unit_sales", since=market.first), inflated, settings.sales_window)
-    layout = Layout(market.first, market.last, measures)
-    return unpack(with_totals(packed, totals, "units"), ["acct_id"], layout)

@@ -57,7 +57,8 @@ def _summary(points: DataFrame, columns: Sequence[str], k: int) -> tuple[np.ndar
 
 def _group_means(points: DataFrame, columns: Sequence[str], keys: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
     means = F.array(*(F.round(F.avg(column), CENTRE_DECIMALS) for column in columns))
-    groups = sorted(points.groupBy(*keys).agg(means.alias("mean"), F.count("*").alias("size")).select("mean", "size").collect())
+    summary = points.groupBy(*keys).agg(means.alias("mean"), F.count("*").alias("size"))
+    groups = sorted(summary.select("mean", "size").collect())
     return np.array([mean for mean, _ in groups]), np.array([size for _, size in groups], dtype=float)
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import month_index, month_start
-from sharetrail.functions.numbers import add_up, sum_or_zero
+from sharetrail.functions.numbers import add_up, sum_or_zero, zero_if_null
 from sharetrail.operators.arranging import filter_in_place
-from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import require_columns
 
 MONTH_TOTAL_COLUMNS = ("date", "all_product_unit_sales")
@@ -78,20 +77,12 @@ def month_totals(sales: DataFrame) -> DataFrame:
     return require_columns(totals, MONTH_TOTAL_COLUMNS, "month_totals")
 
 
-def complete_month_totals(sales: DataFrame, dictionary: ProductDictionary) -> DataFrame:
-    """Like :func:`month_totals`, but null in a month in which some product of the dictionary has no sale."""
-    product_count = dictionary.entries.agg(F.count_distinct("canonical")).scalar()
-    cells = sales.groupBy(month_start("date").alias("date"), "product_name").agg(sum_or_zero("unit_sales").alias("units"))
-    totals = cells.groupBy("date").agg(F.sum("units").alias("units"), F.count("*").alias("products"))
-    return totals.select("date", F.when(F.col("products") == product_count, F.col("units")).alias(MONTH_TOTAL_COLUMNS[1]))
-
-
 def pivot_products(sales: DataFrame, products: Sequence[str]) -> DataFrame:
     """Monthly units with one column per product, null without a sale, and their ``complete_total``.
 
     Conditional sums take one shuffle where ``pivot`` takes two.
     """
-    units = F.coalesce("unit_sales", F.lit(0))
+    units = zero_if_null("unit_sales")
     cells = {product: F.sum(F.when(F.col("product_name") == product, units)) for product in products}
     return sales.groupBy(month_start("date").alias("date")).agg(
         *(cell.alias(f"unit_sales_{product.lower()}") for product, cell in cells.items()),

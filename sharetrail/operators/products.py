@@ -46,6 +46,12 @@ class ProductDictionary:
             F.min("entry_id").alias("entry_id"), F.min_by("canonical", "entry_id").alias("canonical")
         )
 
+    def product_count(self) -> int:
+        """The number of canonical names, those of entries that never count included."""
+        if self._inline_entries is None:
+            return self.entries.select("canonical").distinct().count()
+        return len({entry.canonical for entry in self._inline_entries})
+
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Make ``product_name`` canonical, or null if it is unknown, and keep the typed name as ``raw_name``."""
         typed = F.col("product_name")

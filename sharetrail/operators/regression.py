@@ -94,8 +94,8 @@ def _solve(terms: Sequence[str], row_count: int, means: np.ndarray, covariance:
 def logistic_probability(rows: DataFrame, label: str, terms: Sequence[str], penalty: float = 1e-3) -> Column:
     """Fit a logistic regression of a boolean ``label``, and return the expression for a row's probability.
 
-    Equal rows are folded into one with a weight before the iterations, so with terms made from small counts their cost
-    hardly grows with the data. If the rows do not show both outcomes, every row gets their smoothed rate.
+    Equal rows are folded into one with a weight before Spark iterates over them. If the rows do not show both outcomes,
+    there is nothing to learn, and every row gets their smoothed rate.
     """
     cases = checkpointed(rows.groupBy(F.col(label).cast("double").alias("label"), *terms).count())
     row_count, positives = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()

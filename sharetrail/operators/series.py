@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import month_date, whole_range
+from sharetrail.functions.series import MonthlySeries
+from sharetrail.operators.monthly import measures_of
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,21 @@ def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
     )
 
 
+def fill_months(sums: DataFrame, keys: Sequence[str], *, shared_calendar: bool = False) -> DataFrame:
+    """Monthly sums with a ``date``, a ``month_number`` counted from 1, and a row of zeros for every missing month.
+
+    A key's months run from its own first to its own last, or with ``shared_calendar`` from the first to the last of all
+    keys. The measures must not be null.
+    """
+    names = measures_of(sums, keys)
+    packed, calendar = pack_series(sums, keys, names), MonthlySeries(names[0])
+    if shared_calendar:
+        packed, calendar = with_totals(packed, sums, names[0]), MonthlySeries(f"total_{names[0]}")
+    values = {name: MonthlySeries(name).value() for name in names}
+    measures = {"month_number": F.col("month") - calendar.first + 1, **values}
+    return unpack(packed, keys, Layout(calendar.first, calendar.last, measures))
+
+
 def _packed(measures: Sequence[str]) -> Iterator[Column]:
     for name in measures:
         by_month = f"map_from_entries(collect_list(IF(`{name}` IS NULL, NULL, struct(month, `{name}`))))"

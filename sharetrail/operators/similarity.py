@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 MIN_BLOCK_LENGTH = 32
 
 
-def join_within_distance(texts: DataFrame, text: str, known: DataFrame, known_text: str, max_distance: int) -> DataFrame:
+def join_within_distance(
+    texts: DataFrame, text: str, known: DataFrame, known_text: str, max_distance: int
+) -> DataFrame:
     """Pair rows whose texts are at most ``max_distance`` edits apart, and add their Levenshtein ``distance``.
 
     Each known text is cut into one piece more than edits are allowed, so some piece survives the edits unchanged and
@@ -27,14 +29,15 @@ def join_within_distance(texts: DataFrame, text: str, known: DataFrame, known_te
     each_piece = F.explode(F.sequence(F.lit(0), F.lit(max_distance)))
     index = known.withColumn("_piece", each_piece)
     index = index.withColumn("_key", piece_key(known_text, F.length(known_text), F.lit(0))).drop("_piece")
-    guesses = F.transform(slack, lambda extra: F.transform(slack, lambda by: piece_key(text, F.length(text) + extra, by)))
+    lengths = F.transform(slack, lambda extra: F.length(text) + extra)
+    guesses = F.transform(lengths, lambda length: F.transform(slack, lambda shift: piece_key(text, length, shift)))
     probes = texts.withColumn("_piece", each_piece).withColumn("_key", F.explode(F.array_distinct(F.flatten(guesses))))
     pairs = probes.join(index, "_key").drop("_piece", "_key")
     return pairs.withColumn("distance", F.levenshtein(text, known_text)).where(F.col("distance") <= max_distance)
 
 
 def one_edit_patterns(texts: DataFrame, text: str, identity: str) -> DataFrame:
-    """Rows of ``identity`` and ``pattern``, such that two distinct texts share a pattern exactly if they are one edit apart.
+    """Rows of ``identity`` and ``pattern``. Two texts share a pattern exactly if they are at most one edit apart.
 
     A pattern is a text with one blank in it, which either replaces a code point or is put between two. It is kept as a
     128-bit digest. Hashing the whole text for every blank would take quadratic time, so a long text is cut into blocks

@@ -6,11 +6,12 @@ from sharetrail.analytics import quality, spellings
 from sharetrail.functions.dates import month_date
 from sharetrail.operators import features
 from sharetrail.operators.arranging import stack
-from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS
+from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS, screen_events, screen_sales
 from sharetrail.operators.monthly import MONTH_TOTAL_COLUMNS, focus_and_rest, month_totals
 from sharetrail.plans.inputs import Inputs
+from sharetrail.runtime import staged
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources import sales_files
+from sharetrail.sources import crm_files, sales_files
 
 REQUIRED_COLUMNS = {
     "sale_records": SALE_COLUMNS,
@@ -55,6 +56,25 @@ def column_contract_audit(
     return stack(quality.null_counts(rows, stage, REQUIRED_COLUMNS[stage]) for stage, rows in stages.items())
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a load: how many files and records of each of the four inputs it would set aside, and for what reason."""
+    inputs = Inputs(spark, data_dir)
+    parsed_sales = staged(sales_files.parse(inputs.files("sales_files"), inputs.dictionary))
+    screened = {
+        "sale_records": screen_sales(inputs.table("sale_records"), inputs.dictionary),
+        "crm_events": screen_events(inputs.table("crm_events")),
+        "sales_files": sales_files.screen_parsed(parsed_sales),
+        "crm_files": crm_files.load_crm_files(inputs.files("crm_files")),
+    }
+    return quality.refusal_counts(screened)
+
+
+def account_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that split an account in two because they were typed in another case or with padding."""
+    inputs = Inputs(spark, data_dir)
+    return quality.id_variants(inputs.sales, inputs.events)
+
+
 def invalid_crm_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CRM date texts that a strict load would stop at, with the reason and the events affected."""
     return quality.invalid_dates(Inputs(spark, data_dir).table("crm_events"))

@@ -1,12 +1,11 @@
-"""Jobs that describe the market and its buyers from the sales alone."""
+"""Jobs that describe the market and its buyers."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetrail.analytics import buyers, shares, sketches
-from sharetrail.operators.features import legacy_market_share
-from sharetrail.operators.monthly import complete_month_totals, pivot_products
+from sharetrail.analytics import buyers, legacy, shares, sketches
+from sharetrail.operators.monthly import pivot_products
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import DEFAULT_SETTINGS, PRODUCTS, FeatureSettings
 
@@ -14,13 +13,19 @@ from sharetrail.settings import DEFAULT_SETTINGS, PRODUCTS, FeatureSettings
 def market_share_compat(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Reproduce the market share of older reports, whose denominator was inflated or voided, to reconcile them."""
     inputs = Inputs(spark, data_dir)
-    return legacy_market_share(inputs.sales, inputs.dictionary, settings)
+    return legacy.market_share(inputs.sales, inputs.dictionary, settings)
 
 
 def month_totals_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the month totals of older reports, which are null whenever one product has no sale."""
     inputs = Inputs(spark, data_dir)
-    return complete_month_totals(inputs.sales, inputs.dictionary)
+    return legacy.month_totals(inputs.sales, inputs.dictionary)
+
+
+def share_reconciliation(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """List every share that older reports got wrong, with the right figure and the cause of the difference."""
+    inputs = Inputs(spark, data_dir)
+    return legacy.share_differences(inputs.sales, inputs.dictionary, settings.focus_product)
 
 
 def pivot_product_sales(spark: SparkSession, data_dir: str, products: Sequence[str] = PRODUCTS) -> DataFrame:
@@ -57,6 +62,12 @@ def product_share_trend(spark: SparkSession, data_dir: str, settings: FeatureSet
     return shares.product_trends(Inputs(spark, data_dir).sales, settings)
 
 
+def area_market_share(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Find strong and weak territories: the focus product's share in each area against its share everywhere."""
+    inputs = Inputs(spark, data_dir)
+    return shares.shares_by_area(inputs.sales, inputs.table("account_areas"), settings.focus_product)
+
+
 def market_share_as_first_known(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: focus_months, month_totals, contacts
 WITH gaps AS (
     SELECT acct_id, (date + INTERVAL 1 MONTH)::DATE AS first_month,
-           coalesce(lead(date) OVER months - INTERVAL 1 MONTH, (SELECT max(date) FROM month_totals))::DATE AS last_month,
+           coalesce(lead(date) OVER months - INTERVAL 1 MONTH, (SELECT max(date) FROM month_totals))::DATE
+               AS last_month,
            lead(date) OVER months IS NOT NULL AS won_back
     FROM focus_months
     WHERE unit_sales > 0

@@ -11,6 +11,7 @@ from sharetrail.functions.dates import loose_day_fault, month_date, month_start,
 from sharetrail.operators import features
 from sharetrail.operators.arranging import by_account_and_date, stack, with_line_in_account
 from sharetrail.operators.monthly import monthly_events, monthly_units
+from sharetrail.operators.series import fill_months
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 from sharetrail.sources import crm_files, sales_files
@@ -49,7 +50,7 @@ def all_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each stored event's date text beside the day that it names, or the ``fault`` that keeps it from naming one."""
+    """Set each stored event's date text beside the day that it names, or the ``fault`` that it has."""
     text = F.col("date_text")
     records = Inputs(spark, data_dir).table("crm_events").withColumnRenamed("date", "date_text")
     return records.withColumns({"date": parse_loose_day(text), "fault": loose_day_fault(text)})
@@ -114,7 +115,7 @@ def sorted_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gapless_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the months without events between an account's first and last with 0."""
-    return _activity(spark, data_dir, DEFAULT_SETTINGS, "sum_events")
+    return fill_months(monthly_events(Inputs(spark, data_dir).events), ["acct_id"]).drop("month_number")
 
 
 def trailing_event_means(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -68,9 +68,8 @@ class Snapshot:
         if not table.keys or len(folders) == 1:
             return self._scan(table, folders)
         with_flag = replace(table, schema=f"{table.schema}, {_DELETED} boolean")
-        changes = stack(
-            self._scan(with_flag, [folder]).withColumn("_age", F.lit(-place)) for place, folder in enumerate(folders[1:])
-        )
+        upserts = (self._scan(with_flag, [folder]) for folder in reversed(folders[1:]))
+        changes = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
         recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy("_age"))
         newest = changes.withColumn("_age", recency).where((F.col("_age") == 1) & ~F.col(_DELETED))
         untouched = self._scan(table, folders[:1])

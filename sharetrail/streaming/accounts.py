@@ -43,7 +43,8 @@ def live_crm_activity(
 ) -> LiveTable:
     """The CRM activity table. A late event may extend its account's series backwards."""
     events = screen_events(event_records)
-    return _keep(MaintainedAccountTable(store, CRM_ACTIVITY, settings), events.accepted, monthly_events, [events], interval)
+    table = MaintainedAccountTable(store, CRM_ACTIVITY, settings)
+    return _keep(table, events.accepted, monthly_events, [events], interval)
 
 
 def live_account_features(
@@ -56,7 +57,8 @@ def live_account_features(
 ) -> LiveTable:
     """The feature table, from both streams."""
     sales, events = screen_sales(sale_records, dictionary), screen_events(event_records)
-    units = sales.accepted.select(focus_account(settings.focus_product), "date", zero_if_null("unit_sales").alias("units"))
+    account = focus_account(settings.focus_product)
+    units = sales.accepted.select(account, "date", zero_if_null("unit_sales").alias("units"))
     contacts = events.accepted.select("acct_id", "date", F.lit(1).alias("contacts"))
 
     def summarise(batch: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Starting, awaiting and stopping the streaming queries that feed one store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
@@ -11,6 +13,7 @@ from sharetrail.sources.store import Store
 # Spark keeps one state store per shuffle partition. A cluster's thousands would be wasted on a few rows per month.
 STATE_PARTITIONS = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
 
 
 class LiveTable:
@@ -38,14 +41,8 @@ class LiveTable:
 
     def feed_totals(self, totals: DataFrame, take_totals: Callable[[DataFrame, int], None]) -> "LiveTable":
         """Start passing the whole of a small streaming aggregate to ``take_totals`` after each batch."""
-        conf = totals.sparkSession.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        # A query copies the session's settings when it starts.
-        conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
+        with _few_shuffle_partitions(totals.sparkSession):
             return self._start("table", totals.writeStream.outputMode("complete").foreachBatch(take_totals))
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def set_aside(self, rejected: DataFrame) -> "LiveTable":
         """Start appending refused rows to the quarantine, exactly once each."""
@@ -84,3 +81,15 @@ class LiveTable:
             self.stop()
             raise
         return self
+
+
+@contextmanager
+def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query has no setting of its own for this; it copies the session's when it starts."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -16,7 +16,9 @@ from sharetrail.streaming.queries import LiveTable
 TOTALS_SCHEMA = "date date, product_name string, sale_count bigint, unit_sales bigint, all_product_unit_sales bigint"
 
 
-def live_sales(deliveries: DataFrame, dictionary: ProductDictionary, store: Store, interval: str | None = None) -> LiveTable:
+def live_sales(
+    deliveries: DataFrame, dictionary: ProductDictionary, store: Store, interval: str | None = None
+) -> LiveTable:
     """The clean sales of the latest well-formed version of every delivered file."""
     history = SalesHistory(store, dictionary)
     cores = store.spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -124,6 +125,20 @@ def _same(got: object, want: object) -> bool:
     return got == want
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that collecting a result ended up with, subqueries included."""
+    lines, skipped_from = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().split("\n"):
+        branch = re.match(r"[ :]*[+:]- ", line)
+        if branch and skipped_from is not None and branch.end() <= skipped_from:
+            skipped_from = None
+        if skipped_from is None and "== Initial Plan ==" in line:
+            skipped_from = branch.end()
+        if skipped_from is None:
+            lines.append(line)
+    return "\n".join(lines)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -24,11 +24,15 @@ ALIASES = [
 ]
 NAMES = [
     *["Quandrivexx", "QDX", "Plimsorin"] * 5,
-    *['Drozzafen, "forte"', "Drozzafén", " QDX", "Plimsorin ", f"{WIDE_SPACE}Quandrivexx\r\n", f"QDX{NO_BREAK_SPACE}\x1f"],
+    *['Drozzafen, "forte"', "Drozzafén", " QDX", "Plimsorin "],
+    *[f"{WIDE_SPACE}Quandrivexx\r\n", f"QDX{NO_BREAK_SPACE}\x1f"],
     *["Quandrivex", "qdx", "QDXX", "Drozzafen", f"QDX{ZERO_WIDTH_SPACE}", "", "  ", "remark " * 30, None],
 ]
 KINDS = ["call", "call", "visit", "Visit", " visit ", "DÉMO", "", None, 'note, "long"\nsecond line']
-BAD_DAYS = [None, "", " 2021-03-01", "2021-03-01\n", "2021-03-01 09:30", "01/03/2021", "2021-02-29", "0000-01-01", "2021-3"]
+BAD_DAYS = [
+    *[None, "", " 2021-03-01", "2021-03-01\n", "2021-03-01 09:30"],
+    *["01/03/2021", "2021-02-29", "0000-01-01", "2021-3"],
+]
 MONTHS = [number for number in range(1, 27) if number != 5]
 
 
@@ -45,7 +49,9 @@ def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[tuple]]:
         "crm_events": _with_repeats(random, [_event(random) for _ in range(size // 3)]),
         "rival_events": _with_repeats(random, [_event(random) for _ in range(size // 8)]),
         "sales_files": [(path, _sales_content(random)) for path in paths],
-        "sales_refreshes": [(n, random.choice(late_paths), _sales_content(random)) for n in random.sample(range(-5, 99), 50)],
+        "sales_refreshes": [
+            (number, random.choice(late_paths), _sales_content(random)) for number in random.sample(range(-5, 99), 50)
+        ],
         "crm_files": [(f"team-{number}.csv", _crm_content(random)) for number in range(20)],
         "account_areas": [(account, random.choice(areas)) for account in ACCOUNTS[1:-1]],
         "allergy_surveys": _with_repeats(random, [_wave(random, number, areas) for number in range(size // 6)]),
@@ -101,7 +107,8 @@ def _file_record(random: Random) -> dict:
     fields = {"acct_id": account, "product_name": name, "unit_sales": units, "channel": random.choice(["web", 7, None])}
     fields |= {"date": day and str(day), "created_at": recorded and str(recorded)}
     flaws = [("acct_id", 12), ("unit_sales", "3"), ("unit_sales", 2.0), ("date", "2021-1-1"), ("date", "2021-02-30")]
-    flaws += [("created_at", "2021-01-01T08:00:00"), ("product_name", ["QDX"]), ("Unit_Sales", 4), ("more", {"date": 1})]
+    flaws += [("created_at", "2021-01-01T08:00:00"), ("product_name", ["QDX"])]
+    flaws += [("Unit_Sales", 4), ("more", {"date": 1})]
     fields |= {name: value for name, value in flaws if random.random() < 0.03}
     return dict(random.sample(list(fields.items()), len(fields) - (random.random() < 0.2)))
 
@@ -109,8 +116,8 @@ def _file_record(random: Random) -> dict:
 def _sales_content(random: Random) -> str:
     records = [_file_record(random) for _ in range(random.choice([0, 1, 15, 30, 30]))]
     good, payload = sales_file(*records), json.dumps(records)
-    damaged = ["", good[:-3], f"{good} x", f" {good}", payload, json.dumps([payload, payload]), json.dumps([payload[:-1]])]
-    damaged += [sales_file(*records, None), sales_file(*records, 1), json.dumps(["{}"])]
+    damaged = ["", good[:-3], f"{good} x", f" {good}", payload, json.dumps([payload, payload])]
+    damaged += [json.dumps([payload[:-1]]), sales_file(*records, None), sales_file(*records, 1), json.dumps(["{}"])]
     return random.choice(damaged) if random.random() < 0.3 else good + random.choice(["", "\n"])
 
 

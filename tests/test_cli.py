@@ -37,7 +37,9 @@ def test_refused_data_ends_with_a_message(data, capsys):
     assert "unknown_name 'what'" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("wrong", ["market_share --sales-window 0", "sales_spikes --strict", "sales_spikes --sales-window 2"])
+@pytest.mark.parametrize(
+    "wrong", ["market_share --sales-window 0", "sales_spikes --strict", "sales_spikes --sales-window 2"]
+)
 def test_wrong_options_are_refused_before_anything_runs(wrong):
     job, *options = wrong.split()
     with pytest.raises(SystemExit, match="2"):

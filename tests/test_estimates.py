@@ -26,7 +26,8 @@ def many_sales(spark, rows: int):
     number = F.col("id")
     sized = F.concat(F.lit("sized-"), F.floor(F.pow(3000, number / rows)))
     account = F.when(number % 3 == 0, "chain").when(number % 3 == 1, sized).otherwise(number.cast("string"))
-    return spark.range(rows).select(account.alias("acct_id"), F.lit("P").alias("product_name"), F.lit(month(1)).alias("date"))
+    product, day = F.lit("P").alias("product_name"), F.lit(month(1)).alias("date")
+    return spark.range(rows).select(account.alias("acct_id"), product, day)
 
 
 def test_buyer_counts(spark, data):
@@ -60,7 +61,8 @@ def test_contact_reach(spark, data):
 def test_reach_is_zero_in_a_window_without_events(spark, data_folder):
     reach = outreach.approx_contact_reach(spark, data_folder(crm_events=[event("", 1), event("", 1), event("A", 15)]))
     rows = {row.date: row[1:] for row in reach.collect()}
-    assert [rows[month(number)] for number in (1, 3, 12, 13)] == [(2, 1, None, None), (0, 0, 1, None), (0, 0, 0, 1), (0,) * 4]
+    wanted = {1: (2, 1, None, None), 3: (0, 0, 1, None), 12: (0, 0, 0, 1), 13: (0, 0, 0, 0)}
+    assert {number: rows[month(number)] for number in wanted} == wanted
 
 
 def test_share_quantiles(spark, data):
@@ -75,7 +77,8 @@ def test_share_quantiles(spark, data):
     for row in rows:
         assert row.p50 <= row.p90 <= row.p99
         for quantile, value in zip((0.5, 0.9, 0.99), row[3:], strict=True):
-            first, last = math.floor((quantile - 0.005) * row.buyer_count), math.ceil((quantile + 0.005) * row.buyer_count)
+            first = math.floor((quantile - 0.005) * row.buyer_count)
+            last = math.ceil((quantile + 0.005) * row.buyer_count)
             assert value in shares[row[:2]][max(first, 1) - 1 : last]
 
 

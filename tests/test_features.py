@@ -92,15 +92,16 @@ def test_windows_are_applied_before_the_join(spark, data):
 def test_settings_agree_with_rolling_windows(spark, awkward_data, settings):
     shares = expected(awkward_data, "market_share_all_products").df().sort_values("date")
     shares = shares[shares.product_name == settings.focus_product]
-    shares["mean_units"] = shares.groupby("acct_id").unit_sales.transform(lambda s: s.rolling(settings.sales_window).mean())
+    units = shares.groupby("acct_id").unit_sales
+    shares["mean_units"] = units.transform(lambda s: s.rolling(settings.sales_window).mean())
     counts = expected(awkward_data, "gapless_event_counts").df().sort_values("date")
     series, weights = counts.groupby("acct_id").sum_events, settings.event_weights
     counts["mean_events"] = series.transform(lambda s: s.rolling(settings.events_window).mean())
     counts["weighted"] = sum(series.shift(back) * weight for back, weight in enumerate(reversed(weights)))
-    joined = shares.merge(counts, on=["acct_id", "date"])
+    joined = shares.merge(counts, on=["acct_id", "date"])[["acct_id", "date", "mean_units", "mean_events", "weighted"]]
     wanted = [
-        (row.acct_id, row.date.date(), *(None if pd.isna(v) else v for v in (row.mean_units, row.mean_events, row.weighted)))
-        for row in joined.itertuples()
+        (account, start.date(), *(None if pd.isna(value) else value for value in values))
+        for account, start, *values in joined.itertuples(index=False)
     ]
     built = Inputs(spark, awkward_data).features(settings)
     assert wanted
@@ -109,7 +110,13 @@ def test_settings_agree_with_rolling_windows(spark, awkward_data, settings):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"sales_window": 0}, {"events_window": -1}, {"sales_window": 1.5}, {"event_weights": []}, {"event_weights": ["nan"]}],
+    [
+        {"sales_window": 0},
+        {"sales_window": 1.5},
+        {"events_window": -1},
+        {"event_weights": []},
+        {"event_weights": [float("nan")]},
+    ],
 )
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -165,7 +172,7 @@ def test_bad_rows_are_set_aside_with_their_reason(spark, data_folder, tmp_path):
         ([], [("A", "call", "2021-02-30")], "2021-02-30"),
     ],
 )
-def test_strict_run_names_the_bad_value_and_publishes_nothing(spark, data_folder, tmp_path, bad_sales, bad_events, named):
+def test_strict_run_names_the_value_and_publishes_nothing(spark, data_folder, tmp_path, bad_sales, bad_events, named):
     data = data_folder(sale_records=SALES + bad_sales, crm_events=EVENTS + bad_events)
     with pytest.raises(DataQualityError, match=named):
         features.account_features(spark, data, output_dir=tmp_path / "out", strict=True)

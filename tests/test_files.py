@@ -106,9 +106,11 @@ def test_crm_records_agree_with_the_standard_csv_reader(spark, files):
 
 
 def test_crm_files_without_a_column_are_set_aside(spark):
-    loaded = crm_files.load_crm_files(files_of(spark, [CRM, CRM.replace("date", "Date"), "", "acct_id,event_type,date"]))
+    contents = [CRM, CRM.replace("date", "Date"), "", "acct_id,event_type,date"]
+    loaded = crm_files.load_crm_files(files_of(spark, contents))
     assert_rows(loaded.accepted, [("0.json", "A", "call", month(1, 5))])
-    assert_rows(loaded.rejected.select("file_path", "value"), [("1.json", "date"), ("2.json", "acct_id, event_type, date")])
+    lacking = [("1.json", "date"), ("2.json", "acct_id, event_type, date")]
+    assert_rows(loaded.rejected.select("file_path", "value"), lacking)
 
 
 def test_loose_files_keep_their_names_and_contents(spark, tmp_path):

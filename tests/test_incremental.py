@@ -122,7 +122,8 @@ def test_monthly_refreshes_write_only_what_changed(spark, data_folder, store_dir
     def refresh():
         table = refreshes.account_features_upsert(spark, data, store_dir=store_dir)
         assert_matches(table.drop("change_type"), expected(data, "account_features"))
-        return {(row.acct_id, row.date.month): row.change_type for row in table.where("change_type != 'none'").collect()}
+        changed = table.where("change_type != 'none'").collect()
+        return {(row.acct_id, row.date.month): row.change_type for row in changed}
 
     first = {("A", 2): "update", ("B", 1): "insert", ("B", 2): "insert", ("B", 3): "insert"}
     assert refresh() == first

@@ -39,7 +39,8 @@ def feature_rows(data: str) -> pd.DataFrame:
 
 def test_two_way_slope_equals_the_fit_with_all_dummies(spark, data):
     rows = feature_rows(data).dropna(subset="lagged_weighted_sum_events")
-    design = np.column_stack([np.log1p(rows.lagged_weighted_sum_events), pd.get_dummies(rows.acct_id), pd.get_dummies(rows.date)])
+    dummies = pd.get_dummies(rows.acct_id), pd.get_dummies(rows.date)
+    design = np.column_stack([np.log1p(rows.lagged_weighted_sum_events), *dummies])
     slope = np.linalg.lstsq(design, rows.y)[0][0]
     wanted = (slope, len(rows), rows.acct_id.nunique(), rows.date.nunique())
     assert_rows(modelling.contact_effect_two_way(spark, data), [wanted])
@@ -74,7 +75,8 @@ def test_demand_regression_equals_dense_least_squares(spark, data):
 
 def test_product_mix_equals_stepping_the_chain(spark, data):
     bought = defaultdict(list)
-    for account, product, start, _, units in expected(data, "account_product_months").filter("unit_sales > 0").fetchall():
+    purchases = expected(data, "account_product_months").filter("unit_sales > 0")
+    for account, product, start, _, units in purchases.fetchall():
         bought[account, start.year * 12 + start.month].append((-units, product))
     main = {key: min(products)[1] for key, products in bought.items()}
     onward = {product: Counter() for product in main.values()}
@@ -85,13 +87,14 @@ def test_product_mix_equals_stepping_the_chain(spark, data):
     start = shares = {product: count / len(main) for product, count in Counter(main.values()).items()}
     for _ in range(60):
         shares = {to: sum(shares[left] * moves[to] / moves.total() for left, moves in onward.items()) for to in start}
-    wanted = [(product, start[product], moves[product] / moves.total(), shares[product]) for product, moves in onward.items()]
+    wanted = [(name, start[name], moves[name] / moves.total(), shares[name]) for name, moves in onward.items()]
     assert_rows(modelling.long_run_product_mix(spark, data), wanted)
 
 
 def test_a_product_without_moves_keeps_its_share(spark, data_folder):
     data = data_folder(sale_records=[sale("A", "q", 1, 1), sale("A", "p", 2, 1), sale("A", "q", 4, 1)])
-    assert_rows(modelling.long_run_product_mix(spark, data), [("Plimsorin", 1 / 3, 1.0, 1.0), ("Quandrivex", 2 / 3, 0.0, 0.0)])
+    wanted = [("Plimsorin", 1 / 3, 1.0, 1.0), ("Quandrivex", 2 / 3, 0.0, 0.0)]
+    assert_rows(modelling.long_run_product_mix(spark, data), wanted)
 
 
 def test_weather_predicts_held_out_allergy_rates(spark, medium_data):
@@ -99,7 +102,8 @@ def test_weather_predicts_held_out_allergy_rates(spark, medium_data):
     assert rows.predicted_rate.between(0, 1).all() and rows[rows.held_out].date.nunique() == 6
     tested = rows[rows.held_out].dropna()
     error = ((tested.predicted_rate - tested.allergy_rate) ** 2).mean()
-    assert len(tested) >= 100 and error <= 0.7 * ((rows[~rows.held_out].allergy_rate.mean() - tested.allergy_rate) ** 2).mean()
+    error_of_mean = ((rows[~rows.held_out].allergy_rate.mean() - tested.allergy_rate) ** 2).mean()
+    assert len(tested) >= 100 and error <= 0.7 * error_of_mean
 
 
 def test_propensity_ranks_held_out_buyers(spark, medium_data):
@@ -116,7 +120,10 @@ def test_propensity_labels_the_last_six_months_of_features(spark, data):
     shares = expected(data, "market_share").df().sort_values("date")
     shares["next_units"] = shares.groupby("acct_id").unit_sales.shift(-1)
     recent = feature_rows(data).merge(shares[shares.date.isin(shares.date.unique()[-6:])], on=["acct_id", "date"])
-    wanted = [(r.acct_id, r.date.date(), None if pd.isna(r.next_units) else r.next_units > 0) for r in recent.itertuples()]
+    wanted = [
+        (row.acct_id, row.date.date(), None if pd.isna(row.next_units) else row.next_units > 0)
+        for row in recent.itertuples()
+    ]
     assert_rows(modelling.purchase_propensity(spark, data).drop("probability"), wanted)
 
 
@@ -211,7 +218,9 @@ def test_uplift_finds_a_planted_effect_despite_size_season_and_rivals(spark, dat
     assert (rows.uplift - effect * per_unit_effect).abs().mean() < 0.06 * per_unit_effect.mean()
 
 
-@pytest.mark.parametrize("job", ["account_segments", "allergy_from_weather", "forecast_account_units", "purchase_propensity"])
+@pytest.mark.parametrize(
+    "job", ["account_segments", "allergy_from_weather", "forecast_account_units", "purchase_propensity"]
+)
 def test_reruns_agree_under_another_partitioning(spark, small_data, job):
     first = JOBS[job](spark, small_data).collect()
     scattered = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -58,7 +58,8 @@ def test_suggestions_agree_with_comparing_every_entry(spark, seed):
     dictionary = ProductDictionary.from_mapping(spark, {f"P{place}": [text] for place, text in enumerate(spellings)})
     wanted = []
     for name, count in Counter(name for name in names if name not in spellings).items():
-        distance, place = min((edit_distance(name.lower(), text.lower()), place) for place, text in enumerate(spellings))
+        distances = [edit_distance(name.lower(), text.lower()) for text in spellings]
+        distance, place = min(distances), distances.index(min(distances))
         wanted.append((name, count, *((spellings[place], f"P{place}", distance) if distance <= 2 else [None] * 3)))
     assert_rows(suggest_entries(records_of(spark, [*names, None, " "]), dictionary), wanted)
 

@@ -1,11 +1,13 @@
-"""Every job with an exact result gives what its SQL definition gives."""
+"""Every job with an exact result gives what its SQL definition gives, and no job has a plan that cannot scale."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from sharetrail.plans.catalog import JOBS
-from tests.helpers import assert_matches, expected
+from tests.helpers import assert_matches, expected, final_plan
 
 DEFINED = {entry.name.removesuffix(".sql") for entry in files("sharetrail.plans").joinpath("sql").iterdir()}
 DEFINITIONS = {name: name for name in JOBS if name in DEFINED} | {
@@ -19,11 +21,29 @@ DEFINITIONS = {name: name for name in JOBS if name in DEFINED} | {
     "stream_month_totals": "product_month_totals",
     "stream_sales_feed_health": "sales_feed_health",
 }
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC) ")
+
+
+def compare(spark, job: str, folder: str) -> None:
+    # Spark chooses the names of exported files.
+    result = JOBS[job](spark, folder).drop("file_name")
+    assert_matches(result, expected(folder, DEFINITIONS[job]))
+    assert not UNSCALABLE.search(final_plan(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected cases, under way several at a time. On small data a job mostly waits for planning."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["job"], case["data"]): pool.submit(compare, spark, case["job"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, job, data):
-    folder = request.getfixturevalue(data)
-    # Spark chooses the names of exported files.
-    assert_matches(JOBS[job](spark, folder).drop("file_name"), expected(folder, DEFINITIONS[job]))
+def test_job_matches_its_definition(comparisons, job, data):
+    comparisons[job, data].result()

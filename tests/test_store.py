@@ -20,7 +20,8 @@ def store(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, store):
-    texts = ["", " ", " padded ", "null", "a,b", '"', '""', "\\", 'a\\"b', "\n", "a\r\nb", "a\rb", "\r", "#note", "Яр", None]
+    texts = [None, "", " ", " padded ", "null", "#note", "Яр", "a,b"]
+    texts += ['"', '""', "\\", 'a\\"b', "\n", "a\r\nb", "a\rb", "\r"]
     rows = [(text, -(2**63), 1 / 3e7, date(1, 1, 1), datetime(1582, 10, 10, 1, 2, 3, 456789), text) for text in texts]
     rows.append((None,) * 6)
     frame = small_frame(spark, rows, "a string, b bigint, c double, d date, e timestamp_ntz, f string")
@@ -29,7 +30,7 @@ def test_csv_reads_back_exactly(spark, store):
 
 def test_a_failed_run_leaves_all_earlier_tables_in_place(spark, store):
     store.publish({"a": spark.range(1), "b": spark.range(2)})
-    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("stopped")).alias("id"))
+    failing = spark.range(5).selectExpr("IF(id < 4, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
         store.publish({"a": spark.range(7), "b": failing})
     assert [store.latest().read(name).count() for name in "ab"] == [1, 2]

@@ -50,9 +50,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_fol
 def test_a_running_table_follows_late_input_from_either_stream(spark, data_folder):
     data = data_folder(sale_records=[sale("B", "p", 1, 3)], crm_events=[event("A", 2), event("A", 3)])
     inputs = Inputs(spark, data)
-    live = accounts.live_account_features(
-        inputs.stream("sale_records"), inputs.stream("crm_events"), inputs.dictionary, Store(spark), interval="0.2 seconds"
-    )
+    both = inputs.stream("sale_records"), inputs.stream("crm_events")
+    live = accounts.live_account_features(*both, inputs.dictionary, Store(spark), interval="0.2 seconds")
 
     def months_now():
         for query in live.queries:
@@ -78,7 +77,8 @@ def test_each_refused_row_reaches_the_quarantine_once(spark, awkward_data):
 
 
 def test_feed_health_sets_unstamped_rows_aside_and_leaves_the_session_as_it_was(spark, data_folder):
-    inputs = Inputs(spark, data_folder(sale_records=[sale(None, "what", 1, None, recorded=2), ("A", "q", None, 1, None)]))
+    records = [sale(None, "what", 1, None, recorded=2), ("A", "q", None, 1, None)]
+    inputs = Inputs(spark, data_folder(sale_records=records))
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     live = sales.live_feed_health(inputs.stream("sale_records"), inputs.dictionary, Store(spark))
     assert_rows(live.finish(), [(month(2, 15), 1, 1, 1, 0, 1, 1)])
