@@ -2,19 +2,22 @@
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from sharetrail.errors import DataQualityError
+from sharetrail.operators.products import ProductDictionary
 from sharetrail.plans.catalog import JOBS, summary
 from sharetrail.runtime import application_session
 from sharetrail.settings import FeatureSettings
 from sharetrail.sources.store import Store
 
-_JOB_OPTIONS = ("sales_path", "crm_path", "strict", "files_per_batch")
+_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "files_per_batch")
 _FOLDER_PARAMETERS = ("output_dir", "store_dir")
 
 
@@ -48,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", default=None, help="fail on the first bad file or value")
     run.add_argument("--sales-path", help="a folder of loose sales files, instead of the sales_files table")
     run.add_argument("--crm-path", help="a CRM export or a folder of them, instead of the crm_files table")
+    run.add_argument("--dictionary", type=_json_file, help="a JSON file from canonical names to lists of spellings")
     run.add_argument("--files-per-batch", type=int, help="the most files that a stream takes into one batch")
     run.add_argument("--focus-product", help="the canonical name of the product whose share is measured")
     run.add_argument("--sales-window", type=int, help="months in the trailing mean of units")
@@ -56,6 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _json_file(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _job_arguments(options: argparse.Namespace) -> dict:
     """The given options as arguments of the job. An option that the job has no use for is an error."""
     given = {name: value for name, value in vars(options).items() if value is not None}
@@ -71,6 +82,8 @@ def _job_arguments(options: argparse.Namespace) -> dict:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, job_arguments: dict) -> None:
+    if "dictionary" in job_arguments:
+        job_arguments = job_arguments | {"dictionary": ProductDictionary.from_mapping(spark, options.dictionary)}
     result = JOBS[options.job](spark, options.data_dir, **job_arguments)
     if not options.output:
         result.show()

@@ -32,11 +32,6 @@ def parse_array(text: Column, element_type: str) -> Column:
     return F.transform(F.array(parsed), checked)[0]
 
 
-def string_or_null(value: Column) -> Column:
-    """A variant's text if it is a JSON string; numbers and objects are not turned into text."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def integer_or_null(value: Column) -> Column:
-    """A variant's number if it is a JSON integer that fits 64 bits; ``"2"`` and ``2.0`` are not."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+def has_json_type(value: Column, sql_type: str) -> Column:
+    """Whether a variant is a JSON ``STRING``, or a ``BIGINT``: an integer that fits 64 bits, which ``2.0`` is not."""
+    return F.schema_of_variant(value) == sql_type

@@ -9,7 +9,6 @@ from sharetrail.operators.arranging import stack
 from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS, screen_events, screen_sales
 from sharetrail.operators.monthly import MONTH_TOTAL_COLUMNS, focus_and_rest, month_totals
 from sharetrail.plans.inputs import Inputs
-from sharetrail.runtime import staged
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 from sharetrail.sources import crm_files, sales_files
 
@@ -22,14 +21,14 @@ REQUIRED_COLUMNS = {
 }
 
 
-def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_audit(spark: SparkSession, data_dir: str, *, sales_path: str | None = None) -> DataFrame:
     """Say for every file of the sales folder whether it is skipped, malformed or loadable, and what it holds."""
-    return quality.file_statuses(Inputs(spark, data_dir).files("sales_files"))
+    return sales_files.file_statuses(Inputs(spark, data_dir).files("sales_files", sales_path))
 
 
-def required_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_fields_audit(spark: SparkSession, data_dir: str, *, sales_path: str | None = None) -> DataFrame:
     """Catch a depot's schema drift by counting, per file, the records in which a required field is absent or null."""
-    return quality.field_presence(Inputs(spark, data_dir).files("sales_files"))
+    return sales_files.field_presence(Inputs(spark, data_dir).files("sales_files", sales_path))
 
 
 def union_sales_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +58,11 @@ def column_contract_audit(
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: how many files and records of each of the four inputs it would set aside, and for what reason."""
     inputs = Inputs(spark, data_dir)
-    parsed_sales = staged(sales_files.parse(inputs.files("sales_files"), inputs.dictionary))
+    dictionary = inputs.dictionary
     screened = {
-        "sale_records": screen_sales(inputs.table("sale_records"), inputs.dictionary),
+        "sale_records": screen_sales(inputs.table("sale_records"), dictionary),
         "crm_events": screen_events(inputs.table("crm_events")),
-        "sales_files": sales_files.screen_parsed(parsed_sales),
+        "sales_files": sales_files.load_sales_files(inputs.files("sales_files"), dictionary, require_fields=False),
         "crm_files": crm_files.load_crm_files(inputs.files("crm_files")),
     }
     return quality.refusal_counts(screened)

@@ -1,9 +1,16 @@
 """Jobs that build the feature table and its stages, and publish them, as CSV unless stated otherwise.
 
-They share three options. ``output_dir`` is the :class:`~sharetrail.sources.store.Store` in which the result replaces
-earlier output, next to a ``quarantine`` of the files and records that were set aside; without it, the output lasts only
-as long as the application. ``strict`` fails on the first bad file or value instead, naming it, and publishes nothing.
-``settings`` holds the focus product, the windows and the weights. Each job returns what it published.
+Each job returns what it published. They share these options:
+
+``output_dir``
+    The :class:`~sharetrail.sources.store.Store` in which the result replaces earlier output, next to a ``quarantine``
+    of the files and records that were set aside. Without it, the output lasts only as long as the application.
+``strict``
+    Fail on the first bad file or value instead, naming it, and publish nothing.
+``settings``
+    The focus product, the windows and the weights.
+``sales_path``, ``crm_path``, ``dictionary``
+    Folders of loose files, and spellings, to use instead of the tables in ``data_dir``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,9 +26,8 @@ from sharetrail.operators.validation import Screened
 from sharetrail.plans.inputs import Inputs
 from sharetrail.runtime import checkpointed, run_together
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.crm_files import load_crm_files
-from sharetrail.sources.files import read_files
-from sharetrail.sources.sales_files import load_sales_files, read_sales_folder
+from sharetrail.sources.crm_files import CRM_PATTERN, load_crm_files
+from sharetrail.sources.sales_files import SALES_PATTERN, load_sales_files
 from sharetrail.sources.store import Snapshot, Store
 
 
@@ -39,12 +45,12 @@ def account_features_from_files(
     """The whole run, from delivered sales files and CRM exports to the feature table, with every stage written out.
 
     The tables ``sales``, ``month_totals``, ``market_share``, ``crm_activity`` and ``account_features`` are published
-    together. By default the inputs are the tables of ``data_dir``; ``sales_path`` and ``crm_path`` may name folders of
-    loose files instead, and ``dictionary`` may stand in for its spellings.
+    together.
     """
-    sales_files = read_sales_folder(spark, sales_path or f"{data_dir}/sales_files.parquet")
-    crm_files = read_files(spark, crm_path or f"{data_dir}/crm_files.parquet", "*.csv")
-    dictionary = dictionary or Inputs(spark, data_dir).dictionary
+    inputs = Inputs(spark, data_dir)
+    sales_files = inputs.files("sales_files", sales_path, SALES_PATTERN)
+    crm_files = inputs.files("crm_files", crm_path, CRM_PATTERN)
+    dictionary = dictionary or inputs.dictionary
     sales, events = run_together(
         spark, lambda: load_sales_files(sales_files, dictionary), lambda: load_crm_files(crm_files)
     )
@@ -56,18 +62,31 @@ def account_features_from_files(
     return _publish(Store(spark, output_dir), stages, [sales, events], strict).read("account_features")
 
 
-def load_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def load_sales(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sales_path: str | None = None,
+    dictionary: ProductDictionary | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Turn the depots' twice-encoded JSON files into one typed sales table with canonical product names."""
     inputs = Inputs(spark, data_dir)
-    sales = load_sales_files(inputs.files("sales_files"), inputs.dictionary)
+    sales = load_sales_files(inputs.files("sales_files", sales_path, SALES_PATTERN), dictionary or inputs.dictionary)
     return _publish(Store(spark, output_dir), {"sales": sales.accepted}, [sales], strict).read("sales")
 
 
 def load_crm_events(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crm_path: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn the field teams' CSV exports, each read by its own header, into one typed Parquet table of events."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files"))
+    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path, CRM_PATTERN))
     return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict, csv=False).read("events")
 
 
@@ -96,12 +115,13 @@ def crm_activity(
     spark: SparkSession,
     data_dir: str,
     *,
+    crm_path: str | None = None,
     output_dir: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     strict: bool = False,
 ) -> DataFrame:
     """Count each account's contacts in the CRM exports month by month, with a trailing mean and a weighted sum."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files"))
+    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path, CRM_PATTERN))
     activity = features.crm_activity(events.accepted, settings)
     return _publish(Store(spark, output_dir), {"crm_activity": activity}, [events], strict).read("crm_activity")
 

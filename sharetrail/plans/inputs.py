@@ -8,7 +8,7 @@ from sharetrail.operators.cleaning import clean_events, clean_sales
 from sharetrail.operators.features import account_features
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.files import spread
+from sharetrail.sources.files import read_files, spread
 from sharetrail.sources.tables import read_table, stream_table
 
 
@@ -31,9 +31,9 @@ class Inputs:
         """A table as a stream of its files."""
         return stream_table(self._spark, self._data_dir, name, self._files_per_batch)
 
-    def files(self, name: str) -> DataFrame:
-        """A table of whole files, ready to be parsed in parallel."""
-        return spread(self.table(name))
+    def files(self, name: str, path: str | None = None, pattern: str = "*") -> DataFrame:
+        """A table of whole files, ready to be parsed in parallel; or instead, the files at ``path`` that match."""
+        return read_files(self._spark, path, pattern) if path else spread(self.table(name))
 
     @cached_property
     def dictionary(self) -> ProductDictionary:

@@ -13,6 +13,8 @@ from sharetrail.operators.validation import Screened, quarantined, require_colum
 from sharetrail.runtime import staged
 from sharetrail.sources.files import FILE_COLUMNS
 
+CRM_PATTERN = "*.csv"
+
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row of text per record of the files that have all event columns. Empty and missing fields are null."""

@@ -1,8 +1,7 @@
 """Depot sales files: JSON encoded twice, an array of one string that holds an array of records.
 
 Files are independent, so decoding needs no shuffle and scales with their number. One file has to fit into one task.
-Every function takes a table of ``file_path`` and ``content`` or an earlier step's result, and carries further columns
-such as ``delivery_id`` along.
+The functions take a table of ``file_path`` and ``content``, and carry further columns such as ``delivery_id`` along.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sharetrail.errors import MissingColumnError
 from sharetrail.functions.dates import parse_padded_day, parse_time
-from sharetrail.functions.json_text import integer_or_null, parse_array, string_or_null
+from sharetrail.functions.json_text import has_json_type, parse_array
 from sharetrail.operators.arranging import with_column_once
 from sharetrail.operators.cleaning import SALE_COLUMNS, split_sales
 from sharetrail.operators.products import ProductDictionary
@@ -23,14 +22,14 @@ from sharetrail.sources.files import FILE_COLUMNS, read_files
 SALES_PATTERN = "*.json"
 MALFORMED = ["bad_wrapper", "bad_payload"]
 
-# How each known field of a record turns from a variant into a typed value.
+# The JSON type that each known field must have, and how its text becomes its value.
 _FIELDS = {
-    "acct_id": string_or_null,
-    "product_name": string_or_null,
-    "date": lambda value: parse_padded_day(value.cast("string")),
-    "unit_sales": integer_or_null,
-    "created_at": lambda value: parse_time(value.cast("string")),
-    "channel": string_or_null,
+    "acct_id": ("STRING", lambda text: text),
+    "product_name": ("STRING", lambda text: text),
+    "date": ("STRING", parse_padded_day),
+    "unit_sales": ("BIGINT", lambda text: text.try_cast("bigint")),
+    "created_at": ("STRING", parse_time),
+    "channel": ("STRING", lambda text: text),
 }
 
 
@@ -53,39 +52,58 @@ def unwrap(files: DataFrame) -> DataFrame:
     return with_column_once(files, "payload", strings).withColumn("payload", only_string)
 
 
-def decode(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """Replace each file's content by its ``status`` and, if that is ``ok``, its ``records``.
+def decode(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace each file's content by its ``payload``, its ``status`` and, if that is ``ok``, its ``records``.
 
     The other statuses are ``skipped``, ``bad_wrapper`` and ``bad_payload``. A record holds each of ``fields`` as a
-    variant, which is SQL null if the key is absent and a variant null if its value is JSON null.
+    variant, which takes any JSON value, so a bad field cannot spoil its file.
     """
-    record_type = "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"
-    parsed = with_column_once(unwrap(files), "records", parse_array(F.col("payload"), record_type))
+    parsed = with_column_once(unwrap(files), "records", _parse_payload(fields, "variant"))
     status = (
         F.when(~is_sales_path(F.col("file_path")), "skipped")
         .when(F.col("payload").isNull(), "bad_wrapper")
         .when(F.col("records").isNull(), "bad_payload")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status).drop("content", "payload")
+    return parsed.withColumn("status", status).drop("content")
+
+
+def file_statuses(files: DataFrame) -> DataFrame:
+    """Every file with its status, its size and, if it is well formed, its number of records."""
+    decoded = decode(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), fields=())
+    record_count = F.array_size("records").cast("bigint").alias("record_count")
+    return decoded.select("file_path", "status", "size_bytes", record_count)
+
+
+def field_presence(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
+    """For each well-formed file and field, how many records lack the key and how many have it with a null."""
+
+    def counts(name: str) -> Column:
+        values = F.col("records")[name]
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.size(values).cast("bigint").alias("record_count"),
+            F.size(F.filter(values, F.isnull)).cast("bigint").alias("absent_count"),
+            F.size(F.filter(values, F.is_variant_null)).cast("bigint").alias("null_count"),
+        )
+
+    well_formed = decode(files, fields).where("records IS NOT NULL")
+    per_field = well_formed.select("file_path", F.inline(F.array(*map(counts, fields))))
+    return per_field.withColumn("column_missing", F.expr("record_count > 0 AND absent_count = record_count"))
 
 
 def read_records(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """One typed row per record of the well-formed files. A field that is absent or not of its form is null."""
-    records = decode(files, fields).withColumn("record", F.explode("records"))
-    return records.withColumns(_typed(fields)).drop("status", "records", "record")
+    return _typed_rows(files, fields).where("position IS NOT NULL").drop("status", "position")
 
 
 def parse(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
     """Everything that one pass learns about the files: a row per record, and one for each file without any.
 
-    Records are typed and their names resolved. ``position`` counts a file's records from 0, and ``absent_fields`` lists
-    the keys that a record lacks; both are null in the row of a file without records.
+    Records are typed and their names resolved. Every row has its file's ``status``. ``position`` counts a file's
+    records from 0, and is null in the row of a file without records.
     """
-    rows = decode(files).select("*", F.posexplode_outer("records").alias("position", "record"))
-    absent = F.concat_ws(",", *(F.when(F.col("record")[name].isNull(), name) for name in SALE_COLUMNS))
-    typed = rows.withColumns(_typed(SALE_COLUMNS) | {"absent_fields": F.when(F.col("position") >= 0, absent)})
-    return dictionary.resolve(typed.drop("records", "record"))
+    return dictionary.resolve(_typed_rows(files, SALE_COLUMNS))
 
 
 def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) -> Screened:
@@ -96,22 +114,41 @@ def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) ->
     return Screened(records.accepted, bad_files.unionByName(records.rejected))
 
 
-def load_sales_files(files: DataFrame, dictionary: ProductDictionary) -> Screened:
+def load_sales_files(files: DataFrame, dictionary: ProductDictionary, *, require_fields: bool = True) -> Screened:
     """The clean sales of a folder, each with its ``file_path``, and what had to be set aside.
 
     The files are parsed once, and the outcome is staged for both results.
 
     Raises:
-        MissingColumnError: If there are records, but some field occurs in none of them.
+        MissingColumnError: With ``require_fields``, if there are records but some field occurs in none of them.
     """
     parsed = staged(parse(files, dictionary))
-    if parsed.where("absent_fields = ''").isEmpty():
-        # There are at most 31 ways to lack some of five fields.
-        shapes = [row.absent_fields.split(",") for row in parsed.select("absent_fields").dropna().distinct().collect()]
-        if missing := [name for name in SALE_COLUMNS if shapes and all(name in shape for shape in shapes)]:
-            raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")
+    # One complete record settles the question, so the keys rarely have to be counted.
+    if require_fields and parsed.dropna(subset=SALE_COLUMNS).isEmpty():
+        _require_each_field(files)
     return screen_parsed(parsed)
 
 
-def _typed(fields: Sequence[str]) -> dict[str, Column]:
-    return {name: _FIELDS[name](F.col("record")[name]) for name in fields}
+def _parse_payload(fields: Sequence[str], field_type: str) -> Column:
+    members = ", ".join(f"`{name}`: {field_type}" for name in fields)
+    return parse_array(F.col("payload"), f"struct<{members}>")
+
+
+def _typed_rows(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    # Variants tell a value's JSON type, which its text does not. Their own text is not used: Spark decodes it with the
+    # JVM's default charset, which garbles accented names on machines without a UTF-8 locale.
+    both = F.arrays_zip("records", _parse_payload(fields, "string").alias("texts"))
+    rows = decode(files, fields).select("*", F.posexplode_outer(both).alias("position", "record"))
+    values = {}
+    for name in fields:
+        json_type, convert = _FIELDS[name]
+        variant, text = F.col("record.records")[name], F.col("record.texts")[name]
+        values[name] = F.when(has_json_type(variant, json_type), convert(text))
+    return rows.withColumns(values).drop("payload", "records", "record")
+
+
+def _require_each_field(files: DataFrame) -> None:
+    with_records = field_presence(files).where("record_count > 0")
+    fields = with_records.groupBy("field_name").agg(F.bool_and("column_missing").alias("is_missing"))
+    if missing := sorted(field.field_name for field in fields.where("is_missing").collect()):
+        raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")

@@ -1,5 +1,6 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetrail.operators.validation import require_columns
@@ -46,7 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that it has now and gains later."""
+    """Read a table as a stream of the files that it has now and gains later. The columns of the former are checked."""
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files_yet:
+            raise
     reader = spark.readStream.schema(", ".join(f"`{column}` {kind}" for column, kind in SCHEMAS[name].items()))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

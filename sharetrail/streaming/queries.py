@@ -31,7 +31,7 @@ class LiveTable:
 
     def __init__(self, store: Store, rows: Callable[[], DataFrame], interval: str | None = None) -> None:
         self.rows = rows
-        self.queries: list[StreamingQuery] = []
+        self.queries: dict[str, StreamingQuery] = {}
         self._store = store
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
@@ -49,15 +49,15 @@ class LiveTable:
         return self._start("quarantine", rejected.writeStream.format("parquet").option("path", self._quarantine_path))
 
     def quarantine(self) -> DataFrame:
-        """The rows that were set aside so far."""
-        if "quarantine" in (snapshot := self._store.latest()):
-            return snapshot.read("quarantine")
-        return self._store.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
+        """The rows that were set aside so far, by a query of their own or else together with the table."""
+        if "quarantine" in self.queries:
+            return self._store.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
+        return self._store.latest().read("quarantine", QUARANTINE_SCHEMA)
 
     def finish(self) -> DataFrame:
         """Wait until the queries end, and return the table. If one fails, the others are stopped."""
         try:
-            running = list(self.queries)
+            running = list(self.queries.values())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
@@ -66,7 +66,7 @@ class LiveTable:
 
     def stop(self) -> None:
         """Stop the queries. What they have committed stays."""
-        for query in self.queries:
+        for query in self.queries.values():
             query.stop()
 
     @property
@@ -76,7 +76,7 @@ class LiveTable:
     def _start(self, name: str, writer: DataStreamWriter) -> "LiveTable":
         writer = writer.option("checkpointLocation", f"{self._store.path}/_offsets/{name}").trigger(**self._trigger)
         try:
-            self.queries.append(writer.start())
+            self.queries[name] = writer.start()
         except Exception:
             self.stop()
             raise

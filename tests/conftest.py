@@ -17,6 +17,8 @@ from tests.samples import awkward_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Machines without a locale give Java 17 this default, and no result may depend on it.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -5,7 +5,7 @@ import pytest
 from sharetrail.cli import main
 from sharetrail.plans.catalog import JOBS
 from sharetrail.sources.store import Store
-from tests.helpers import assert_rows, event, month, sale
+from tests.helpers import assert_rows, event, month, record, sale, sales_file, write_files
 
 
 @pytest.fixture
@@ -27,6 +27,14 @@ def test_options_reach_the_job(spark, data, tmp_path, capsys):
     assert published.locations()["account_features"][0] in capsys.readouterr().out
 
 
+def test_loose_files_and_a_dictionary_file_need_no_tables(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"jan.json": sales_file(record(name="z"))})
+    write_files(tmp_path, {"spellings.json": '{"Zed": ["z"]}'})
+    options = ["--sales-path", str(inbox), "--dictionary", f"{tmp_path}/spellings.json", "--output", f"{tmp_path}/out"]
+    assert main(["run", "load_sales", str(tmp_path), *options]) == 0
+    assert_rows(Store(spark, f"{tmp_path}/out").latest().read("sales").select("product_name"), [("Zed",)])
+
+
 def test_a_report_is_published_under_its_name(spark, data, tmp_path):
     assert main(["run", "focus_accounts", data, "--output", f"{tmp_path}/out"]) == 0
     assert_rows(Store(spark, f"{tmp_path}/out").latest().read("focus_accounts"), [("B",)])

@@ -10,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sharetrail.analytics.quality import field_presence, file_statuses
 from sharetrail.errors import DataQualityError, MissingColumnError
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.plans import features
@@ -39,7 +38,7 @@ def test_only_exactly_one_array_of_objects_in_exactly_one_string_is_well_formed(
     outcomes = [("bad_wrapper", None)] * len(bad_wrappers) + [("bad_payload", None)] * len(bad_payloads)
     outcomes += [("ok", count) for count in fine.values()]
     assert_rows(
-        file_statuses(files_of(spark, contents)).drop("size_bytes"),
+        sales_files.file_statuses(files_of(spark, contents)).drop("size_bytes"),
         [(f"{number}.json", *outcome) for number, outcome in enumerate(outcomes)],
     )
 
@@ -69,7 +68,7 @@ def test_extreme_values_are_kept(spark):
 def test_absent_and_null_fields_are_told_apart(spark):
     content = sales_file({"date": None, "Unit_Sales": 1}, {"date": 5}, {"nested": {"date": None}})
     assert_rows(
-        field_presence(files_of(spark, [content]), ("date", "unit_sales")).drop("file_path"),
+        sales_files.field_presence(files_of(spark, [content]), ("date", "unit_sales")).drop("file_path"),
         [("date", 3, 1, 1, False), ("unit_sales", 3, 3, 0, True)],
     )
 

@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the order and batching, and survive being stopped."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from sharetrail.errors import MissingColumnError
 from sharetrail.operators.cleaning import screen_events
 from sharetrail.plans import streams
 from sharetrail.plans.inputs import Inputs
@@ -54,7 +56,7 @@ def test_a_running_table_follows_late_input_from_either_stream(spark, data_folde
     live = accounts.live_account_features(*both, inputs.dictionary, Store(spark), interval="0.2 seconds")
 
     def months_now():
-        for query in live.queries:
+        for query in live.queries.values():
             query.processAllAvailable()
         return live.rows().select("date", "unit_sales", "sum_events")
 
@@ -68,6 +70,17 @@ def test_a_running_table_follows_late_input_from_either_stream(spark, data_folde
         live.stop()
 
 
+def test_a_stream_may_start_empty_but_not_on_a_wrong_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_crm_activity(spark, str(tmp_path))
+    table = tmp_path / "crm_events.parquet"
+    table.mkdir()
+    assert streams.stream_crm_activity(spark, str(tmp_path)).isEmpty()
+    spark.range(1).write.mode("append").parquet(str(table))
+    with pytest.raises(MissingColumnError, match="acct_id"):
+        streams.stream_crm_activity(spark, str(tmp_path))
+
+
 def test_each_refused_row_reaches_the_quarantine_once(spark, awkward_data):
     inputs, store = Inputs(spark, awkward_data), Store(spark)
     for _ in range(2):
