@@ -12,19 +12,20 @@ from sharetrail.operators.asof import join_latest
 from sharetrail.operators.features import account_sums, activity_measures, histories
 from sharetrail.operators.monthly import monthly_events, monthly_units
 from sharetrail.operators.series import Layout, pack_series, unpack, with_totals
+from sharetrail.operators.skew import with_group_values
 from sharetrail.settings import DEFAULT_SETTINGS, FOCUS_PRODUCT, FeatureSettings, require_positive
 
 
 def activity_by_type(events: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """CRM activity with a series for each kind of contact. All series of an account cover the account's own months.
 
-    Kinds are free text, so an account may have any number. Its span is therefore joined on, not taken from a window.
+    Kinds are free text, so an account may have any number of them, and they are never brought into one task.
     """
     keys = ["acct_id", "event_type"]
     counts = monthly_events(events, contact_kind("event_type").alias("event_type"))
-    active_month = F.when(F.col("sum_events") > 0, F.col("month"))
-    spans = counts.groupBy("acct_id").agg(F.min(active_month).alias("start"), F.max(active_month).alias("end"))
-    packed = pack_series(counts, keys, ["sum_events"]).join(spans, "acct_id")
+    series = MonthlySeries("sum_events")
+    span = F.min(series.first).alias("start"), F.max(series.last).alias("end")
+    packed = with_group_values(pack_series(counts, keys, ["sum_events"]), "acct_id", "event_type", *span)
     measures = activity_measures(MonthlySeries("sum_events", since=F.col("start")), settings)
     return unpack(packed, keys, Layout(F.col("start"), F.col("end"), measures))
 

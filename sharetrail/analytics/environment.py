@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.functions.dates import month_start
+from sharetrail.operators.skew import salted_join
 
 AREA_MONTH = ["area_id", "date"]
 
-# The accounts of one area are spread over this many join keys per month, in case one area holds a large part of them.
-AREA_SALTS = 8
-
 
 def allergy_rates(surveys: DataFrame) -> DataFrame:
     """Each area's monthly ``allergy_rate`` over its plausible waves. A wave that was sent again counts once."""
@@ -31,13 +29,11 @@ def monthly_weather(reports: DataFrame) -> DataFrame:
 def join_area_months(rows: DataFrame, areas: DataFrame, conditions: DataFrame, how: str = "left") -> DataFrame:
     """Add to account-months the ``area_id`` of their account, and the ``conditions`` of that area and ``date``.
 
-    The second join is salted, which also spreads the accounts that have no area.
+    The second join is salted, in case one area, or none, holds a large part of the accounts.
     """
     located = rows.join(areas.select("acct_id", "area_id"), "acct_id", how)
-    salted = located.withColumn("_salt", F.pmod(F.xxhash64("acct_id"), F.lit(AREA_SALTS)).cast("int"))
-    copies = conditions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AREA_SALTS - 1))))
-    # Spark's size estimate does not know about the copies, so it must not decide on a broadcast.
-    return salted.join(copies.hint("merge"), [*AREA_MONTH, "_salt"], how).drop("_salt")
+    # Spark's size estimate does not know about the salted copies, so it must not decide on a broadcast.
+    return salted_join(located, conditions.hint("merge"), AREA_MONTH, ["acct_id"], how)
 
 
 def with_local_conditions(features: DataFrame, areas: DataFrame, surveys: DataFrame, reports: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from sharetrail.functions.text import trim_white_space
 from sharetrail.operators.arranging import stack, with_column_once
 from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
+from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import Screened, require_columns
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import FOCUS_PRODUCT
@@ -124,10 +125,8 @@ def id_variants(sales: DataFrame, events: DataFrame) -> DataFrame:
         .transform(with_column_once, "folded", F.lower(trim_white_space("acct_id")))
     )
     most_frequent_first = F.struct(-(F.col("sale_count") + F.col("event_count")), "acct_id")
-    usual = ids.groupBy("folded").agg(
-        F.min_by("acct_id", most_frequent_first).alias("usual_id"), F.count("*").alias("ids")
-    )
-    variants = ids.join(usual.where("ids > 1"), "folded").where("acct_id != usual_id")
+    usual = F.min_by("acct_id", most_frequent_first).alias("usual_id"), F.count("*").alias("ids")
+    variants = with_group_values(ids, "folded", "acct_id", *usual).where("ids > 1 AND acct_id != usual_id")
     return variants.select("acct_id", "usual_id", "sale_count", "event_count")
 
 

@@ -8,6 +8,7 @@ from sharetrail.functions.text import trim_white_space
 from sharetrail.operators.components import connected_components, edges_within_groups
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.similarity import join_within_distance, one_edit_patterns
+from sharetrail.operators.skew import with_group_values
 from sharetrail.runtime import checkpointed
 
 
@@ -55,8 +56,7 @@ def entry_usage(records: DataFrame, dictionary: ProductDictionary) -> DataFrame:
 
 def suggest_entries(records: DataFrame, dictionary: ProductDictionary, max_distance: int = 2) -> DataFrame:
     """Each unknown spelling with the nearest entry within ``max_distance`` edits, ignoring case; the first on a tie."""
-    counts = spelling_counts(records).select("spelling", "row_count").where("spelling != ''")
-    unknown = checkpointed(counts.join(dictionary.entries, "spelling", "left_anti"))
+    unknown = checkpointed(_spellings_to_match(records).join(dictionary.entries, "spelling", "left_anti"))
     entries = dictionary.entries.withColumnRenamed("spelling", "nearest_spelling")
     near = join_within_distance(
         unknown.select("spelling", F.lower("spelling").alias("folded")),
@@ -75,15 +75,16 @@ def suggest_entries(records: DataFrame, dictionary: ProductDictionary, max_dista
 
 def cluster_spellings(records: DataFrame) -> DataFrame:
     """Group spellings that are linked by chains of single edits, ignoring case. The most frequent names its cluster."""
-    counts = spelling_counts(records).select("spelling", "row_count").where("spelling != ''")
-    # Patterns are far larger than their texts, so the texts go to all cores however small they look to Spark.
-    counts = counts.repartition(records.sparkSession.sparkContext.defaultParallelism, "spelling")
-    spellings = checkpointed(counts.withColumn("node", F.monotonically_increasing_id()))
+    spellings = checkpointed(_spellings_to_match(records).withColumn("node", F.monotonically_increasing_id()))
     patterns = one_edit_patterns(spellings.withColumn("folded", F.lower("spelling")), "folded", "node")
     components = connected_components(edges_within_groups(patterns, "pattern", "node"))
     members = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    clusters = members.groupBy("component").agg(
-        F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("cluster_name"),
-        F.count("*").alias("cluster_size"),
-    )
-    return members.join(clusters, "component").select("spelling", "row_count", "cluster_name", "cluster_size")
+    name = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("cluster_name")
+    named = with_group_values(members, "component", "spelling", name, F.count("*").alias("cluster_size"))
+    return named.select("spelling", "row_count", "cluster_name", "cluster_size")
+
+
+def _spellings_to_match(records: DataFrame) -> DataFrame:
+    """Matching makes dozens of keys from each text, so the texts go to all cores however small they look to Spark."""
+    counts = spelling_counts(records).select("spelling", "row_count").where("spelling != ''")
+    return counts.repartition(records.sparkSession.sparkContext.defaultParallelism, "spelling")

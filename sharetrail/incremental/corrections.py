@@ -30,7 +30,7 @@ class MonthlyUnits:
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Take in deliveries, and report each key whose units were inserted, updated or deleted."""
         before = self.store.latest()
-        with self.store.commit() as draft:
+        with self.store.commit(before) as draft:
             arrived = self.history.ingest_into(draft, deliveries)
             if TABLE in before:
                 merged = _applied(checkpointed(_net_change(before, draft, arrived)), before.read(TABLE))

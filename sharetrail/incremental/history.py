@@ -9,6 +9,7 @@ from sharetrail.functions.dates import month_start
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
+from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
 from sharetrail.runtime import run_together
 from sharetrail.sources.files import read_folder
@@ -117,8 +118,8 @@ def current_sales(snapshot: Snapshot) -> DataFrame:
 def superseded_versions(snapshot: Snapshot) -> DataFrame:
     """The well-formed deliveries whose path has a well-formed one with a higher ``delivery_id``."""
     well_formed = _ledger(snapshot).where("status = 'ok'")
-    latest = well_formed.groupBy("file_path").agg(F.max("delivery_id").alias("latest"))
-    return well_formed.join(latest, "file_path").where("delivery_id < latest").select(VERSION)
+    versions = with_group_values(well_formed, "file_path", "delivery_id", F.max("delivery_id").alias("latest"))
+    return versions.where("delivery_id < latest").select(VERSION)
 
 
 def _ledger(snapshot: Snapshot) -> DataFrame:

@@ -43,9 +43,10 @@ class MaintainedTable(ABC):
 
     def merge(self, increments: DataFrame, feed: str, sequence: int = 0) -> None:
         """Add the sums of new records, unless update ``sequence`` of ``feed``, or a later one, was merged before."""
-        if sequence <= self._notes_in(self.store.latest())["merged"].get(feed, -1):
+        before = self.store.latest()
+        if sequence <= self._notes_in(before)["merged"].get(feed, -1):
             return
-        with self.store.commit() as draft:
+        with self.store.commit(before) as draft:
             stored = draft.read(self._sums_name) if self._sums_name in draft else None
             added = draft.append(self._sums_name, increments, compact=self._combine)
             if stored is None:
@@ -107,11 +108,11 @@ class MaintainedAccountTable(MaintainedTable):
 
         Records may also have been corrected or withdrawn. Nothing is written if the stored sums agree.
         """
-        names = measures_of(all_sums)
-        stored = self.store.latest().read(self._sums_name).withColumnsRenamed({name: f"old_{name}" for name in names})
+        before, names = self.store.latest(), measures_of(all_sums)
+        stored = before.read(self._sums_name).withColumnsRenamed({name: f"old_{name}" for name in names})
         both = checkpointed(combine_sums(stack([all_sums, stored])))
         if not both.where(~_same_as_old(names)).isEmpty():
-            with self.store.commit() as draft:
+            with self.store.commit(before) as draft:
                 draft.rewrite(self._sums_name, both.select(all_sums.columns).dropna(how="all", subset=names))
                 self._upsert(draft, self._differences(both))
 

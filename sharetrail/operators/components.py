@@ -2,21 +2,22 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows only
 with the logarithm of a chain's length, and the number of edges never grows. A node's least neighbour is found by an
-aggregate and a join, so no task holds all the edges of a hub.
+aggregate and a salted join, so no task holds all the edges of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sharetrail.operators.skew import with_group_values
 from sharetrail.runtime import checkpointed
 
 
 def edges_within_groups(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges ``(high, low)`` from every node of a group to its least one, which connect it as all pairs would."""
-    hubs = members.groupBy(group).agg(F.min(node).alias("low"), F.max(node).alias("_greatest"))
     # Members are usually exploded rows, whose number Spark underestimates too far to be trusted with a broadcast.
-    linked = members.join(hubs.where("low < _greatest").hint("merge"), group).where(F.col(node) != F.col("low"))
-    return linked.select(F.col(node).alias("high"), "low")
+    ends = F.min(node).alias("low"), F.max(node).alias("greatest")
+    linked = with_group_values(members.hint("merge"), group, node, *ends).where("low < greatest")
+    return linked.select(F.col(node).alias("high"), "low").where("high > low")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,21 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least one."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    with_least = with_group_values(both_ways, "node", "neighbour", F.min("neighbour").alias("least"))
+    return with_least.where("neighbour > node").selectExpr("neighbour AS high", "least(node, least) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its other smaller neighbours over to its least one."""
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    with_least = edges.join(_least_neighbours(edges), "high")
-    return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    with_least = with_group_values(edges, "high", "low", F.min("low").alias("least"))
+    return with_least.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

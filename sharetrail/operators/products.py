@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.functions.text import WHITE_SPACE, trim_white_space
+from sharetrail.operators.skew import salted_join
 from sharetrail.operators.validation import require_columns
 from sharetrail.runtime import small_frame
 
@@ -21,8 +22,8 @@ class ProductDictionary:
     """A name, trimmed of white space, means the product of the first entry whose spelling it equals exactly.
 
     A dictionary of at most ``max_inline_entries`` becomes a literal in the plan and costs neither a join nor a
-    shuffle. A larger one is joined without a hint: Spark broadcasts it only if its size allows, and otherwise splits
-    the partitions of frequent spellings.
+    shuffle. A larger one is joined without a hint: Spark broadcasts it only if its size allows, and otherwise a salt
+    spreads the rows of frequent spellings.
 
     Args:
         entries: ``entry_id``, which orders the entries, ``spelling`` and ``canonical``.
@@ -57,9 +58,10 @@ class ProductDictionary:
         typed = F.col("product_name")
         if self._inline_entries is None:
             known = self.winners().select(F.col("spelling").alias("_spelling"), F.col("canonical").alias("_canonical"))
-            joined = rows.join(known, trim_white_space(typed) == F.col("_spelling"), "left")
+            trimmed = rows.withColumn("_spelling", trim_white_space(typed))
+            joined = salted_join(trimmed, known, ["_spelling"], rows.columns)
             resolved = joined.withColumns({"raw_name": typed, "product_name": F.col("_canonical")})
-            return resolved.drop("_spelling", "_canonical")
+            return resolved.select(*rows.columns, "raw_name")
         first_wins = {
             entry.spelling: entry.canonical
             for entry in reversed(self._inline_entries)

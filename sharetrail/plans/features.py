@@ -162,4 +162,6 @@ def _publish(
     if strict:
         for screened in inputs:
             screened.enforce()
-    return store.publish({**tables, "quarantine": stack(screened.rejected for screened in inputs)}, csv=csv)
+    # Refused rows are few and scattered; without rebalancing, every scan task would write a tiny file of its own.
+    quarantine = stack(screened.rejected for screened in inputs).hint("rebalance")
+    return store.publish({**tables, "quarantine": quarantine}, csv=csv)

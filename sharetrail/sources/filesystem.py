@@ -35,6 +35,11 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name inside that matches a pattern. Only that one crosses over from the JVM."""
+        matches = self._files.globStatus(self._hadoop_path(f"{escape_pattern(self.path)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make_temporary(self, name: str) -> "Folder":
         """Make a new folder inside this one, which is removed when the application ends."""
         if self.holds(name):

@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -75,6 +76,10 @@ class Snapshot:
         untouched = self._scan(table, folders[:1])
         return stack([untouched.join(changes, list(table.keys), "left_anti"), newest]).select(untouched.columns)
 
+    def next_draft(self) -> "Draft":
+        """The next version, so far with the same content."""
+        return Draft(self.spark, self._path, self.version + 1, dict(self._tables), deepcopy(self.notes))
+
     def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
         patterns = [escape_pattern(folder) for folder in folders]
         if table.csv:
@@ -159,14 +164,19 @@ class Store:
 
     def latest(self) -> Snapshot:
         """The newest published version; version 0 has no tables."""
-        return self._open(Snapshot, advance=0)
+        name = self._manifests.last_name("[0-9]*.json")
+        if name is None:
+            return Snapshot(self.spark, self.path, 0, {}, {})
+        manifest = json.loads(self._manifests.read_text(name))
+        tables = {table: _Table(**entry) for table, entry in manifest["tables"].items()}
+        return Snapshot(self.spark, self.path, int(name.removesuffix(".json")), tables, manifest["notes"])
 
     @contextmanager
-    def commit(self) -> Iterator[Draft]:
-        """Write the next version. It is published when the block ends, and not at all if the block raises."""
-        draft = self._open(Draft, advance=1)
+    def commit(self, base: Snapshot | None = None) -> Iterator[Draft]:
+        """Write the version after ``base``, by default the latest. It is published only if the block ends normally."""
+        draft = (base or self.latest()).next_draft()
         yield draft
-        if not self._manifests.publish_text(_manifest_name(draft.version), draft.manifest()):
+        if not self._manifests.publish_text(f"{draft.version:08d}.json", draft.manifest()):
             raise ConcurrentWriteError(f"version {draft.version} of {self.path} was published by another writer")
 
     def publish(self, tables: Mapping[str, DataFrame], *, csv: bool = True) -> Snapshot:
@@ -184,26 +194,6 @@ class Store:
             published += [f"{self.path}/{name}/{part[0]}" for part in parts if int(part["version"]) <= latest.version]
         return sorted(set(published).difference(*latest.locations().values()))
 
-    def _open[Kind: Snapshot](self, kind: type[Kind], advance: int) -> Kind:
-        version = self._latest_version()
-        manifest = json.loads(self._manifests.read_text(_manifest_name(version))) if version else {}
-        tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
-        return kind(self.spark, self.path, version + advance, tables, manifest.get("notes", {}))
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing a long-running stream's folder."""
-        version, stride = 0, 1
-        while stride:
-            if self._manifests.holds(_manifest_name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
-
 
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes)

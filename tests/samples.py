@@ -59,7 +59,7 @@ def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[tuple]]:
     }
 
 
-def _maybe[Value](random: Random, value: Value) -> Value | None:
+def _maybe(random: Random, value: object) -> object:
     return None if random.random() < 0.06 else value
 
 

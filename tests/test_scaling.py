@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sharetrail.analytics.contacts import attribute_to_last_contact
+from sharetrail.analytics.contacts import activity_by_type, attribute_to_last_contact
 from sharetrail.analytics.environment import join_area_months
 from sharetrail.operators.ranking import running_totals
+from sharetrail.operators.skew import with_group_values
 from sharetrail.plans.catalog import JOBS
 from sharetrail.runtime import checkpoint_root
 from tests.helpers import assert_rows, configured, final_plan, month
@@ -27,8 +28,9 @@ def plan_of(spark, job: str, data: str) -> str:
 
 
 def largest_part(rows) -> float:
-    """The fraction of the rows that lies in the fullest partition."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()]
+    """The fraction of the rows that lies in the fullest partition. The hash keeps Spark from pruning any column."""
+    parts = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns)))
+    sizes = [size for _, size, _ in parts.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -90,6 +92,36 @@ def test_attribution_spreads_a_hot_account_and_sales_without_one(spark):
         assert largest_part(attributed) < 0.1
 
 
+def test_attribution_splits_even_a_single_hot_day(spark):
+    account = "IF(id % 3 = 0, 'chain', CAST(id AS STRING)) AS acct_id"
+    day = "date_add(DATE '2021-01-01', CAST(id % 3 AS INT)) AS date"
+    rows = spark.range(0, 60_000, 1, 16).selectExpr("id", account, day)
+    recorded = "CAST(date AS TIMESTAMP_NTZ) AS created_at"
+    sales = rows.selectExpr("acct_id", "'Quandrivex' AS product_name", "date", "xxhash64(id) AS unit_sales", recorded)
+    events = rows.selectExpr("acct_id", "'call' AS event_type", "date")
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with configured(spark, AS_ON_A_CLUSTER | scaled_down):
+        assert largest_part(attribute_to_last_contact(sales, events)) < 0.1
+
+
+def test_group_values_spread_a_hot_group_and_agree_with_a_window(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, -1, id % 2000) AS team", "id")
+    with configured(spark, AS_ON_A_CLUSTER):
+        joined = with_group_values(rows, "team", "id", F.sum("id").alias("total"))
+        assert_rows(joined, rows.withColumn("total", F.sum("id").over(Window.partitionBy("team"))))
+        assert largest_part(joined) < 0.1
+
+
+def test_an_account_with_very_many_kinds_of_contact_is_spread(spark):
+    account = "IF(id % 3 = 0, 'chain', CAST(id AS STRING)) AS acct_id"
+    events = spark.range(9000).selectExpr(account, "CAST(id AS STRING) AS event_type", "DATE '2021-01-01' AS date")
+    with configured(spark, AS_ON_A_CLUSTER):
+        assert largest_part(activity_by_type(events)) < 0.1
+
+
 def test_the_area_join_spreads_a_hot_area(spark):
     areas = spark.range(9000).selectExpr("CAST(id AS STRING) AS acct_id", "IF(id % 3 = 0, 0, id) AS area_id")
     one_month = F.lit(month(1)).alias("date")

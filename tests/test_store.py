@@ -54,11 +54,13 @@ def test_the_slower_of_two_writers_is_told(spark, store):
     assert store.latest().read("t").count() == 2
 
 
-def test_the_latest_of_many_versions_is_found(store):
+def test_the_latest_version_is_found_even_after_old_manifests_expire(store):
     for version in range(1, 20):
         with store.commit() as draft:
             draft.notes["seen"] = version
         assert (store.latest().version, store.latest().notes) == (version, {"seen": version})
+    Path(store.path, "_manifests", "00000001.json").unlink()
+    assert store.latest().version == 19
 
 
 def test_upserts_and_deletes_agree_with_a_dict_across_compactions(spark, store, monkeypatch):
