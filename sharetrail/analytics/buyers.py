@@ -99,7 +99,8 @@ def lapses(sales: DataFrame, events: DataFrame, focus_product: str = FOCUS_PRODU
     require_positive("min_months", min_months)
     sums = focus_and_rest(sales, focus_product)
     month, bought, market_end = F.col("month"), F.col("bought"), MonthlySeries("total_unit_sales").last
-    by_month = Window.partitionBy("acct_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame, so that a month's contacts see that month's purchase whichever of the two rows comes first.
+    by_month = Window.partitionBy("acct_id").orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     spells = (
         stack([buying_months(sums), monthly_events(events)])
         .withColumn("bought", F.max(F.when(F.col("unit_sales").isNotNull(), month)).over(by_month))

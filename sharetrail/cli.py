@@ -17,7 +17,7 @@ from sharetrail.runtime import application_session
 from sharetrail.settings import FeatureSettings
 from sharetrail.sources.store import Store
 
-_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "files_per_batch")
+_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "compat", "files_per_batch")
 _FOLDER_PARAMETERS = ("output_dir", "store_dir")
 
 
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="the store to publish to; without it, the first rows are shown")
     run.add_argument("--strict", action="store_true", default=None, help="fail on the first bad file or value")
+    run.add_argument("--compat", action="store_true", default=None, help="use the denominator of older reports")
     run.add_argument("--sales-path", help="a folder of loose sales files, instead of the sales_files table")
     run.add_argument("--crm-path", help="a CRM export or a folder of them, instead of the crm_files table")
     run.add_argument("--dictionary", type=_json_file, help="a JSON file from canonical names to lists of spellings")

@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrail.analytics import legacy
 from sharetrail.operators import features, monthly
 from sharetrail.operators.arranging import stack, with_line_in_account
 from sharetrail.operators.cleaning import screen_events, screen_sales
@@ -41,11 +42,12 @@ def account_features_from_files(
     output_dir: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     strict: bool = False,
+    compat: bool = False,
 ) -> DataFrame:
     """The whole run, from delivered sales files and CRM exports to the feature table, with every stage written out.
 
     The tables ``sales``, ``month_totals``, ``market_share``, ``crm_activity`` and ``account_features`` are published
-    together.
+    together. With ``compat``, totals and shares are those of older reports; see :mod:`sharetrail.analytics.legacy`.
     """
     inputs = Inputs(spark, data_dir)
     sales_files = inputs.files("sales_files", sales_path, SALES_PATTERN)
@@ -59,6 +61,10 @@ def account_features_from_files(
     stages = {"sales": sales.accepted, "month_totals": monthly.month_totals(sales.accepted)}
     for table in (features.MARKET_SHARE, features.CRM_ACTIVITY, features.ACCOUNT_FEATURES):
         stages[table.name] = table.build(packed, settings)
+    if compat:
+        stages["month_totals"] = legacy.month_totals(sales.accepted, dictionary)
+        stages["market_share"] = shares = legacy.market_share(sales.accepted, dictionary, settings)
+        stages["account_features"] = shares.join(stages["crm_activity"].hint("merge"), ["acct_id", "date"])
     return _publish(Store(spark, output_dir), stages, [sales, events], strict).read("account_features")
 
 

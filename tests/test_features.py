@@ -12,7 +12,7 @@ from sharetrail.plans import features, market
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import FeatureSettings
 from sharetrail.sources.store import Store
-from tests.helpers import assert_matches, assert_rows, configured, event, expected, month, sale
+from tests.helpers import assert_matches, assert_rows, configured, event, expected, month, record, sale, sales_file
 
 # Nobody buys in March, B never buys the focus product, C buys 0 units of it, and the other product is missing in May.
 SALES = [
@@ -72,6 +72,19 @@ def test_legacy_denominator_is_inflated_by_repeats_and_voided_by_a_missing_produ
     )
 
 
+@pytest.mark.parametrize(("compat", "totals"), [(False, [20, 0, 25, 4]), (True, [40, 0, 25, 0])])
+def test_the_whole_run_from_files_knows_both_denominators(spark, data_folder, compat, totals):
+    files = [
+        (f"{number}.json", sales_file(record(account, name, day.month, units)))
+        for number, (account, name, day, units, _) in enumerate(SALES)
+    ]
+    export = "\n".join(",".join(field or "" for field in row) for row in [("acct_id", "event_type", "date"), *EVENTS])
+    data = data_folder(sales_files=files, crm_files=[("team.csv", export)])
+    table = features.account_features_from_files(spark, data, compat=compat)
+    wanted = [(*row[:3], total, row[5], *row[7:]) for row, total in zip(FEATURES, totals, strict=True)]
+    assert_rows(table.drop("market_share", "lagged_market_share"), wanted)
+
+
 def test_activity_series_cover_each_accounts_own_months(spark, data):
     activity = operators.crm_activity(Inputs(spark, data).events)
     assert_rows(activity, [*(row[:2] + row[7:] for row in FEATURES), ("B", month(1), 1, None, None)])
