@@ -23,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Series grow several times over after their last shuffle, so even a small partition is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -52,7 +52,7 @@ def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse if the table is too small for its scan to do so. Larger tables stay put."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return files.repartition(cores, "file_path") if size < cores * ROW_GROUP_BYTES else files
+    return files.repartition(cores) if size < cores * ROW_GROUP_BYTES else files
 
 
 def _below(address: Column, depth: int) -> Column:

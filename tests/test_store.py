@@ -20,7 +20,7 @@ def store(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, store):
-    texts = [None, "", " ", " padded ", "null", "#note", "Яр", "a,b"]
+    texts = [None, "", " ", " padded ", "null", "#note", "Яр", "a,b", "\0", "\0a\0b", "\t", chr(0xFEFF), "x" * 3_000_000]
     texts += ['"', '""', "\\", 'a\\"b', "\n", "a\r\nb", "a\rb", "\r"]
     rows = [(text, -(2**63), 1 / 3e7, date(1, 1, 1), datetime(1582, 10, 10, 1, 2, 3, 456789), text) for text in texts]
     rows.append((None,) * 6)
