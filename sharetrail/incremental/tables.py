@@ -37,7 +37,7 @@ class MaintainedTable(ABC):
 
     def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], parameters: dict) -> None:
         self.store = store
-        self._name, self._schema, self._keys = name, schema, list(keys)
+        self.name, self._schema, self._keys = name, schema, list(keys)
         self._sums_name = f"{name}_sums"
         self._parameters = json.dumps(parameters)
 
@@ -53,7 +53,7 @@ class MaintainedTable(ABC):
                 self._upsert(draft, self._build(added).withColumn("change_type", F.lit("insert")))
             else:
                 self._upsert(draft, self._restate(stored, added))
-            draft.notes[self._name]["merged"][feed] = sequence
+            draft.notes[self.name]["merged"][feed] = sequence
 
     def rows(self) -> DataFrame:
         """The stored table."""
@@ -62,21 +62,21 @@ class MaintainedTable(ABC):
     def rows_with_changes(self) -> DataFrame:
         """The stored table, with what the latest update did to each row: ``insert``, ``update`` or ``none``."""
         snapshot = self.store.latest()
-        rows = snapshot.read(self._name, f"{self._schema}, change_type string, changed_in int")
+        rows = snapshot.read(self.name, f"{self._schema}, change_type string, changed_in int")
         is_fresh = F.col("changed_in") == self._notes_in(snapshot)["version"]
         change_type = F.when(is_fresh, F.col("change_type")).otherwise("none")
         return rows.withColumn("change_type", change_type).drop("changed_in")
 
     def _upsert(self, draft: Draft, changed: DataFrame) -> None:
-        draft.notes[self._name] = self._notes_in(draft) | {"version": draft.version}
+        draft.notes[self.name] = self._notes_in(draft) | {"version": draft.version}
         stamped = changed.withColumn("changed_in", F.lit(draft.version))
-        draft.upsert(self._name, stamped, self._keys, deleted=F.col("change_type") == "delete")
+        draft.upsert(self.name, stamped, self._keys, deleted=F.col("change_type") == "delete")
 
     def _notes_in(self, snapshot: Snapshot) -> dict:
         """The table's notes, after making sure that they were left by a run with the same parameters."""
-        notes = snapshot.notes.get(self._name, {"parameters": self._parameters, "merged": {}, "version": 0})
+        notes = snapshot.notes.get(self.name, {"parameters": self._parameters, "merged": {}, "version": 0})
         if notes["parameters"] != self._parameters:
-            raise ValueError(f"{self._name} in {self.store.path} was built with {notes['parameters']}; use a new store")
+            raise ValueError(f"{self.name} in {self.store.path} was built with {notes['parameters']}; use a new store")
         return notes
 
     @abstractmethod
@@ -114,7 +114,7 @@ class MaintainedAccountTable(MaintainedTable):
         if not both.where(~_same_as_old(names)).isEmpty():
             with self.store.commit(before) as draft:
                 draft.rewrite(self._sums_name, both.select(all_sums.columns).dropna(how="all", subset=names))
-                self._upsert(draft, self._differences(both))
+                self._upsert(draft, self._differences(histories(both)))
 
     def _combine(self, sums: DataFrame) -> DataFrame:
         return combine_sums(sums)
@@ -125,16 +125,17 @@ class MaintainedAccountTable(MaintainedTable):
     def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         if "unit_sales" not in added.columns:
             # Only sales reach other accounts, through the market total.
-            stored = _of_accounts_in(stored, added)
+            stored = stored.join(added.select("acct_id").distinct(), "acct_id", "left_semi")
         also_as_old = stored.withColumns({f"old_{name}": F.col(name) for name in measures_of(stored)})
-        return self._differences(combine_sums(stack([also_as_old, added])))
+        both = stack([also_as_old, added])
+        return self._differences(histories(combine_sums(both), market_sums=both))
 
-    def _differences(self, old_and_new_sums: DataFrame) -> DataFrame:
+    def _differences(self, old_and_new: DataFrame) -> DataFrame:
         old, new = self._table.layout(self._settings, "old_"), self._table.layout(self._settings, "")
         measures = {**new.measures, **{f"old_{name}": value for name, value in old.measures.items()}}
         measures |= {"existed": old.has_month(), "exists": new.has_month()}
         either = Layout(F.least(old.first, new.first), F.greatest(old.last, new.last), measures)
-        rows = unpack(histories(old_and_new_sums), ["acct_id"], either)
+        rows = unpack(old_and_new, ["acct_id"], either)
         existed, exists = F.col("existed"), F.col("exists")
         change_type = (
             F.when(exists & ~existed, "insert")
@@ -164,7 +165,12 @@ class MaintainedFollowups(MaintainedTable):
         return followups(sums, self._within_days)
 
     def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        touched = _of_accounts_in(stored, added)
+        # A new day can only change the contact days shortly before it, and these only depend on the days shortly after.
+        reach = added.groupBy(F.col("acct_id").alias("account")).agg(
+            F.date_sub(F.min("day"), self._within_days).alias("from_day"),
+            F.date_add(F.max("day"), self._within_days).alias("to_day"),
+        )
+        touched = stored.join(reach, F.expr("acct_id = account AND day BETWEEN from_day AND to_day"), "left_semi")
         new = self._build(daily_sums(stack([touched, added])))
         values, old = F.struct(*new.drop(*self._keys).columns), F.col("old")
         earlier = self._build(daily_sums(touched)).select(*self._keys, values.alias("old"))
@@ -174,7 +180,3 @@ class MaintainedFollowups(MaintainedTable):
 
 def _same_as_old(names: Iterable[str]) -> Column:
     return reduce(and_, (F.equal_null(name, f"old_{name}") for name in names))
-
-
-def _of_accounts_in(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.join(added.select("acct_id").distinct(), "acct_id", "left_semi")

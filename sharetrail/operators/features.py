@@ -29,12 +29,15 @@ SHARE_TYPES = {
 ACTIVITY_TYPES = {"sum_events": "bigint", "lagged_sum_events": "double", "lagged_weighted_sum_events": "double"}
 
 
-def histories(sums: DataFrame, keys: Sequence[str] = ("acct_id",)) -> DataFrame:
-    """Pack every measure of monthly sums. Each series of units comes with that of the whole market."""
+def histories(sums: DataFrame, keys: Sequence[str] = ("acct_id",), market_sums: DataFrame | None = None) -> DataFrame:
+    """Pack every measure of monthly sums. Each series of units comes with that of the whole market.
+
+    The market is added up from ``market_sums`` if these give the same totals more cheaply.
+    """
     measures = measures_of(sums, keys)
     units = [measure for measure in measures if measure.endswith("unit_sales")]
     packed = pack_series(sums, keys, measures)
-    return with_totals(packed, sums, *units) if units else packed
+    return with_totals(packed, sums if market_sums is None else market_sums, *units) if units else packed
 
 
 def share_measures(units: MonthlySeries, total: Column, window: int) -> dict[str, Column]:

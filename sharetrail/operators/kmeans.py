@@ -16,7 +16,8 @@ from sharetrail.functions.numbers import add_up
 # Cells are this many standard deviations wide at the mean and widen with the distance from it. A standardised value
 # cannot exceed the root of the number of points, so even 10^12 points give fewer than 300 steps along an axis.
 GRID_STEP = 0.1
-RESTARTS = 12
+# Few points have the worst local optima, and are also the cheapest to try again.
+RESTARTS, RESTARTS_IF_FEW, FEW_CELLS = 12, 100, 300
 MAX_ITERATIONS = 100
 # The passes over all points end when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.02
@@ -29,7 +30,8 @@ def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0
     if len(cells) <= 1:
         return cells if len(cells) else np.zeros((1, len(columns)))
     random = np.random.default_rng(seed)
-    trials = [_converge(cells, weights, _seed_centres(cells, weights, k, random)) for _ in range(RESTARTS)]
+    restarts = RESTARTS_IF_FEW if len(cells) <= FEW_CELLS else RESTARTS
+    trials = [_converge(cells, weights, _seed_centres(cells, weights, k, random)) for _ in range(restarts)]
     centres = min(trials, key=lambda trial: weights @ _squared_distances(cells, trial).min(axis=1))
     for _ in range(MAX_ITERATIONS):
         previous = centres

@@ -122,6 +122,8 @@ class Draft(Snapshot):
         if name not in self:
             return self._add_part(name, _Table(_schema_of(rows), (), keys=keys), rows.where(~deleted))
         table = self._tables[name]
+        if list(table.keys) != list(keys):
+            raise ValueError(f"{name} in {self._path} is not kept by the keys {', '.join(keys)}; use a new store")
         written = self._add_part(name, table, rows.withColumn(_DELETED, deleted))
         if len(table.parts) >= MAX_PARTS:
             self.rewrite(name, self.read(name))

@@ -91,6 +91,6 @@ def _keep(
     inputs: Sequence[Screened],
     interval: str | None,
 ) -> LiveTable:
-    live = LiveTable(table.store, table.rows, interval)
+    live = LiveTable(table.store, table.name, table.rows, interval)
     live.feed(stream, lambda batch, number: table.merge(summarise(batch), "stream", number))
     return live.set_aside(stack(screened.rejected for screened in inputs))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
+from sharetrail.sources.filesystem import escape_pattern
 from sharetrail.sources.store import Store
 
 # Spark keeps one state store per shuffle partition. A cluster's thousands would be wasted on a few rows per month.
@@ -20,19 +21,22 @@ class LiveTable:
     """A stored table together with the running queries that keep it current.
 
     The queries keep their offsets inside the store. Started again on the same store, they go on where they stopped;
-    a batch that Spark replays is recognised by its number, or else overwrites what it wrote before.
+    a batch that Spark replays is either recognised and skipped, or replaces what it wrote before.
 
     Args:
         store: Where the table, the quarantine and the offsets are kept.
+        name: The table's name, which keeps its offsets apart from those of other tables.
         rows: Reads the table as it is now.
         interval: How often to look for new input, such as ``"1 minute"``. Without it, the queries take in what has
             arrived so far and then end.
     """
 
-    def __init__(self, store: Store, rows: Callable[[], DataFrame], interval: str | None = None) -> None:
+    def __init__(self, store: Store, name: str, rows: Callable[[], DataFrame], interval: str | None = None) -> None:
         self.rows = rows
         self.queries: dict[str, StreamingQuery] = {}
         self._store = store
+        self._offsets_path = f"{store.path}/_offsets/{name}"
+        self._quarantine_path = f"{store.path}/{name}_quarantine"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def feed(self, stream: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> "LiveTable":
@@ -40,7 +44,10 @@ class LiveTable:
         return self._start("table", stream.writeStream.foreachBatch(take_batch))
 
     def feed_totals(self, totals: DataFrame, take_totals: Callable[[DataFrame, int], None]) -> "LiveTable":
-        """Start passing the whole of a small streaming aggregate to ``take_totals`` after each batch."""
+        """Start passing the whole of a small streaming aggregate to ``take_totals`` after each batch.
+
+        While the query starts, the session's number of shuffle partitions is briefly lowered.
+        """
         with _few_shuffle_partitions(totals.sparkSession):
             return self._start("table", totals.writeStream.outputMode("complete").foreachBatch(take_totals))
 
@@ -51,7 +58,7 @@ class LiveTable:
     def quarantine(self) -> DataFrame:
         """The rows that were set aside so far, by a query of their own or else together with the table."""
         if "quarantine" in self.queries:
-            return self._store.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
+            return self._store.spark.read.schema(QUARANTINE_SCHEMA).parquet(escape_pattern(self._quarantine_path))
         return self._store.latest().read("quarantine", QUARANTINE_SCHEMA)
 
     def finish(self) -> DataFrame:
@@ -69,12 +76,8 @@ class LiveTable:
         for query in self.queries.values():
             query.stop()
 
-    @property
-    def _quarantine_path(self) -> str:
-        return f"{self._store.path}/quarantine"
-
     def _start(self, name: str, writer: DataStreamWriter) -> "LiveTable":
-        writer = writer.option("checkpointLocation", f"{self._store.path}/_offsets/{name}").trigger(**self._trigger)
+        writer = writer.option("checkpointLocation", f"{self._offsets_path}/{name}").trigger(**self._trigger)
         try:
             self.queries[name] = writer.start()
         except Exception:

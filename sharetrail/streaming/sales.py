@@ -27,7 +27,7 @@ def live_sales(
         # The same shuffle spreads the parsing over all cores and brings together a delivery that was sent twice.
         history.ingest(batch.repartition(cores, *VERSION).dropDuplicates(VERSION))
 
-    return LiveTable(store, history.sales, interval).feed(deliveries, ingest)
+    return LiveTable(store, "sales", history.sales, interval).feed(deliveries, ingest)
 
 
 def live_month_totals(
@@ -42,7 +42,7 @@ def live_month_totals(
         with store.commit() as draft:
             draft.replace("month_totals", totals)
 
-    live = LiveTable(store, lambda: store.latest().read("month_totals", TOTALS_SCHEMA), interval)
+    live = LiveTable(store, "month_totals", lambda: store.latest().read("month_totals", TOTALS_SCHEMA), interval)
     return live.feed_totals(monthly_sales(sales.accepted, "product_name"), publish).set_aside(sales.rejected)
 
 
@@ -58,5 +58,5 @@ def live_feed_health(
         with store.commit() as draft:
             draft.replace("feed_health", counts)
 
-    live = LiveTable(store, lambda: store.latest().read("feed_health", days.schema.toDDL()), interval)
+    live = LiveTable(store, "feed_health", lambda: store.latest().read("feed_health", days.schema.toDDL()), interval)
     return live.feed_totals(days, publish).set_aside(rejected)

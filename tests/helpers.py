@@ -66,12 +66,13 @@ def write_files(folder: Path, contents: dict[str, str]) -> Path:
 
 
 def add_rows(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. It appears at once, since a stream may be watching."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"part-{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, location / ".incoming")
+    (location / ".incoming").rename(location / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -20,7 +20,8 @@ def store(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, store):
-    texts = [None, "", " ", " padded ", "null", "#note", "Яр", "a,b", "\0", "\0a\0b", "\t", chr(0xFEFF), "x" * 3_000_000]
+    texts = [None, "", " ", " padded ", "null", "#note", "Яр", "a,b", "x" * 3_000_000]
+    texts += ["\0", "\0a\0b", "\t", chr(0xFEFF)]
     texts += ['"', '""', "\\", 'a\\"b', "\n", "a\r\nb", "a\rb", "\r"]
     rows = [(text, -(2**63), 1 / 3e7, date(1, 1, 1), datetime(1582, 10, 10, 1, 2, 3, 456789), text) for text in texts]
     rows.append((None,) * 6)
@@ -76,5 +77,11 @@ def test_upserts_and_deletes_agree_with_a_dict_across_compactions(spark, store,
         assert len(store.latest().locations()["t"]) <= 3
 
 
+def test_a_plain_table_takes_no_upserts(spark, store):
+    store.publish({"t": spark.range(1)})
+    with pytest.raises(ValueError, match="not kept by the keys id"), store.commit() as draft:
+        draft.upsert("t", spark.range(1), ["id"])
+
+
 def test_scratch_stores_lie_in_the_shared_checkpoint_folder(spark):
     assert Store(spark).path.removeprefix("file:").startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -81,6 +81,12 @@ def test_a_stream_may_start_empty_but_not_on_a_wrong_table(spark, tmp_path):
         streams.stream_crm_activity(spark, str(tmp_path))
 
 
+def test_jobs_that_take_turns_on_one_store_each_read_the_whole_stream(spark, awkward_data, tmp_path):
+    for job in ("stream_month_totals", "stream_market_share"):
+        result = getattr(streams, job)(spark, awkward_data, store_dir=tmp_path / "store")
+        assert_matches(result, expected(awkward_data, DEFINITIONS[job]))
+
+
 def test_each_refused_row_reaches_the_quarantine_once(spark, awkward_data):
     inputs, store = Inputs(spark, awkward_data), Store(spark)
     for _ in range(2):
