@@ -21,11 +21,10 @@ def live_sales(
 ) -> LiveTable:
     """The clean sales of the latest well-formed version of every delivered file."""
     history = SalesHistory(store, dictionary)
-    cores = store.spark.sparkContext.defaultParallelism
 
     def ingest(batch: DataFrame, _: int) -> None:
-        # The same shuffle spreads the parsing over all cores and brings together a delivery that was sent twice.
-        history.ingest(batch.repartition(cores, *VERSION).dropDuplicates(VERSION))
+        # The same shuffle spreads the parsing and brings together the copies of a delivery that was sent twice.
+        history.ingest(batch.repartition(*VERSION).dropDuplicates(VERSION))
 
     return LiveTable(store, "sales", history.sales, interval).feed(deliveries, ingest)
 

@@ -1,6 +1,8 @@
 """The feature table and its stages on a case that is small enough to work out by hand."""
 
+import csv
 from datetime import date
+from itertools import groupby
 
 import pandas as pd
 import pytest
@@ -202,6 +204,19 @@ def test_a_rerun_replaces_the_output(spark, data, data_folder, tmp_path):
     assert_rows(Store(spark, tmp_path / "out").latest().read("month_totals"), [(month(9), -2)])
 
 
+def test_exported_files_keep_each_account_together_and_in_date_order(spark, awkward_data, tmp_path):
+    splitting = {"spark.sql.files.maxRecordsPerFile": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, splitting):
+        features.export_sorted_features(spark, awkward_data, output_dir=tmp_path / "out")
+    wanted, runs = expected(awkward_data, "account_features"), []
+    for path in (tmp_path / "out").rglob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as text:
+            header, *lines = csv.reader(text)
+        assert header == wanted.columns
+        runs += [(account, [line[1] for line in run]) for account, run in groupby(lines, key=lambda line: line[0])]
+    assert sorted(runs) == sorted(wanted.aggregate("acct_id, list(date::VARCHAR ORDER BY date)").fetchall())
+
+
 def test_a_missing_column_is_named_and_case_matters(spark, data, tmp_path):
     inputs = Inputs(spark, data)
     with pytest.raises(MissingColumnError, match="created_at"):

@@ -106,6 +106,16 @@ def test_weather_predicts_held_out_allergy_rates(spark, medium_data):
     assert len(tested) >= 100 and error <= 0.7 * error_of_mean
 
 
+def test_every_month_with_a_weather_report_gets_a_rate(spark, awkward_data):
+    tables = awkward_tables(seed=1)
+    reported = {(area, day.replace(day=1)) for area, day, *_ in tables["weather_reports"] if area and day}
+    measured = {row[:2]: row[2] for row in expected(awkward_data, "allergy_rates").fetchall()}
+    first_held_out = sorted({start for _, start in reported})[-6]
+    rows = modelling.allergy_from_weather(spark, awkward_data)
+    wanted = [(*key, measured.get(key), key[1] >= first_held_out) for key in reported]
+    assert_rows(rows.where("predicted_rate BETWEEN 0 AND 1").drop("predicted_rate"), wanted)
+
+
 def test_propensity_ranks_held_out_buyers(spark, medium_data):
     rows = modelling.purchase_propensity(spark, medium_data).toPandas()
     assert rows.probability.between(0, 1).all()
@@ -218,6 +228,12 @@ def test_uplift_finds_a_planted_effect_despite_size_season_and_rivals(spark, dat
     assert (rows.uplift - effect * per_unit_effect).abs().mean() < 0.06 * per_unit_effect.mean()
 
 
+def test_every_account_gets_an_uplift_however_odd_its_rows(spark, awkward_data):
+    rows = modelling.contact_uplift(spark, awkward_data).toPandas().set_index("acct_id")
+    assert rows.month_count.to_dict() == feature_rows(awkward_data).groupby("acct_id").size().to_dict()
+    assert np.isfinite(rows).all(axis=None) and rows.own_weight.between(0, 1).all()
+
+
 @pytest.mark.parametrize(
     "job", ["account_segments", "allergy_from_weather", "forecast_account_units", "purchase_propensity"]
 )

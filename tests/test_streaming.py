@@ -10,7 +10,18 @@ from sharetrail.plans.inputs import Inputs
 from sharetrail.sources import store as store_module
 from sharetrail.sources.store import Store
 from sharetrail.streaming import accounts, sales
-from tests.helpers import add_rows, assert_matches, assert_rows, event, expected, month, sale, stopping_at_version
+from tests.helpers import (
+    add_rows,
+    assert_matches,
+    assert_rows,
+    event,
+    expected,
+    month,
+    record,
+    sale,
+    sales_file,
+    stopping_at_version,
+)
 from tests.samples import awkward_tables
 
 STREAMED = ("sale_records", "crm_events", "sales_files", "sales_refreshes")
@@ -81,6 +92,13 @@ def test_a_stream_may_start_empty_but_not_on_a_wrong_table(spark, tmp_path):
         streams.stream_crm_activity(spark, str(tmp_path))
 
 
+def test_a_delivery_that_comes_again_counts_once(spark, data_folder):
+    delivery = (1, "a.json", sales_file(record(), record()))
+    data = data_folder(sales_refreshes=[delivery, delivery])
+    add_rows(data, "sales_refreshes", [delivery])
+    assert streams.stream_load_sales(spark, data, files_per_batch=1).count() == 2
+
+
 def test_jobs_that_take_turns_on_one_store_each_read_the_whole_stream(spark, awkward_data, tmp_path):
     for job in ("stream_month_totals", "stream_market_share"):
         result = getattr(streams, job)(spark, awkward_data, store_dir=tmp_path / "store")
