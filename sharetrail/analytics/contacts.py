@@ -25,7 +25,8 @@ def activity_by_type(events: DataFrame, settings: FeatureSettings = DEFAULT_SETT
     counts = monthly_events(events, contact_kind("event_type").alias("event_type"))
     series = MonthlySeries("sum_events")
     span = F.min(series.first).alias("start"), F.max(series.last).alias("end")
-    packed = with_group_values(pack_series(counts, keys, ["sum_events"]), "acct_id", "event_type", *span)
+    # Most spans are copied for several salts, which Spark's size estimate for a broadcast would miss.
+    packed = with_group_values(pack_series(counts, keys, ["sum_events"]).hint("merge"), "acct_id", "event_type", *span)
     measures = activity_measures(MonthlySeries("sum_events", since=F.col("start")), settings)
     return unpack(packed, keys, Layout(F.col("start"), F.col("end"), measures))
 
