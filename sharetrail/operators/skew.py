@@ -24,10 +24,20 @@ def salted_join(
 
 def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
     """Add its group's aggregates to every row, as a window over the non-null ``key`` would do in a single task."""
+    return attach_group_values(rows, group_values(rows, key, spread_by, *aggregates), key, spread_by)
+
+
+def group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """One row per key with its aggregates, and with the ``_salts`` that :func:`attach_group_values` needs."""
+    salted = rows.withColumn("_salt", _salt([spread_by], GROUP_SALTS))
+    return salted.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"))
+
+
+def attach_group_values(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join the result of :func:`group_values`, which may since have been filtered or extended, back to its rows."""
     salted = rows.withColumn("_salt", _salt([spread_by], GROUP_SALTS))
-    groups = salted.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"))
     copies = groups.withColumn("_salt", _every_salt(GROUP_SALTS)).where(F.bit_get("_salts", "_salt") == 1)
-    return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt", "_salts")
 
 
 def _salt(columns: Sequence[str], salts: int) -> Column:

@@ -4,14 +4,19 @@ Intermediate results only ever go to the folder that ``spark.checkpoint.dir`` na
 that made them.
 """
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +33,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SHIPPING = threading.Lock()
 
 
 def application_session() -> SparkSession:
@@ -61,10 +68,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, checkpoint_root(spark)).make_temporary(f"sharetrail-{purpose}-{uuid.uuid4().hex}").path
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage with a reliable checkpoint."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle, which its owner has sized for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, whether or not it is installed on their machines."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        # A package that is no folder came in an archive, which Spark hands out by itself.
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder, name = Folder(spark, scratch_folder(spark, "code")), f"sharetrail-{uuid.uuid4().hex}.zip"
+        folder.publish_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def checkpointed(frame: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``frame`` now and cut its lineage with a reliable checkpoint.
+
+    With ``free_shuffles``, Spark gives up the shuffle files of this computation at once, and not only at some later
+    garbage collection. That is worth asking for after a shuffle about as large as the input.
+    """
     checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if free_shuffles:
+        frame.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
 
 
 def staged(frame: DataFrame) -> DataFrame:

@@ -58,10 +58,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all. Returns false, changing nothing, if the name is taken."""
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
+        """Like :meth:`publish_text`, for any content."""
         pending = self._inside(f".pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.holds(name) and self._files.rename(pending, self._inside(name)):
