@@ -10,7 +10,7 @@ import math
 from bisect import insort
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -38,14 +38,14 @@ class Packing:
         end_id, pad_id: The id that ends each document, and the one that fills up a sequence.
         pool_pieces: About how many pieces are packed together.
         spare_windows: The share of windows that a pool may take beyond the least that hold its tokens. If that is not
-            enough, as with many pieces of just over half a window, its longest pieces are cut in two.
+            enough, as with many pieces of just over half a window, pieces are cut instead of padding any further.
     """
 
     capacity: int = 4096
     end_id: int = 2
     pad_id: int = 0
     pool_pieces: int = 4096
-    spare_windows: float = 0.01
+    spare_windows: float = 0.03
 
     def __post_init__(self) -> None:
         if min(self.capacity, self.pool_pieces) < 1 or min(self.end_id, self.pad_id, self.spare_windows) < 0:
@@ -108,25 +108,37 @@ def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]
     return partitions[0][2] if partitions else []
 
 
-def _fit(lengths: list[int], packing: Packing) -> list[list[int]] | None:
-    """The items of each window, raising their number while one is over capacity; none if the spare ones run out."""
+def fit_windows(pieces: Sequence[range], packing: Packing) -> list[list[range]]:
+    """Balance pieces over the least windows that could hold them, and over more as long as one is over capacity."""
+    lengths = list(map(len, pieces))
     windows = math.ceil(sum(lengths) / packing.capacity)
     most = math.floor(windows * (1 + packing.spare_windows))
-    while windows <= most:
+    while True:
         balanced = balance(lengths, windows)
-        if balanced[-1][0] <= packing.capacity:
-            return [items for _, items in balanced]
         excess = sum(load - packing.capacity for load, _ in balanced if load > packing.capacity)
-        windows += math.ceil(excess / packing.capacity)
-    return None
-
-
-def _cut_longest(bounds: np.ndarray, share: float) -> np.ndarray:
-    """Cut a share of the pieces, the longest, once each. The cuts vary, since differencing needs varied lengths."""
-    lengths = np.diff(bounds)
-    longest = np.argsort(-lengths, kind="stable")[: math.ceil(share * len(lengths))]
-    fractions = np.arange(1, len(longest) + 1) * (math.sqrt(5) - 1) / 2 % 1
-    return np.union1d(bounds, bounds[longest] + np.ceil(fractions**2 * (lengths[longest] - 1)).astype(np.int64))
+        if not excess or windows == most:
+            return _move_excess([[pieces[item] for item in items] for _, items in balanced], packing.capacity)
+        windows = min(windows + math.ceil(excess / packing.capacity), most)
+
+
+def _move_excess(windows: list[list[range]], capacity: int) -> list[list[range]]:
+    """Cut off whatever is still over capacity, and fill the lightest windows up with it."""
+    offcuts = []
+    for window in windows:
+        excess = sum(map(len, window)) - capacity
+        while excess > 0:
+            last = window.pop()
+            offcuts.append(last[-excess:])
+            window.extend(filter(None, [last[:-excess]]))
+            excess -= len(last)
+    for window in windows:
+        room = capacity - sum(map(len, window))
+        while offcuts and room > 0:
+            offcut = offcuts.pop()
+            window.append(offcut[:room])
+            offcuts.extend(filter(None, [offcut[room:]]))
+            room -= len(offcut)
+    return windows
 
 
 def _cut_pieces(batches: Batches, vocabulary: Broadcast[bytes], packing: Packing, narrow_type: np.dtype) -> Columns:
@@ -143,12 +155,10 @@ def _pack_pools(batches: Batches, packing: Packing, narrow_type: np.dtype) -> Co
     for pool in each_group(batches, "pool"):
         data, byte_bounds = bytes_and_bounds(pool["ids"])
         ids, row_bounds = data.view(narrow_type), byte_bounds // narrow_type.itemsize
-        bounds, share = row_bounds, 1 / 32
-        while (windows := _fit(np.diff(bounds).tolist(), packing)) is None:
-            bounds, share = _cut_longest(bounds, share), min(2 * share, 1)
+        windows = fit_windows([range(*ends) for ends in pairwise(row_bounds.tolist())], packing)
 
-        items, item_bounds = np.concatenate(windows), bounds_of(list(map(len, windows)))
-        sources, lengths = bounds[items], np.diff(bounds)[items]
+        sources, lengths = np.array([(piece.start, len(piece)) for window in windows for piece in window]).T.copy()
+        item_bounds = bounds_of(list(map(len, windows)))
         window_of, filled = np.repeat(np.arange(len(windows)), np.diff(item_bounds)), bounds_of(lengths)
         offsets, loads = filled[:-1] - filled[item_bounds][window_of], np.diff(filled[item_bounds])
         padded_bounds = bounds_of(np.where(loads & (loads - 1), packing.capacity, loads))
