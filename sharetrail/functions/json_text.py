@@ -1,17 +1,26 @@
-"""Strict reading of JSON text with Spark's forgiving ``from_json``."""
+"""Strict reading of JSON text with Spark's forgiving ``from_json``.
+
+Objects are read as maps from text to text, which hold any value, so no field can make its neighbours unreadable. Such
+text does not tell ``"1"`` from ``1``. Every JSON string, keys included, therefore gets a leading space before it is
+parsed, with which the text of no other value starts.
+"""
 
 import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "fault",
-    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 _END_MARK = uuid.uuid4().hex
+# A string after its opening quote. Nothing backtracks, and one that never ends matches too, so time is linear.
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def parse_array(text: Column, element_type: str) -> Column:
@@ -32,6 +41,40 @@ def parse_array(text: Column, element_type: str) -> Column:
     return F.transform(F.array(parsed), checked)[0]
 
 
-def has_json_type(value: Column, sql_type: str) -> Column:
-    """Whether a variant is a JSON ``STRING``, or a ``BIGINT``: an integer that fits 64 bits, which ``2.0`` is not."""
-    return F.schema_of_variant(value) == sql_type
+def parse_objects(text: Column) -> Column:
+    """Like :func:`parse_array` for an array of objects, whose fields :func:`member` looks up."""
+    return parse_array(F.regexp_replace(text, f'"{_REST_OF_STRING}', '" $1'), "map<string, string>")
+
+
+def has_member(parsed: Column, name: str) -> Column:
+    """Whether an object has the key, be it with a null."""
+    return F.map_contains_key(parsed, f" {name}")
+
+
+def member(parsed: Column, name: str) -> Column:
+    """An object's first value for the key, for :func:`as_string` or :func:`as_integer`; null if absent or null."""
+    return parsed[f" {name}"]
+
+
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
+
+
+def as_integer(value: Column) -> Column:
+    """A JSON integer that fits 64 bits, which ``2.0`` is not; null for any other value."""
+    return F.when(~value.startswith(" "), value.try_cast("bigint"))
+
+
+def object_text(parsed: Column) -> Column:
+    """An object as JSON again, with all its fields."""
+
+    def quoted(value: Column) -> Column:
+        return F.btrim(F.to_json(F.array(as_string(value))), F.lit("[]"))
+
+    def field(entry: Column) -> Column:
+        other = F.coalesce(F.regexp_replace(entry["value"], f'" {_REST_OF_STRING}', '"$1'), F.lit("null"))
+        value = F.when(entry["value"].startswith(" "), quoted(entry["value"])).otherwise(other)
+        return F.concat(quoted(entry["key"]), F.lit(":"), value)
+
+    return F.concat(F.lit("{"), F.concat_ws(",", F.transform(F.map_entries(parsed), field)), F.lit("}"))

@@ -25,14 +25,19 @@ def screen_sales(records: DataFrame, dictionary: ProductDictionary) -> Screened:
 
 
 def split_sales(resolved: DataFrame) -> Screened:
-    """Split records whose names are resolved into sales and those refused as ``unknown_name`` or ``undated``."""
-    accepted = resolved.where(_IS_SALE).drop("raw_name")
+    """Split records whose names are resolved into sales and those refused as ``unknown_name`` or ``undated``.
+
+    If the records have a ``date_text``, the quarantine keeps that in place of the missing date.
+    """
+    accepted = resolved.where(_IS_SALE).drop("raw_name", "date_text")
     unknown = F.col("product_name").isNull()
+    date_text = F.col("date_text") if "date_text" in resolved.columns else F.lit(None)
     refused = resolved.where(f"NOT ({_IS_SALE})").withColumns(
         {
             "_reason": F.when(unknown, "unknown_name").otherwise("undated"),
-            "_value": F.when(unknown, F.col("raw_name")),
+            "_value": F.when(unknown, F.col("raw_name")).otherwise(date_text),
             "product_name": F.col("raw_name"),
+            "date": F.coalesce(F.col("date").cast("string"), date_text),
         }
     )
     return Screened(accepted, quarantined(refused, "sales", F.col("_reason"), F.col("_value"), accepted.columns))

@@ -47,6 +47,12 @@ class ProductDictionary:
             F.min("entry_id").alias("entry_id"), F.min_by("canonical", "entry_id").alias("canonical")
         )
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A short text that changes whenever some spelling comes to mean another product, or none."""
+        hashes = F.xxhash64("spelling", "canonical").cast("decimal(20, 0)")
+        return str(self.winners().agg(F.sum(hashes)).first()[0])
+
     def product_count(self) -> int:
         """The number of canonical names, those of entries that never count included."""
         if self._inline_entries is None:
@@ -59,7 +65,8 @@ class ProductDictionary:
         if self._inline_entries is None:
             known = self.winners().select(F.col("spelling").alias("_spelling"), F.col("canonical").alias("_canonical"))
             trimmed = rows.withColumn("_spelling", trim_white_space(typed))
-            joined = salted_join(trimmed, known, ["_spelling"], rows.columns)
+            hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+            joined = salted_join(trimmed, known, ["_spelling"], hashable)
             resolved = joined.withColumns({"raw_name": typed, "product_name": F.col("_canonical")})
             return resolved.select(*rows.columns, "raw_name")
         first_wins = {

@@ -10,9 +10,6 @@ from sharetrail.errors import DataQualityError, MissingColumnError
 
 QUARANTINE_SCHEMA = "source string, file_path string, reason string, value string, record string"
 
-# An event without an account cannot be used, but it is no sign of a broken export, so even a strict run goes on.
-TOLERATED_REASONS = ["no_account"]
-
 
 def require_columns(rows: DataFrame, columns: Iterable[str], stage: str) -> DataFrame:
     """Return ``rows`` if it has all of ``columns``. Case matters here, although it does not to Spark."""
@@ -48,12 +45,12 @@ class Screened:
     accepted: DataFrame
     rejected: DataFrame
 
-    def enforce(self) -> None:
-        """Fail on the first refused file or value, naming it.
+    def enforce(self, tolerated: Sequence[str] = ()) -> None:
+        """Fail on the first refused file or value whose reason is not ``tolerated``, naming it.
 
         This is an action of its own because Spark drops a ``raise_error`` whose column nobody reads.
         """
-        fault = self.rejected.where(~F.col("reason").isin(TOLERATED_REASONS)).first()
+        fault = self.rejected.where(~F.col("reason").isin(*tolerated)).first()
         if fault:
             place = f" in {fault.file_path}" if fault.file_path else ""
             raise DataQualityError(f"{fault.source}: {fault.reason} {fault.value!r}{place}: {fault.record}")

@@ -31,6 +31,13 @@ def required_fields_audit(spark: SparkSession, data_dir: str, *, sales_path: str
     return sales_files.field_presence(Inputs(spark, data_dir).files("sales_files", sales_path))
 
 
+def sales_repair_list(spark: SparkSession, data_dir: str, *, sales_path: str | None = None) -> DataFrame:
+    """List every value that the load blanks or drops a record for, with its place and text, for depots to repair."""
+    inputs = Inputs(spark, data_dir)
+    files = inputs.files("sales_files", sales_path, sales_files.is_sales_path())
+    return sales_files.faulty_values(files, inputs.dictionary)
+
+
 def union_sales_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the depots' records and the direct sales into one raw table, aligned by name and not repaired."""
     inputs = Inputs(spark, data_dir)

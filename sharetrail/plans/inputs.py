@@ -2,10 +2,10 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sharetrail.operators.cleaning import clean_events, clean_sales
-from sharetrail.operators.features import account_features
+from sharetrail.operators.features import account_features, account_sums
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 from sharetrail.sources.files import read_files, spread
@@ -31,9 +31,9 @@ class Inputs:
         """A table as a stream of its files."""
         return stream_table(self._spark, self._data_dir, name, self._files_per_batch)
 
-    def files(self, name: str, path: str | None = None, pattern: str = "*") -> DataFrame:
-        """A table of whole files, ready to be parsed in parallel; or instead, the files at ``path`` that match."""
-        return read_files(self._spark, path, pattern) if path else spread(self.table(name))
+    def files(self, name: str, path: str | None = None, wanted: Column | None = None) -> DataFrame:
+        """A table of whole files, ready to be parsed in parallel; or instead, the ``wanted`` files at ``path``."""
+        return read_files(self._spark, path, wanted) if path else spread(self.table(name))
 
     @cached_property
     def dictionary(self) -> ProductDictionary:
@@ -55,6 +55,10 @@ class Inputs:
         """Competitors' contacts that have an account and a valid date."""
         return clean_events(self.table("rival_events"))
 
+    def sums(self, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """The monthly sums behind :meth:`features`, for jobs that add to them before the gaps are filled."""
+        return account_sums(self.sales, self.events, settings.focus_product)
+
     def features(self, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
         """The feature table of the direct sales and own contacts."""
         return account_features(self.sales, self.events, settings)

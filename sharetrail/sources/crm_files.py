@@ -13,8 +13,6 @@ from sharetrail.operators.validation import Screened, quarantined, require_colum
 from sharetrail.runtime import staged
 from sharetrail.sources.files import FILE_COLUMNS
 
-CRM_PATTERN = "*.csv"
-
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row of text per record of the files that have all event columns. Empty and missing fields are null."""
@@ -29,14 +27,17 @@ def load_crm_files(files: DataFrame) -> Screened:
     parsed = staged(_bind_by_header(files))
     events = screen_events(_only_records(parsed))
     incomplete = parsed.where(F.col("missing_columns") != "")
-    bad_files = quarantined(incomplete, "events", F.lit("missing_columns"), F.col("missing_columns"), ["file_path"])
+    reason = F.when(F.col("unreadable"), "unreadable").otherwise("missing_columns")
+    value = F.when(F.col("unreadable"), F.col("file_path")).otherwise(F.col("missing_columns"))
+    bad_files = quarantined(incomplete, "events", reason, value, ["file_path"])
     return Screened(events.accepted, bad_files.unionByName(events.rejected))
 
 
 def _bind_by_header(files: DataFrame) -> DataFrame:
     """One row per record, and one for each file without any. ``missing_columns`` names what a header lacks."""
     require_columns(files, FILE_COLUMNS, "CRM files")
-    split = with_column_once(files, "lines", split_records(F.col("content")))
+    flagged = files.withColumn("unreadable", F.isnull("content"))
+    split = with_column_once(flagged, "lines", split_records(F.col("content")))
     split = with_column_once(split, "header", split_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
     absent = [F.when(~F.array_contains("header", name), name) for name in EVENT_COLUMNS]
     bound = split.withColumns(
@@ -48,7 +49,7 @@ def _bind_by_header(files: DataFrame) -> DataFrame:
     body = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
     records = with_column_once(bound.withColumn("line", F.explode_outer(body)), "fields", split_fields(F.col("line")))
     is_record = F.col("line").isNotNull().alias("is_record")
-    return records.select("file_path", "missing_columns", is_record, *map(_field, EVENT_COLUMNS))
+    return records.select("file_path", "unreadable", "missing_columns", is_record, *map(_field, EVENT_COLUMNS))
 
 
 def _field(name: str) -> Column:

@@ -1,51 +1,60 @@
-"""Delivered files as a table of ``file_path`` and ``content``, one row per file."""
+"""Delivered files as a table of ``file_path`` and ``content``, one row per file.
 
-from urllib.parse import unquote
+Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, and fail on names with a colon.
+A delivery may be any of these, so loose files are listed and read by tasks through Arrow's file systems instead.
+"""
 
+import posixpath
+from itertools import batched, chain
+
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.validation import require_columns
-from sharetrail.runtime import small_frame
-from sharetrail.sources.filesystem import Folder, escape_pattern
+from sharetrail.runtime import shuffle_partitions, small_frame, staged
+from sharetrail.sources.filesystem import Folder, arrow_location
 
 FILE_COLUMNS = ("file_path", "content")
+LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_ns bigint"
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 2**20
 
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2**23
+
+
+def read_files(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
+    """Read loose files, or, if the path ends in ``.parquet``, a table into which files were packed.
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Read loose files, or, if the path ends in ``.parquet``, a table into which files were packed."""
+    ``wanted`` is a condition on ``file_path``. Loose files that do not meet it are not even opened.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
     if str(path).rstrip("/").endswith(".parquet"):
         packed = require_columns(spark.read.parquet(str(path)), FILE_COLUMNS, str(path))
-        return spread(packed.select(*FILE_COLUMNS))
-    return read_folder(spark, path, pattern)
+        return spread(packed.select(*FILE_COLUMNS).where(wanted))
+    return read_listed(list_files(spark, path).where(wanted), path)
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*", unread: DataFrame | None = None) -> DataFrame:
-    """Read one file, or all files under a folder whose names match ``pattern``, as UTF-8 text.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or every file under a folder whatever its name, with the columns of :data:`LISTING_SCHEMA`.
 
-    Paths are relative to the folder. Files whose ``file_path`` is in ``unread`` are not even opened. Like every Spark
-    reader, this passes over names that start with ``_`` or ``.``.
+    Paths are relative to the folder. One task lists the folder itself, and its subfolders are shared among many.
     """
-    folder = Folder(spark, path)
-    depth = len([step for step in folder.path.split("/") if step]) - (0 if folder.exists() else 1)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    scan = reader.load(escape_pattern(folder.path))
-    listed = small_frame(spark, ((address,) for address in scan.inputFiles()), "address string")
-    listed = listed.withColumn("file_path", _below(F.col("address"), depth))
-    if unread is not None and not unread.isEmpty():
-        # This narrows down the list of names that Spark already holds in order to plan the scan.
-        listed = listed.join(unread, "file_path", "left_anti")
-        wanted = [escape_pattern(unquote(row.address)) for row in listed.collect()]
-        scan = reader.load(wanted) if wanted else scan.limit(0)
-    filled = scan.select(
-        _below(F.col("_metadata.file_path"), depth).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-    # The scan yields no row for an empty file, and an empty delivery must not go unnoticed.
-    empty = listed.join(filled, "file_path", "left_anti").select("file_path", F.lit("").alias("content"))
-    return filled.unionByName(empty)
+    schema, address = f"{LISTING_SCHEMA}, is_folder boolean", Folder(spark, path).path
+    top = staged(map_batches(small_frame(spark, [("",)], "file_path string"), schema, _list, address, False))
+    subfolders = top.where("is_folder")
+    if not subfolders.isEmpty():
+        top = top.union(staged(map_batches(_dealt(subfolders), schema, _list, address, True)))
+    return top.where("NOT is_folder").drop("is_folder")
+
+
+def read_listed(listing: DataFrame, path: str) -> DataFrame:
+    """Read files that :func:`list_files` found at ``path`` as UTF-8. One that cannot be read has a null ``content``."""
+    address = Folder(listing.sparkSession, path).path
+    files = map_batches(_dealt(listing), "file_path string, content binary", _read, address)
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -55,7 +64,40 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if size < cores * ROW_GROUP_BYTES else files
 
 
-def _below(address: Column, depth: int) -> Column:
-    """The plain path that is left of a file's URL after its first ``depth`` steps."""
-    rest = F.regexp_replace(address, rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+def _dealt(listing: DataFrame) -> DataFrame:
+    return listing.select("file_path").repartition(shuffle_partitions(listing.sparkSession), "file_path")
+
+
+def _locate(address: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
+    """The file system, the folder that paths are relative to, and what lies at the address."""
+    system, path = arrow_location(address)
+    found = system.get_file_info(path)
+    return system, posixpath.dirname(path) if found.is_file else path, found
+
+
+def _list(batches: Batches, address: str, recursive: bool) -> Columns:
+    system, root, found = _locate(address)
+    for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+        selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+        for entries in batched([found] if found.is_file else system.get_file_info(selector), _NAMES_PER_BATCH):
+            yield (
+                [entry.path.removeprefix(root).lstrip("/") for entry in entries],
+                [entry.size for entry in entries],
+                [entry.mtime_ns for entry in entries],
+                [entry.type == fs.FileType.Directory for entry in entries],
+            )
+
+
+def _read(batches: Batches, address: str) -> Columns:
+    system, root, _ = _locate(address)
+    contents, held = {}, 0
+    for name in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+        try:
+            with system.open_input_stream(posixpath.join(root, name), compression=None) as stream:
+                contents[name] = stream.read()
+        except OSError:
+            contents[name] = None
+        if (held := held + len(contents[name] or b"")) >= _BYTES_PER_BATCH:
+            yield list(contents), list(contents.values())
+            contents, held = {}, 0
+    yield list(contents), list(contents.values())

@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,11 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def arrow_location(address: str) -> tuple[fs.FileSystem, str]:
+    """How Python code in a task reaches a :attr:`Folder.path`, which has no escapes and Hadoop's own scheme for S3."""
+    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Spark's Hadoop client."""
 
@@ -73,5 +80,12 @@ class Folder:
         self._files.delete(pending, False)
         return False
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something inside a new place inside, which must be free."""
+        target = self._inside(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._files.rename(self._inside(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def _inside(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.errors import MissingColumnError
+from sharetrail.functions import json_text
 from sharetrail.functions.dates import parse_padded_day, parse_time
-from sharetrail.functions.json_text import has_json_type, parse_array
+from sharetrail.functions.json_text import as_integer, as_string, member
 from sharetrail.operators.arranging import with_column_once
 from sharetrail.operators.cleaning import SALE_COLUMNS, split_sales
 from sharetrail.operators.products import ProductDictionary
@@ -19,58 +20,58 @@ from sharetrail.operators.validation import Screened, quarantined, require_colum
 from sharetrail.runtime import staged
 from sharetrail.sources.files import FILE_COLUMNS, read_files
 
-SALES_PATTERN = "*.json"
-MALFORMED = ["bad_wrapper", "bad_payload"]
+MALFORMED = ["unreadable", "bad_wrapper", "bad_payload"]
 
-# The JSON type that each known field must have, and how its text becomes its value.
+# How each known field becomes its value, which is null if the field is not of its form.
 _FIELDS = {
-    "acct_id": ("STRING", lambda text: text),
-    "product_name": ("STRING", lambda text: text),
-    "date": ("STRING", parse_padded_day),
-    "unit_sales": ("BIGINT", lambda text: text.try_cast("bigint")),
-    "created_at": ("STRING", parse_time),
-    "channel": ("STRING", lambda text: text),
+    "acct_id": as_string,
+    "product_name": as_string,
+    "date": lambda value: parse_padded_day(as_string(value)),
+    "unit_sales": as_integer,
+    "created_at": lambda value: parse_time(as_string(value)),
+    "channel": as_string,
 }
 
 
-def is_sales_path(path: Column) -> Column:
-    """Whether a path is read at all: it ends in ``.json``, in lower case, and lies directly in the folder."""
-    return path.endswith(".json") & ~path.contains("/")
+def is_sales_path() -> Column:
+    """Whether a ``file_path`` is read at all: it ends in ``.json``, in lower case, and lies directly in the folder."""
+    return F.col("file_path").endswith(".json") & ~F.col("file_path").contains("/")
 
 
 def read_sales_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder, loose or packed into Parquet, that are read as sales files."""
-    return read_files(spark, path, SALES_PATTERN).where(is_sales_path(F.col("file_path")))
+    return read_files(spark, path, is_sales_path())
 
 
 def unwrap(files: DataFrame) -> DataFrame:
     """Add ``payload``, the one string inside a sales file; null if the path is not read or the wrapper is wrong."""
     require_columns(files, FILE_COLUMNS, "sales files")
     content = F.col("content")
-    strings = F.when(is_sales_path(F.col("file_path")) & content.startswith('["'), parse_array(content, "string"))
+    strings = F.when(is_sales_path() & content.startswith('["'), json_text.parse_array(content, "string"))
     only_string = F.when(F.size("payload") == 1, F.get("payload", 0))
     return with_column_once(files, "payload", strings).withColumn("payload", only_string)
 
 
-def decode(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace each file's content by its ``payload``, its ``status`` and, if that is ``ok``, its ``records``.
+def decode(files: DataFrame) -> DataFrame:
+    """Replace each file's content by its ``status`` and, if that is ``ok``, its ``records``.
 
-    The other statuses are ``skipped``, ``bad_wrapper`` and ``bad_payload``. A record holds each of ``fields`` as a
-    variant, which takes any JSON value, so a bad field cannot spoil its file.
+    The other statuses are ``skipped``, ``unreadable``, ``bad_wrapper`` and ``bad_payload``. A record takes any JSON
+    values, so a bad field cannot spoil its file, and audits and loads give every file the same status.
     """
-    parsed = with_column_once(unwrap(files), "records", _parse_payload(fields, "variant"))
+    parsed = with_column_once(unwrap(files), "records", json_text.parse_objects(F.col("payload")))
     status = (
-        F.when(~is_sales_path(F.col("file_path")), "skipped")
+        F.when(~is_sales_path(), "skipped")
+        .when(F.col("content").isNull(), "unreadable")
         .when(F.col("payload").isNull(), "bad_wrapper")
         .when(F.col("records").isNull(), "bad_payload")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status).drop("content")
+    return parsed.withColumn("status", status).drop("content", "payload")
 
 
 def file_statuses(files: DataFrame) -> DataFrame:
     """Every file with its status, its size and, if it is well formed, its number of records."""
-    decoded = decode(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), fields=())
+    decoded = decode(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")))
     record_count = F.array_size("records").cast("bigint").alias("record_count")
     return decoded.select("file_path", "status", "size_bytes", record_count)
 
@@ -79,36 +80,66 @@ def field_presence(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> Da
     """For each well-formed file and field, how many records lack the key and how many have it with a null."""
 
     def counts(name: str) -> Column:
-        values = F.col("records")[name]
+        absent = F.size(F.filter("records", lambda record: ~json_text.has_member(record, name)))
+        without_value = F.size(F.filter("records", lambda record: member(record, name).isNull()))
         return F.struct(
             F.lit(name).alias("field_name"),
-            F.size(values).cast("bigint").alias("record_count"),
-            F.size(F.filter(values, F.isnull)).cast("bigint").alias("absent_count"),
-            F.size(F.filter(values, F.is_variant_null)).cast("bigint").alias("null_count"),
+            F.size("records").cast("bigint").alias("record_count"),
+            absent.cast("bigint").alias("absent_count"),
+            (without_value - absent).cast("bigint").alias("null_count"),
         )
 
-    well_formed = decode(files, fields).where("records IS NOT NULL")
+    well_formed = decode(files).where("records IS NOT NULL")
     per_field = well_formed.select("file_path", F.inline(F.array(*map(counts, fields))))
     return per_field.withColumn("column_missing", F.expr("record_count > 0 AND absent_count = record_count"))
 
 
 def read_records(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """One typed row per record of the well-formed files. A field that is absent or not of its form is null."""
-    return _typed_rows(files, fields).where("position IS NOT NULL").drop("status", "position")
+    return _typed_rows(files, fields).where("position IS NOT NULL").drop("status", "position", "record")
+
+
+def faulty_values(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
+    """Every field that a load blanks, or drops its record for, with its place, its text and the whole record.
+
+    The ``reason`` is ``missing`` for an absent or null date or product name, ``bad_form`` for a value of the wrong
+    type or form, and ``unknown_name`` for a product name that the dictionary lacks.
+    """
+
+    def fault(name: str) -> Column:
+        value, is_name = member(F.col("record"), name), name == "product_name"
+        reason = (
+            F.when(value.isNull(), "missing" if is_name or name == "date" else None)
+            .when(F.isnull("raw_name" if is_name else name), "bad_form")
+            .when(F.isnull(name), "unknown_name")
+        )
+        return F.struct(F.lit(name).alias("field_name"), reason.alias("reason"), as_string(value).alias("value_text"))
+
+    records = dictionary.resolve(_typed_rows(files, SALE_COLUMNS).where("position IS NOT NULL"))
+    faults = F.filter(F.array(*map(fault, SALE_COLUMNS)), lambda found: found["reason"].isNotNull())
+    return records.select(
+        "file_path",
+        (F.col("position") + 1).cast("bigint").alias("record_number"),
+        F.inline(faults),
+        (F.isnull("date") | F.isnull("product_name")).alias("dropped"),
+        json_text.object_text(F.col("record")).alias("record_json"),
+    )
 
 
 def parse(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
     """Everything that one pass learns about the files: a row per record, and one for each file without any.
 
     Records are typed and their names resolved. Every row has its file's ``status``. ``position`` counts a file's
-    records from 0, and is null in the row of a file without records.
+    records from 0, and is null in the row of a file without records. ``date_text`` is a date that was refused.
     """
-    return dictionary.resolve(_typed_rows(files, SALE_COLUMNS))
+    delivered = member(F.col("record"), "date")
+    date_text = F.when(F.isnull("date"), F.coalesce(as_string(delivered), delivered))
+    return dictionary.resolve(_typed_rows(files, SALE_COLUMNS).withColumn("date_text", date_text).drop("record"))
 
 
 def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) -> Screened:
     """Split the result of :func:`parse` into clean sales and the files and records that are set aside."""
-    records = split_sales(parsed.where("position IS NOT NULL").select(*origin, *SALE_COLUMNS, "raw_name"))
+    records = split_sales(parsed.where("position IS NOT NULL").select(*origin, *SALE_COLUMNS, "raw_name", "date_text"))
     malformed = parsed.where(F.col("status").isin(MALFORMED))
     bad_files = quarantined(malformed, "sales", F.col("status"), F.col("file_path"), origin)
     return Screened(records.accepted, bad_files.unionByName(records.rejected))
@@ -129,22 +160,9 @@ def load_sales_files(files: DataFrame, dictionary: ProductDictionary, *, require
     return screen_parsed(parsed)
 
 
-def _parse_payload(fields: Sequence[str], field_type: str) -> Column:
-    members = ", ".join(f"`{name}`: {field_type}" for name in fields)
-    return parse_array(F.col("payload"), f"struct<{members}>")
-
-
 def _typed_rows(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    # Variants tell a value's JSON type, which its text does not. Their own text is not used: Spark decodes it with the
-    # JVM's default charset, which garbles accented names on machines without a UTF-8 locale.
-    both = F.arrays_zip("records", _parse_payload(fields, "string").alias("texts"))
-    rows = decode(files, fields).select("*", F.posexplode_outer(both).alias("position", "record"))
-    values = {}
-    for name in fields:
-        json_type, convert = _FIELDS[name]
-        variant, text = F.col("record.records")[name], F.col("record.texts")[name]
-        values[name] = F.when(has_json_type(variant, json_type), convert(text))
-    return rows.withColumns(values).drop("payload", "records", "record")
+    rows = decode(files).select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
+    return rows.withColumns({name: _FIELDS[name](member(F.col("record"), name)) for name in fields})
 
 
 def _require_each_field(files: DataFrame) -> None:

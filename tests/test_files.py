@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sharetrail.errors import DataQualityError, MissingColumnError
 from sharetrail.operators.products import ProductDictionary
-from sharetrail.plans import features
+from sharetrail.plans import audits, features
 from sharetrail.runtime import small_frame
 from sharetrail.sources import crm_files, sales_files
-from sharetrail.sources.files import read_folder
+from sharetrail.sources.files import list_files, read_files, read_listed
 from sharetrail.sources.store import Store
 from tests.helpers import assert_rows, month, record, sales_file, write_files
 
@@ -114,9 +115,62 @@ def test_crm_files_without_a_column_are_set_aside(spark):
 
 def test_loose_files_keep_their_names_and_contents(spark, tmp_path):
     contents = {"a.json": "één\r\n", "empty.json": "", "sub/b.json": "b", "50% + more.json": "c", "a%20b #1.json": ""}
-    folder = write_files(tmp_path / "in box", contents | {"notes.txt": "n"})
-    assert_rows(read_folder(spark, str(folder), "*.json"), contents.items())
-    assert_rows(read_folder(spark, str(folder / "notes.txt")), [("notes.txt", "n")])
+    contents |= {"_late.json": "d", ".b.json": "e", "sales 08:15.json": "f", "_sub/.deep/x.gz.json": "g"}
+    folder = write_files(tmp_path / "in box", contents | {"notes.gz": "n"})
+    assert_rows(read_files(spark, str(folder), F.col("file_path").endswith(".json")), contents.items())
+    assert_rows(read_files(spark, str(folder / "notes.gz")), [("notes.gz", "n")])
+
+
+def test_files_load_from_a_folder_as_from_a_table_whatever_their_names(spark, data_folder, tmp_path):
+    sales = {name: GOOD for name in ("a.json", "_late.json", ".b.json", "sales 08:15.json")}
+    exports = {name: CRM for name in ("a.csv", "B.CSV", "_c.txt")}
+    data = data_folder(sales_files=sales.items(), crm_files=exports.items())
+    loose = {"sales_path": write_files(tmp_path / "sales", sales), "crm_path": write_files(tmp_path / "crm", exports)}
+    wanted = [("A", month(1), 4, 4, 1.0, None, None, 3, None, None)]
+    assert_rows(features.account_features_from_files(spark, data, strict=True), wanted)
+    assert_rows(features.account_features_from_files(spark, data, strict=True, **loose), wanted)
+
+
+def test_a_file_that_cannot_be_opened_is_quarantined_by_name(spark, tmp_path):
+    folder = str(write_files(tmp_path / "inbox", {"a.json": GOOD}))
+    listed = list_files(spark, folder)
+    files = read_listed(listed.union(listed.withColumn("file_path", F.lit("gone.json"))), folder)
+    sales = sales_files.load_sales_files(files, ProductDictionary.from_mapping(spark, {"Quandrivex": ["q"]}))
+    assert sales.accepted.count() == 1
+    for loaded in (sales, crm_files.load_crm_files(files.where("content IS NULL"))):
+        with pytest.raises(DataQualityError, match="unreadable 'gone.json'"):
+            loaded.enforce()
+
+
+@pytest.mark.parametrize(
+    "value",
+    ['{"n":1,"n":2}', "9" * 1200, "1e999", '["\\"", {"a b": [null]}]', f'"{"x" * 99_000}"'],
+    ids=["repeated key", "long number", "huge number", "nested", "long text"],
+)
+def test_no_value_costs_a_file_its_records(spark, data_folder, value):
+    odd = json.dumps(record(units="?")).replace('"?"', value)
+    data = data_folder(sales_files=[("a.json", json.dumps([f"[{json.dumps(record())},{odd}]"]))])
+    assert_rows(features.load_sales(spark, data).select("unit_sales"), [(1,), (None,)])
+    assert_rows(audits.sales_file_audit(spark, data).select("status", "record_count"), [("ok", 2)])
+
+
+def test_the_repair_list_gives_the_whole_record_as_delivered(spark, data_folder):
+    odd = {"acct_id": ' "é\\', "product_name": " what", "date": "2023-02-30", "unit_sales": 2.5}
+    odd['["x'] = {"a": [' "', None]}
+    rows = audits.sales_repair_list(spark, data_folder(sales_files=[("a.json", sales_file(record(), odd))])).collect()
+    faults = [("product_name", "unknown_name", " what"), ("date", "bad_form", "2023-02-30")]
+    faults.append(("unit_sales", "bad_form", None))
+    assert_rows([row[:-1] for row in rows], [("a.json", 2, *fault, True) for fault in faults])
+    assert all(json.loads(row.record_json) == odd for row in rows)
+
+
+def test_an_impossible_date_reaches_the_quarantine_and_the_strict_error(spark, data_folder, tmp_path):
+    data = data_folder(sales_files=[("a.json", sales_file(record(), record() | {"date": "2023-02-30"}))])
+    features.load_sales(spark, data, output_dir=tmp_path / "out")
+    (refused,) = Store(spark, tmp_path / "out").latest().read("quarantine").collect()
+    assert refused.value == json.loads(refused.record)["date"] == "2023-02-30"
+    with pytest.raises(DataQualityError, match="undated '2023-02-30'"):
+        features.load_sales(spark, data, strict=True)
 
 
 def test_the_whole_run_publishes_every_stage_and_leaves_its_input_alone(spark, tmp_path):
@@ -132,7 +186,7 @@ def test_the_whole_run_publishes_every_stage_and_leaves_its_input_alone(spark, t
         spark,
         str(inbox),
         sales_path=str(inbox),
-        crm_path=str(inbox),
+        crm_path=str(inbox / "contacts.csv"),
         dictionary=ProductDictionary.from_mapping(spark, {"Quandrivex": ["q"], "Plimsorin": ["p"]}),
         output_dir=tmp_path / "out",
     )
@@ -152,6 +206,7 @@ def test_the_whole_run_publishes_every_stage_and_leaves_its_input_alone(spark, t
         (features.load_sales, "sales_files", GOOD, sales_file(record(name="what"))),
         (features.crm_activity, "crm_files", CRM, "acct_id,date\n"),
         (features.account_features_from_files, "crm_files", CRM, CRM.replace("2021-1-5", "5/1/2021")),
+        (features.account_features_from_files, "crm_files", CRM, CRM.replace(",A,", ",,")),
     ],
 )
 def test_strict_loads_name_the_bad_file(spark, data_folder, job, table, good, bad):
