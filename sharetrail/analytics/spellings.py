@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sharetrail.functions.dates import month_start
 from sharetrail.functions.numbers import sum_or_zero, zero_if_null
 from sharetrail.functions.text import trim_white_space
 from sharetrail.operators.components import connected_components, edges_within_groups
@@ -73,6 +74,35 @@ def suggest_entries(records: DataFrame, dictionary: ProductDictionary, max_dista
     )
 
 
+def revise_dictionary(records: DataFrame, dictionary: ProductDictionary) -> ProductDictionary:
+    """Accept all that :func:`suggest_entries` proposes, and let the last entry of a spelling count, not the first."""
+    proposed = suggest_entries(records, dictionary).where("canonical IS NOT NULL")
+    reversed_entries = dictionary.entries.withColumn("entry_id", F.bitwise_not("entry_id"))
+    return ProductDictionary(checkpointed(reversed_entries.union(proposed.select(F.lit(0), "spelling", "canonical"))))
+
+
+def revision_effects(records: DataFrame, earlier: ProductDictionary) -> DataFrame:
+    """Per product and month, what changed between an ``earlier`` dictionary and the records' ``stored_name``.
+
+    Sales are recovered if their name was unknown before, and moved if it meant another product.
+    """
+    dated = records.where("date IS NOT NULL").groupBy("product_name", "stored_name", month_start("date").alias("date"))
+    sums = earlier.resolve(dated.agg(F.count("*").alias("sales"), sum_or_zero("unit_sales").alias("units")))
+    both = "stack(2, false, product_name, stored_name, true, stored_name, product_name) AS (is_new, product, other)"
+    sides = sums.selectExpr("date", "sales", "units", both).where("product IS NOT NULL")
+    figures = {
+        "old_unit_sales": ("units", "NOT is_new"),
+        "new_unit_sales": ("units", "is_new"),
+        "recovered_count": ("sales", "is_new AND other IS NULL"),
+        "recovered_units": ("units", "is_new AND other IS NULL"),
+        "moved_in_count": ("sales", "is_new AND other != product"),
+        "moved_out_count": ("sales", "NOT is_new AND other != product"),
+    }
+    return sides.groupBy(F.col("product").alias("product_name"), "date").agg(
+        *(sum_or_zero(F.when(F.expr(counts), F.col(value))).alias(name) for name, (value, counts) in figures.items())
+    )
+
+
 def cluster_spellings(records: DataFrame) -> DataFrame:
     """Group spellings that are linked by chains of single edits, ignoring case. The most frequent names its cluster."""
     spellings = checkpointed(_spellings_to_match(records).withColumn("node", F.monotonically_increasing_id()))

@@ -29,6 +29,7 @@ class MonthlyUnits:
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Take in deliveries, and report each key whose units were inserted, updated or deleted."""
+        self.follow_dictionary()
         before = self.store.latest()
         with self.store.commit(before) as draft:
             arrived = self.history.ingest_into(draft, deliveries)
@@ -43,6 +44,14 @@ class MonthlyUnits:
             *KEYS, old, new.alias("new_unit_sales"), change_type.alias("change_type")
         )
 
+    def follow_dictionary(self) -> None:
+        """If the store was filled under another dictionary, restate its history, quarantine and units in one step."""
+        before = self.store.latest()
+        if TABLE in before and self.history.is_stale(before):
+            with self.store.commit(before) as draft:
+                self.history.restate_into(draft)
+                draft.rewrite(TABLE, _sums(_signed(current_sales(draft), 1)))
+
     def rows(self) -> DataFrame:
         """The stored table."""
         return self.store.latest().read(TABLE).select(*KEYS, "sale_count", "unit_sales")

@@ -11,9 +11,9 @@ from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
-from sharetrail.runtime import run_together
-from sharetrail.sources.files import read_folder
-from sharetrail.sources.sales_files import SALES_PATTERN, parse, screen_parsed
+from sharetrail.runtime import run_together, staged
+from sharetrail.sources.files import LISTING_SCHEMA, list_files, read_listed
+from sharetrail.sources.sales_files import is_sales_path, parse, screen_parsed
 from sharetrail.sources.store import Draft, Snapshot, Store
 
 # The files of the first load have no delivery id. Inside the store they carry this one, which ranks below all others.
@@ -23,7 +23,7 @@ VERSION = ["file_path", "delivery_id"]
 _LEDGER_SCHEMA = "file_path string, delivery_id bigint, status string"
 _RECORDS_SCHEMA = (
     "file_path string, delivery_id bigint, acct_id string, product_name string, date date, unit_sales bigint, "
-    "created_at timestamp_ntz, sales_month date"
+    "created_at timestamp_ntz, status string, position int, raw_name string, date_text string, sales_month date"
 )
 _FILE_MONTH = r"([0-9]{4}-(?:0[1-9]|1[0-2]))-01\.json\z"
 
@@ -33,12 +33,19 @@ def as_first_load(files: DataFrame) -> DataFrame:
     return files.withColumn("delivery_id", F.lit(FIRST_LOAD))
 
 
+def file_month() -> Column:
+    """The ``yyyy-MM`` of a ``file_path`` that ends in ``yyyy-MM-01.json``; null for any other."""
+    return F.nullif(F.regexp_extract("file_path", _FILE_MONTH, 1), F.lit(""))
+
+
 @dataclass(frozen=True)
 class SalesHistory:
     """Parsed records stored as Parquet by ``sales_month``, with a ledger of every delivery and a quarantine.
 
     Records are written once and only appended; those that are no sales have no month. The ledger decides which version
     of a file counts, so replacing a file's rows, even by none, takes one ledger entry and no rewrite of old months.
+    Superseded versions are dropped whenever the parts become many. Names are stored as typed too, so a history that is
+    opened with another dictionary is restated before it takes in anything new.
     """
 
     store: Store
@@ -53,40 +60,77 @@ class SalesHistory:
         with self.store.commit() as draft:
             self.ingest_into(draft, deliveries, close_past_months=close_past_months)
 
-    def ingest_into(self, draft: Draft, deliveries: DataFrame, *, close_past_months: bool = False) -> DataFrame:
-        """Do the work of :meth:`ingest` inside a larger commit, and return the sales that it appended."""
+    def ingest_into(
+        self, draft: Draft, deliveries: DataFrame, *, close_past_months: bool = False, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Do the work of :meth:`ingest` inside a larger commit, and return the sales that it appended.
+
+        What is new is decided on paths and ids alone, by default those of all ``deliveries``, or else ``only`` the
+        given ones. The contents then take part in one join, and in none on the first load.
+        """
+        self.restate_into(draft)
         fresh, entries = deliveries.select(*VERSION, "content"), []
-        if "ledger" in draft:
-            fresh = fresh.join(_ledger(draft), VERSION, "left_anti")
-            if close_past_months:
-                closed = _closed_paths(draft)
-                ignored = fresh.join(closed, "file_path", "left_semi")
-                entries.append(ignored.select(*VERSION, F.lit("closed").alias("status")))
-                fresh = fresh.join(closed, "file_path", "left_anti")
-        sales_month = F.when(F.col("product_name").isNotNull(), month_start("date"))
-        parsed = parse(fresh, self.dictionary).withColumn("sales_month", sales_month)
-        records = draft.append("records", parsed.hint("rebalance", "sales_month"), partition_by=["sales_month"])
+        if "ledger" in draft or only is not None:
+            keys = (fresh if only is None else only).select(VERSION).join(_ledger(draft), VERSION, "left_anti")
+            closed = _closed_paths(draft).where(F.lit(close_past_months)).withColumn("status", F.lit("closed"))
+            keys = staged(keys.join(closed, "file_path", "left"))
+            ignored, wanted = keys.where("status IS NOT NULL"), keys.where("status IS NULL")
+            if wanted.isEmpty():
+                if not ignored.isEmpty():
+                    draft.append("ledger", ignored, compact=_evenly)
+                return stored_sales(draft).limit(0)
+            fresh, entries = fresh.join(wanted, VERSION, "left_semi"), [ignored]
+        records = draft.append("records", _by_month(parse(fresh, self.dictionary)), partition_by=["sales_month"])
         entries.append(records.where("position IS NULL OR position = 0").select(*VERSION, "status"))
-        rejected = screen_parsed(records.where("sales_month IS NULL"), VERSION).rejected
         run_together(
             draft.spark,
             lambda: draft.append("ledger", stack(entries), compact=_evenly),
-            lambda: draft.append("quarantine", rejected),
+            lambda: draft.append("quarantine", _refused(records), compact=_evenly),
         )
+        if draft.is_fragmented("records"):
+            _compact(draft)
         return _only_sales(records)
 
+    def is_stale(self, snapshot: Snapshot) -> bool:
+        """Whether the records were stored under another dictionary."""
+        return "records" in snapshot and snapshot.notes.get("dictionary") != self.dictionary.fingerprint
+
+    def restate_into(self, draft: Draft) -> bool:
+        """If the records were stored under another dictionary, resolve their names again, and say whether it was so.
+
+        No file is read. The quarantine is rebuilt from the versions that count, which releases the recovered records.
+        """
+        is_stale = self.is_stale(draft)
+        draft.notes["dictionary"] = self.dictionary.fingerprint
+        if is_stale:
+            records = draft.rewrite("records", _by_month(self.dictionary.resolve(_as_typed(_current_records(draft)))))
+            draft.rewrite("quarantine", _evenly(_refused(records)))
+        return is_stale
+
     def reload_folder(self, path: str) -> None:
-        """Take in a folder of loose files as it is now: all of it the first time, and then only what is not closed."""
-        snapshot = self.store.latest()
-        files = read_folder(snapshot.spark, path, SALES_PATTERN, unread=_closed_paths(snapshot))
-        self.ingest(files.withColumn("delivery_id", F.lit(snapshot.version or FIRST_LOAD).cast("bigint")))
+        """Take in a folder of loose files as it is now.
+
+        Only files that are not closed, and that are new or differ in length or time of change, are opened. One that
+        cannot be read is quarantined, and tried again the next time.
+        """
+        with self.store.commit() as draft:
+            listing = list_files(draft.spark, path).where(is_sales_path())
+            changed = listing.join(draft.read("listing", LISTING_SCHEMA), listing.columns, "left_anti")
+            changed = staged(changed.join(_closed_paths(draft), "file_path", "left_anti"))
+            number = F.lit(draft.version - 1 or FIRST_LOAD).cast("bigint").alias("delivery_id")
+            self.ingest_into(draft, read_listed(changed, path).select("*", number), only=changed.select("*", number))
+            unread = _ledger(draft).where((F.col("status") == "unreadable") & (F.col("delivery_id") == number))
+            draft.replace("listing", listing.join(unread, "file_path", "left_anti"))
 
     def compact(self) -> None:
-        """Rewrite the records into one part, without superseded versions. This changes no result."""
+        """Rewrite the records into one part now, without superseded versions. This changes no result."""
         with self.store.commit() as draft:
-            current = draft.read("records").join(superseded_versions(draft), VERSION, "left_anti")
-            draft.rewrite("records", current.hint("rebalance", "sales_month"))
-            draft.rewrite("quarantine", _evenly(draft.read("quarantine")))
+            _compact(draft)
+
+    def typed_records(self) -> DataFrame:
+        """The records of the versions that count, with names as typed and their product, if any, as ``stored_name``."""
+        records = _current_records(self.store.latest()).where("position IS NOT NULL")
+        return _as_typed(records.withColumn("stored_name", F.col("product_name"))).select(*SALE_COLUMNS, "stored_name")
 
     def sales(self) -> DataFrame:
         """The sales of the versions that count. ``delivery_id`` is null for those of the first load."""
@@ -128,8 +172,28 @@ def _ledger(snapshot: Snapshot) -> DataFrame:
 
 def _closed_paths(snapshot: Snapshot) -> DataFrame:
     first_load = _ledger(snapshot).where((F.col("delivery_id") == FIRST_LOAD) & (F.col("status") == "ok"))
-    dated = first_load.withColumn("month", F.regexp_extract("file_path", _FILE_MONTH, 1)).where("month != ''")
-    return dated.where(F.col("month") < dated.agg(F.max("month")).scalar()).select("file_path")
+    return first_load.where(file_month() < first_load.agg(F.max(file_month())).scalar()).select("file_path")
+
+
+def _current_records(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read("records", _RECORDS_SCHEMA).join(superseded_versions(snapshot), VERSION, "left_anti")
+
+
+def _compact(draft: Draft) -> None:
+    draft.rewrite("records", _by_month(_current_records(draft)))
+
+
+def _by_month(records: DataFrame) -> DataFrame:
+    sales_month = F.when(F.col("product_name").isNotNull(), month_start("date"))
+    return records.withColumn("sales_month", sales_month).hint("rebalance", "sales_month")
+
+
+def _as_typed(records: DataFrame) -> DataFrame:
+    return records.withColumn("product_name", F.col("raw_name")).drop("raw_name")
+
+
+def _refused(records: DataFrame) -> DataFrame:
+    return screen_parsed(records.where("sales_month IS NULL"), VERSION).rejected
 
 
 def _only_sales(records: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ job again on the same store, also after a stop, takes in only what the store has
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrail.analytics.spellings import revise_dictionary, revision_effects
 from sharetrail.functions.dates import month_index
+from sharetrail.incremental.closing import ClosingHistory
 from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.features import ACCOUNT_FEATURES, account_sums
 from sharetrail.operators.monthly import combine_sums, focus_and_rest, monthly_events
+from sharetrail.operators.products import ProductDictionary
 from sharetrail.plans.inputs import Inputs
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
@@ -39,6 +42,33 @@ def sales_corrections_merge(spark: SparkSession, data_dir: str, *, store_dir: st
     return units.merge(inputs.files("sales_refreshes"))
 
 
+def rolling_month_close(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Reload the sales folder month after month: load only new or changed files, and close each after its month."""
+    inputs = Inputs(spark, data_dir)
+    history = ClosingHistory(Store(spark, store_dir), inputs.dictionary)
+    if not history.store.latest().version:
+        history.load_folder(inputs.files("sales_files"))
+    history.take(inputs.files("sales_refreshes"))
+    return history.states()
+
+
+def alias_backfill(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, dictionary: ProductDictionary | None = None
+) -> DataFrame:
+    """Repair the stored history after the dictionary has changed, and report the sales recovered or moved.
+
+    An empty store is first filled under the data folder's dictionary. The revised ``dictionary`` is by default that one
+    with all suggestions for the stored unknown names accepted, and with the last entry of a spelling counting.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    earlier = MonthlyUnits(store, inputs.dictionary)
+    if not store.latest().version:
+        earlier.merge(as_first_load(inputs.files("sales_files")))
+    revised = MonthlyUnits(store, dictionary or revise_dictionary(earlier.history.typed_records(), inputs.dictionary))
+    revised.follow_dictionary()
+    return revision_effects(revised.history.typed_records(), inputs.dictionary)
+
+
 def account_features_upsert(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

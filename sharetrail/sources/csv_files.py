@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A file with quoted line breaks cannot be split among tasks, so no file should be large.
+MAX_RECORDS_PER_FILE = 1_000_000
+
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Unless null has a spelling of its own, the reader also takes a quoted empty text for null. This one is never written.
 _UNUSED_NULL_SPELLING = "\x1f<null>\x1f"
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write one CSV file with a header per partition into a new folder. Null is an empty field, empty text ``""``."""
-    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 0}
-    frame.write.options(**_DIALECT, **verbatim).csv(path)
+def write_csv(frame: DataFrame, path: str, max_records: int | None = MAX_RECORDS_PER_FILE) -> None:
+    """Write CSV files with headers into a new folder. Null is an empty field, and empty text ``""``.
+
+    Without ``max_records``, each partition becomes exactly one file.
+    """
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    frame.write.options(**_DIALECT, **verbatim, maxRecordsPerFile=max_records or 0).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sharetrail.errors import ConcurrentWriteError
 from sharetrail.operators.arranging import stack
 from sharetrail.runtime import run_together, scratch_folder, small_frame
-from sharetrail.sources.csv_files import read_csv, write_csv
+from sharetrail.sources.csv_files import MAX_RECORDS_PER_FILE, read_csv, write_csv
 from sharetrail.sources.filesystem import Folder, escape_pattern
 
 # A table that can be compacted is rewritten into one part once it has more parts than this.
@@ -42,6 +42,7 @@ class _Table:
     csv: bool = False
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    split: bool = True
 
 
 class Snapshot:
@@ -93,9 +94,13 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Each write returns the rows it wrote, read back from their files."""
 
-    def replace(self, name: str, rows: DataFrame, *, csv: bool = False) -> DataFrame:
-        """Let ``rows`` be the whole table, stored as Parquet or as CSV with headers."""
-        return self._add_part(name, _Table(_schema_of(rows), (), csv=csv), rows)
+    def replace(self, name: str, rows: DataFrame, *, csv: bool = False, split: bool = True) -> DataFrame:
+        """Let ``rows`` be the whole table, as Parquet or as CSV, whose long partitions are ``split`` into files."""
+        return self._add_part(name, _Table(_schema_of(rows), (), csv=csv, split=split), rows)
+
+    def is_fragmented(self, name: str) -> bool:
+        """Whether a table has so many parts that it should be rewritten."""
+        return name in self and len(self._tables[name].parts) > MAX_PARTS
 
     def append(
         self,
@@ -108,7 +113,7 @@ class Draft(Snapshot):
         """Add rows to a table. ``compact``, if given, condenses the table whenever its parts become many."""
         table = self._tables.get(name) or _Table(_schema_of(rows), (), partition_by=partition_by)
         written = self._add_part(name, table, rows)
-        if compact and len(table.parts) >= MAX_PARTS:
+        if compact and self.is_fragmented(name):
             self.rewrite(name, compact(self.read(name)))
         return written
 
@@ -125,7 +130,7 @@ class Draft(Snapshot):
         if list(table.keys) != list(keys):
             raise ValueError(f"{name} in {self._path} is not kept by the keys {', '.join(keys)}; use a new store")
         written = self._add_part(name, table, rows.withColumn(_DELETED, deleted))
-        if len(table.parts) >= MAX_PARTS:
+        if self.is_fragmented(name):
             self.rewrite(name, self.read(name))
         return written.drop(_DELETED)
 
@@ -144,7 +149,7 @@ class Draft(Snapshot):
         part = f"{prefix}v{self.version:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self._path}/{name}/{part}"
         if table.csv:
-            write_csv(rows, folder)
+            write_csv(rows, folder, MAX_RECORDS_PER_FILE if table.split else None)
         else:
             rows.write.partitionBy(*table.partition_by).parquet(folder)
         self._tables[name] = replace(table, parts=(*table.parts, part))
@@ -181,10 +186,11 @@ class Store:
         if not self._manifests.publish_text(f"{draft.version:08d}.json", draft.manifest()):
             raise ConcurrentWriteError(f"version {draft.version} of {self.path} was published by another writer")
 
-    def publish(self, tables: Mapping[str, DataFrame], *, csv: bool = True) -> Snapshot:
+    def publish(self, tables: Mapping[str, DataFrame], *, csv: bool = True, split: bool = True) -> Snapshot:
         """Write tables side by side, as CSV or else Parquet, and let them replace the earlier ones in one step."""
         with self.commit() as draft:
-            run_together(self.spark, *(partial(draft.replace, name, rows, csv=csv) for name, rows in tables.items()))
+            writes = (partial(draft.replace, name, rows, csv=csv, split=split) for name, rows in tables.items())
+            run_together(self.spark, *writes)
         return draft
 
     def superseded(self) -> list[str]:

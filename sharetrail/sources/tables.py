@@ -18,7 +18,7 @@ SCHEMAS = {
         "created_at": "timestamp_ntz",
     },
     "sales_files": _FILES,
-    "sales_refreshes": {"delivery_id": "bigint", **_FILES},
+    "sales_refreshes": {"delivery_id": "bigint", **_FILES, "arrived_at": "timestamp_ntz"},
     "product_aliases": {"entry_id": "bigint", "spelling": "string", "canonical": "string"},
     "crm_events": _EVENTS,
     "crm_files": _FILES,

@@ -57,6 +57,11 @@ def sales_file(*records: object) -> str:
     return json.dumps([json.dumps(records)])
 
 
+def delivery(delivery_id: int, path: str, content: str, arrived: int = 1) -> tuple:
+    """A file delivered at the very start of the ``arrived``-th month."""
+    return delivery_id, path, content, datetime.combine(month(arrived), datetime.min.time())
+
+
 def write_files(folder: Path, contents: dict[str, str]) -> Path:
     """Write loose files, given by their paths inside the folder."""
     for name, content in contents.items():

@@ -6,7 +6,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.helpers import month, sales_file
+from tests.helpers import delivery, month, sales_file
 
 NO_BREAK_SPACE, WIDE_SPACE, ZERO_WIDTH_SPACE = chr(0xA0), chr(0x3000), chr(0x200B)
 
@@ -50,7 +50,8 @@ def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[tuple]]:
         "rival_events": _with_repeats(random, [_event(random) for _ in range(size // 8)]),
         "sales_files": [(path, _sales_content(random)) for path in paths],
         "sales_refreshes": [
-            (number, random.choice(late_paths), _sales_content(random)) for number in random.sample(range(-5, 99), 50)
+            delivery(number, random.choice(late_paths), _sales_content(random), arrived=number % 9)
+            for number in random.sample(range(-5, 99), 50)
         ],
         "crm_files": [(f"team-{number}.csv", _crm_content(random)) for number in range(20)],
         "account_areas": [(account, random.choice(areas)) for account in ACCOUNTS[1:-1]],
