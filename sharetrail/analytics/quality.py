@@ -153,3 +153,12 @@ def feed_health(records: DataFrame, dictionary: ProductDictionary) -> DataFrame:
     return recorded.groupBy(F.to_date("created_at").alias("recorded_on")).agg(
         F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
+
+
+def control_totals(rows: DataFrame, table_name: str) -> DataFrame:
+    """Per month, the figures by which a recipient checks a table: its rows, its accounts and its main measure's sum."""
+    measure = next(name for name in ("unit_sales", "sum_events", "all_product_unit_sales") if name in rows.columns)
+    accounts = F.count_distinct("acct_id") if "acct_id" in rows.columns else F.lit(0).cast("bigint")
+    return rows.groupBy(F.lit(table_name).alias("table_name"), month_start("date").alias("date")).agg(
+        F.count("*").alias("row_count"), accounts.alias("account_count"), sum_or_zero(measure).alias("control_total")
+    )

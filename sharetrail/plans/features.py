@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.analytics import legacy
+from sharetrail.analytics.quality import control_totals
+from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.operators import features, monthly
 from sharetrail.operators.arranging import stack, with_line_in_account
 from sharetrail.operators.cleaning import screen_events, screen_sales
@@ -27,10 +29,14 @@ from sharetrail.operators.validation import Screened
 from sharetrail.plans.inputs import Inputs
 from sharetrail.runtime import checkpointed, run_together
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.crm_files import CRM_PATTERN, load_crm_files
-from sharetrail.sources.sales_files import SALES_PATTERN, load_sales_files
+from sharetrail.sources.crm_files import load_crm_files
+from sharetrail.sources.exports import Export
+from sharetrail.sources.sales_files import is_sales_path, load_sales_files
 from sharetrail.sources.store import Snapshot, Store
 
+# An event without an account cannot be used, but it is no sign of a broken export. Only the whole run is strict there.
+_HARMLESS = ("no_account",)
+
 
 def account_features_from_files(
     spark: SparkSession,
@@ -50,22 +56,36 @@ def account_features_from_files(
     together. With ``compat``, totals and shares are those of older reports; see :mod:`sharetrail.analytics.legacy`.
     """
     inputs = Inputs(spark, data_dir)
-    sales_files = inputs.files("sales_files", sales_path, SALES_PATTERN)
-    crm_files = inputs.files("crm_files", crm_path, CRM_PATTERN)
+    sales_files = inputs.files("sales_files", sales_path, is_sales_path())
+    crm_files = inputs.files("crm_files", crm_path)
     dictionary = dictionary or inputs.dictionary
     sales, events = run_together(
         spark, lambda: load_sales_files(sales_files, dictionary), lambda: load_crm_files(crm_files)
     )
-    sums = features.account_sums(sales.accepted, events.accepted, settings.focus_product)
-    packed = checkpointed(features.histories(sums))
-    stages = {"sales": sales.accepted, "month_totals": monthly.month_totals(sales.accepted)}
-    for table in (features.MARKET_SHARE, features.CRM_ACTIVITY, features.ACCOUNT_FEATURES):
-        stages[table.name] = table.build(packed, settings)
+    stages = _stages(sales.accepted, events.accepted, settings)
     if compat:
         stages["month_totals"] = legacy.month_totals(sales.accepted, dictionary)
         stages["market_share"] = shares = legacy.market_share(sales.accepted, dictionary, settings)
         stages["account_features"] = shares.join(stages["crm_activity"].hint("merge"), ["acct_id", "date"])
-    return _publish(Store(spark, output_dir), stages, [sales, events], strict).read("account_features")
+    return _publish(Store(spark, output_dir), stages, [sales, events], strict, tolerated=()).read("account_features")
+
+
+def publish_current_outputs(
+    spark: SparkSession, data_dir: str, *, export_dir: str | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Keep the five tables of the whole run at fixed paths for outside readers, and return their control totals.
+
+    The tables are published for the first load of the sales files, and again when the later deliveries are in. Each
+    then lies in ``<export_dir>/<table>`` with no other files; see :mod:`sharetrail.sources.exports`. The totals are
+    those of the files as a recipient reads them.
+    """
+    inputs, export = Inputs(spark, data_dir), Export(spark, export_dir)
+    history, events = SalesHistory(Store(spark), inputs.dictionary), load_crm_files(inputs.files("crm_files")).accepted
+    for deliveries in (as_first_load(inputs.files("sales_files")), inputs.files("sales_refreshes")):
+        history.ingest(deliveries)
+        stages = _stages(history.sales().drop("delivery_id"), events, settings)
+        export.publish(stages)
+    return stack(control_totals(export.read(name, rows.schema), name) for name, rows in stages.items())
 
 
 def load_sales(
@@ -79,7 +99,7 @@ def load_sales(
 ) -> DataFrame:
     """Turn the depots' twice-encoded JSON files into one typed sales table with canonical product names."""
     inputs = Inputs(spark, data_dir)
-    sales = load_sales_files(inputs.files("sales_files", sales_path, SALES_PATTERN), dictionary or inputs.dictionary)
+    sales = load_sales_files(inputs.files("sales_files", sales_path, is_sales_path()), dictionary or inputs.dictionary)
     return _publish(Store(spark, output_dir), {"sales": sales.accepted}, [sales], strict).read("sales")
 
 
@@ -92,7 +112,7 @@ def load_crm_events(
     strict: bool = False,
 ) -> DataFrame:
     """Turn the field teams' CSV exports, each read by its own header, into one typed Parquet table of events."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path, CRM_PATTERN))
+    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path))
     return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict, csv=False).read("events")
 
 
@@ -127,7 +147,7 @@ def crm_activity(
     strict: bool = False,
 ) -> DataFrame:
     """Count each account's contacts in the CRM exports month by month, with a trailing mean and a weighted sum."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path, CRM_PATTERN))
+    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path))
     activity = features.crm_activity(events.accepted, settings)
     return _publish(Store(spark, output_dir), {"crm_activity": activity}, [events], strict).read("crm_activity")
 
@@ -157,17 +177,30 @@ def export_sorted_features(
     """
     # All rows of an account come from one packed row, so they share a partition, and thus a file, without a shuffle.
     ordered = Inputs(spark, data_dir).features(settings).sortWithinPartitions("acct_id", "date")
-    written = Store(spark, output_dir).publish({"account_features": ordered}).read("account_features")
+    written = Store(spark, output_dir).publish({"account_features": ordered}, split=False).read("account_features")
     located = written.withColumn("file_name", F.col("_metadata.file_name"))
     return with_line_in_account(located).select(*ordered.columns, "line_in_account", "file_name")
 
 
+def _stages(sales: DataFrame, events: DataFrame, settings: FeatureSettings) -> dict[str, DataFrame]:
+    packed = checkpointed(features.histories(features.account_sums(sales, events, settings.focus_product)))
+    tables = features.MARKET_SHARE, features.CRM_ACTIVITY, features.ACCOUNT_FEATURES
+    built = {table.name: table.build(packed, settings) for table in tables}
+    return {"sales": sales, "month_totals": monthly.month_totals(sales), **built}
+
+
 def _publish(
-    store: Store, tables: Mapping[str, DataFrame], inputs: Sequence[Screened], strict: bool, csv: bool = True
+    store: Store,
+    tables: Mapping[str, DataFrame],
+    inputs: Sequence[Screened],
+    strict: bool,
+    *,
+    csv: bool = True,
+    tolerated: Sequence[str] = _HARMLESS,
 ) -> Snapshot:
     if strict:
         for screened in inputs:
-            screened.enforce()
+            screened.enforce(tolerated)
     # Refused rows are few and scattered; without rebalancing, every scan task would write a tiny file of its own.
     quarantine = stack(screened.rejected for screened in inputs).hint("rebalance")
     return store.publish({**tables, "quarantine": quarantine}, csv=csv)

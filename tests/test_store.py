@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sharetrail.errors import ConcurrentWriteError
 from sharetrail.runtime import small_frame
 from sharetrail.sources import store as store_module
+from sharetrail.sources.exports import Export
 from sharetrail.sources.store import Store
 from tests.helpers import assert_rows
 
@@ -85,3 +86,25 @@ def test_a_plain_table_takes_no_upserts(spark, store):
 
 def test_scratch_stores_lie_in_the_shared_checkpoint_folder(spark):
     assert Store(spark).path.removeprefix("file:").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_an_export_keeps_only_the_current_files_at_a_fixed_path(spark, tmp_path):
+    export = Export(spark, tmp_path / "out")
+
+    def lines_under(name: str) -> list[str]:
+        files = (tmp_path / "out" / name).rglob("*.csv")
+        return sorted(line for path in files for line in path.read_text().splitlines()[1:])
+
+    export.publish({"a": spark.range(2), "b": spark.range(1)})
+    failing = spark.range(5).selectExpr("IF(id < 4, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        export.publish({"a": spark.range(7), "b": failing})
+    assert (lines_under("a"), lines_under("b")) == (["0", "1"], ["0"])
+    export.publish({"a": spark.range(5, 6), "b": spark.range(0)})
+    assert (lines_under("a"), lines_under("b"), lines_under("_earlier")) == (["5"], [], ["0", "0", "1"])
+
+
+def test_an_export_does_not_displace_other_peoples_files(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    with pytest.raises(FileExistsError, match="not written by an export"):
+        Export(spark, tmp_path).publish({"a": spark.range(1)})
