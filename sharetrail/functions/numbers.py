@@ -1,5 +1,6 @@
 """Arithmetic that treats missing values the way the reports need."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -8,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(values: list, sql_type: str) -> Column:
+    """A list as one literal. ``lit`` would take a call into the JVM, and a node of the plan, for every element."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
 def zero_if_null(value: Column | str) -> Column:
     """The value, or 0 where it is missing."""
     return F.coalesce(value, F.lit(0))

@@ -6,7 +6,7 @@ those; old records are never read again. Only rows that are new or have changed
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from functools import reduce
 from operator import and_
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.analytics.contacts import daily_sums, followups
+from sharetrail.functions.numbers import constant
 from sharetrail.operators.arranging import filter_in_place, stack
 from sharetrail.operators.features import KEY_TYPES, AccountTable, histories
 from sharetrail.operators.monthly import combine_sums, measures_of
@@ -96,7 +97,9 @@ class MaintainedAccountTable(MaintainedTable):
     """Market share, CRM activity or the feature table. Increments are the monthly sums that the table is built from.
 
     Changes are found by evaluating the table's layout over an account's old and new series side by side, in one row.
-    The stored rows, which far outnumber the sums, are neither read nor shuffled.
+    The stored rows, which far outnumber the sums, are neither read nor shuffled. An account with new records is
+    evaluated in all its months. Any other can only be reached through the market, and is evaluated in just the months
+    whose total, or place in the calendar, has changed.
     """
 
     def __init__(self, store: Store, table: AccountTable, settings: FeatureSettings = DEFAULT_SETTINGS) -> None:
@@ -114,36 +117,76 @@ class MaintainedAccountTable(MaintainedTable):
         if not both.where(~_same_as_old(names)).isEmpty():
             with self.store.commit(before) as draft:
                 draft.rewrite(self._sums_name, both.select(all_sums.columns).dropna(how="all", subset=names))
-                self._upsert(draft, self._differences(histories(both)))
+                self._upsert(draft, self._differences(self._side_by_side(histories(both))))
+
+    def rows_in_reach(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The rows that adding to the stored sums might change, each with its old and its new values."""
+        names, months = measures_of(stored), self._restated_months(stored, added)
+        touched = added.select("acct_id").distinct()
+        if months:
+            needed = self._with_context(stored, touched, months)
+        else:
+            needed = stored.join(touched, "acct_id", "left_semi")
+        as_old = {f"old_{name}": F.col(name) for name in names}
+        sums = combine_sums(stack([needed.withColumns(as_old), added.withColumn("added", F.lit(1))]))
+        packed = histories(sums, market_sums=stack([stored.withColumns(as_old), added]))
+        return self._side_by_side(packed, F.when(F.isnull("added_first"), constant(months, "array<int>")))
+
+    def _restated_months(self, stored: DataFrame, added: DataFrame) -> list[int]:
+        """The months that change for accounts without new records. Only one row per month is fetched for this."""
+        if "unit_sales" not in added.columns or not (changes := _month_totals(added)):
+            return []
+        first, last = stored.where("unit_sales IS NOT NULL").agg(F.min("month"), F.max("month")).first()
+        if first is None:
+            return []
+        months = {month for month, units in changes.items() if units} | set(range(last + 1, max(changes) + 1))
+        if min(changes) < first:
+            # An earlier start also fills the trailing windows that had reached before the calendar.
+            months |= set(range(min(changes), first + self._settings.sales_window - 1))
+        return sorted(months)
+
+    def _with_context(self, stored: DataFrame, touched: DataFrame, months: list[int]) -> DataFrame:
+        """All sums of the touched accounts; of the others, those that the months look back on, and where series end."""
+        settings, names = self._settings, measures_of(stored)
+        reach = max(settings.sales_window, settings.events_window, len(settings.event_weights))
+        seen = ", ".join(map(str, {month - back for month in months for back in range(reach)}))
+        flagged = stored.join(touched.withColumn("touched", F.lit(True)), "acct_id", "left")
+        near = flagged.where(f"touched OR month IN ({seen})").drop("touched")
+
+        def marker(end: Callable[[Column], Column], series: str) -> Column:
+            zeros = (F.lit(0 if name == series else None).cast("bigint").alias(name) for name in names)
+            return F.struct(end(F.when(F.col(series).isNotNull(), F.col("month"))).alias("month"), *zeros)
+
+        markers = F.array(*(marker(end, series) for end in (F.min, F.max) for series in names)).alias("markers")
+        ends = stored.groupBy("acct_id").agg(markers).select("acct_id", F.inline("markers"))
+        return stack([near, ends.where("month IS NOT NULL")])
 
     def _combine(self, sums: DataFrame) -> DataFrame:
-        return combine_sums(sums)
+        # With an account's sums in one file, the ends of its series are found before the shuffle.
+        return combine_sums(sums.repartition("acct_id"))
 
     def _build(self, sums: DataFrame) -> DataFrame:
         return self._table.build(histories(sums), self._settings)
 
     def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        if "unit_sales" not in added.columns:
-            # Only sales reach other accounts, through the market total.
-            stored = stored.join(added.select("acct_id").distinct(), "acct_id", "left_semi")
-        also_as_old = stored.withColumns({f"old_{name}": F.col(name) for name in measures_of(stored)})
-        both = stack([also_as_old, added])
-        return self._differences(histories(combine_sums(both), market_sums=both))
-
-    def _differences(self, old_and_new: DataFrame) -> DataFrame:
+        return self._differences(self.rows_in_reach(stored, added))
+
+    def _side_by_side(self, old_and_new: DataFrame, only: Column | None = None) -> DataFrame:
         old, new = self._table.layout(self._settings, "old_"), self._table.layout(self._settings, "")
         measures = {**new.measures, **{f"old_{name}": value for name, value in old.measures.items()}}
         measures |= {"existed": old.has_month(), "exists": new.has_month()}
         either = Layout(F.least(old.first, new.first), F.greatest(old.last, new.last), measures)
-        rows = unpack(old_and_new, ["acct_id"], either)
-        existed, exists = F.col("existed"), F.col("exists")
+        return unpack(old_and_new, ["acct_id"], either, only)
+
+    def _differences(self, rows: DataFrame) -> DataFrame:
+        names, existed, exists = self._table.measure_types, F.col("existed"), F.col("exists")
         change_type = (
             F.when(exists & ~existed, "insert")
             .when(existed & ~exists, "delete")
-            .when(exists & ~_same_as_old(new.measures), "update")
+            .when(exists & ~_same_as_old(names), "update")
         )
         changed = filter_in_place(rows, change_type.isNotNull())
-        return changed.select(*KEY_TYPES, *new.measures, change_type.alias("change_type"))
+        return changed.select(*KEY_TYPES, *names, change_type.alias("change_type"))
 
 
 class MaintainedFollowups(MaintainedTable):
@@ -178,5 +221,9 @@ class MaintainedFollowups(MaintainedTable):
         return changed.select(*new.columns, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"))
 
 
+def _month_totals(sums: DataFrame) -> dict[int, int]:
+    return dict(sums.where("unit_sales IS NOT NULL").groupBy("month").sum("unit_sales").collect())
+
+
 def _same_as_old(names: Iterable[str]) -> Column:
     return reduce(and_, (F.equal_null(name, f"old_{name}") for name in names))

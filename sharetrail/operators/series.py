@@ -61,9 +61,15 @@ def with_totals(rows: DataFrame, sums: DataFrame, *measures: str) -> DataFrame:
     return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
 
 
-def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
-    """The keys, ``date`` and the measures for every month of the layout. A null in the first key gives no rows."""
-    months = F.when(F.col(keys[0]).isNotNull(), whole_range(layout.first, layout.last))
+def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout, only: Column | None = None) -> DataFrame:
+    """The keys, ``date`` and the measures for every month of the layout. A null in the first key gives no rows.
+
+    Where the array ``only`` is given and not null, the months outside it are not even generated.
+    """
+    months = whole_range(layout.first, layout.last)
+    if only is not None:
+        months = F.coalesce(F.filter(only, lambda month: month.between(layout.first, layout.last)), months)
+    months = F.when(F.col(keys[0]).isNotNull(), months)
     return packed.withColumn("month", F.explode(months)).select(
         *keys, month_date("month").alias("date"), *(value.alias(name) for name, value in layout.measures.items())
     )

@@ -6,6 +6,7 @@ this way only sums are kept, and it does not matter which stream runs ahead.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def live_market_share(
     """The market share table. A late sale restates its month for every account."""
     sales = screen_sales(sale_records, dictionary)
     table = MaintainedAccountTable(store, MARKET_SHARE, settings)
-    return _keep(table, sales.accepted, lambda batch: focus_and_rest(batch, settings.focus_product), [sales], interval)
+    summarise = partial(focus_and_rest, focus_product=settings.focus_product)
+    return _keep(table, sales.accepted, summarise, [sales], interval, dictionary)
 
 
 def live_crm_activity(
@@ -66,7 +68,7 @@ def live_account_features(
         return by_month.agg(F.sum("units").alias("unit_sales"), F.sum("contacts").alias("sum_events"))
 
     table = MaintainedAccountTable(store, ACCOUNT_FEATURES, settings)
-    return _keep(table, stack([units, contacts]), summarise, [sales, events], interval)
+    return _keep(table, stack([units, contacts]), summarise, [sales, events], interval, dictionary)
 
 
 def live_contact_followups(
@@ -81,7 +83,8 @@ def live_contact_followups(
     """Each day on which an account was contacted, with its focus sales recorded in the ``within_days`` from then."""
     sales, events = screen_sales(sale_records, dictionary), screen_events(event_records)
     entries = contact_and_sale_entries(sales.accepted, events.accepted, focus_product)
-    return _keep(MaintainedFollowups(store, focus_product, within_days), entries, daily_sums, [sales, events], interval)
+    table = MaintainedFollowups(store, focus_product, within_days)
+    return _keep(table, entries, daily_sums, [sales, events], interval, dictionary)
 
 
 def _keep(
@@ -90,7 +93,10 @@ def _keep(
     summarise: Callable[[DataFrame], DataFrame],
     inputs: Sequence[Screened],
     interval: str | None,
+    dictionary: ProductDictionary | None = None,
 ) -> LiveTable:
     live = LiveTable(table.store, table.name, table.rows, interval)
+    if dictionary:
+        live.bind(dictionary)
     live.feed(stream, lambda batch, number: table.merge(summarise(batch), "stream", number))
     return live.set_aside(stack(screened.rejected for screened in inputs))

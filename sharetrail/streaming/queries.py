@@ -1,20 +1,18 @@
 """Starting, awaiting and stopping the streaming queries that feed one store."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
-from sharetrail.sources.filesystem import escape_pattern
+from sharetrail.sources.filesystem import Folder, escape_pattern
 from sharetrail.sources.store import Store
 
 # Spark keeps one state store per shuffle partition. A cluster's thousands would be wasted on a few rows per month.
 STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = Lock()
 
 
 class LiveTable:
@@ -39,6 +37,14 @@ class LiveTable:
         self._quarantine_path = f"{store.path}/{name}_quarantine"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    def bind(self, dictionary: ProductDictionary) -> "LiveTable":
+        """Refuse to go on under another dictionary than the first. Sums have no names that could be resolved again."""
+        folder = Folder(self._store.spark, self._offsets_path)
+        folder.publish_text("dictionary", dictionary.fingerprint)
+        if folder.read_text("dictionary") != dictionary.fingerprint:
+            raise ValueError(f"the sums in {self._store.path} were built with another dictionary; use a new store")
+        return self
+
     def feed(self, stream: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> "LiveTable":
         """Start passing each batch of new rows, with its number, to ``take_batch``."""
         return self._start("table", stream.writeStream.foreachBatch(take_batch))
@@ -46,10 +52,10 @@ class LiveTable:
     def feed_totals(self, totals: DataFrame, take_totals: Callable[[DataFrame, int], None]) -> "LiveTable":
         """Start passing the whole of a small streaming aggregate to ``take_totals`` after each batch.
 
-        While the query starts, the session's number of shuffle partitions is briefly lowered.
+        The query runs in a session of its own with few shuffle partitions, so the caller's session does not list it.
         """
-        with _few_shuffle_partitions(totals.sparkSession):
-            return self._start("table", totals.writeStream.outputMode("complete").foreachBatch(take_totals))
+        writer = _in_own_session(totals, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}).writeStream
+        return self._start("table", writer.outputMode("complete").foreachBatch(take_totals))
 
     def set_aside(self, rejected: DataFrame) -> "LiveTable":
         """Start appending refused rows to the quarantine, exactly once each."""
@@ -86,13 +92,14 @@ class LiveTable:
         return self
 
 
-@contextmanager
-def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
-    """A query has no setting of its own for this; it copies the session's when it starts."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same stream in a new session, which has the settings of its present one except for the given ones."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -42,7 +42,8 @@ def live_month_totals(
             draft.replace("month_totals", totals)
 
     live = LiveTable(store, "month_totals", lambda: store.latest().read("month_totals", TOTALS_SCHEMA), interval)
-    return live.feed_totals(monthly_sales(sales.accepted, "product_name"), publish).set_aside(sales.rejected)
+    live.bind(dictionary).feed_totals(monthly_sales(sales.accepted, "product_name"), publish)
+    return live.set_aside(sales.rejected)
 
 
 def live_feed_health(
@@ -58,4 +59,4 @@ def live_feed_health(
             draft.replace("feed_health", counts)
 
     live = LiveTable(store, "feed_health", lambda: store.latest().read("feed_health", days.schema.toDDL()), interval)
-    return live.feed_totals(days, publish).set_aside(rejected)
+    return live.bind(dictionary).feed_totals(days, publish).set_aside(rejected)

@@ -4,16 +4,23 @@ from pathlib import Path
 
 import pytest
 
+from sharetrail.functions.dates import month_index
 from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory
+from sharetrail.incremental.tables import MaintainedAccountTable
+from sharetrail.operators.features import ACCOUNT_FEATURES, histories
+from sharetrail.operators.monthly import combine_sums
 from sharetrail.plans import refreshes
 from sharetrail.plans.inputs import Inputs
+from sharetrail.runtime import small_frame
 from sharetrail.settings import FeatureSettings
+from sharetrail.sources import store as store_module
 from sharetrail.sources.store import Store
 from tests.helpers import (
     add_rows,
     assert_matches,
     assert_rows,
+    delivery,
     event,
     expected,
     month,
@@ -34,12 +41,12 @@ FIRST_LOAD = [
     (MARCH, CUT_OFF),
 ]
 DELIVERIES = [
-    (1, JANUARY, sales_file(record("A", "q", 1, 10))),
-    (3, FEBRUARY, sales_file()),
-    (2, FEBRUARY, sales_file(record("A", "q", 2, 20))),
-    (4, MARCH, sales_file(record("A", "q", 3, 3), record("A", "q", 3, 3))),
-    (5, MARCH, CUT_OFF),
-    (6, "notes.txt", "to follow"),
+    delivery(1, JANUARY, sales_file(record("A", "q", 1, 10))),
+    delivery(3, FEBRUARY, sales_file()),
+    delivery(2, FEBRUARY, sales_file(record("A", "q", 2, 20))),
+    delivery(4, MARCH, sales_file(record("A", "q", 3, 3), record("A", "q", 3, 3))),
+    delivery(5, MARCH, CUT_OFF),
+    delivery(6, "notes.txt", "to follow"),
 ]
 
 
@@ -65,15 +72,118 @@ def test_closed_files_stay_and_open_ones_are_replaced_wholly(spark, data, store_
     )
 
 
-def test_reloading_a_folder_does_not_touch_closed_files(spark, data, store_dir, tmp_path):
+def test_reloading_a_folder_does_not_touch_closed_or_unchanged_files(spark, data, store_dir, tmp_path):
     inbox = write_files(tmp_path / "inbox [1]", dict(FIRST_LOAD))
     history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
     history.reload_folder(str(inbox))
     write_files(inbox, {JANUARY: CUT_OFF, FEBRUARY: sales_file(record(number=2, units=7)), "50% new.json": ""})
     history.reload_folder(str(inbox))
-    reloaded = [(FEBRUARY, 1, "current"), (MARCH, 1, "bad_wrapper"), ("50% new.json", 1, "bad_wrapper")]
+    reloaded = [(FEBRUARY, 1, "current"), ("50% new.json", 1, "bad_wrapper")]
     assert_rows(history.deliveries().dropna(), reloaded)
     assert_rows(history.sales().select("unit_sales"), [(1,), (0,), (7,)])
+    parts = history.store.latest().locations()["records"]
+    history.reload_folder(str(inbox))
+    assert history.store.latest().locations()["records"] == parts
+
+
+def test_monthly_reloads_store_each_file_once(spark, data, store_dir, tmp_path):
+    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    for number, name in enumerate([JANUARY, FEBRUARY, MARCH], start=1):
+        history.reload_folder(str(write_files(tmp_path / "inbox", {name: sales_file(record(number=number))})))
+        assert history.store.latest().read("records").count() == number
+
+
+def test_parts_and_replaced_versions_do_not_pile_up(spark, data, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    for number in range(8):
+        rows = [(number, JANUARY, sales_file(record(units=number)))]
+        history.ingest(small_frame(spark, rows, "delivery_id bigint, file_path string, content string"))
+        assert max(map(len, history.store.latest().locations().values())) <= 3
+    assert history.store.latest().read("records").count() <= 3
+    assert_rows(history.sales().select("unit_sales"), [(7,)])
+
+
+def test_files_close_with_their_first_delivery_after_the_month_however_runs_are_cut(spark, data_folder, store_dir):
+    same, fuller = FIRST_LOAD[1][1], sales_file(record("A", "q", 2, 2), record(None, "p", 2, None))
+    deliveries = [
+        delivery(1, FEBRUARY, same, arrived=2),
+        delivery(2, FEBRUARY, fuller, arrived=2),
+        delivery(3, FEBRUARY, CUT_OFF, arrived=3),
+        delivery(4, "extra.json", same, arrived=9),
+        delivery(2**20, "extra.json", same, arrived=9),
+        delivery(2**20 + 1, FEBRUARY, fuller, arrived=3),
+        delivery(2**20 + 2, FEBRUARY, same, arrived=2),
+        delivery(2**30, "extra.json", sales_file(), arrived=9),
+        delivery(2**30 + 1, JANUARY, sales_file()),
+    ]
+    wanted = [
+        (JANUARY, None, 1, True, None, 2, 1),
+        (FEBRUARY, 2, 2, True, 2**20 + 1, 2, 2),
+        ("extra.json", 2**30, 2, False, None, 0, 0),
+    ]
+    at_once = data_folder(sales_files=FIRST_LOAD, sales_refreshes=deliveries)
+    assert_rows(refreshes.rolling_month_close(spark, at_once), wanted)
+
+    data = data_folder(sales_files=FIRST_LOAD, sales_refreshes=deliveries[:4])
+    refreshes.rolling_month_close(spark, data, store_dir=store_dir)
+    add_rows(data, "sales_refreshes", deliveries[4:])
+    assert_rows(refreshes.rolling_month_close(spark, data, store_dir=store_dir), wanted)
+    parts = Store(spark, store_dir).latest().locations()
+    assert_rows(refreshes.rolling_month_close(spark, data, store_dir=store_dir), wanted)
+    assert Store(spark, store_dir).latest().locations() == parts
+
+
+def test_stored_history_and_units_follow_an_added_and_a_remapped_alias(spark, data_folder, tmp_path):
+    content = sales_file(record("A", "q", 1, 1), record("A", "new", 1, 2), record("A", "p.", 1, 4))
+    data = data_folder(sales_files=[(JANUARY, content)])
+    for added in ([], [(9, "new", "Quandrivex"), (0, "p.", "Quandrivex")]):
+        add_rows(data, "product_aliases", added)
+        history = refreshes.sales_history_reload(spark, data, store_dir=tmp_path / "history")
+        assert_matches(history.drop("delivery_id"), expected(data, "load_sales"))
+        refreshes.sales_corrections_merge(spark, data, store_dir=tmp_path / "units")
+    units = MonthlyUnits(Store(spark, tmp_path / "units"), Inputs(spark, data).dictionary)
+    assert_rows(units.rows(), [("A", "Quandrivex", month(1), 3, 7)])
+    assert units.history.quarantine().isEmpty()
+
+
+def test_a_backfill_recovers_and_moves_sales_without_the_files(spark, data_folder, store_dir):
+    aliases = [(1, "Quandri", "Quandrivex"), (2, "Plimsor", "Plimsorin"), (3, "both", "Quandrivex")]
+    aliases.append((4, "both", "Plimsorin"))
+    names = {"Quandri": 1, " quandry": 2, "both": 4, "Both": 8, "unheard of": 16, "": 32, "plimso": None}
+    records = [record(None, name, 1, units) for name, units in names.items()] + [record(name="Quandry") | {"date": 5}]
+    data = data_folder(product_aliases=aliases, sales_files=[(JANUARY, sales_file(*records))])
+    with stopping_at_version(2, published=False):
+        refreshes.alias_backfill(spark, data, store_dir=store_dir)
+    without_files = data_folder(product_aliases=aliases)
+    for _ in range(2):
+        report = refreshes.alias_backfill(spark, without_files, store_dir=store_dir)
+        assert_rows(report, [("Quandrivex", month(1), 5, 11, 2, 10, 0, 1), ("Plimsorin", month(1), 0, 4, 1, 0, 1, 0)])
+    held = [("unknown_name", "unheard of"), ("unknown_name", ""), ("undated", "5")]
+    assert_rows(Store(spark, store_dir).latest().read("quarantine").select("reason", "value"), held)
+
+
+@pytest.mark.parametrize(
+    ("added", "evaluated"),
+    [
+        ([("A", 3, None, 1)], {"A": range(1, 13)}),
+        ([("A", 3, 5, None)], {"A": range(1, 13), "B": [3], "C": [3]}),
+        ([(None, 3, 0, None)], {}),
+        ([(None, 14, 0, None)], dict.fromkeys("ABC", [13, 14])),
+        ([(None, -1, 7, None)], dict.fromkeys("ABC", [0, 1, 2])),
+    ],
+)
+def test_an_update_evaluates_only_the_rows_that_it_can_change(spark, added, evaluated):
+    stored = [(account, number, number, number % 2 or None) for account in "ABC" for number in range(1, 13)]
+    stored += [(account, number, None, 1) for account in "ABC" for number in (0, 20)]
+    schema = "acct_id string, month int, unit_sales bigint, sum_events bigint"
+    stored, added = small_frame(spark, stored, schema), small_frame(spark, added, schema)
+    table = MaintainedAccountTable(Store(spark), ACCOUNT_FEATURES)
+    rebuilt = ACCOUNT_FEATURES.build(histories(combine_sums(stored.union(added))), FeatureSettings())
+    numbered = rebuilt.withColumn("number", month_index("date")).collect()
+    wanted = [row[:-1] for row in numbered if row.number in evaluated.get(row.acct_id, [])]
+    assert len(wanted) == sum(map(len, evaluated.values()))
+    assert_rows(table.rows_in_reach(stored, added).select(rebuilt.columns), wanted)
 
 
 def test_history_is_stored_by_month_and_survives_compaction(spark, data, store_dir):
@@ -96,7 +206,8 @@ def test_corrections_are_reported_and_applied_once(spark, data, store_dir):
         ],
     )
     assert refreshes.sales_corrections_merge(spark, data, store_dir=store_dir).isEmpty()
-    add_rows(data, "sales_refreshes", [(0, JANUARY, sales_file()), (7, FEBRUARY, sales_file(record("A", "q", 2, 5)))])
+    corrected = sales_file(record("A", "q", 2, 5))
+    add_rows(data, "sales_refreshes", [delivery(0, JANUARY, sales_file()), delivery(7, FEBRUARY, corrected)])
     later = refreshes.sales_corrections_merge(spark, data, store_dir=store_dir)
     assert_rows(later.drop("product_name"), [("A", month(2), None, 5, "insert")])
     units = MonthlyUnits(Store(spark, store_dir), Inputs(spark, data).dictionary)
@@ -105,7 +216,9 @@ def test_corrections_are_reported_and_applied_once(spark, data, store_dir):
     assert_rows(units.history.quarantine().select("file_path", "reason"), [(MARCH, "bad_wrapper")] * 2)
 
 
-@pytest.mark.parametrize("job", ["sales_history_reload", "sales_corrections_merge", "account_features_upsert"])
+@pytest.mark.parametrize(
+    "job", ["sales_history_reload", "sales_corrections_merge", "account_features_upsert", "rolling_month_close"]
+)
 def test_a_refresh_that_was_stopped_can_be_run_again(spark, awkward_data, store_dir, job):
     refresh = getattr(refreshes, job)
     with stopping_at_version(2, published=False):

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order and batching, and survive being stopped."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -14,6 +16,7 @@ from tests.helpers import (
     add_rows,
     assert_matches,
     assert_rows,
+    delivery,
     event,
     expected,
     month,
@@ -93,9 +96,9 @@ def test_a_stream_may_start_empty_but_not_on_a_wrong_table(spark, tmp_path):
 
 
 def test_a_delivery_that_comes_again_counts_once(spark, data_folder):
-    delivery = (1, "a.json", sales_file(record(), record()))
-    data = data_folder(sales_refreshes=[delivery, delivery])
-    add_rows(data, "sales_refreshes", [delivery])
+    again = delivery(1, "a.json", sales_file(record(), record()))
+    data = data_folder(sales_refreshes=[again, again])
+    add_rows(data, "sales_refreshes", [again])
     assert streams.stream_load_sales(spark, data, files_per_batch=1).count() == 2
 
 
@@ -121,3 +124,18 @@ def test_feed_health_sets_unstamped_rows_aside_and_leaves_the_session_as_it_was(
     assert_rows(live.finish(), [(month(2, 15), 1, 1, 1, 0, 1, 1)])
     assert_rows(live.quarantine().select("reason"), [("no_created_at",)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_a_stream_never_touches_the_settings_of_the_callers_session(spark, data_folder):
+    data = data_folder(sale_records=[sale("A", "q", 1, 1)])
+    with patch.object(spark.conf, "set", side_effect=AssertionError("the session was changed")):
+        assert streams.stream_month_totals(spark, data).count() == 1
+
+
+@pytest.mark.parametrize("job", [streams.stream_market_share, streams.stream_month_totals])
+def test_stores_of_sums_refuse_another_dictionary(spark, data_folder, tmp_path, job):
+    data = data_folder(sale_records=[sale("A", "q", 1, 1), sale("A", "new", 1, 1)])
+    job(spark, data, store_dir=tmp_path / "store")
+    add_rows(data, "product_aliases", [(9, "new", "Quandrivex")])
+    with pytest.raises(ValueError, match="another dictionary"):
+        job(spark, data, store_dir=tmp_path / "store")
