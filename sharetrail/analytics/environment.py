@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.functions.dates import month_start
+from sharetrail.functions.dates import month_index, month_start
+from sharetrail.functions.series import MonthlySeries
+from sharetrail.operators.features import feature_layout
+from sharetrail.operators.monthly import measures_of
+from sharetrail.operators.series import Layout, pack_series, unpack, with_totals
 from sharetrail.operators.skew import salted_join
+from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 
 AREA_MONTH = ["area_id", "date"]
 
@@ -26,17 +31,32 @@ def monthly_weather(reports: DataFrame) -> DataFrame:
     )
 
 
-def join_area_months(rows: DataFrame, areas: DataFrame, conditions: DataFrame, how: str = "left") -> DataFrame:
-    """Add to account-months the ``area_id`` of their account, and the ``conditions`` of that area and ``date``.
+def features_in_areas(
+    sums: DataFrame,
+    areas: DataFrame,
+    conditions: DataFrame,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    *,
+    by_account: bool = False,
+) -> DataFrame:
+    """The feature table of monthly ``sums``, with each account's ``area_id`` and the ``conditions`` there and then.
 
-    The second join is salted, in case one area, or none, holds a large part of the accounts.
+    Further measures of the sums become columns too; like the conditions, they are null in months without a value.
+    Packed accounts meet packed areas before any gap is filled, in a join that is salted in case one area, or none,
+    holds a large part of the accounts. With ``by_account``, the result is partitioned by account again.
     """
-    located = rows.join(areas.select("acct_id", "area_id"), "acct_id", how)
+    monthly = conditions.withColumn("month", month_index("date")).drop("date")
+    own, local = measures_of(sums), measures_of(monthly, ["area_id"])
+    located = pack_series(sums, ["acct_id"], own).join(areas.select("acct_id", "area_id"), "acct_id", "left")
     # Spark's size estimate does not know about the salted copies, so it must not decide on a broadcast.
-    return salted_join(located, conditions.hint("merge"), AREA_MONTH, ["acct_id"], how)
+    packed = salted_join(located, pack_series(monthly, ["area_id"], local).hint("merge"), ["area_id"], ["acct_id"])
+    packed = with_totals(packed.repartition("acct_id") if by_account else packed, sums, "unit_sales")
+    layout = feature_layout(settings)
+    measures = {name: MonthlySeries(name).values[F.col("month")] for name in (*own, *local)} | layout.measures
+    return unpack(packed, ["acct_id", "area_id"], Layout(layout.first, layout.last, measures))
 
 
-def with_local_conditions(features: DataFrame, areas: DataFrame, surveys: DataFrame, reports: DataFrame) -> DataFrame:
+def with_local_conditions(sums: DataFrame, areas: DataFrame, surveys: DataFrame, reports: DataFrame) -> DataFrame:
     """Every feature row with its area's allergy rate and weather. ``basis`` tells which of the two is known."""
     conditions = allergy_rates(surveys).join(monthly_weather(reports), AREA_MONTH, "full")
     basis = (
@@ -45,4 +65,4 @@ def with_local_conditions(features: DataFrame, areas: DataFrame, surveys: DataFr
         .otherwise("none")
     )
     kept = ["acct_id", "date", "unit_sales", "sum_events", "area_id", "allergy_rate", "mean_temp_c", "mean_rain_mm"]
-    return join_area_months(features, areas, conditions).select(*kept, basis.alias("basis"))
+    return features_in_areas(sums, areas, conditions).select(*kept, basis.alias("basis"))

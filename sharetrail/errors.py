@@ -11,3 +11,7 @@ class MissingColumnError(DataQualityError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published to the same store first. Running the job again is safe."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative fit reached its limit of iterations, so its result may be less exact than promised."""

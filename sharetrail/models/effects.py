@@ -4,13 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetrail.analytics.environment import allergy_rates, join_area_months
-from sharetrail.functions.dates import month_index
+from sharetrail.analytics.environment import allergy_rates, features_in_areas
 from sharetrail.functions.numbers import damped
-from sharetrail.functions.series import MonthlySeries
+from sharetrail.operators.arranging import stack
 from sharetrail.operators.monthly import monthly_events
 from sharetrail.operators.regression import least_squares
-from sharetrail.operators.series import pack_series
 from sharetrail.runtime import small_frame
 from sharetrail.settings import require_positive
 
@@ -46,14 +44,13 @@ def with_contact_lags(features: DataFrame, months: int) -> tuple[DataFrame, list
     return features.withColumns(lags), list(lags)
 
 
-def with_rival_contacts(features: DataFrame, rival_events: DataFrame) -> DataFrame:
-    """Add competitors' damped contacts of the month as ``rival_events``.
-
-    They are packed per account first, so that the join keeps the features' partitioning by account.
-    """
-    packed = pack_series(monthly_events(rival_events, name="rival_events"), ["acct_id"], ["rival_events"])
-    joined = features.join(packed, "acct_id", "left").withColumn("month", month_index("date"))
-    return joined.select(*features.columns, damped(MonthlySeries("rival_events").value()).alias("rival_events"))
+def features_in_context(
+    sums: DataFrame, rival_events: DataFrame, areas: DataFrame, conditions: DataFrame, *, by_account: bool = False
+) -> DataFrame:
+    """:func:`~sharetrail.analytics.environment.features_in_areas` with competitors' damped ``rival_events``."""
+    with_rivals = stack([sums, monthly_events(rival_events, name="rival_events")])
+    rows = features_in_areas(with_rivals, areas, conditions, by_account=by_account)
+    return rows.withColumn("rival_events", damped("rival_events"))
 
 
 def event_weights(features: DataFrame, months: int = 3) -> DataFrame:
@@ -70,9 +67,9 @@ def event_weights(features: DataFrame, months: int = 3) -> DataFrame:
     return small_frame(features.sparkSession, rows if fit.unique else [], schema)
 
 
-def demand_regression(features: DataFrame, rival_events: DataFrame, areas: DataFrame, surveys: DataFrame) -> DataFrame:
+def demand_regression(sums: DataFrame, rival_events: DataFrame, areas: DataFrame, surveys: DataFrame) -> DataFrame:
     """Damped sales on own contacts, competitors' contacts and the allergy rate, over the months that have a rate."""
-    rows = join_area_months(with_rival_contacts(features, rival_events), areas, allergy_rates(surveys), "inner")
+    rows = features_in_context(sums, rival_events, areas, allergy_rates(surveys)).where("allergy_rate IS NOT NULL")
     rows = rows.withColumns({"sales": damped("unit_sales"), "own_events": damped("sum_events")})
     fit = least_squares(rows, "sales", ["own_events", "rival_events", "allergy_rate"])
     estimates = [("constant", fit.constant, fit.constant_std_error)]

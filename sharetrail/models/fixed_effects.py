@@ -1,35 +1,40 @@
-"""The slope of sales on contacts with a free constant for every account and every month, in one pass.
+"""The slope of sales on contacts with a free constant for every account and every month, in one pass over the rows.
 
 Alternately removing account means and month means needs many passes when accounts cover different months. By the
-Frisch-Waugh-Lovell theorem it is enough to remove the account means once, in Spark, and then to solve for the month
-constants. An account's months form one unbroken run, so their equations follow from the number of accounts per run and
-from one sum per month. Both are bounded by the calendar, whatever the number of accounts.
+Frisch-Waugh-Lovell theorem it is enough to remove the account means once, and then to solve for the month constants.
+An account's months form one unbroken run, so their equations follow from the number of accounts per run and from one
+sum per month. Conjugate gradients solve them without a matrix: the runs stay in Spark, where each takes two lookups in
+a prefix sum, and the application holds only a few numbers per month.
 """
 
+import warnings
+
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharetrail.errors import ConvergenceWarning
 from sharetrail.functions.dates import month_index
-from sharetrail.functions.numbers import damped
-from sharetrail.runtime import small_frame
+from sharetrail.functions.numbers import constant, damped
+from sharetrail.runtime import checkpointed, small_frame
 
 SCHEMA = "slope double, row_count bigint, account_count bigint, month_count bigint"
+# The equations count as solved when their squared error is this small against the variation in contacts.
+TOLERANCE = 1e-22
 
 
 def two_way_slope(features: DataFrame) -> DataFrame:
     """One row with the slope of damped sales on damped weighted contacts; null if the constants explain these."""
-    summary = _summarise(features).collect()
-    runs = [row for row in summary if row.month is None]
-    months = sorted((row for row in summary if row.month is not None), key=lambda row: row.month)
-    row_count = sum(run.size for run in runs)
-    account_count = sum(run.size // (run.last - run.first + 1) for run in runs)
-    slope = _slope(runs, months, row_count) if months else None
-    return small_frame(features.sparkSession, [(slope, row_count, account_count, len(months))], SCHEMA)
+    summary = checkpointed(_summarise(features))
+    months = summary.where("month IS NOT NULL").toArrow().to_pandas().sort_values("month")
+    slope = _slope(summary.where("month IS NULL"), months) if len(months) else None
+    counts = int(months["rows"].sum()), int(months["accounts"].sum()), len(months)
+    return small_frame(features.sparkSession, [(slope, *counts)], SCHEMA)
 
 
 def _summarise(features: DataFrame) -> DataFrame:
-    """Sums of the deviations from account means, once by run of months and once by month."""
+    """Sums of the deviations from account means, by run of months and by month. Accounts count where they start."""
     rows = features.where("lagged_weighted_sum_events IS NOT NULL").select(
         "acct_id",
         month_index("date").alias("month"),
@@ -46,21 +51,46 @@ def _summarise(features: DataFrame) -> DataFrame:
     )
     sums = {"x": x, "y": y, "xx": x * x, "xy": x * y}
     return deviations.groupingSets([["first", "last"], ["month"]], "first", "last", "month").agg(
-        F.count("*").alias("size"), *(F.sum(value).alias(name) for name, value in sums.items())
+        F.count("*").alias("rows"),
+        F.count_if(F.col("month") == F.col("first")).alias("accounts"),
+        *(F.sum(value).alias(name) for name, value in sums.items()),
     )
 
 
-def _slope(runs: list[Row], months: list[Row], row_count: int) -> float | None:
-    place = {row.month: index for index, row in enumerate(months)}
-    equations = np.diag([float(row.size) for row in months])
-    for run in runs:
-        covered = slice(place[run.first], place[run.last] + 1)
-        equations[covered, covered] -= run.size / (run.last - run.first + 1) ** 2
-    x, y, xx, xy = (np.array([row[name] for row in months]) for name in ("x", "y", "xx", "xy"))
-    # Scaling keeps a month with a handful of rows from drowning next to months with billions.
-    scale = 1 / np.sqrt([row.size for row in months])
-    month_effects = scale * np.linalg.lstsq(equations * np.outer(scale, scale), x * scale, rcond=1e-12)[0]
-    unexplained = xx.sum() - month_effects @ x
-    if unexplained <= 1e-11 * xx.sum() + 1e-24 * row_count:
+def _slope(runs: DataFrame, months: pd.DataFrame) -> float | None:
+    variation, noise = months["xx"].sum(), 1e-24 * months["rows"].sum()
+    month_effects = _solve(runs, months, max(TOLERANCE * variation, noise))
+    unexplained = variation - month_effects @ months["x"]
+    if unexplained <= 1e-11 * variation + noise:
         return None
-    return float((xy.sum() - month_effects @ y) / unexplained)
+    return float((months["xy"].sum() - month_effects @ months["y"]) / unexplained)
+
+
+def _solve(runs: DataFrame, months: pd.DataFrame, allowed_error: float) -> np.ndarray:
+    """Conjugate gradients. Scaling by rows keeps a month with a handful from drowning next to months with billions."""
+    rows, residual = months["rows"].to_numpy(), months["x"].to_numpy()
+    effects, direction = np.zeros(len(months)), residual / rows
+    error = residual @ direction
+    # In exact arithmetic one step per month is enough.
+    for _ in range(2 * len(months) + 10):
+        if error <= allowed_error:
+            return effects
+        product = rows * direction - _account_means(runs, months["month"].to_numpy(), direction)
+        step = error / (direction @ product)
+        effects, residual = effects + step * direction, residual - step * product
+        error, previous = residual @ (residual / rows), error
+        direction = residual / rows + error / previous * direction
+    warnings.warn("the month constants did not converge", ConvergenceWarning, stacklevel=2)
+    return effects
+
+
+def _account_means(runs: DataFrame, months: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each month, the sum over the accounts that cover it of their mean of the monthly ``values``."""
+    places, calendar = months - months[0], np.zeros(months[-1] - months[0] + 2)
+    calendar[places + 1] = values
+    prefix = constant(np.cumsum(calendar).tolist(), "array<double>")
+    start, stop = F.col("first") - int(months[0]), F.col("last") - int(months[0]) + 1
+    means = F.col("accounts") * (prefix[stop] - prefix[start]) / (stop - start)
+    ends = runs.select(start.alias("start"), stop.alias("stop"), means.alias("means"))
+    steps = ends.selectExpr("stack(2, start, means, stop, -means) AS (place, step)").groupBy("place").sum("step")
+    return np.cumsum(np.bincount(*steps.toArrow().columns, minlength=len(calendar)))[places]

@@ -32,5 +32,5 @@ def segment_accounts(features: DataFrame, segments: int = 5, seed: int = 0) -> D
         for name, (mean, spread) in zip(MEASURES, moments, strict=True)
     }
     points = accounts.withColumns(scores)
-    centres = fit_centres(points, list(scores), segments, seed)
+    centres = fit_centres(points, "acct_id", list(scores), segments, seed)
     return points.select("acct_id", *MEASURES, nearest_centre(list(scores), centres).alias("segment"))

@@ -14,10 +14,10 @@ It is causal only as far as nothing else moves an account's contacts and its sal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetrail.analytics.environment import AREA_MONTH, allergy_rates, join_area_months
+from sharetrail.analytics.environment import AREA_MONTH, allergy_rates
 from sharetrail.functions.numbers import add_up, damped, zero_if_null
 from sharetrail.models.allergy import predict_rates
-from sharetrail.models.effects import with_contact_lags, with_rival_contacts
+from sharetrail.models.effects import features_in_context, with_contact_lags
 from sharetrail.operators.regression import LinearFit, least_squares, stable
 from sharetrail.runtime import checkpointed
 
@@ -34,7 +34,7 @@ def allergy_levels(surveys: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def estimate_uplift(
-    features: DataFrame, rival_events: DataFrame, areas: DataFrame, levels: DataFrame, effect_months: int = 3
+    sums: DataFrame, rival_events: DataFrame, areas: DataFrame, levels: DataFrame, effect_months: int = 3
 ) -> DataFrame:
     """One row per account of the feature table, with the ``uplift`` in units to be expected from one more contact.
 
@@ -42,13 +42,13 @@ def estimate_uplift(
     much of it rests on the account's own months instead of on all accounts.
 
     Args:
-        features: The feature table.
+        sums: The monthly sums behind the feature table.
         rival_events: Competitors' clean events.
         areas: The area of each account.
         levels: The result of :func:`allergy_levels`.
         effect_months: The months, its own included, in which a contact can have an effect.
     """
-    rows = join_area_months(with_rival_contacts(features, rival_events), areas, levels)
+    rows = features_in_context(sums, rival_events, areas, levels, by_account=True)
     lagged, contacts = with_contact_lags(rows, effect_months)
     rows = lagged.withColumn("pressure", add_up(map(F.col, contacts)) / effect_months)
     panel = checkpointed(_within_accounts(rows))

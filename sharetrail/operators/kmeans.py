@@ -1,88 +1,102 @@
 """k-means for a few standardised measures, with a result that does not depend on partitioning or row order.
 
-Randomly seeded k-means changes with the partitioning and needs many passes and restarts. Here one aggregate condenses
-the points into the cells of a fine grid, restarts are tried on that summary, and Lloyd's iterations over all points
-start from the best of them, which leaves only a pass or two.
+All restarts advance together. Each step of their seeding, and each of Lloyd's iterations, is one aggregate over all
+points, and only centres come back from it.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.functions.numbers import add_up
+from sharetrail.errors import ConvergenceWarning
+from sharetrail.functions.numbers import add_up, constant
 
-# Cells are this many standard deviations wide at the mean and widen with the distance from it. A standardised value
-# cannot exceed the root of the number of points, so even 10^12 points give fewer than 300 steps along an axis.
-GRID_STEP = 0.1
-# Few points have the worst local optima, and are also the cheapest to try again.
-RESTARTS, RESTARTS_IF_FEW, FEW_CELLS = 12, 100, 300
-MAX_ITERATIONS = 100
-# The passes over all points end when no centre moves by more than this many standard deviations.
+RESTARTS = 64
+# A restart has converged when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.02
-CENTRE_DECIMALS = 6
-
-
-def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres in ascending order of their coordinates; fewer if the points lie in fewer places."""
-    cells, weights = _summary(points, columns, k)
-    if len(cells) <= 1:
-        return cells if len(cells) else np.zeros((1, len(columns)))
-    random = np.random.default_rng(seed)
-    restarts = RESTARTS_IF_FEW if len(cells) <= FEW_CELLS else RESTARTS
-    trials = [_converge(cells, weights, _seed_centres(cells, weights, k, random)) for _ in range(restarts)]
-    centres = min(trials, key=lambda trial: weights @ _squared_distances(cells, trial).min(axis=1))
-    for _ in range(MAX_ITERATIONS):
-        previous = centres
-        centres, _ = _group_means(points, columns, [nearest_centre(columns, previous)])
-        if _squared_distances(centres, previous).min(axis=1).max() <= TOLERANCE**2:
+DECIMALS = 6
+
+Centres = list[list[float]]
+
+
+def fit_centres(
+    points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int = 0, max_iterations: int = 200
+) -> Centres:
+    """Up to ``k`` centres in ascending order of their coordinates; fewer if the points lie in fewer places.
+
+    ``key`` identifies a point and decides its random draws. If a restart is still moving after ``max_iterations``, a
+    :class:`~sharetrail.errors.ConvergenceWarning` says so, and it competes with the centres that it has reached.
+    """
+    nearest = _nearest(columns, F.col("centres"), k)
+    moving, results = _seed_centres(points, key, columns, nearest, k, seed), {}
+    for _ in range(max_iterations):
+        if not moving:
             break
-    return centres
+        results |= _lloyd_step(points, columns, nearest, moving)
+        moving = {number: results[number][1] for number, old in moving.items() if _has_moved(old, results[number][1])}
+    if moving:
+        message = f"{len(moving)} of {RESTARTS} k-means restarts did not converge in {max_iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+    return min(results.values())[1] if results else [[0.0] * len(columns)]
 
 
-def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
+def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
     """The number, from 0, of the centre nearest to a row."""
-    gaps = [[F.col(column) - float(at) for column, at in zip(columns, centre, strict=True)] for centre in centres]
-    distances = F.array(*(add_up(gap * gap for gap in centre_gaps) for centre_gaps in gaps))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return _nearest(columns, constant(centres, "array<array<double>>"), len(centres))["centre"]
 
 
-def _summary(points: DataFrame, columns: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and number of the points in each grid cell. Points that crowd into a few cells get a finer grid."""
-    for step in GRID_STEP / 10.0 ** np.arange(5):
-        cells, weights = _group_means(points, columns, [F.rint(F.asinh(column) / float(step)) for column in columns])
-        if len(cells) >= 10 * k or weights.sum() == len(cells):
-            break
-    return cells, weights
+def _nearest(columns: Sequence[str], centres: Column, k: int) -> Column:
+    """The squared ``distance`` to the nearest of up to ``k`` centres, and that ``centre``'s number."""
 
+    def candidate(number: int) -> Column:
+        gaps = [F.col(column) - F.get(centres, number)[axis] for axis, column in enumerate(columns)]
+        distance = F.coalesce(add_up(gap * gap for gap in gaps), F.lit(float("inf")))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("centre"))
 
-def _group_means(points: DataFrame, columns: Sequence[str], keys: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
-    means = F.array(*(F.round(F.avg(column), CENTRE_DECIMALS) for column in columns))
-    summary = points.groupBy(*keys).agg(means.alias("mean"), F.count("*").alias("size"))
-    groups = sorted(summary.select("mean", "size").collect())
-    return np.array([mean for mean, _ in groups]), np.array([size for _, size in groups], dtype=float)
+    return F.array_min(F.array(*map(candidate, range(k))))
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
+def _assigned(points: DataFrame, nearest: Column, restarts: Mapping[int, Centres]) -> DataFrame:
+    """Every point once for each ``restart``, with its ``nearest`` centre there."""
+    entries = [{"restart": number, "centres": centres} for number, centres in restarts.items()]
+    each = F.inline(constant(entries, "array<struct<restart: int, centres: array<array<double>>>>"))
+    return points.select("*", each).withColumn("nearest", nearest)
 
 
-def _seed_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed_centres(
+    points: DataFrame, key: str, columns: Sequence[str], nearest: Column, k: int, seed: int
+) -> dict[int, Centres]:
     """k-means++: each further centre is drawn with a chance that grows with the distance from the earlier ones."""
-    chosen, chances = [], weights
-    while len(chosen) < k and chances.sum() > 0:
-        chosen.append(random.choice(len(cells), p=chances / chances.sum()))
-        chances = weights * _squared_distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
-
-
-def _converge(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_distances(cells, centres).argmin(axis=1)
-        sizes = np.bincount(nearest, weights)
-        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in cells.T])
-        previous, centres = centres, sums[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(previous, centres):
-            break
-    return centres
+    restarts: dict[int, Centres] = {number: [] for number in range(RESTARTS)}
+    for step in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, "restart", F.lit(seed), F.lit(step)), 12) + 0.5) / 2**52
+        weight = F.col("nearest.distance") if step else F.lit(1.0)
+        drawn = F.array(*(F.min_by(column, -F.log(uniform) / weight) for column in columns))
+        eligible = _assigned(points, nearest, restarts).where(weight > 0)
+        for number, centre in eligible.groupBy("restart").agg(drawn).collect():
+            restarts[number].append(centre)
+    return {number: centres for number, centres in restarts.items() if centres}
+
+
+def _lloyd_step(
+    points: DataFrame, columns: Sequence[str], nearest: Column, restarts: Mapping[int, Centres]
+) -> dict[int, tuple[float, Centres]]:
+    """For each restart, the mean squared distance to its centres, and the means of the points nearest to each."""
+    means = F.array(*(F.round(F.avg(column), DECIMALS) for column in columns))
+    groups = _assigned(points, nearest, restarts).groupBy("restart", "nearest.centre")
+    found = defaultdict(list)
+    for number, _, *summary in groups.agg(means, F.sum("nearest.distance"), F.count("*")).collect():
+        found[number].append(summary)
+    summaries = {number: zip(*sorted(rows), strict=True) for number, rows in found.items()}
+    return {
+        number: (round(sum(distances) / sum(sizes), DECIMALS), list(centres))
+        for number, (centres, distances, sizes) in summaries.items()
+    }
+
+
+def _has_moved(old: Centres, new: Centres) -> bool:
+    return np.linalg.norm(np.array(new)[:, None] - np.array(old), axis=2).min(axis=1).max() > TOLERANCE

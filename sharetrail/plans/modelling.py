@@ -32,14 +32,14 @@ def demand_factor_regression(
     """Separate how own contacts, competitors' contacts and the local allergy rate each go with focus sales."""
     inputs = Inputs(spark, data_dir)
     surroundings = map(inputs.table, ("account_areas", "allergy_surveys"))
-    return effects.demand_regression(inputs.features(settings), inputs.rival_events, *surroundings)
+    return effects.demand_regression(inputs.sums(settings), inputs.rival_events, *surroundings)
 
 
 def contact_uplift(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Estimate each account's extra focus units from one more contact, allowing for competitors and the season."""
     inputs = Inputs(spark, data_dir)
     levels = uplift.allergy_levels(inputs.table("allergy_surveys"), inputs.table("weather_reports"))
-    return uplift.estimate_uplift(inputs.features(settings), inputs.rival_events, inputs.table("account_areas"), levels)
+    return uplift.estimate_uplift(inputs.sums(settings), inputs.rival_events, inputs.table("account_areas"), levels)
 
 
 def allergy_from_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Models against dense solvers, planted effects and held-out months."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from sharetrail.errors import ConvergenceWarning
+from sharetrail.operators.kmeans import fit_centres
 from sharetrail.plans import modelling
 from sharetrail.plans.catalog import JOBS
 from tests.helpers import assert_rows, configured, event, expected, month, sale
@@ -55,6 +58,27 @@ def test_two_way_slope_is_null_if_all_accounts_are_contacted_alike(spark, data_f
     assert_rows(modelling.contact_effect_two_way(spark, data), [(None, 21, 3, 7)])
 
 
+@pytest.mark.filterwarnings("error::sharetrail.errors.ConvergenceWarning")
+def test_two_way_slope_keeps_all_rows_of_a_calendar_stretched_by_a_stray_date(spark, data_folder):
+    cells = [(account, number) for account in "ABC" for number in range(1, 10)]
+    data = data_folder(
+        sale_records=[sale(a, "q", n, ord(a) * n % 7) for a, n in cells] + [("A", "q", date(202, 1, 1), 1, None)],
+        crm_events=[event(a, n) for a, n in cells for _ in range(1 + ord(a) * n % 4)] + [("A", "call", "0202-01-01")],
+    )
+    rows = feature_rows(data).dropna(subset="lagged_weighted_sum_events")
+    # A month with a single row is fitted exactly by its own constant, and says nothing about the slope.
+    shared = rows[rows.duplicated("date", keep=False)]
+    dummies = pd.get_dummies(shared.acct_id), pd.get_dummies(shared.date)
+    slope = np.linalg.lstsq(np.column_stack([np.log1p(shared.lagged_weighted_sum_events), *dummies]), shared.y)[0][0]
+    assert len(rows) > 21_000
+    assert_rows(modelling.contact_effect_two_way(spark, data), [(slope, len(rows), 3, rows.date.nunique())])
+
+
+def test_k_means_says_when_it_has_not_converged(spark):
+    with pytest.warns(ConvergenceWarning, match="did not converge in 1 iterations"):
+        fit_centres(spark.range(100).selectExpr("id", "id / 10 AS x"), "id", ["x"], k=2, max_iterations=1)
+
+
 def test_event_weights_equal_dense_least_squares(spark, data):
     rows = feature_rows(data)
     rows = rows.assign(x1=rows.groupby("acct_id").x.shift(1), x2=rows.groupby("acct_id").x.shift(2)).dropna(subset="x2")

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sharetrail.analytics.contacts import activity_by_type, attribute_to_last_contact
-from sharetrail.analytics.environment import join_area_months
+from sharetrail.analytics.environment import features_in_areas
 from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.skew import with_group_values
 from sharetrail.plans.catalog import JOBS
@@ -61,8 +61,14 @@ def test_the_feature_table_needs_no_join_sort_or_unused_column(spark, small_data
     assert "partial_sum" in plan and "partial_count" in plan and "IsNotNull(date)" in plan
 
 
-def test_each_level_of_a_sales_file_is_parsed_once(spark, small_data):
-    assert plan_of(spark, "required_fields_audit", small_data).count("from_json") == 2
+@pytest.mark.parametrize("job", ["required_fields_audit", "depot_records", "sales_repair_list"])
+def test_each_level_of_a_sales_file_is_parsed_once(spark, small_data, job):
+    assert plan_of(spark, job, small_data).count("from_json") == 2
+
+
+def test_local_conditions_are_joined_before_any_gap_is_filled(spark, small_data):
+    above, _, below = plan_of(spark, "allergy_weather_features", small_data).partition("Generate")
+    assert not [word for word in ("Exchange", "Sort", "Join") if word in above] and "Join" in below
 
 
 def test_top_accounts_are_cut_down_before_their_shuffle(spark, small_data):
@@ -126,8 +132,9 @@ def test_the_area_join_spreads_a_hot_area(spark):
     areas = spark.range(9000).selectExpr("CAST(id AS STRING) AS acct_id", "IF(id % 3 = 0, 0, id) AS area_id")
     one_month = F.lit(month(1)).alias("date")
     conditions = areas.select("area_id", one_month, F.lit(0.5).alias("rate")).distinct()
+    sums = areas.selectExpr("acct_id", "(2021 - 1970) * 12 AS month", "1L AS unit_sales", "1L AS sum_events")
     with configured(spark, AS_ON_A_CLUSTER):
-        joined = join_area_months(areas.select("acct_id", one_month), areas, conditions)
+        joined = features_in_areas(sums, areas, conditions)
         assert joined.where("rate = 0.5").count() == 9000 and largest_part(joined) < 0.15
 
 
