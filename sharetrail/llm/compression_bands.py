@@ -16,7 +16,8 @@ from zstandard import ZstdCompressor
 
 from sharetrail.llm.arrays import window_codes
 from sharetrail.llm.documents import texts, word_lists
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced
+from sharetrail.llm.tasks import sliced
+from sharetrail.operators.batches import Batches, Columns, map_batches
 
 # Lengths in bytes, each with the lowest and highest ratio allowed there. They leave wide room around alphabetic prose.
 PROSE_LIMITS = (

@@ -8,13 +8,11 @@ table with one row per file.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetrail.sources.filesystem import Folder, escape_pattern
+from sharetrail.sources.filesystem import Folder, arrow_location, escape_pattern
 
 _MANIFEST = "manifest.parquet"
 _BUFFER_BYTES = 2**20
@@ -46,7 +44,7 @@ def one_per_task(files: DataFrame) -> DataFrame:
 @contextmanager
 def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only when it is complete."""
-    system, base = _locate(folder)
+    system, base = arrow_location(folder)
     system.create_dir(base)
     pending = f"{base}/.pending-{uuid.uuid4().hex}"
     with system.open_output_stream(pending, compression=None, buffer_size=_BUFFER_BYTES) as stream:
@@ -56,17 +54,11 @@ def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any place."""
-    system, base = _locate(folder)
+    system, base = arrow_location(folder)
     return system.open_input_file(f"{base}/{name}")
 
 
 def open_stream(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading its stored bytes from first to last."""
-    system, base = _locate(folder)
+    system, base = arrow_location(folder)
     return system.open_input_stream(f"{base}/{name}", compression=None, buffer_size=_BUFFER_BYTES)
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes addresses without escapes, and has a scheme of its own for S3."""
-    address = f"file:{folder}" if folder.startswith("/") else folder.replace("s3a://", "s3://", 1)
-    return fs.FileSystem.from_uri(quote(address, safe="/:@"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sharetrail.llm.arrays import bounds_of, bytes_and_bounds, ranges
 from sharetrail.llm.documents import texts, whole_text
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced, slices
+from sharetrail.llm.tasks import sliced, slices
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.validation import require_columns
 from sharetrail.runtime import ship_package
 

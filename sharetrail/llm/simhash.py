@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sharetrail.llm.documents import IDENTITY, identity, take_copies, texts, word_lists
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced, whole_groups
+from sharetrail.llm.tasks import sliced, whole_groups
 from sharetrail.llm.union_find import component_roots, local_roots, with_leaders
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.runtime import small_frame, staged
 
 _BITS = 64

@@ -1,40 +1,18 @@
-"""Running array code inside Spark tasks, on pieces of bounded size."""
+"""Regrouping a task's Arrow batches, into pieces of bounded size or into whole groups."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from itertools import pairwise
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sharetrail.llm.arrays import bounds_of, run_bounds
-from sharetrail.runtime import ship_package
-
-Batches = Iterator[pa.RecordBatch]
-Columns = Iterator[Sequence[Any]]
+from sharetrail.operators.batches import Batches
 
 _ROW_OVERHEAD_BYTES = 32
 
 
-def map_batches(rows: DataFrame, schema: str, task: Callable[..., Columns], *arguments: Any) -> DataFrame:
-    """Run ``task(batches, *arguments)`` on every partition. It yields lists or arrays, one per column of ``schema``."""
-    ship_package(rows.sparkSession)
-    struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
-
-    def run(batches: Batches) -> Batches:
-        for columns in task((batch for batch in batches if batch.num_rows), *arguments):
-            arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-            yield pa.record_batch(arrays, fields)
-
-    run.__name__ = task.__name__
-    return rows.mapInArrow(run, struct)
-
-
 def slices(values: pa.Array, limit: int) -> list[slice]:
     """Cut a text or binary column into slices of about ``limit`` bytes. A longer value ends its slice."""
     sizes = pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES

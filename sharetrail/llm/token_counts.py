@@ -17,7 +17,8 @@ from sentencepiece import SentencePieceProcessor
 
 from sharetrail.llm.documents import IDENTITY, identity, texts
 from sharetrail.llm.encoding import share_vocabulary
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced
+from sharetrail.llm.tasks import sliced
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.runtime import shuffle_partitions, staged
 
 _WIDENING = 8

@@ -26,7 +26,8 @@ from sharetrail.llm.arrays import binary_column, bounds_of, run_bounds
 from sharetrail.llm.documents import texts
 from sharetrail.llm.encoding import ID_TYPE, TEXT_BATCH_BYTES, encoder_for, share_vocabulary
 from sharetrail.llm.grammar import MAX_SHARD_TOKENS, Grammar
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced
+from sharetrail.llm.tasks import sliced
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.sources.filesystem import Folder
 
 _TRAILER = struct.Struct("<qqq8s")

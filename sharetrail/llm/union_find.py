@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.llm.tasks import Batches, Columns, map_batches, whole_groups
+from sharetrail.llm.tasks import whole_groups
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.skew import attach_group_values, group_values, with_group_values
 from sharetrail.runtime import staged
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharetrail.llm import file_sets
-from sharetrail.llm.tasks import Batches, Columns, map_batches, sliced
+from sharetrail.llm.tasks import sliced
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import require_columns
 from sharetrail.runtime import staged
