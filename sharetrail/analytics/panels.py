@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.operators.features import account_sums, feature_layout, histories
+from sharetrail.functions.series import MonthlySeries
+from sharetrail.operators.arranging import filter_in_place
+from sharetrail.operators.features import account_sums, activity_layout, feature_layout, histories, share_layout
 from sharetrail.operators.series import Layout, unpack
-from sharetrail.settings import FOCUS_PRODUCT, FeatureSettings
+from sharetrail.settings import DEFAULT_SETTINGS, FOCUS_PRODUCT, FeatureSettings
 
 # The weight lists that are compared by default, oldest month first. Each list's length is its window.
 SWEEP_WEIGHTS = ((0.4, 0.6), (0.2, 0.2, 0.6), (0.1, 0.1, 0.1, 0.1, 0.2, 0.4))
@@ -40,3 +42,33 @@ def sample_accounts(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> Da
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction!r}")
     return rows.where(F.pmod(F.xxhash64(F.lit(seed), "acct_id"), F.lit(2**32)) < fraction * 2**32)
+
+
+def account_history(
+    sales: DataFrame, events: DataFrame, account: str | None, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One account's months with a share or an activity. The measures of a series are null outside its months.
+
+    Other accounts' sales are only added to the market, so no more than the calendar is shuffled.
+    """
+    is_wanted = F.col("acct_id") == account
+    anonymous = sales.withColumn("acct_id", F.when(is_wanted, F.col("acct_id")))
+    packed = histories(account_sums(anonymous, events.where(is_wanted), settings.focus_product))
+    share, activity = share_layout(settings), activity_layout(settings)
+    measures = {
+        name: F.when(layout.has_month(), value)
+        for layout in (share, activity)
+        for name, value in layout.measures.items()
+    }
+    measures["in_either"] = share.has_month() | activity.has_month()
+    span = Layout(F.least(share.first, activity.first), F.greatest(share.last, activity.last), measures)
+    return unpack(packed, ["acct_id"], span).where("in_either").drop("in_either")
+
+
+def largest_uncontacted_buyer(sales: DataFrame, events: DataFrame, focus_product: str = FOCUS_PRODUCT) -> str | None:
+    """The focus buyer with most units among those not contacted in the latest sales month; the least id on a tie."""
+    units, contacts, market = map(MonthlySeries, ("unit_sales", "sum_events", "total_unit_sales"))
+    qualifies = F.col("acct_id").isNotNull() & units.first.isNotNull() & (contacts.at(market.last) == 0)
+    buyers = filter_in_place(histories(account_sums(sales, events, focus_product)), qualifies)
+    total = F.aggregate(F.map_values(units.values), F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+    return buyers.agg(F.min(F.struct((-total).alias("order"), "acct_id"))["acct_id"]).first()[0]

@@ -125,3 +125,36 @@ def _focus_and_all_units(sales: DataFrame, focus_product: str) -> DataFrame:
     return sales.groupBy("acct_id", month_index("date").alias("month")).agg(
         sum_or_zero(focus_units).alias("focus_units"), sum_or_zero("unit_sales").alias("all_units")
     )
+
+
+def share_bridge(sales: DataFrame) -> DataFrame:
+    """Split each product's change of market share since the month before by the ``movement`` of its buyers.
+
+    An account buys in a month if its units there add up above 0. It is ``retained`` if it buys in both months, ``lost``
+    if only in the earlier, ``new`` if for the first time, ``returning`` if again after a break, and otherwise
+    ``other``. Sales without an account are ``no_account``. Months are compared if neither has a total of 0.
+    """
+    keys = ["acct_id", "product_name"]
+    units, market = MonthlySeries("unit_sales"), MonthlySeries("total_unit_sales")
+    first_purchase = F.array_min(F.map_keys(F.map_filter(units.values, lambda _, value: value > 0)))
+    packed = histories(monthly_units(sales, *keys), keys).withColumn("first_purchase", first_purchase)
+    with_sale = F.map_keys(units.values)
+    rows = packed.withColumn("month", F.explode(F.array_union(with_sale, F.transform(with_sale, lambda at: at + 1))))
+    bought, buys = units.value(1) > 0, units.value() > 0
+    movement = (
+        F.when(F.isnull("acct_id"), "no_account")
+        .when(bought, F.when(buys, "retained").otherwise("lost"))
+        .when(buys, F.when(F.col("month") == F.col("first_purchase"), "new").otherwise("returning"))
+        .otherwise("other")
+    )
+    previous, current = F.sum(units.value(1)), F.sum(units.value())
+    return (
+        rows.where((market.value(1) != 0) & (market.value() != 0))
+        .groupBy("product_name", month_date("month").alias("date"), movement.alias("movement"))
+        .agg(
+            F.count("acct_id").alias("account_count"),
+            previous.alias("previous_units"),
+            current.alias("unit_sales"),
+            (current / F.max(market.value()) - previous / F.max(market.value(1))).alias("share_change"),
+        )
+    )

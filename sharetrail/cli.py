@@ -17,8 +17,8 @@ from sharetrail.runtime import application_session
 from sharetrail.settings import FeatureSettings
 from sharetrail.sources.store import Store
 
-_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "compat", "files_per_batch")
-_FOLDER_PARAMETERS = ("output_dir", "store_dir")
+_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "compat", "files_per_batch", "account")
+_FOLDER_PARAMETERS = ("output_dir", "store_dir", "export_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--crm-path", help="a CRM export or a folder of them, instead of the crm_files table")
     run.add_argument("--dictionary", type=_json_file, help="a JSON file from canonical names to lists of spellings")
     run.add_argument("--files-per-batch", type=int, help="the most files that a stream takes into one batch")
+    run.add_argument("--account", help="the id of the one account to look at")
     run.add_argument("--focus-product", help="the canonical name of the product whose share is measured")
     run.add_argument("--sales-window", type=int, help="months in the trailing mean of units")
     run.add_argument("--events-window", type=int, help="months in the trailing mean of contacts")
@@ -86,7 +87,7 @@ def _run(spark: SparkSession, options: argparse.Namespace, job_arguments: dict)
     if "dictionary" in job_arguments:
         job_arguments = job_arguments | {"dictionary": ProductDictionary.from_mapping(spark, options.dictionary)}
     result = JOBS[options.job](spark, options.data_dir, **job_arguments)
-    if not options.output:
+    if not options.output or "export_dir" in job_arguments:
         result.show()
         return
     store = Store(spark, options.output)

@@ -57,6 +57,11 @@ def own_purchase_share(spark: SparkSession, data_dir: str, settings: FeatureSett
     return shares.share_of_own_purchases(Inputs(spark, data_dir).sales, settings)
 
 
+def share_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each product's monthly gain or loss of market share by new, returning, retained and lost buyers."""
+    return shares.share_bridge(Inputs(spark, data_dir).sales)
+
+
 def product_share_trend(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Follow each product's share of the market, its trailing volume and its volume against a year earlier."""
     return shares.product_trends(Inputs(spark, data_dir).sales, settings)

@@ -78,9 +78,12 @@ def market_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def focus_sales(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Keep the sales of the focus product, under whichever spelling they were typed."""
-    return Inputs(spark, data_dir).sales.where(F.col("product_name") == settings.focus_product)
+def focus_sales(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS, account: str | None = None
+) -> DataFrame:
+    """Keep the sales of the focus product, under whichever spelling they were typed; if asked, those of one account."""
+    sales = Inputs(spark, data_dir).sales.where(F.col("product_name") == settings.focus_product)
+    return sales if account is None else sales.where(F.col("acct_id") == account)
 
 
 def focus_accounts(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:

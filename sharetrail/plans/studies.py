@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetrail.analytics import correlations, environment, panels
+from sharetrail.analytics import correlations, environment, matching, panels
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 
@@ -18,13 +18,34 @@ def account_panel_sample(spark: SparkSession, data_dir: str, settings: FeatureSe
     return panels.sample_accounts(Inputs(spark, data_dir).features(settings))
 
 
+def account_drilldown(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS, account: str | None = None
+) -> DataFrame:
+    """Look up one account's whole history of share and contacts, with the months that the feature table leaves out.
+
+    Without an ``account``, it is the largest focus buyer that was not contacted in the latest month of sales.
+    """
+    inputs = Inputs(spark, data_dir)
+    if account is None:
+        account = panels.largest_uncontacted_buyer(inputs.sales, inputs.events, settings.focus_product)
+    return panels.account_history(inputs.sales, inputs.events, account, settings)
+
+
+def matched_control_study(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Compare freshly contacted accounts with uncontacted ones of their area and size, so that the season cancels."""
+    inputs = Inputs(spark, data_dir)
+    return matching.matched_controls(inputs.sales, inputs.events, inputs.table("account_areas"), settings.focus_product)
+
+
 def allergy_weather_features(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Add the local allergy rate to the feature table, and the weather to stand in where no rate was measured."""
     inputs = Inputs(spark, data_dir)
     surroundings = map(inputs.table, ("account_areas", "allergy_surveys", "weather_reports"))
-    return environment.with_local_conditions(inputs.features(settings), *surroundings)
+    return environment.with_local_conditions(inputs.sums(settings), *surroundings)
 
 
 def contact_sales_correlation(

@@ -6,7 +6,7 @@ import pytest
 
 from sharetrail.analytics import buyers, contacts
 from sharetrail.operators.arranging import stack
-from sharetrail.plans import market, outreach, streams, studies
+from sharetrail.plans import market, outreach, steps, streams, studies
 from tests.helpers import assert_rows, event, month, sale
 
 
@@ -91,3 +91,23 @@ def test_the_median_of_an_even_count_lies_between_the_middle_values(spark, data_
     records = [sale("A", "q", number, units) for number, units in enumerate([9, 9, -2, 1, 4, 50], start=1)]
     data = data_folder(sale_records=records, crm_events=[event("A", number) for number in range(1, 7)])
     assert_rows(studies.contact_frequency_response(spark, data), [(3, 4, 1, 13.25, 2.5, 0.75)])
+
+
+def test_one_account_can_be_looked_up_with_the_months_of_either_series(spark, data_folder):
+    records = [sale("A", "q", 1, 1), sale("B", "q", 1, 3), sale(None, "p", 2, 5)]
+    data = data_folder(sale_records=records, crm_events=[event("A", 4), event("B", 1)])
+    history = studies.account_drilldown(spark, data, account="A").select("date", "market_share", "sum_events")
+    assert_rows(history, [(month(1), 0.25, None), (month(2), 0.0, None), (month(4), None, 1)])
+    assert studies.account_drilldown(spark, data, account="a").isEmpty()
+    assert_rows(steps.focus_sales(spark, data, account="B").select("unit_sales"), [(3,)])
+
+
+def test_a_case_matches_the_nearest_controls_on_both_sides(spark, data_folder):
+    units = {"case": (5, 20), "below": (3, 4), "above": (7, 10), "far": (0, 90), "called": (5, 0), "alone": (1, 1)}
+    data = data_folder(
+        sale_records=[sale(name, "q", number, sold) for name in units for number, sold in zip((1, 6), units[name])],
+        crm_events=[event("case", 4), event("called", 6), event("alone", 4)],
+        account_areas=[(name, 2 if name == "alone" else 1) for name in units],
+    )
+    wanted = [("case", month(4), 1, 5, 20, 2, 2, 13.0), ("alone", month(4), 2, 1, 1, 0, None, None)]
+    assert_rows(studies.matched_control_study(spark, data), wanted)

@@ -1,12 +1,16 @@
 """Every job with an exact result gives what its SQL definition gives, and no job has a plan that cannot scale."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from importlib.resources import files
+from unittest.mock import patch
 
 import pytest
 
 from sharetrail.plans.catalog import JOBS
+from sharetrail.sources.store import Store
 from tests.helpers import assert_matches, expected, final_plan
 
 DEFINED = {entry.name.removesuffix(".sql") for entry in files("sharetrail.plans").joinpath("sql").iterdir()}
@@ -25,16 +29,35 @@ UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|window
 
 
 def compare(spark, job: str, folder: str) -> None:
-    # Spark chooses the names of exported files.
-    result = JOBS[job](spark, folder).drop("file_name")
+    # Spark chooses the names of exported files, and the layout of JSON text.
+    result = JOBS[job](spark, folder).drop("file_name", "record_json")
     assert_matches(result, expected(folder, DEFINITIONS[job]))
     assert not UNSCALABLE.search(final_plan(result))
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def watched_writes(spark):
+    """Makes a job fail when it writes or checkpoints a plan that cannot scale. Its result only shows the read-back."""
+    frame_type = type(spark.range(0))
+
+    def checked(action):
+        def check_first(frame, *arguments):
+            assert not UNSCALABLE.search(final_plan(frame)), "this plan cannot scale"
+            return action(frame, *arguments)
+
+        return check_first
+
+    with ExitStack() as patches:
+        patches.enter_context(patch.object(frame_type, "write", property(checked(frame_type.write.fget))))
+        patches.enter_context(patch.object(frame_type, "checkpoint", checked(frame_type.checkpoint)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, watched_writes):
     """All selected cases, under way several at a time. On small data a job mostly waits for planning."""
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [case for case in cases if case["data"] != "small_data" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["job"], case["data"]): pool.submit(compare, spark, case["job"], request.getfixturevalue(case["data"]))
@@ -45,5 +68,12 @@ def comparisons(spark, request):
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(comparisons, job, data):
+def test_job_matches_its_definition(comparisons, request, job, data):
+    request.getfixturevalue(data)
     comparisons[job, data].result()
+
+
+@pytest.mark.usefixtures("watched_writes")
+def test_a_published_cross_join_would_be_noticed(spark):
+    with pytest.raises(AssertionError, match="cannot scale"):
+        Store(spark).publish({"pairs": spark.range(2).crossJoin(spark.range(2).toDF("other"))})
