@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sharetrail.llm import minhash
 from sharetrail.llm.arrays import binary_column, bytes_and_bounds, run_bounds
 from sharetrail.llm.documents import WORD, identity, texts
-from sharetrail.llm.tasks import Batches, Columns, each_group, map_batches, sliced, whole_groups
+from sharetrail.llm.tasks import each_group, sliced, whole_groups
 from sharetrail.llm.union_find import component_roots, local_roots, with_leaders
+from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.skew import with_group_values
 from sharetrail.runtime import checkpointed, shuffle_partitions, staged
 

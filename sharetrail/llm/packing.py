@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 from sharetrail.llm.arrays import binary_column, bounds_of, bytes_and_bounds, ranges
 from sharetrail.llm.documents import texts
 from sharetrail.llm.encoding import ID_TYPE, TEXT_BATCH_BYTES, encoder_for, share_vocabulary
-from sharetrail.llm.tasks import Batches, Columns, each_group, map_batches, sliced
+from sharetrail.llm.tasks import each_group, sliced
+from sharetrail.operators.batches import Batches, Columns, map_batches
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _LOAD = itemgetter(0)
