@@ -8,6 +8,7 @@ One more component, for which all n-grams are equally likely, takes the text tha
 Only counts are shuffled. The model has a fixed size per language, and prediction needs no shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,7 +74,7 @@ def train_language_model(docs: DataFrame, *, max_languages: int = 256) -> Langua
     counts[totals["feature"].to_numpy(), totals["language"].to_numpy()] = totals["count"].to_numpy()
     counts = counts.reshape(len(_ORDERS), _BUCKETS, len(languages))
 
-    blank = np.arange(len(_ORDERS)), _span_buckets(pa.array([""]))[0][:, 0, 0]
+    blank = np.arange(len(_ORDERS)), next(_span_buckets(_spans(pa.array([""]))[0], 1))[:, 0, 0]
     counts[blank] = 0
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     # Each byte lies in as many n-grams as the orders add up to, and should count as evidence once.
@@ -145,8 +146,8 @@ def _maximise(
     return proportions, np.add.reduceat(np.log(joint.sum(axis=0)), starts)
 
 
-def _span_buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram buckets by order, place in the span and span, and the bounds of each text's spans."""
+def _spans(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The four bytes from each place of each span as one number, and the bounds of each text's spans."""
     lead = max(_ORDERS) - 1
     lowered = pc.utf8_lower(text.cast(pa.large_string()))
     sizes = pc.binary_length(lowered).to_numpy() + lead
@@ -155,20 +156,27 @@ def _span_buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     filler = pc.binary_repeat(space, pa.array(spans * _SPAN_BYTES - sizes))
     padded = bytes_and_bounds(pc.binary_join_element_wise(margin, lowered, filler, nothing))[0]
     letters = padded.tobytes().translate(_LETTERS_ONLY) + b" " * lead
-    grams = np.ndarray((_SPAN_BYTES, spans.sum()), "<u4", letters, strides=(1, _SPAN_BYTES)).copy()
-    buckets = grams & np.array([256**order - 1 for order in _ORDERS], np.uint32)[:, None, None]
-    buckets *= np.uint32(0x9E3779B1)
-    buckets >>= 32 - _BUCKET_BITS
-    return buckets, bounds_of(spans)
+    return np.ndarray((_SPAN_BYTES, spans.sum()), "<u4", letters, strides=(1, _SPAN_BYTES)), bounds_of(spans)
+
+
+def _span_buckets(spans: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    """The n-gram buckets by order, place and span, for ``step`` spans at a time."""
+    masks = np.array([256**order - 1 for order in _ORDERS], np.uint32)[:, None, None]
+    for start in range(0, spans.shape[1], step):
+        buckets = spans[:, start : start + step].copy() & masks
+        buckets *= np.uint32(0x9E3779B1)
+        buckets >>= 32 - _BUCKET_BITS
+        yield buckets
 
 
 def _count_ngrams(batches: Batches, languages: list[str]) -> Columns:
     counts: dict[str, np.ndarray] = {}
     for batch in sliced(batches, "text", 4 * _BATCH_BYTES):
         for language in batch["lang"].unique().to_pylist():
-            buckets, _ = _span_buckets(batch["text"].filter(pc.equal(batch["lang"], language)))
-            found = np.concatenate([np.bincount(order.ravel(), minlength=_BUCKETS) for order in buckets])
-            counts[language] = counts.get(language, 0) + found
+            spans, _ = _spans(batch["text"].filter(pc.equal(batch["lang"], language)))
+            for buckets in _span_buckets(spans, _BATCH_CELLS // _SPAN_BYTES):
+                found = np.concatenate([np.bincount(order.ravel(), minlength=_BUCKETS) for order in buckets])
+                counts[language] = counts.get(language, 0) + found
     for language, found in counts.items():
         features = np.flatnonzero(found)
         yield np.full(len(features), languages.index(language)), features, found[features]
@@ -187,12 +195,12 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 def _span_log_likelihoods(text: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """By component, the uniform one last, and span. Spans without letters are left out, except a text's first."""
-    buckets, bounds = _span_buckets(text)
-    sums = np.zeros((len(model.languages) + 1, bounds[-1]))
-    step = max(_BATCH_CELLS // (_SPAN_BYTES * len(sums)), 1)
-    for start in range(0, bounds[-1], step):
-        for table, order in zip(model.log_ratios, buckets, strict=True):
-            sums[:-1, start : start + step] += table.take(order[:, start : start + step], axis=0).sum(axis=0).T
+    spans, bounds = _spans(text)
+    blocks = [
+        sum(table.take(order, axis=0).sum(axis=0) for table, order in zip(model.log_ratios, buckets, strict=True))
+        for buckets in _span_buckets(spans, _BATCH_CELLS // (_SPAN_BYTES * (len(model.languages) + 1)) + 1)
+    ]
+    sums = np.vstack([np.concatenate(blocks).T, np.zeros(bounds[-1])])
     tells = sums.any(axis=0)
     tells[bounds[:-1]] = True
     return sums.take(np.flatnonzero(tells), axis=1), bounds_of(tells)[bounds]

@@ -10,6 +10,7 @@ from sharetrail.llm.arrays import bounds_of, bytes_and_bounds, ranges, run_bound
 
 _EMPTY = 2**32 - 1
 _MATRIX_CELLS = 2**22
+_SHINGLES_PER_STEP = 2**19
 
 
 def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -> np.ndarray:
@@ -22,12 +23,15 @@ def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -
     bins = bands * band_rows
     lenders, multipliers = _random_tables(bins)
     characters, lengths = _characters(lines)
-    hashes = _window_hashes(np.concatenate([characters, np.zeros(shingle_chars - 1, np.uint32)]), shingle_chars)
-    hashes[np.cumsum(lengths)[:, None] - np.arange(1, shingle_chars)] = _EMPTY
-    cells = np.repeat(np.arange(len(lines)) * bins, lengths)
-    cells += hashes // np.uint32(_EMPTY // bins + 1)
-    minima = np.full(len(lines) * bins, _EMPTY, np.uint32)
-    np.minimum.at(minima, cells, hashes)
+    bounds, minima = bounds_of(lengths), np.full(len(lines) * bins, _EMPTY, np.uint32)
+    crossing_line_ends = (bounds[1:, None] - np.arange(1, shingle_chars)).ravel()
+    for start in range(0, len(characters) - shingle_chars + 1, _SHINGLES_PER_STEP):
+        hashes = _window_hashes(characters[start : start + _SHINGLES_PER_STEP + shingle_chars - 1], shingle_chars)
+        crossing = crossing_line_ends - start
+        hashes[crossing[(crossing >= 0) & (crossing < len(hashes))]] = _EMPTY
+        cells = np.repeat(np.arange(len(lines)) * bins, np.diff(np.clip(bounds - start, 0, len(hashes))))
+        cells += hashes // np.uint32(_EMPTY // bins + 1)
+        np.minimum.at(minima, cells, hashes)
 
     signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
     for distances in lenders:
@@ -67,8 +71,8 @@ def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(text.encode("utf-32-le"), "<u4"), pc.utf8_length(lines).to_numpy().astype(np.int64)
 
 
-def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
+def _window_hashes(characters: np.ndarray, width: int) -> np.ndarray:
+    hashes, covered = characters.copy(), 1
     while True:
         hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> 15
