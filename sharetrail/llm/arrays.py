@@ -1,4 +1,4 @@
-"""Array steps that the operators' tasks share. *Bounds* are the starts of consecutive parts, then the last one's end."""
+"""Array steps that the operators' tasks share. *Bounds* are the starts of consecutive parts, then the last end."""
 
 import numpy as np
 import pyarrow as pa

@@ -1,4 +1,4 @@
-"""Results of the corpus jobs stated in DuckDB SQL, where SQL can state them. They expect a view ``documents``."""
+"""Results of the corpus jobs stated in DuckDB SQL, where SQL can state them. They expect the tables as views."""
 
 EXACT_DUPLICATES_SQL = """
 WITH normalised AS (
@@ -16,14 +16,15 @@ BASE_QUALITY_SQL = r"""
 WITH parts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [one FOR one IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(one, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM parts
 ), windows AS (
     SELECT doc_id, place, n_words,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
+        string_agg(word, ' ') OVER eight AS words
     FROM numbered
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE place + 7 <= n_words QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
 ), covered AS (

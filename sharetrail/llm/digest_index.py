@@ -81,5 +81,11 @@ class DigestIndex:
         """Like :meth:`add`, but returns the kept rows with all their columns."""
         return take_copies(docs, self.add(docs), F.col("kept"))
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """The same entries in another folder, with one file per bucket where every addition has left one of its own."""
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy.unknown(self.entries()).write.insertInto(copy._table)
+        return copy
+
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)

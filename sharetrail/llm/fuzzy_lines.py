@@ -162,7 +162,7 @@ def _block_among(count: Column) -> Column:
 
 
 def _tiles(limit: int) -> Column:
-    """A line's tiles in the grid whose columns are all lines of a bucket, and whose rows are those off its main root."""
+    """A line's tiles in the grid whose columns are a bucket's lines, and whose rows are those off its main root."""
     rows, columns = _block_count("rest_weight", limit), _block_count("bucket_weight", limit)
 
     def tile(row: Column, column: Column, *, is_row: bool) -> Column:

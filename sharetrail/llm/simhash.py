@@ -113,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, ring: Ring = Ring(), *, shingle_words:
 
 
 def _bounded_buckets(nodes: DataFrame, ring: Ring) -> DataFrame:
-    """Rows of ``bucket``, ``start`` and ``node`` in which all close fingerprints meet and no bucket is over the limit."""
+    """Rows of ``bucket``, ``start`` and ``node`` in which all close fingerprints meet, within the limit."""
     keys = F.array(*(F.lit(ring.chain(start, ring.key_length)).cast("bigint") for start in range(ring.segments)))
     waiting, settled = nodes.select("node", F.posexplode(keys).alias("start", "mask")), []
     while True:

@@ -56,8 +56,9 @@ def write_archives(
     folder = file_sets.new_folder(pages.sparkSession, path)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     time = (F.lit(None) if fetched_at is None else fetched_at).cast("timestamp")
+    key = F.struct(F.col("page_id").cast("bigint").alias("page_id"), F.unhex(F.sha1(payload)).alias("digest"))
     captures = require_columns(pages, ["page_id", "url", "html"], "pages").select(
-        F.struct(F.col("page_id").cast("bigint").alias("page_id"), F.unhex(F.sha1(payload)).alias("digest")).alias("key"),
+        key.alias("key"),
         F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit("about:blank")).alias("url"),
         F.coalesce(F.unix_seconds(time), F.lit(0)).alias("seconds"),
         payload.alias("payload"),
