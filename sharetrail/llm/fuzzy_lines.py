@@ -28,7 +28,7 @@ from sharetrail.runtime import checkpointed, shuffle_partitions, staged
 
 _SIGNATURE_BATCH_BYTES = 2**18
 _LINES_PER_PARCEL = 2**16
-_SHARDS_PER_PARTITION = 16
+_KEYS_PER_SHARD = 2**21
 _SMALL_CELLS_BYTES = 2**13
 _LINE_OVERHEAD_BYTES = 256
 _WEIGHT_BITS = 5
@@ -77,7 +77,7 @@ def remove_fuzzy_lines(docs: DataFrame, matching: LineMatching = LineMatching())
         lists each removed ``line_no`` with the ``keep_id`` and ``keep_line_no`` of the line that stays for it.
     """
     docs = texts(docs)
-    roots = _line_components(_candidates(_lines(docs), matching), matching)
+    roots = _line_components(_candidates(docs, matching), matching)
     place = F.struct("identity", "line_no").alias("place")
     members = staged(_lines(docs).select(_digest("line").alias("node"), place))
     removal = F.struct(
@@ -109,7 +109,7 @@ def _digest(line: str) -> Column:
     return F.substring(F.unhex(F.sha2(line, 256)), 1, 16)
 
 
-def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _candidates(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct ``line`` that shares a bucket, with its ``node``, its ``weight`` and its ``buckets``.
 
     Through the band shuffle a line travels as an 8-byte handle: a hash whose last bits give the order of its size, so
@@ -119,13 +119,10 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     handle = F.shiftleft(F.xxhash64("line"), _WEIGHT_BITS).bitwiseOR(F.coalesce(size_order, F.lit(0))).alias("handle")
     weight = F.expr(f"shiftleft(1L, CAST(handle & {2**_WEIGHT_BITS - 1} AS INT))")
     long_enough = F.length(F.substring("line", 1, matching.shingle_chars)) == matching.shingle_chars
-    by_handle = lines.where(long_enough).groupBy(handle).agg(F.collect_set("line").alias("lines"))
+    by_handle = _lines(docs).where(long_enough).groupBy(handle).agg(F.collect_set("line").alias("lines"))
     distinct = by_handle.select("handle", F.explode("lines").alias("line"))
 
-    shards = _SHARDS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
-    parcels = map_batches(distinct, "shard int, entries binary", _parcel_band_keys, matching, shards)
-    parcels = parcels.repartition("shard").sortWithinPartitions("shard")
-    members = map_batches(parcels, "key bigint, handle bigint", _shared_keys).hint("merge")
+    members = _bucket_members(distinct, _count_lines(docs), matching).hint("merge")
     # A bucket is named after its members, so lines that meet in many bands are compared once.
     bucket = F.struct(F.bit_xor(F.xxhash64("handle")).alias("bucket"), F.sum(weight).alias("bucket_weight"))
     weighed = with_group_values(members, "key", "handle", bucket.alias("bucket"))
@@ -135,6 +132,20 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return checkpointed(found.select(*columns), free_shuffles=True)
 
 
+def _count_lines(docs: DataFrame) -> int:
+    line_ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return docs.agg(F.sum(line_ends + 1)).first()[0] or 0
+
+
+def _bucket_members(lines: DataFrame, most_lines: int, matching: LineMatching) -> DataFrame:
+    """The ``key`` and ``handle`` of every band key that is shared. Each partition takes its keys in bounded shards."""
+    partitions = shuffle_partitions(lines.sparkSession)
+    shards = partitions * (most_lines * matching.bands // (partitions * _KEYS_PER_SHARD) + 1)
+    parcels = map_batches(lines, "shard int, entries binary", _parcel_band_keys, matching, shards)
+    dealt = parcels.repartitionById(partitions, F.col("shard") % partitions).sortWithinPartitions("shard")
+    return map_batches(dealt, "key bigint, handle bigint", _shared_keys)
+
+
 def _line_components(candidates: DataFrame, matching: LineMatching) -> DataFrame:
     members = candidates.select("node", "line", "weight", F.inline("buckets"))
     block = _block_among(_block_count("bucket_weight", matching.block_bytes))
