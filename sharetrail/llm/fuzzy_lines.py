@@ -186,8 +186,10 @@ def _tiles(limit: int) -> Column:
 
 
 def _verified_links(cells: DataFrame, matching: LineMatching) -> DataFrame:
-    dealt = cells.select("cell", "is_row", "is_column", "node", "line").repartition("cell").sortWithinPartitions("cell")
-    return map_batches(dealt, "node binary, other binary", _verify, matching)
+    dealt = cells.select("cell", "is_row", "is_column", "node", "line").repartition("cell")
+    # In this order every link points to the lesser node, so the links of a cell are spread by their other ends.
+    ordered = dealt.sortWithinPartitions("cell", "node")
+    return map_batches(ordered, "node binary, other binary", _verify, matching)
 
 
 def _parcel_band_keys(batches: Batches, matching: LineMatching, shards: int) -> Columns:
