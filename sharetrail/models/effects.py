@@ -76,7 +76,7 @@ def demand_regression(sums: DataFrame, rival_events: DataFrame, areas: DataFrame
     estimates += zip(fit.terms, fit.coefficients, fit.std_errors, strict=True)
     determined = fit.unique and fit.row_count > len(estimates)
     return small_frame(
-        features.sparkSession,
+        sums.sparkSession,
         [(*estimate, fit.row_count) for estimate in estimates if determined],
         "term string, coefficient double, std_error double, row_count bigint",
     )

@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Machines without a locale give Java 17 this default, and no result may depend on it.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -XX:TieredStopAtLevel=1",
+        "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

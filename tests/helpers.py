@@ -164,7 +164,7 @@ def stopping_at_version(version: int, *, published: bool) -> Iterator[None]:
     publish = Folder.publish_text
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> bool:
-        if int(name.removesuffix(".json")) != version:
+        if name != f"{version:08d}.json":
             return publish(folder, name, text)
         if published:
             publish(folder, name, text)
