@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sharetrail.operators.validation import require_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
-IDENTITY = "identity struct<doc_id: bigint, content: bigint>"
+_IDENTITY_TYPE = "struct<doc_id: bigint, content: bigint>"
+IDENTITY = f"identity {_IDENTITY_TYPE}"
 
 _WHITE_SPACE = re.compile(rb"\s")
 _WORD_LIST_BYTES = 2**20
@@ -43,7 +44,8 @@ def spread(docs: DataFrame) -> DataFrame:
 def identity(*others: str) -> Column:
     """A small join key that is never null, and that tells rows with the same id apart by their text and ``others``."""
     content = F.xxhash64(whole_text(), *(F.col(name).cast("string") for name in others))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content")).alias("identity")
+    # Keys that were read back from Parquet have nullable fields. Joining them to any other type costs a second shuffle.
+    return F.struct("doc_id", content).cast(_IDENTITY_TYPE).alias("identity")
 
 
 def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column, *others: str) -> DataFrame:

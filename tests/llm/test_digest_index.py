@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharetrail.llm.digest_index import DigestIndex, text_digest
-from tests.helpers import assert_rows, final_plan
-from tests.llm.samples import ODD_ROWS, documents, id_order
+from tests.helpers import assert_rows, configured, final_plan
+from tests.llm.samples import ODD_ROWS, SCATTERED, documents, id_order
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
 
@@ -63,3 +63,11 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, fold
     assert len(unknown.collect()) == 100
     plan = final_plan(unknown)
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_admitted_texts_are_shuffled_once(spark, odd_docs, folder):
+    with configured(spark, SCATTERED):
+        admitted = DigestIndex(spark, folder).admit(odd_docs)
+        admitted.collect()
+    by_identity = [line for line in final_plan(admitted).splitlines() if "Exchange" in line and "identity" in line]
+    assert len(by_identity) == 2, "one for the texts and one for the verdicts"
