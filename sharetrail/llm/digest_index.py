@@ -70,7 +70,8 @@ class DigestIndex:
         place = F.struct(identity(), F.monotonically_increasing_id().alias("row")).alias("place")
         rows = staged(texts(docs).select(text_digest(F.col("text")).alias("digest"), place))
         totals = F.max("place").alias("last"), F.count("*").alias("group_size")
-        groups = group_values(rows, "digest", "place", *totals)
+        # Unless the groups are written, Spark moves the anti-join ahead of them and sends all copies to one task.
+        groups = staged(group_values(rows, "digest", "place", *totals))
         self.unknown(groups).select("digest", "last.identity.doc_id").write.insertInto(self._table)
         resolved = attach_group_values(rows, self._merge(groups, "inner"), "digest", "place")
         doc_id = F.col("place.identity.doc_id")
