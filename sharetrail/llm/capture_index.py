@@ -76,6 +76,7 @@ def read_capture_index(spark: SparkSession, path: str) -> DataFrame:
     index = spark.read.parquet(escape_pattern(path))
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     starts = index.groupBy("range").count().select("range", earlier.alias("start"))
+    # There is one start per range, and so no more than a job has partitions.
     placed = index.join(F.broadcast(starts), "range").withColumn("position", F.col("start") + F.col("rank"))
     return placed.drop("range", "rank", "start")
 
