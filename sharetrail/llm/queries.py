@@ -41,11 +41,12 @@ def is_held_out() -> Column:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and list every piece with its place and the checksum of the ids that the sequence holds there."""
+    """Pack documents, and list every piece with its place, the ``ids`` that its sequence holds there and their CRC."""
     sequences = pack_documents(spread(docs), _vocabulary(tokenizer_dir, "word_bpe_49k.json"))
     ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids_crc32", F.crc32(ids))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy")
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
 
 
 def grammar_token_files(
@@ -72,7 +73,7 @@ def spliced_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def balanced_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into training sequences of nearly equal length, and list where every piece lies."""
-    return packed_pieces(read_corpus(spark, data_dir), tokenizer_dir)
+    return packed_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +120,20 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vocabulary(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        grammar_token_files,
+        fuzzy_line_dedup,
+        spliced_token_counts,
+        balanced_packing,
+        simhash_components,
+        exact_dedup,
+        compression_quality,
+        pareto_source_mix,
+        web_archive_index,
+        language_mixtures,
+    )
+}

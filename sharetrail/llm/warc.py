@@ -12,7 +12,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -88,6 +89,12 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     return map_batches(files, f"{RECORD_SCHEMA}, payload binary", _read_archives, folder, payloads)
 
 
+def fetch_records(captures: DataFrame, path: str) -> DataFrame:
+    """Like :func:`read_archives`, for just the records at the ``file``, ``offset`` and ``length`` of some captures."""
+    places = captures.select("file", "offset", "length").sortWithinPartitions("file", "offset")
+    return map_batches(places, f"{RECORD_SCHEMA}, payload binary", _fetch, Folder(captures.sparkSession, path).path)
+
+
 def _write_archive(batches: Batches, folder: str, level: int) -> Columns:
     if (first := next(batches, None)) is None:
         return
@@ -145,16 +152,28 @@ def _address(url: str) -> str:
 
 def _read_archives(batches: Batches, folder: str, payloads: bool) -> Columns:
     for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-        rows, held = [], 0
         with file_sets.open_stream(folder, name) as stream:
-            for offset, length, record in _members(stream):
-                *values, payload = _parse(record)
-                rows.append((*values, name, offset, length, payload if payloads else None))
-                if (held := held + len(record)) >= _BATCH_BYTES:
-                    yield list(zip(*rows, strict=True))
-                    rows, held = [], 0
-        if rows:
+            yield from _parsed_batches(name, _members(stream), payloads)
+
+
+def _fetch(batches: Batches, folder: str) -> Columns:
+    for name, places in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("file")):
+        with file_sets.open_file(folder, name) as source:
+            spans = map(itemgetter("offset", "length"), places)
+            members = ((at, length, zlib.decompress(source.read_at(length, at), _GZIP)) for at, length in spans)
+            yield from _parsed_batches(name, members, payloads=True)
+
+
+def _parsed_batches(name: str, members: Iterator[tuple[int, int, bytes]], payloads: bool) -> Columns:
+    rows, held = [], 0
+    for offset, length, record in members:
+        *values, payload = _parse(record)
+        rows.append((*values, name, offset, length, payload if payloads else None))
+        if (held := held + len(record)) >= _BATCH_BYTES:
             yield list(zip(*rows, strict=True))
+            rows, held = [], 0
+    if rows:
+        yield list(zip(*rows, strict=True))
 
 
 def _members(stream: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:

@@ -11,7 +11,7 @@ from sharetrail.llm.digest_index import DigestIndex, text_digest
 from tests.helpers import assert_rows, configured, final_plan
 from tests.llm.samples import ODD_ROWS, SCATTERED, documents, id_order
 
-VERDICT = "doc_id", "keep_id", "group_size", "kept"
+DECISION = "doc_id", "keep_id", "group_size", "kept"
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def test_odd_rows(spark, odd_docs, folder):
     groups = {digest: [doc_id for doc_id, other in digests if other == digest] for _, digest in digests}
     keepers = {digest: max(ids, key=id_order) for digest, ids in groups.items()}
     wanted = [(own, keepers[digest], len(groups[digest]), own == keepers[digest], digest) for own, digest in digests]
-    assert_rows(DigestIndex(spark, folder).add(odd_docs).select(*VERDICT, "digest"), wanted)
+    assert_rows(DigestIndex(spark, folder).add(odd_docs).select(*DECISION, "digest"), wanted)
 
 
 def test_no_documents(spark, no_docs, folder):
@@ -45,7 +45,7 @@ def test_later_batches_meet_the_earlier_ones_in_any_session_and_may_be_replayed(
     index = DigestIndex(session, folder)
     for _ in range(2):
         verdicts = index.add(documents(session, [(7, "Old"), (8, "new"), (9, "new")]))
-        assert_rows(verdicts.select(*VERDICT), [(7, 2, 1, False), (8, 9, 2, False), (9, 9, 2, True)])
+        assert_rows(verdicts.select(*DECISION), [(7, 2, 1, False), (8, 9, 2, False), (9, 9, 2, True)])
         assert_rows(index.entries().select("keep_id"), [(2,), (3,), (9,)])
     assert_rows(index.copy_to(f"{folder} copy", buckets=1).entries(), index.entries())
     assert len(list(Path(f"{folder} copy").rglob("part-*.parquet"))) == 1

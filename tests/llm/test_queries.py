@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sharetrail.llm import definitions, queries
+from sharetrail.llm.__main__ import main
 from tests.helpers import assert_matches, assert_rows
 from tests.llm import brute_force
 
@@ -95,3 +96,11 @@ def test_held_out_languages(spark, medium_data, corpus):
     tested = queries.language_mixtures(spark, medium_data).where("held_out").collect()
     assert {row.doc_id for row in tested} == {key for key in labels if zlib.crc32(str(key).encode()) % 3 == 1}
     assert sum(row.lang_pred == labels[row.doc_id] for row in tested) >= 0.97 * len(tested)
+
+
+def test_the_command_line_keeps_a_jobs_result_and_its_files(spark, small_data, tmp_path):
+    main(["web_archive_index", small_data, str(tmp_path)])
+    assert len(pq.read_table(tmp_path / "result")) == len(pq.read_table(f"{small_data}/pages.parquet"))
+    assert list(tmp_path.glob("files/archives/*.warc.gz"))
+    with pytest.raises(SystemExit, match="2"):
+        main(["web_archive_index", small_data, str(tmp_path), "--index-dir", "nowhere"])

@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sharetrail.llm.capture_index import capture_history, merge_runs, read_capture_index, url_key, write_capture_index
-from sharetrail.llm.warc import read_archives, write_archives
+from sharetrail.llm.warc import fetch_records, read_archives, write_archives
 from sharetrail.runtime import small_frame
 from tests.helpers import assert_rows, configured
 from tests.llm.samples import SCATTERED, prose
@@ -50,6 +50,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     write_capture_index(records, f"{tmp_path}/index")
     index = read_capture_index(spark, f"{tmp_path}/index").orderBy("position")
     assert [row.page_id for row in index.collect()] == [2, 3, -4, 1, 5, 5, None, 6]
+    assert_rows(fetch_records(index.where("page_id < 6"), str(tmp_path)), records.where("page_id < 6"))
 
 
 def test_any_gzip_reader_finds_a_whole_record_at_its_offset(spark, tmp_path):
