@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 
 Each stage takes a session, the documents that the stage before it kept and the data folder. Its result is written as
 Parquet to shared scratch space and read again, so a lost executor never costs more than the stage that is running. All
 stages but the last return rows of their input with all its columns, whatever those are called.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetrail.llm.digest_index import DigestIndex
@@ -13,7 +15,7 @@ from sharetrail.llm.language_id import keep_identified, train_language_model
 from sharetrail.llm.mixing import mix_documents
 from sharetrail.llm.queries import is_held_out, packed_pieces, read_corpus
 from sharetrail.llm.simhash import Ring, drop_near_duplicates
-from sharetrail.runtime import scratch_folder, staged
+from sharetrail.runtime import application_session, scratch_folder, staged
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of at most 4096 tokens, and return one row per piece.
+    """Pack every row into sequences of at most 4096 tokens, and return one row per piece with its token ids.
 
     A null or empty text is just the end id, and a long one is cut. ``copy`` tells the pieces of rows with the same id
     apart, be it null. No rows give none.
@@ -76,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(application_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
