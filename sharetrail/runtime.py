@@ -12,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -59,10 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sharetrail-"))
+        context.setCheckpointDir(configured or _local_scratch().name)
     return configured or context.getCheckpointDir()
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="sharetrail-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
     return Folder(spark, checkpoint_root(spark)).make_temporary(f"sharetrail-{purpose}-{uuid.uuid4().hex}").path

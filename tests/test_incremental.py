@@ -1,12 +1,14 @@
 """Stored tables end up equal to a full rebuild, however their updates are cut up, repeated or interrupted."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from sharetrail.functions.dates import month_index
+from sharetrail.incremental import history as history_module
 from sharetrail.incremental.corrections import MonthlyUnits
-from sharetrail.incremental.history import SalesHistory
+from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
 from sharetrail.operators.features import ACCOUNT_FEATURES, histories
 from sharetrail.operators.monthly import combine_sums
@@ -23,6 +25,7 @@ from tests.helpers import (
     delivery,
     event,
     expected,
+    final_plan,
     month,
     record,
     sale,
@@ -104,6 +107,15 @@ def test_parts_and_replaced_versions_do_not_pile_up(spark, data, store_dir, monk
     assert_rows(history.sales().select("unit_sales"), [(7,)])
 
 
+def test_file_contents_take_part_in_one_join(spark, data, store_dir):
+    inputs = Inputs(spark, data)
+    history = SalesHistory(Store(spark, store_dir), inputs.dictionary)
+    history.ingest(as_first_load(inputs.table("sales_files")))
+    with patch.object(history_module, "parse", wraps=history_module.parse) as parse:
+        history.ingest(inputs.table("sales_refreshes"), close_past_months=True)
+    assert final_plan(parse.call_args.args[0]).count("Join") == 1
+
+
 def test_files_close_with_their_first_delivery_after_the_month_however_runs_are_cut(spark, data_folder, store_dir):
     same, fuller = FIRST_LOAD[1][1], sales_file(record("A", "q", 2, 2), record(None, "p", 2, None))
     deliveries = [
