@@ -2,8 +2,8 @@
 
 A source's target gives each of its documents an expected number of copies. The whole copies are certain. The fraction
 that is left is the document's probability of one more. Documents are ranked by random odds over those inclusion odds,
-and the sample is the start of that ranking. Its size is fixed in words, by what the certain copies leave of the target,
-so a source misses its target by at most half a document, where independent draws would scatter.
+and the sample is the start of that ranking. Its size is fixed before the draw, at what these probabilities add up to.
+By default it is counted in words, so a source misses its target by at most half a document.
 
 Texts are read once and never shuffled. The ranking is cut into even slices, so no task sorts a whole source.
 """
@@ -33,6 +33,7 @@ class Mix:
             excess is shared among the others by weight.
         length_preference: Within a source, expected copies are in proportion to this power of the number of binary
             digits in a document's size. The default mildly favours full documents over scraps; 0 treats all alike.
+        fix_words: Whether a sample's size is fixed in words, or else in documents, which lets its words scatter.
         seed: Another seed draws another sample.
     """
 
@@ -40,6 +41,7 @@ class Mix:
     budget: float = 1.5
     max_copies: int = 2
     length_preference: float = 1.0
+    fix_words: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -64,7 +66,9 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sized = staged(texts(docs, "source").select(place, "source", size))
     # Keys are wrapped in structs, which are equal also where their fields are null.
     classed = sized.withColumn("class", F.struct("source", F.length(F.bin("size")).alias("digits")))
-    classes = group_values(classed, "class", "place", F.sum("size").alias("class_size"))
+    units = F.col("size") if mix.fix_words else F.least("size", F.lit(1))
+    totals = F.sum("size").alias("class_size"), F.sum(units).alias("class_units")
+    classes = group_values(classed, "class", "place", *totals)
     rows = attach_group_values(classed, staged(_expected_copies(classes, mix)), "class", "place")
 
     certain = F.floor("expected_copies")
@@ -72,8 +76,8 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "place.identity.doc_id"), 12) + 0.5) / 2**52
     ranked = rows.withColumn("rank", F.try_divide(uniform / (1 - uniform), chance / (1 - chance)))
     order = [F.col("rank").asc_nulls_last(), F.col("place")]
-    summed = running_totals(ranked, ["origin"], order, {"size": F.col("size")})
-    drawn = (chance > 0) & (F.col("running_size") - F.col("size") / 2 <= F.col("open_words"))
+    summed = running_totals(ranked, ["origin"], order, {"units": units})
+    drawn = (chance > 0) & (F.col("running_units") - units / 2 <= F.col("sample_size"))
     copies = F.when(F.col("size") > 0, certain + drawn.cast("int")).otherwise(0).alias("copies")
     return summed.select(
         "place.identity.doc_id", "source", "size", "source_size", "target", "expected_copies", copies, "place.identity"
@@ -86,7 +90,7 @@ def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def _expected_copies(classes: DataFrame, mix: Mix) -> DataFrame:
-    """Extend the size classes, of which a source has at most 64, by targets, copies and the words left to chance."""
+    """Extend the size classes, of which a source has at most 64, by its target and sample size and by their copies."""
     classes = staged(classes.withColumn("origin", F.struct("class.source")))
     sources = classes.groupBy("origin").agg(F.sum("class_size").alias("source_size"))
     sources = sources.withColumn("weight", _source_weight(mix.weights))
@@ -99,8 +103,9 @@ def _expected_copies(classes: DataFrame, mix: Mix) -> DataFrame:
     filled = classes.join(targets, "origin")
     filled = _with_level(filled, ["origin"], F.col("target"), preference * words, mix.max_copies * words)
     filled = filled.withColumn("expected_copies", F.least(F.lit(float(mix.max_copies)), F.col("level") * preference))
-    certain_words = F.sum(F.floor("expected_copies") * words).over(Window.partitionBy("origin"))
-    return filled.withColumn("open_words", F.col("target") - certain_words).drop("level", "class_size")
+    left_to_chance = F.sum(F.col("expected_copies") % 1 * F.col("class_units")).over(Window.partitionBy("origin"))
+    # Rounding keeps the order of addition from deciding about a document that lies exactly on the edge.
+    return filled.withColumn("sample_size", F.round(left_to_chance, 3)).drop("level", "class_size", "class_units")
 
 
 def _source_weight(weights: Sequence[float] | Mapping[str | None, float]) -> Column:

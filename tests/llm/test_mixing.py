@@ -57,6 +57,11 @@ def test_documents_of_one_source_are_drawn_with_their_unequal_probabilities(unev
         assert drawn / levels[level] == pytest.approx(level, abs=0.05)
 
 
+def test_a_sample_can_have_a_fixed_number_of_documents(spark):
+    sources = plan_mix(documents(spark, UNEVEN), Mix(fix_words=False)).groupBy("source")
+    assert all(taken == round(expected) for _, taken, expected in sources.sum("copies", "expected_copies").collect())
+
+
 def test_the_draw_follows_the_seed_and_not_the_partitioning(spark, uneven_plan):
     with configured(spark, SCATTERED):
         assert_rows(plan_mix(documents(spark, UNEVEN[::-1])), uneven_plan)
