@@ -1,2 +1,2 @@
 -- uses: typed_file_records
-SELECT * EXCLUDE (channel) FROM typed_file_records
+SELECT * EXCLUDE (channel, day_text) FROM typed_file_records

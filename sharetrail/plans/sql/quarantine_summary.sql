@@ -1,4 +1,4 @@
--- uses: refused_sales, named_depot_records, sales_file_audit, all_contact_records
+-- uses: refused_sales, typed_file_records, first_entries, sales_file_audit, all_contact_records
 WITH refused_contacts AS (
     SELECT if(file_path IS NULL, 'crm_events', 'crm_files') AS input_table, file_path,
            CASE WHEN coalesce(date, '') = '' THEN 'date_missing'
@@ -22,10 +22,12 @@ refused AS (
     UNION ALL
     SELECT 'sales_files', file_path, status, file_path FROM sales_file_audit WHERE status LIKE 'bad%'
     UNION ALL
-    SELECT 'sales_files', file_path, if(product_name IS NULL, 'unknown_name', 'undated'),
-           if(product_name IS NULL, raw_name, NULL)
-    FROM named_depot_records
-    WHERE product_name IS NULL OR date IS NULL
+    SELECT 'sales_files', file_path, if(canonical IS NULL, 'unknown_name', 'undated'),
+           if(canonical IS NULL, product_name, day_text)
+    FROM typed_file_records
+    LEFT JOIN first_entries
+        ON spelling = regexp_replace(product_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+    WHERE canonical IS NULL OR date IS NULL
 )
 SELECT input_table, reason, count(*) AS row_count, count(DISTINCT file_path) AS file_count, min(value) AS example
 FROM refused

@@ -9,7 +9,8 @@ SELECT file_path,
        CASE WHEN strftime(TRY_CAST(time_text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = time_text
                  AND time_text NOT LIKE '0000%'
             THEN TRY_CAST(time_text AS TIMESTAMP) END AS created_at,
-       CASE WHEN json_type(r, '$.channel') = 'VARCHAR' THEN r ->> '$.channel' END AS channel
+       CASE WHEN json_type(r, '$.channel') = 'VARCHAR' THEN r ->> '$.channel' END AS channel,
+       day_text
 FROM (
     SELECT *, r ->> '$.date' AS day_text, r ->> '$.created_at' AS time_text
     FROM (SELECT file_path, unnest(records) AS r FROM well_formed_files)

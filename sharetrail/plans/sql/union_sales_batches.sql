@@ -1,2 +1,2 @@
 -- uses: typed_file_records
-SELECT * FROM typed_file_records UNION ALL BY NAME SELECT * FROM sale_records
+SELECT * EXCLUDE (day_text) FROM typed_file_records UNION ALL BY NAME SELECT * FROM sale_records

@@ -1,6 +1,6 @@
 """The dictionary, and the edit-distance joins against comparing all pairs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
@@ -11,8 +11,9 @@ from sharetrail.functions.text import WHITE_SPACE
 from sharetrail.operators.components import connected_components
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.plans.inputs import Inputs
+from sharetrail.plans.refreshes import alias_backfill
 from sharetrail.runtime import small_frame
-from tests.helpers import assert_matches, assert_rows, expected
+from tests.helpers import assert_matches, assert_rows, expected, run_sql
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -93,3 +94,23 @@ def test_components_follow_long_chains_and_hubs(spark):
     frame = small_frame(spark, [(max(edge), min(edge)) for edge in edges], "high int, low int")
     wanted = [(node, min(group)) for node, group in groups_of(nodes, edges).items() if node != min(group)]
     assert_rows(connected_components(frame), wanted)
+
+
+@pytest.mark.parametrize("folder", ["small_data", "awkward_data", "empty_data"])
+def test_the_backfill_report_agrees_with_resolving_every_record_twice(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    entries = run_sql(data, "SELECT spelling, canonical FROM product_aliases ORDER BY entry_id").fetchall()
+    old, new, figures = dict(reversed(entries)), dict(entries), defaultdict(Counter)
+    records = expected(data, "depot_records").filter("date IS NOT NULL AND product_name IS NOT NULL")
+    for typed, day, units in records.select("product_name, date, coalesce(unit_sales, 0)").fetchall():
+        name, start = typed.strip(), day.replace(day=1)
+        if name and name not in new:
+            distances = [edit_distance(name.lower(), spelling.lower()) for spelling, _ in entries]
+            new[name] = entries[distances.index(min(distances))][1] if min(distances) <= 2 else None
+        before, after = old.get(name), new.get(name)
+        figures[before, start].update(old=units, lost=before != after)
+        figures[after, start].update(new=units, found=not before, found_units=0 if before else units)
+        figures[after, start].update(gained=before not in (None, after))
+    columns = "old", "new", "found", "found_units", "gained", "lost"
+    wanted = [(*key, *(int(counts[column]) for column in columns)) for key, counts in figures.items() if key[0]]
+    assert_rows(alias_backfill(spark, data), wanted)
