@@ -25,6 +25,7 @@ from sharetrail.llm.documents import texts
 from sharetrail.llm.encoding import ID_TYPE, TEXT_BATCH_BYTES, encoder_for, share_vocabulary
 from sharetrail.llm.tasks import each_group, sliced
 from sharetrail.operators.batches import Batches, Columns, map_batches
+from sharetrail.runtime import shuffle_partitions
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _LOAD = itemgetter(0)
@@ -74,7 +75,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, packing: Packing = Pac
 
     schema = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
     pieces = map_batches(docs, schema, _cut_pieces, vocabulary, packing, narrow_type)
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))).repartition("pool")
+    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
+    # Pools are equally large, so dealing them in turn is even, where hashing would give some tasks several times more.
+    dealt = pieces.withColumn("pool", pool).repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
     order = "doc_id", "start", "doc_tokens", "ids"
     copy = F.row_number().over(Window.partitionBy("pool", "doc_id", "start").orderBy("doc_tokens", "ids")) - 1
     # Many rows under one id would all hash to one pool. What is far beyond a pool's size forms further pools.

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from sharetrail.llm.packing import Packing, balance, fit_windows, pack_documents
 from sharetrail.llm.queries import packed_pieces
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows, configured, final_plan
 from tests.llm.brute_force import assert_packed, token_ids
 from tests.llm.samples import ODD_ROWS, SCATTERED, documents, prose
 
@@ -76,4 +76,6 @@ def test_sequences_of_many_pools_hold_their_pieces_and_agree_between_runs(spark,
     assert sum(sequence.n_tokens for sequence in sequences) == sum(len(ids[doc_id]) for doc_id, _ in rows)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     with configured(spark, SCATTERED):
-        assert_rows(pack_documents(documents(spark, rows[::-1]), path, packing), sequences)
+        again = pack_documents(documents(spark, rows[::-1]), path, packing)
+        assert_rows(again, sequences)
+    assert final_plan(again).count("Exchange") == 1
