@@ -5,20 +5,21 @@ that is left is the document's probability of one more. Documents are ranked by
 and the sample is the start of that ranking. Its size is fixed before the draw, at what these probabilities add up to.
 By default it is counted in words, so a source misses its target by at most half a document.
 
-Texts are read once and never shuffled. The ranking is cut into even slices, so no task sorts a whole source.
+Texts are read once and never shuffled. The ranking is cut into even slices, so no task sorts a whole source, and
+the same holds for the list of sources, which may be as long as a list of web domains.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharetrail.functions.numbers import zero_if_null
 from sharetrail.llm.documents import WORD, identity, take_copies, texts
 from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.skew import attach_group_values, group_values
-from sharetrail.runtime import staged
+from sharetrail.runtime import small_frame, staged
 
 
 @dataclass(frozen=True)
@@ -93,41 +94,42 @@ def _expected_copies(classes: DataFrame, mix: Mix) -> DataFrame:
     """Extend the size classes, of which a source has at most 64, by its target and sample size and by their copies."""
     classes = staged(classes.withColumn("origin", F.struct("class.source")))
     sources = classes.groupBy("origin").agg(F.sum("class_size").alias("source_size"))
-    sources = sources.withColumn("weight", _source_weight(mix.weights))
-    budget = mix.budget * F.sum("source_size").over(Window.partitionBy())
-    limit = (mix.max_copies * F.col("source_size")).cast("double")
-    sources = _with_level(sources, [], budget, F.col("weight"), limit)
-    targets = sources.select("origin", "source_size", F.least(limit, F.col("level") * F.col("weight")).alias("target"))
-
     preference, words = F.pow("class.digits", mix.length_preference), F.col("class_size")
-    filled = classes.join(targets, "origin")
-    filled = _with_level(filled, ["origin"], F.col("target"), preference * words, mix.max_copies * words)
-    filled = filled.withColumn("expected_copies", F.least(F.lit(float(mix.max_copies)), F.col("level") * preference))
-    left_to_chance = F.sum(F.col("expected_copies") % 1 * F.col("class_units")).over(Window.partitionBy("origin"))
+    # The level is found as in _targets. The most preferred classes are the first to reach the most copies.
+    source = Window.partitionBy("origin")
+    words_before = F.sum(words).over(source.orderBy(preference.desc(), F.desc("class.digits"))) - words
+    weight_left = F.sum(preference * words).over(source.orderBy(preference, "class.digits"))
+    level = F.try_divide(F.col("target") - mix.max_copies * words_before, weight_left)
+    supposed = classes.join(_targets(sources, mix), "origin").withColumn("level", zero_if_null(level))
+    copies = F.least(F.max("level").over(source) * preference, F.lit(mix.max_copies))
+    filled = supposed.withColumn("expected_copies", copies)
+    left_to_chance = F.sum(F.col("expected_copies") % 1 * F.col("class_units")).over(source)
     # Rounding keeps the order of addition from deciding about a document that lies exactly on the edge.
     return filled.withColumn("sample_size", F.round(left_to_chance, 3)).drop("level", "class_size", "class_units")
 
 
-def _source_weight(weights: Sequence[float] | Mapping[str | None, float]) -> Column:
-    source = F.col("origin.source")
-    if isinstance(weights, Mapping):
-        named = ((F.lit(name), F.lit(float(weight))) for name, weight in weights.items() if name is not None)
-        listed = F.try_element_at(F.create_map(*chain.from_iterable(named)).cast("map<string, double>"), source)
-        return F.when(source.isNull(), float(weights.get(None, 0))).otherwise(F.coalesce(listed, F.lit(0.0)))
-    turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
+    """Each source's ``target``: its weight times the level at which the budget is used up, but at most its limit.
 
+    Sources reach their limit in the order of limit over weight. Supposing that those before some source have reached
+    it gives a level that is never too high and is right for one source, so the greatest of these is the answer.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    order = [F.try_divide(size, weight).asc_nulls_last(), F.col("origin")]
+    weighted = _weighted(sources.withColumn("all", F.lit(0)), mix.weights)
+    summed = running_totals(weighted, ["all"], order, {"size": size, "weight": weight})
+    budget_left = mix.budget * F.col("total_size") - mix.max_copies * (F.col("running_size") - size)
+    weight_left = F.col("total_weight") - F.col("running_weight") + weight
+    level = summed.agg(F.max(F.when(weight > 0, budget_left / weight_left))).scalar()
+    return summed.select("origin", size, F.least(zero_if_null(level) * weight, mix.max_copies * size).alias("target"))
 
-def _with_level(rows: DataFrame, group: list[str], budget: Column, weight: Column, limit: Column) -> DataFrame:
-    """Add the ``level`` at which a group's shares, each ``level * weight`` but at most ``limit``, use up its budget.
 
-    Rows reach their limit in the order of limit over weight. Supposing that those before some row have reached it
-    gives a level that is never too high and is right for one row, so the greatest of these is the answer.
-    """
-    ordered = Window.partitionBy(*group).orderBy(F.try_divide(limit, weight).asc_nulls_last(), weight)
-    used = F.coalesce(F.sum(limit).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    backwards = Window.partitionBy(*group).orderBy(F.desc("turn"))
-    numbered = rows.withColumns({"turn": F.row_number().over(ordered), "left_over": budget - used})
-    supposed = numbered.withColumn("level", F.try_divide("left_over", F.sum(weight).over(backwards)))
-    level = F.coalesce(F.max("level").over(Window.partitionBy(*group)), F.lit(0.0))
-    return supposed.withColumn("level", level).drop("turn", "left_over")
+def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None, float]) -> DataFrame:
+    source = F.col("origin.source")
+    if isinstance(weights, Mapping):
+        named = [((name,), float(weight)) for name, weight in weights.items()]
+        listed = small_frame(sources.sparkSession, named, "origin struct<source: string>, weight double")
+        return sources.join(listed, "origin", "left").fillna({"weight": 0.0})
+    numbered = running_totals(sources, ["all"], [source.asc_nulls_last()], {"turn": F.lit(1)})
+    turn = ((F.col("running_turn") - 1) % len(weights)).cast("int")
+    return numbered.select(*sources.columns, F.lit(list(map(float, weights)))[turn].alias("weight"))

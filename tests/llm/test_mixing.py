@@ -14,7 +14,7 @@ UNEVEN = [(number, "w " * (1 + number * number % 211), None, SOURCES[number % le
 
 
 def assert_on_target(plan: list, rows: list[tuple]) -> None:
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets = source_targets(sizes)
@@ -23,8 +23,9 @@ def assert_on_target(plan: list, rows: list[tuple]) -> None:
     for row in plan:
         assert 0 <= row.copies <= 2 and (not row.size or abs(row.copies - row.expected_copies) < 1)
         taken[row.source] += row.copies * row.size
+        largest[row.source] = max(largest[row.source], row.size)
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(row.size for row in plan if row.source == source) / 2
+        assert abs(taken[source] - target) <= largest[source] / 2
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,12 @@ def test_the_excess_of_small_sources_is_shared_and_every_target_is_met(uneven_pl
     assert_on_target(uneven_plan, UNEVEN)
 
 
+def test_thousands_of_sources_get_their_targets_in_many_tasks(spark):
+    rows = [(number, text, None, f"site{number % 2500}") for number, text, *_ in UNEVEN]
+    with configured(spark, SCATTERED):
+        assert_on_target(plan_mix(documents(spark, rows)).collect(), rows)
+
+
 def test_documents_of_one_source_are_drawn_with_their_unequal_probabilities(uneven_plan):
     levels = Counter(row.expected_copies for row in uneven_plan if row.source == "hot")
     common = [level for level, count in levels.items() if count > 300]
