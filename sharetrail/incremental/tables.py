@@ -121,36 +121,36 @@ class MaintainedAccountTable(MaintainedTable):
 
     def rows_in_reach(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         """The rows that adding to the stored sums might change, each with its old and its new values."""
-        names, months = measures_of(stored), self._restated_months(stored, added)
-        touched = added.select("acct_id").distinct()
-        if months:
-            needed = self._with_context(stored, touched, months)
+        as_old = {f"old_{name}": F.col(name) for name in measures_of(stored)}
+        market = stack([stored.withColumns(as_old), added])
+        months, calendar = self._restated_months(market) if "unit_sales" in added.columns else ([], range(0))
+        if not months:
+            needed = stored.join(added.select("acct_id").distinct(), "acct_id", "left_semi")
         else:
-            needed = stored.join(touched, "acct_id", "left_semi")
-        as_old = {f"old_{name}": F.col(name) for name in names}
+            # Picking sums out only pays while it leaves most of them behind.
+            needed = self._with_context(stored, added, months) if 2 * len(months) < len(calendar) else stored
         sums = combine_sums(stack([needed.withColumns(as_old), added.withColumn("added", F.lit(1))]))
-        packed = histories(sums, market_sums=stack([stored.withColumns(as_old), added]))
-        return self._side_by_side(packed, F.when(F.isnull("added_first"), constant(months, "array<int>")))
-
-    def _restated_months(self, stored: DataFrame, added: DataFrame) -> list[int]:
-        """The months that change for accounts without new records. Only one row per month is fetched for this."""
-        if "unit_sales" not in added.columns or not (changes := _month_totals(added)):
-            return []
-        first, last = stored.where("unit_sales IS NOT NULL").agg(F.min("month"), F.max("month")).first()
-        if first is None:
-            return []
-        months = {month for month, units in changes.items() if units} | set(range(last + 1, max(changes) + 1))
-        if min(changes) < first:
+        only = F.when(F.isnull("added_first"), constant(months, "array<int>"))
+        return self._side_by_side(histories(sums, market_sums=market), only)
+
+    def _restated_months(self, market: DataFrame) -> tuple[list[int], range]:
+        """The months that change for accounts without new records, and all months. One row per month is fetched."""
+        totals = market.where("unit_sales IS NOT NULL").groupBy("month").sum("old_unit_sales", "unit_sales").collect()
+        if not (earlier := [month for month, old, _ in totals if old is not None]):
+            return [], range(0)
+        before, calendar = range(min(earlier), max(earlier) + 1), range(min(totals)[0], max(totals)[0] + 1)
+        months = {month for month, old, new in totals if (old or 0) != new} | set(calendar).difference(before)
+        if calendar.start < before.start:
             # An earlier start also fills the trailing windows that had reached before the calendar.
-            months |= set(range(min(changes), first + self._settings.sales_window - 1))
-        return sorted(months)
+            months.update(before[: self._settings.sales_window - 1])
+        return sorted(months), calendar
 
-    def _with_context(self, stored: DataFrame, touched: DataFrame, months: list[int]) -> DataFrame:
+    def _with_context(self, stored: DataFrame, added: DataFrame, months: list[int]) -> DataFrame:
         """All sums of the touched accounts; of the others, those that the months look back on, and where series end."""
         settings, names = self._settings, measures_of(stored)
         reach = max(settings.sales_window, settings.events_window, len(settings.event_weights))
         seen = ", ".join(map(str, {month - back for month in months for back in range(reach)}))
-        flagged = stored.join(touched.withColumn("touched", F.lit(True)), "acct_id", "left")
+        flagged = stored.join(added.select("acct_id", F.lit(True).alias("touched")).distinct(), "acct_id", "left")
         near = flagged.where(f"touched OR month IN ({seen})").drop("touched")
 
         def marker(end: Callable[[Column], Column], series: str) -> Column:
@@ -221,9 +221,5 @@ class MaintainedFollowups(MaintainedTable):
         return changed.select(*new.columns, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"))
 
 
-def _month_totals(sums: DataFrame) -> dict[int, int]:
-    return dict(sums.where("unit_sales IS NOT NULL").groupBy("month").sum("unit_sales").collect())
-
-
 def _same_as_old(names: Iterable[str]) -> Column:
     return reduce(and_, (F.equal_null(name, f"old_{name}") for name in names))

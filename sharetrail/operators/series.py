@@ -68,7 +68,7 @@ def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout, only: Column
     """
     months = whole_range(layout.first, layout.last)
     if only is not None:
-        months = F.coalesce(F.filter(only, lambda month: month.between(layout.first, layout.last)), months)
+        months = F.coalesce(F.array_intersect(months, only), months)
     months = F.when(F.col(keys[0]).isNotNull(), months)
     return packed.withColumn("month", F.explode(months)).select(
         *keys, month_date("month").alias("date"), *(value.alias(name) for name, value in layout.measures.items())

@@ -10,7 +10,7 @@ from sharetrail.incremental import history as history_module
 from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
-from sharetrail.operators.features import ACCOUNT_FEATURES, histories
+from sharetrail.operators.features import ACCOUNT_FEATURES, MARKET_SHARE, histories
 from sharetrail.operators.monthly import combine_sums
 from sharetrail.plans import refreshes
 from sharetrail.plans.inputs import Inputs
@@ -273,3 +273,19 @@ def test_a_store_refuses_other_settings_than_it_was_built_with(spark, data_folde
     refreshes.account_features_upsert(spark, data, store_dir=store_dir)
     with pytest.raises(ValueError, match="was built with"):
         refreshes.account_features_upsert(spark, data, store_dir=store_dir, settings=FeatureSettings(sales_window=2))
+
+
+@pytest.mark.parametrize("table", [MARKET_SHARE, ACCOUNT_FEATURES], ids=lambda table: table.name)
+def test_small_updates_anywhere_in_the_calendar_keep_a_table_equal_to_its_rebuild(spark, awkward_data, table):
+    settings = FeatureSettings(sales_window=4, events_window=2)
+    inputs, maintained = Inputs(spark, awkward_data), MaintainedAccountTable(Store(spark), table, settings)
+    all_sums = inputs.sums()
+    maintained.merge(all_sums, "feed")
+    start = (2021 - 1970) * 12
+    inside = [("A", start + 9, 5, None), ("C", start, None, 1)]
+    outside = [(None, start - 2, 1, None), ("new", start + 27, 2, 1)]
+    for number, rows in enumerate([inside, outside], start=1):
+        added = small_frame(spark, rows, "acct_id string, month int, unit_sales bigint, sum_events bigint")
+        maintained.merge(added, "feed", number)
+        all_sums = all_sums.unionByName(added)
+    assert_rows(maintained.rows(), table.build(histories(combine_sums(all_sums)), settings))
