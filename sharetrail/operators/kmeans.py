@@ -8,7 +8,6 @@ import warnings
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from sharetrail.errors import ConvergenceWarning
 from sharetrail.functions.numbers import add_up, constant
 
 RESTARTS = 64
-# A restart has converged when no centre moves by more than this many standard deviations.
-TOLERANCE = 0.02
+# A restart has converged when an iteration lowers its scatter by no more than this fraction.
+TOLERANCE = 0.001
 DECIMALS = 6
 
 Centres = list[list[float]]
@@ -36,8 +35,13 @@ def fit_centres(
     for _ in range(max_iterations):
         if not moving:
             break
-        results |= _lloyd_step(points, columns, nearest, moving)
-        moving = {number: results[number][1] for number, old in moving.items() if _has_moved(old, results[number][1])}
+        latest = _lloyd_step(points, columns, nearest, moving)
+        moving = {
+            number: centres
+            for number, (scatter, centres) in latest.items()
+            if number not in results or results[number][0] - scatter > TOLERANCE * scatter
+        }
+        results |= latest
     if moving:
         message = f"{len(moving)} of {RESTARTS} k-means restarts did not converge in {max_iterations} iterations"
         warnings.warn(message, ConvergenceWarning, stacklevel=2)
@@ -49,32 +53,33 @@ def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
     return _nearest(columns, constant(centres, "array<array<double>>"), len(centres))["centre"]
 
 
-def _nearest(columns: Sequence[str], centres: Column, k: int) -> Column:
+def _nearest(columns: Sequence[str], centres: Column, k: int) -> dict[str, Column]:
     """The squared ``distance`` to the nearest of up to ``k`` centres, and that ``centre``'s number."""
 
-    def candidate(number: int) -> Column:
+    def distance(number: int) -> Column:
         gaps = [F.col(column) - F.get(centres, number)[axis] for axis, column in enumerate(columns)]
-        distance = F.coalesce(add_up(gap * gap for gap in gaps), F.lit(float("inf")))
-        return F.struct(distance.alias("distance"), F.lit(number).alias("centre"))
+        return add_up(gap * gap for gap in gaps)
 
-    return F.array_min(F.array(*map(candidate, range(k))))
+    distances = F.array(*map(distance, range(k)))
+    centre = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return {"distance": F.array_min(distances), "centre": centre}
 
 
-def _assigned(points: DataFrame, nearest: Column, restarts: Mapping[int, Centres]) -> DataFrame:
+def _assigned(points: DataFrame, nearest: dict[str, Column], restarts: Mapping[int, Centres]) -> DataFrame:
     """Every point once for each ``restart``, with its ``nearest`` centre there."""
     entries = [{"restart": number, "centres": centres} for number, centres in restarts.items()]
     each = F.inline(constant(entries, "array<struct<restart: int, centres: array<array<double>>>>"))
-    return points.select("*", each).withColumn("nearest", nearest)
+    return points.select("*", each).withColumns(nearest)
 
 
 def _seed_centres(
-    points: DataFrame, key: str, columns: Sequence[str], nearest: Column, k: int, seed: int
+    points: DataFrame, key: str, columns: Sequence[str], nearest: dict[str, Column], k: int, seed: int
 ) -> dict[int, Centres]:
     """k-means++: each further centre is drawn with a chance that grows with the distance from the earlier ones."""
     restarts: dict[int, Centres] = {number: [] for number in range(RESTARTS)}
     for step in range(k):
         uniform = (F.shiftrightunsigned(F.xxhash64(key, "restart", F.lit(seed), F.lit(step)), 12) + 0.5) / 2**52
-        weight = F.col("nearest.distance") if step else F.lit(1.0)
+        weight = F.col("distance") if step else F.lit(1.0)
         drawn = F.array(*(F.min_by(column, -F.log(uniform) / weight) for column in columns))
         eligible = _assigned(points, nearest, restarts).where(weight > 0)
         for number, centre in eligible.groupBy("restart").agg(drawn).collect():
@@ -83,20 +88,16 @@ def _seed_centres(
 
 
 def _lloyd_step(
-    points: DataFrame, columns: Sequence[str], nearest: Column, restarts: Mapping[int, Centres]
+    points: DataFrame, columns: Sequence[str], nearest: dict[str, Column], restarts: Mapping[int, Centres]
 ) -> dict[int, tuple[float, Centres]]:
     """For each restart, the mean squared distance to its centres, and the means of the points nearest to each."""
     means = F.array(*(F.round(F.avg(column), DECIMALS) for column in columns))
-    groups = _assigned(points, nearest, restarts).groupBy("restart", "nearest.centre")
+    groups = _assigned(points, nearest, restarts).groupBy("restart", "centre")
     found = defaultdict(list)
-    for number, _, *summary in groups.agg(means, F.sum("nearest.distance"), F.count("*")).collect():
+    for number, _, *summary in groups.agg(means, F.sum("distance"), F.count("*")).collect():
         found[number].append(summary)
     summaries = {number: zip(*sorted(rows), strict=True) for number, rows in found.items()}
     return {
         number: (round(sum(distances) / sum(sizes), DECIMALS), list(centres))
         for number, (centres, distances, sizes) in summaries.items()
     }
-
-
-def _has_moved(old: Centres, new: Centres) -> bool:
-    return np.linalg.norm(np.array(new)[:, None] - np.array(old), axis=2).min(axis=1).max() > TOLERANCE
