@@ -60,9 +60,9 @@ def with_leaders(members: DataFrame, roots: DataFrame, how: str) -> DataFrame:
     """
     nodes = group_values(members, "node", "place", F.min("place").alias("first"), F.count("*").alias("uses"))
     shared = nodes.join(roots, "node", "left").where("uses > 1 OR root IS NOT NULL")
-    rooted = staged(shared.withColumn("root", F.coalesce("root", "node")))
-    led = with_group_values(rooted, "root", "node", F.min("first").alias("leader")).select("node", "leader")
-    return attach_group_values(members, rooted.drop("first", "uses", "root").join(led, "node"), "node", "place", how)
+    rooted = staged(shared.selectExpr("node", "first", "coalesce(root, node) AS root", "_salts AS node_salts"))
+    led = with_group_values(rooted, "root", "node", F.min("first").alias("leader"))
+    return attach_group_values(members, led.selectExpr("node", "leader", "node_salts AS _salts"), "node", "place", how)
 
 
 def _unite(batches: Batches) -> Columns:
