@@ -21,7 +21,7 @@ from sharetrail.llm import minhash
 from sharetrail.llm.arrays import binary_column, bytes_and_bounds, run_bounds
 from sharetrail.llm.documents import WORD, identity, texts
 from sharetrail.llm.tasks import each_group, sliced, whole_groups
-from sharetrail.llm.union_find import component_roots, local_roots, with_leaders
+from sharetrail.llm.union_find import component_roots, local_roots, merge_components, with_leaders
 from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.skew import with_group_values
 from sharetrail.runtime import checkpointed, shuffle_partitions, staged
@@ -160,8 +160,9 @@ def _line_components(candidates: DataFrame, matching: LineMatching) -> DataFrame
     unfinished = staged(parts.groupBy("bucket").agg(main_root, rest_weight).where("rest_weight > 0"))
     if unfinished.isEmpty():
         return roots
-    tiles = split.join(unfinished, "bucket").select("node", "line", F.inline(_tiles(matching.tile_bytes)))
-    return component_roots(_verified_links(tiles, matching).union(roots))
+    # Here a line stands for its component, so only links between components are left to unite.
+    tiles = split.join(unfinished, "bucket").select("root", "line", F.inline(_tiles(matching.tile_bytes)))
+    return merge_components(roots, _verified_links(tiles.withColumnRenamed("root", "node"), matching))
 
 
 def _block_count(weight: str, limit: int) -> Column:

@@ -52,6 +52,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     return forest.selectExpr("node", "parent AS root").unionByName(roots)
 
 
+def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`component_roots` after further links, which are between roots or nodes not yet linked."""
+    merged = component_roots(links)
+    moves = merged.selectExpr("node AS root", "root AS new_root")
+    moved = roots.join(moves, "root", "left").selectExpr("node", "coalesce(new_root, root) AS root")
+    return moved.union(merged.join(roots, "node", "left_anti"))
+
+
 def with_leaders(members: DataFrame, roots: DataFrame, how: str) -> DataFrame:
     """Add to rows of ``node`` and ``place`` their ``leader``, the least place of all rows in the node's component.
 
