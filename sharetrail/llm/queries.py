@@ -115,7 +115,8 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the corpus, and predict those of every document."""
     docs = spread(read_corpus(spark, data_dir))
     predicted = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
-    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "languages")
+    languages = F.to_json("languages").alias("languages")
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", languages)
 
 
 def _vocabulary(folder: str | None, name: str) -> str:

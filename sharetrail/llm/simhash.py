@@ -155,8 +155,8 @@ def _link(batches: Batches, ring: Ring) -> Columns:
     ]
     for batch in whole_groups(batches, "bucket"):
         buckets, starts, nodes = (batch[name].to_numpy() for name in ("bucket", "start", "node"))
-        bits, roots = nodes.view(np.uint64), np.arange(len(batch))
-        rows, bucket_ends, lefts, rights = roots, np.searchsorted(buckets, buckets, "right"), [], []
+        bits, bucket_ends = nodes.view(np.uint64), np.searchsorted(buckets, buckets, "right")
+        rows, lefts, rights = np.arange(len(batch)), [], []
         for gap in count(1):
             rows = rows[rows + gap < bucket_ends[rows]]
             viable, differences = rows, bits[rows] ^ bits[rows + gap]

@@ -34,7 +34,7 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links of ``node`` and ``other``, of an ordered type: each ``node`` and its least relative, ``root``."""
+    """For links between ``node`` and ``other``, each linked ``node`` with the least one it reaches, its ``root``."""
     kind = links.schema["node"].dataType.simpleString()
     schema = f"node {kind}, parent {kind}, is_home boolean, changed boolean"
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
