@@ -116,6 +116,7 @@ def _candidates(docs: DataFrame, matching: LineMatching) -> DataFrame:
     that buckets can be weighed without their texts. Lines with the same handle merely get each other's buckets.
     """
     size_order = F.ceil(F.log2(F.octet_length("line") + _LINE_OVERHEAD_BYTES))
+    # If a handle could be null, Spark would filter the lines for the join below and so shuffle them a second time.
     handle = F.shiftleft(F.xxhash64("line"), _WEIGHT_BITS).bitwiseOR(F.coalesce(size_order, F.lit(0))).alias("handle")
     weight = F.expr(f"shiftleft(1L, CAST(handle & {2**_WEIGHT_BITS - 1} AS INT))")
     long_enough = F.length(F.substring("line", 1, matching.shingle_chars)) == matching.shingle_chars
