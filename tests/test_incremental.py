@@ -96,6 +96,16 @@ def test_monthly_reloads_store_each_file_once(spark, data, store_dir, tmp_path):
         assert history.store.latest().read("records").count() == number
 
 
+def test_a_file_that_could_not_be_read_is_tried_again(spark, data, store_dir, tmp_path):
+    inbox = str(write_files(tmp_path / "inbox", {JANUARY: sales_file(record())}))
+    history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
+    unread = small_frame(spark, [(JANUARY, None)], "file_path string, content string")
+    with patch.object(history_module, "read_listed", return_value=unread):
+        history.reload_folder(inbox)
+    history.reload_folder(inbox)
+    assert_rows(history.deliveries(), [(JANUARY, None, "unreadable"), (JANUARY, 1, "current")])
+
+
 def test_parts_and_replaced_versions_do_not_pile_up(spark, data, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     history = SalesHistory(Store(spark, store_dir), Inputs(spark, data).dictionary)
