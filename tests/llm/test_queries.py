@@ -19,7 +19,7 @@ from tests.llm import brute_force
 @pytest.fixture(scope="module")
 def corpus(medium_data):
     table = pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "text", "lang", "source"])
-    return sorted(tuple(row.values()) for row in table.to_pylist())
+    return sorted(tuple((row | {"text": row["text"] or ""}).values()) for row in table.to_pylist())
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def test_token_files(spark, medium_data, corpus, vocabularies):
 def test_no_line_is_left_twice_and_every_removed_line_has_a_keeper(spark, medium_data, corpus):
     result = queries.fuzzy_line_dedup(spark, medium_data).collect()
     left = Counter(line for row in result for line in row.text.split("\n") if line.strip())
-    lines = {doc_id: (text or "").split("\n") for doc_id, text, *_ in corpus}
+    lines = {doc_id: text.split("\n") for doc_id, text, *_ in corpus}
     assert len(result) == len(corpus) and set(left.values()) == {1}
     assert all(lines[gone.keep_id][gone.keep_line_no] in left for row in result for gone in row.removed)
 
