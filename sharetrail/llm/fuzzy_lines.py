@@ -5,7 +5,8 @@
 3. Candidates are verified by their exact Jaccard similarity, in blocks of bounded size. A block returns no pairs, only
    one link per line to the first of those that it is connected with.
 4. Union-find joins the links. A bucket that had to be split into blocks is mostly one component by then. Its remaining
-   lines are compared with the whole bucket, tile by tile, so splitting loses no link.
+   lines are compared with the whole bucket, tile by tile, so splitting loses no link. Where many remain, as with lines
+   that fill in one template, an exact prefix filter first narrows the bucket to the lines that can still match.
 5. The first line of each component stays.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from sharetrail.llm import minhash
 from sharetrail.llm.arrays import binary_column, bytes_and_bounds, run_bounds
 from sharetrail.llm.documents import WORD, identity, texts
+from sharetrail.llm.prefix_filter import main_component, narrow_buckets
 from sharetrail.llm.tasks import each_group, sliced, whole_groups
 from sharetrail.llm.union_find import component_roots, local_roots, merge_components, with_leaders
 from sharetrail.operators.batches import Batches, Columns, map_batches
@@ -45,6 +47,8 @@ class LineMatching:
             those at 0.85.
         block_bytes, tile_bytes: About how much text is compared at once within a bucket, and on each side when the
             rest of a split bucket is compared. They have no effect on the result.
+        narrow_above: The number of tiles that a bucket's rest may fill before narrowing is cheaper than comparing it.
+            It has no effect on the result either.
     """
 
     threshold: float = 0.8
@@ -53,6 +57,7 @@ class LineMatching:
     band_rows: int = 5
     block_bytes: int = 2**18
     tile_bytes: int = 2**20
+    narrow_above: int = 2
 
     def __post_init__(self) -> None:
         sizes = self.shingle_chars, self.bands - 1, self.band_rows, self.block_bytes, self.tile_bytes
@@ -156,13 +161,19 @@ def _line_components(candidates: DataFrame, matching: LineMatching) -> DataFrame
     split = members.where(F.col("bucket_weight") > matching.block_bytes).join(roots, "node", "left")
     split = split.withColumn("root", F.coalesce("root", "node"))
     parts = split.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-    main_root = F.max(F.struct("weight", "root"))["root"].alias("main_root")
-    rest_weight = (F.sum("weight") - F.max("weight")).alias("rest_weight")
-    unfinished = staged(parts.groupBy("bucket").agg(main_root, rest_weight).where("rest_weight > 0"))
-    if unfinished.isEmpty():
+    unfinished = parts.groupBy("bucket").agg(*main_component(), F.count("*").alias("parts")).where("rest_weight > 0")
+    # A few very long lines are heavy, but make few pairs.
+    rest_tiles = F.least(_block_count("rest_weight", matching.tile_bytes), F.col("parts") - 1)
+    unfinished = staged(unfinished.withColumn("is_crowded", rest_tiles > matching.narrow_above))
+    if (any_crowded := unfinished.agg(F.bool_or("is_crowded")).first()[0]) is None:
         return roots
+    rest = {"is_row": F.col("root") != F.col("main_root"), "row_weight": F.col("rest_weight")}
+    grids = split.join(unfinished, "bucket").withColumns(rest)
+    if any_crowded:
+        narrowed = narrow_buckets(grids.where("is_crowded"), matching.shingle_chars, matching.threshold)
+        grids = grids.where("NOT is_crowded").select(*narrowed.columns).union(narrowed)
     # Here a line stands for its component, so only links between components are left to unite.
-    tiles = split.join(unfinished, "bucket").select("root", "line", F.inline(_tiles(matching.tile_bytes)))
+    tiles = grids.select("root", "line", F.inline(_tiles(matching.tile_bytes)))
     return merge_components(roots, _verified_links(tiles.withColumnRenamed("root", "node"), matching))
 
 
@@ -175,8 +186,8 @@ def _block_among(count: Column) -> Column:
 
 
 def _tiles(limit: int) -> Column:
-    """A line's tiles in the grid whose columns are a bucket's lines, and whose rows are those off its main root."""
-    rows, columns = _block_count("rest_weight", limit), _block_count("bucket_weight", limit)
+    """A line's tiles in the grid whose columns are a bucket's lines, and whose rows are those with ``is_row``."""
+    rows, columns = _block_count("row_weight", limit), _block_count("bucket_weight", limit)
 
     def tile(row: Column, column: Column, *, is_row: bool) -> Column:
         sides = F.lit(is_row).alias("is_row"), F.lit(not is_row).alias("is_column")
@@ -184,7 +195,7 @@ def _tiles(limit: int) -> Column:
 
     as_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, _block_among(columns), is_row=False))
     as_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda other: tile(_block_among(rows), other, is_row=True))
-    return F.when(F.col("root") == F.col("main_root"), as_column).otherwise(F.concat(as_column, as_row))
+    return F.when(F.col("is_row"), F.concat(as_column, as_row)).otherwise(as_column)
 
 
 def _verified_links(cells: DataFrame, matching: LineMatching) -> DataFrame:

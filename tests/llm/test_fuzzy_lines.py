@@ -45,7 +45,15 @@ def test_the_threshold_is_exact_and_matches_chain(spark):
     assert {row.doc_id: (row.n_lines, row.n_removed) for row in result} == {1: (2, 0), 2: (6, 1), 3: (4, 3), 4: (1, 1)}
 
 
-@pytest.mark.parametrize("matching", [LineMatching(bands=32), LineMatching(bands=32, block_bytes=600, tile_bytes=9000)])
+@pytest.mark.parametrize(
+    "matching",
+    [
+        LineMatching(bands=32),
+        LineMatching(bands=32, block_bytes=600, tile_bytes=9000),
+        LineMatching(bands=32, block_bytes=600, tile_bytes=9000, narrow_above=10**6),
+    ],
+    ids=["blocks", "narrowed", "tiles"],
+)
 def test_splitting_crowded_buckets_loses_no_link(spark, matching):
     random, template = Random(0), prose(1, 40).split()
 
