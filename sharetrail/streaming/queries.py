@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -97,7 +98,12 @@ def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     session = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as error:
+            # These are settings of the whole application, which the new session is part of.
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
     stream.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from sharetrail.errors import MissingColumnError
 from sharetrail.operators.cleaning import screen_events
@@ -139,3 +140,10 @@ def test_stores_of_sums_refuse_another_dictionary(spark, data_folder, tmp_path,
     add_rows(data, "product_aliases", [(9, "new", "Quandrivex")])
     with pytest.raises(ValueError, match="another dictionary"):
         job(spark, data, store_dir=tmp_path / "store")
+
+
+@pytest.mark.parametrize("job", ["stream_month_totals", "stream_sales_feed_health"])
+def test_totals_run_in_a_session_that_was_later_given_an_application_setting(spark, data_folder, job):
+    session = SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    data = data_folder(sale_records=[sale("A", "q", 1, 2)])
+    assert_matches(getattr(streams, job)(session, data), expected(data, DEFINITIONS[job]))
