@@ -5,11 +5,13 @@ spans, each of which is taken to come from one language. Expectation-maximisatio
 from the spans' likelihoods, and the set of languages is the one whose likelihood is best after a penalty per language.
 One more component, for which all n-grams are equally likely, takes the text that fits no learned language.
 
-Only counts are shuffled. The model has a fixed size per language, and prediction needs no shuffle.
+Only counts are shuffled, and prediction needs no shuffle. The model is sparse: a language has an entry for each bucket
+that its text fills, which comes to a megabyte at most. Tasks spell out the tables of only a few languages at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,54 +35,42 @@ _SPAN_BYTES = 32
 _UNIFORM_SHARE = 0.05
 _BATCH_BYTES = 2**19
 _BATCH_CELLS = 2**22
+_LANGUAGES_PER_SHARD = 16
 _PREDICTION = "struct<lang_pred: string, score: double, languages: map<string, double>>"
 # Every ASCII character but the letters reads as a space.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
     """Learned languages, and how a document's set of them is chosen.
 
     Attributes:
         languages: The labels, in code point order.
-        log_ratios: By n-gram order, bucket and language, the log of a bucket's probability over the uniform one.
+        profiles: For each language, the buckets that it fills, numbered through all n-gram orders, and their shares.
         penalty: The log-likelihood that each further language must gain, beyond half the log of the number of spans.
-        max_per_document: The most languages in a document's set.
-        iterations: The steps of expectation-maximisation. Spans are seldom ambiguous, so few are needed.
+        tolerance: Expectation-maximisation goes on until a step gains less log-likelihood than this. The likelihood
+            never falls and has an upper bound, so that always comes about.
     """
 
     languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    profiles: tuple[tuple[np.ndarray, np.ndarray], ...]
     penalty: float = 12.0
-    max_per_document: int = 4
-    iterations: int = 12
+    tolerance: float = 1e-5
 
 
-def train_language_model(docs: DataFrame, *, max_languages: int = 256) -> LanguageModel:
+def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``. Repeated rows count again; other columns are ignored.
 
-    The model takes half a megabyte per language, so more than ``max_languages`` labels are refused. Without labelled
-    rows it has no languages.
+    There may be any number of labels. Without labelled rows the model has no languages.
     """
     require_columns(docs, ["text", "lang"], "documents")
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-    partial = map_batches(labelled, "language int, feature int, count bigint", _count_ngrams, languages)
-    totals = partial.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(_ORDERS) * _BUCKETS, len(languages)))
-    counts[totals["feature"].to_numpy(), totals["language"].to_numpy()] = totals["count"].to_numpy()
-    counts = counts.reshape(len(_ORDERS), _BUCKETS, len(languages))
-
-    blank = np.arange(len(_ORDERS)), next(_span_buckets(_spans(pa.array([""]))[0], 1))[:, 0, 0]
-    counts[blank] = 0
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    # Each byte lies in as many n-grams as the orders add up to, and should count as evidence once.
-    log_ratios = np.log((1 - _UNIFORM_SHARE) * _BUCKETS * shares + _UNIFORM_SHARE) / sum(_ORDERS)
-    log_ratios[blank] = 0
-    return LanguageModel(tuple(languages), log_ratios.astype(np.float32))
+    partial = map_batches(labelled, "lang string, feature int, count bigint", _count_ngrams)
+    totals = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    learned = totals.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")).alias("counts"))
+    learned = learned.toArrow().sort_by("lang")
+    return LanguageModel(tuple(learned["lang"].to_pylist()), tuple(_profile(row.values) for row in learned["counts"]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,27 +113,52 @@ def infer_mixtures(log_likelihoods: np.ndarray, bounds: np.ndarray, model: Langu
 
     places = ranges(bounds[doubtful], spans[doubtful])
     likelihoods = np.exp(log_likelihoods[:, places] - peaks[places])
-    everything = np.ones((len(totals), len(doubtful)), bool)
-    free, _ = _maximise(likelihoods, spans[doubtful], everything, model.iterations)
-    standings = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
-    for size in range(2, min(model.max_per_document, len(totals)) + 1):
-        fitted, loss = _maximise(likelihoods, spans[doubtful], standings < size, model.iterations)
-        penalised = ceilings[doubtful] + loss - (size - 1) * penalties[doubtful]
-        wins = penalised > best[doubtful]
-        best[doubtful[wins]], proportions[:, doubtful[wins]] = penalised[wins], fitted[:, wins]
+    chosen = proportions[:, doubtful] > 0
+    proportions[:, doubtful] = _select(likelihoods, spans[doubtful], chosen, penalties[doubtful], model.tolerance)
+    return proportions
+
+
+def _select(
+    likelihoods: np.ndarray, spans: np.ndarray, chosen: np.ndarray, penalties: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """The proportions after components have joined and left the ``chosen`` ones wherever that earns the penalty.
+
+    They are tried in the order of their proportions in the mixture of all, whose likelihood also tells when no further
+    one can earn it. Then those that later ones have made needless leave again.
+    """
+    starts = bounds_of(spans)[:-1]
+    free, ceilings = _maximise(likelihoods, spans, np.ones_like(chosen), tolerance)
+    proportions, best = _maximise(likelihoods, spans, chosen, tolerance)
+
+    def try_switching(components: np.ndarray, where: np.ndarray) -> None:
+        documents = np.flatnonzero(where)
+        allowed = chosen[:, documents] ^ (np.arange(len(chosen))[:, None] == components[documents])
+        places = ranges(starts[documents], spans[documents])
+        fitted, fit = _maximise(likelihoods[:, places], spans[documents], allowed, tolerance)
+        penalised = fit - (allowed.sum(axis=0) - 1) * penalties[documents]
+        winners = documents[wins := penalised > best[documents]]
+        best[winners], chosen[:, winners], proportions[:, winners] = penalised[wins], allowed[:, wins], fitted[:, wins]
+
+    standings, every = np.argsort(-free, axis=0, kind="stable"), np.arange(len(spans))
+    for components in standings:
+        try_switching(components, ~chosen[components, every] & (ceilings - chosen.sum(axis=0) * penalties > best))
+    for components in standings[::-1]:
+        try_switching(components, chosen[components, every] & (chosen.sum(axis=0) > 2))
     return proportions
 
 
 def _maximise(
-    likelihoods: np.ndarray, spans: np.ndarray, allowed: np.ndarray, iterations: int
+    likelihoods: np.ndarray, spans: np.ndarray, allowed: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over each document's allowed components: its proportions and its log-likelihood."""
-    proportions, starts = allowed / allowed.sum(axis=0), bounds_of(spans)[:-1]
-    joint = likelihoods * np.repeat(proportions, spans, axis=1)
-    for _ in range(iterations):
-        proportions = np.add.reduceat(joint / joint.sum(axis=0), starts, axis=1) / spans
-        joint = likelihoods * np.repeat(proportions, spans, axis=1)
-    return proportions, np.add.reduceat(np.log(joint.sum(axis=0)), starts)
+    proportions, fits, active = allowed / allowed.sum(axis=0), np.full(len(spans), -np.inf), np.arange(len(spans))
+    while len(active):
+        joint, starts = likelihoods * np.repeat(proportions[:, active], spans, axis=1), bounds_of(spans)[:-1]
+        fit = np.add.reduceat(np.log(mixed := joint.sum(axis=0)), starts)
+        rising, fits[active] = fit - fits[active] > tolerance, fit
+        proportions[:, active[rising]] = (np.add.reduceat(joint / mixed, starts, axis=1) / spans)[:, rising]
+        likelihoods, spans, active = likelihoods[:, np.repeat(rising, spans)], spans[rising], active[rising]
+    return proportions, fits
 
 
 def _spans(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,26 +184,55 @@ def _span_buckets(spans: np.ndarray, step: int) -> Iterator[np.ndarray]:
         yield buckets
 
 
-def _count_ngrams(batches: Batches, languages: list[str]) -> Columns:
+def _count_ngrams(batches: Batches) -> Columns:
     counts: dict[str, np.ndarray] = {}
+
+    def hand_over(language: str) -> tuple:
+        features = np.flatnonzero(found := counts.pop(language))
+        return pa.repeat(language, len(features)), features, found[features]
+
     for batch in sliced(batches, "text", 4 * _BATCH_BYTES):
         for language in batch["lang"].unique().to_pylist():
             spans, _ = _spans(batch["text"].filter(pc.equal(batch["lang"], language)))
             for buckets in _span_buckets(spans, _BATCH_CELLS // _SPAN_BYTES):
                 found = np.concatenate([np.bincount(order.ravel(), minlength=_BUCKETS) for order in buckets])
-                counts[language] = counts.get(language, 0) + found
-    for language, found in counts.items():
-        features = np.flatnonzero(found)
-        yield np.full(len(features), languages.index(language)), features, found[features]
+                counts[language] = counts.pop(language, 0) + found
+            if len(counts) > 4 * _LANGUAGES_PER_SHARD:
+                yield hand_over(next(iter(counts)))
+    yield from map(hand_over, list(counts))
+
+
+def _blank_features() -> np.ndarray:
+    """The bucket, in each order, of the n-gram that is all spaces. It tells nothing about the language."""
+    return next(_span_buckets(_spans(pa.array([""]))[0], 1))[:, 0, 0] + np.arange(len(_ORDERS)) * _BUCKETS
+
+
+def _profile(entries: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    features, counts = (column.to_numpy() for column in entries.flatten())
+    counts, orders = np.where(np.isin(features, _blank_features()), 0, counts), features // _BUCKETS
+    return features, (counts / np.maximum(np.bincount(orders, counts), 1)[orders]).astype(np.float32)
+
+
+@lru_cache(maxsize=1)
+def _log_ratios(model: LanguageModel, first: int) -> np.ndarray:
+    """By n-gram order, bucket and language of a shard, the log of a bucket's probability over the uniform one."""
+    profiles = model.profiles[first : first + _LANGUAGES_PER_SHARD]
+    table = np.full((len(_ORDERS) * _BUCKETS, len(profiles)), np.log(_UNIFORM_SHARE), np.float32)
+    for column, (features, shares) in enumerate(profiles):
+        table[features, column] = np.log((1 - _UNIFORM_SHARE) * _BUCKETS * shares + _UNIFORM_SHARE)
+    table[_blank_features()] = 0
+    # Each byte lies in as many n-grams as the orders add up to, and should count as evidence once.
+    return table.reshape(len(_ORDERS), _BUCKETS, len(profiles)) / sum(_ORDERS)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
+    batch_bytes = min(_BATCH_BYTES, _BATCH_CELLS * _SPAN_BYTES // (len(model.languages) + 1))
 
     @F.arrow_udf(_PREDICTION)
     def predict_languages(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(text[part], shared.value) for part in slices(text, _BATCH_BYTES)])
+        return pa.concat_arrays([_predict(text[part], shared.value) for part in slices(text, batch_bytes)])
 
     return predict_languages(whole_text())
 
@@ -196,11 +240,14 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 def _span_log_likelihoods(text: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """By component, the uniform one last, and span. Spans without letters are left out, except a text's first."""
     spans, bounds = _spans(text)
-    blocks = [
-        sum(table.take(order, axis=0).sum(axis=0) for table, order in zip(model.log_ratios, buckets, strict=True))
-        for buckets in _span_buckets(spans, _BATCH_CELLS // (_SPAN_BYTES * (len(model.languages) + 1)) + 1)
-    ]
-    sums = np.vstack([np.concatenate(blocks).T, np.zeros(bounds[-1])])
+    sums = np.zeros((len(model.languages) + 1, bounds[-1]))
+    for first in range(0, len(model.languages), _LANGUAGES_PER_SHARD):
+        tables = _log_ratios(model, first)
+        blocks = [
+            sum(table.take(order, axis=0).sum(axis=0) for table, order in zip(tables, buckets, strict=True))
+            for buckets in _span_buckets(spans, _BATCH_CELLS // (_SPAN_BYTES * tables.shape[2]))
+        ]
+        sums[first : first + tables.shape[2]] = np.concatenate(blocks).T
     tells = sums.any(axis=0)
     tells[bounds[:-1]] = True
     return sums.take(np.flatnonzero(tells), axis=1), bounds_of(tells)[bounds]

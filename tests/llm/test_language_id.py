@@ -1,6 +1,9 @@
 """Language identification on held-out text in invented languages."""
 
+import string
 from dataclasses import replace
+from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -79,6 +82,46 @@ def test_without_labels_nothing_is_named_and_nothing_with_a_letter_is_rejected(s
     assert_rows(keep_identified(documents(spark, [(1, "word"), (2, "42")]), blank).select("doc_id"), [(1,)])
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        train_language_model(documents(spark, TRAINING), max_languages=2)
+def spoken(language: int, seed: int, words: int) -> str:
+    """Words of one of any number of invented languages, each with eight syllables of its own."""
+    letters, random = Random(language), Random(seed)
+    syllables = ["".join(letters.choices(string.ascii_lowercase, k=3)) for _ in range(8)]
+    return " ".join("".join(random.choices(syllables, k=2)) for _ in range(words))
+
+
+def test_six_of_three_hundred_languages_come_back_in_their_proportions(spark):
+    many = train_language_model(documents(spark, [(0, spoken(number, 0, 300), str(number)) for number in range(300)]))
+    words = {"7": 720, "299": 600, "150": 540, "31": 480, "32": 360, "200": 300}
+    (row,) = predictions(spark, many, " ".join(spoken(int(name), 1, count) for name, count in words.items()))
+    assert len(many.languages) == 300 and (row.lang_pred, row.score) == ("7", pytest.approx(0.24, abs=0.01))
+    assert row.languages == pytest.approx({name: count / 3000 for name, count in words.items()}, abs=0.01)
+
+
+def best_of_all_subsets(log_likelihoods: np.ndarray, penalty: float) -> np.ndarray:
+    components, spans = log_likelihoods.shape
+    outcomes = []
+    for members in filter(any, product([0, 1], repeat=components)):
+        proportions = np.array(members) / sum(members)
+        for _ in range(300):
+            joint = np.exp(log_likelihoods) * proportions[:, None]
+            proportions = (joint / joint.sum(axis=0)).mean(axis=1)
+        fit = np.log(proportions @ np.exp(log_likelihoods)).sum()
+        outcomes.append((fit - (sum(members) - 1) * (penalty + np.log(spans) / 2), proportions))
+    return max(outcomes, key=lambda outcome: outcome[0])[1]
+
+
+def test_the_chosen_sets_are_those_of_a_plain_fit_of_every_subset(model):
+    random, texts = np.random.default_rng(0), []
+    for _ in range(40):
+        sources = random.choice(6, random.integers(1, 150), p=random.dirichlet(np.full(6, 0.7)))
+        texts.append(random.normal(0, 2, (6, len(sources))) + 8 * (np.arange(6)[:, None] == sources))
+    found = infer_mixtures(np.hstack(texts), np.cumsum([0, *(text.shape[1] for text in texts)]), model)
+    wanted = np.stack([best_of_all_subsets(text, model.penalty) for text in texts], axis=1)
+    assert found == pytest.approx(wanted, abs=1e-3) and len(set(np.count_nonzero(wanted, axis=0))) >= 5
+
+
+def test_a_text_longer_than_a_batch_is_judged_whole(spark, model):
+    parts = prose(1, 2000, "aa") * 60, prose(2, 2000, "bb") * 200
+    (row,) = predictions(spark, model, " ".join(parts))
+    sizes = [len(part.encode()) for part in parts]
+    assert (row.lang_pred, row.score) == ("bb", pytest.approx(sizes[1] / sum(sizes), abs=0.001))
