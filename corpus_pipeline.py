@@ -13,7 +13,7 @@ from sharetrail.llm.digest_index import DigestIndex
 from sharetrail.llm.documents import spread
 from sharetrail.llm.language_id import keep_identified, train_language_model
 from sharetrail.llm.mixing import mix_documents
-from sharetrail.llm.queries import is_held_out, packed_pieces, read_corpus
+from sharetrail.llm.queries import INDEX_INSTALMENTS, is_held_out, packed_pieces, read_corpus
 from sharetrail.llm.simhash import Ring, drop_near_duplicates
 from sharetrail.runtime import application_session, scratch_folder, staged
 
@@ -33,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text equals an empty one, a null id is the least, and a repeated row stays once. No rows give none.
     """
-    return DigestIndex(spark, scratch_folder(spark, "digests")).admit(spread(docs))
+    return DigestIndex(spark, scratch_folder(spark, "digests")).admit(spread(docs), instalments=INDEX_INSTALMENTS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

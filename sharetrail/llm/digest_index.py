@@ -7,6 +7,7 @@ reduced to its distinct digests and merged against it, so the index is never shu
 import hashlib
 import json
 import string
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from sharetrail.llm.documents import identity, take_copies, texts
 from sharetrail.operators.skew import attach_group_values, group_values
 from sharetrail.runtime import shuffle_partitions, staged
+from sharetrail.settings import require_positive
 from sharetrail.sources.filesystem import Folder
 
 _LAYOUT = "layout.json"
@@ -40,13 +42,13 @@ class DigestIndex:
         self._spark = spark
         self._table = f"digest_index_{hashlib.sha256(folder.path.encode()).hexdigest()[:32]}_{self.buckets}"
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}""",
             location=f"{folder.path}/digests",
         )
 
     def entries(self) -> DataFrame:
-        """Every known ``digest`` with the ``keep_id`` of the document that holds its text."""
+        """Every known ``digest``, the ``keep_id`` of the document with its text, and the ``batch`` that brought it."""
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
@@ -54,33 +56,42 @@ class DigestIndex:
         """The rows whose ``digest`` the index lacks, by a sort-merge anti-join that shuffles only those rows."""
         return self._merge(rows, "left_anti")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, *, batch: str | None = None, instalments: int = 1) -> DataFrame:
         """Deduplicate documents among themselves and against the index, and append the new texts to it.
 
         A text that the index has stays with its earlier document. Of a new text's rows, the one with the largest id
         stays; a null id is the least. A null text equals an empty one, and long texts are hashed whole. Every input
         row gets a result, and of rows that tie for the id, or are repeated, exactly one is kept. An empty table adds
-        nothing and gives no rows. Other columns are ignored. Adding the same documents again, also after a stop in
-        the middle, gives the same result and the same index.
+        nothing and gives no rows. Other columns are ignored.
+
+        Args:
+            docs: The documents.
+            batch: Their name, by default a fingerprint of all ids and texts. Adding a batch again, also after a stop
+                in the middle, gives the same result and the same index. A document that comes again in another batch
+                is not kept again.
+            instalments: The number of id ranges that are merged and appended one after the other, the highest first.
+                Each shuffles only its share of the digests, and what it has appended outlasts a stop.
 
         Returns:
             ``doc_id``, ``keep_id``, ``group_size``, the number of these documents with the same text, ``kept``, the
             ``digest`` and the row's ``identity``.
         """
+        require_positive("instalments", instalments)
         place = F.struct(identity(), F.monotonically_increasing_id().alias("row")).alias("place")
         rows = staged(texts(docs).select(text_digest(F.col("text")).alias("digest"), place))
-        totals = F.max("place").alias("last"), F.count("*").alias("group_size")
-        # Unless the groups are written, Spark moves the anti-join ahead of them and sends all copies to one task.
-        groups = staged(group_values(rows, "digest", "place", *totals))
-        self.unknown(groups).select("digest", "last.identity.doc_id").write.insertInto(self._table)
+        doc_id, batch = F.col("place.identity.doc_id"), batch or _fingerprint(rows)
+        for instalment in _highest_first(rows, doc_id, instalments):
+            # Unless the groups are written, Spark moves the anti-join ahead of them and sends all copies to one task.
+            distinct = staged(instalment.groupBy("digest").agg(F.max(doc_id).alias("keep_id")))
+            self.unknown(distinct).withColumn("batch", F.lit(batch)).write.insertInto(self._table)
+        groups = group_values(rows, "digest", "place", F.max("place").alias("last"), F.count("*").alias("group_size"))
         resolved = attach_group_values(rows, self._merge(groups, "inner"), "digest", "place")
-        doc_id = F.col("place.identity.doc_id")
-        kept = (F.col("place") == F.col("last")) & doc_id.eqNullSafe(F.col("keep_id"))
+        kept = F.expr("place = last AND place.identity.doc_id <=> keep_id") & F.col("batch").eqNullSafe(batch)
         return resolved.select(doc_id, "keep_id", "group_size", kept.alias("kept"), "digest", "place.identity")
 
-    def admit(self, docs: DataFrame) -> DataFrame:
+    def admit(self, docs: DataFrame, *, batch: str | None = None, instalments: int = 1) -> DataFrame:
         """Like :meth:`add`, but returns the kept rows with all their columns."""
-        return take_copies(docs, self.add(docs), F.col("kept"))
+        return take_copies(docs, self.add(docs, batch=batch, instalments=instalments), F.col("kept"))
 
     def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """The same entries in another folder, with one file per bucket where every addition has left one of its own."""
@@ -90,3 +101,14 @@ class DigestIndex:
 
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(F.xxhash64("place.identity").cast("decimal(28, 0)"))).first()[0])
+
+
+def _highest_first(rows: DataFrame, doc_id: Column, parts: int) -> Iterator[DataFrame]:
+    """The rows in ranges of ids with about equally many rows. Null ids lie in the last."""
+    cuts = rows.agg(F.percentile_approx(doc_id, [part / parts for part in range(parts)])).first()[0] or []
+    cuts_below = sum((F.when(doc_id > cut, 1).otherwise(0) for cut in set(cuts[1:])), F.lit(0))
+    return (rows.where(cuts_below == number) for number in range(len(set(cuts[1:])), -1, -1))

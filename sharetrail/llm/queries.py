@@ -28,6 +28,8 @@ from sharetrail.runtime import scratch_folder
 from sharetrail.sources.filesystem import escape_pattern
 
 CONTEXT_TOKENS = 4096
+# A whole corpus enters the digest index in so many ranges of ids, each deduplicated against those before it.
+INDEX_INSTALMENTS = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -85,7 +87,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Say which row stays for each text. With ``index_dir``, the texts of earlier runs count as already there."""
     index = DigestIndex(spark, index_dir or scratch_folder(spark, "digests"))
-    verdicts = index.add(spread(read_corpus(spark, data_dir)))
+    verdicts = index.add(spread(read_corpus(spark, data_dir)), instalments=INDEX_INSTALMENTS)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
