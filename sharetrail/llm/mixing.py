@@ -2,8 +2,8 @@
 
 A source's target gives each of its documents an expected number of copies. The whole copies are certain. The fraction
 that is left is the document's probability of one more. Documents are ranked by random odds over those inclusion odds,
-and the sample is the start of that ranking. Its size is fixed before the draw, at what these probabilities add up to.
-By default it is counted in words, so a source misses its target by at most half a document.
+and the sample is the start of that ranking. Its number of documents is fixed before the draw. Each source has one sample
+per stratum of lengths, within which they differ by a quarter at most, so the words taken depend little on the draw.
 
 Texts are read once and never shuffled. The ranking is cut into even slices, so no task sorts a whole source, and
 the same holds for the list of sources, which may be as long as a list of web domains.
@@ -12,7 +12,7 @@ the same holds for the list of sources, which may be as long as a list of web do
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetrail.functions.numbers import zero_if_null
@@ -21,6 +21,10 @@ from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.skew import attach_group_values, group_values
 from sharetrail.runtime import small_frame, staged
 
+# Sizes that agree in so many leading binary digits form a class with one probability, or a stratum with one sample.
+_CLASS_DIGITS = 6
+_STRATUM_DIGITS = 3
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -32,9 +36,10 @@ class Mix:
         budget: The mix's words as a multiple of the corpus's.
         max_copies: The most copies of a document. A source's target stops at that multiple of its size, and the
             excess is shared among the others by weight.
-        length_preference: Within a source, expected copies are in proportion to this power of the number of binary
-            digits in a document's size. The default mildly favours full documents over scraps; 0 treats all alike.
-        fix_words: Whether a sample's size is fixed in words, or else in documents, which lets its words scatter.
+        length_preference: Within a source, expected copies are in proportion to this power of the logarithm of a
+            document's size. The default mildly favours full documents over scraps; 0 treats all alike.
+        fix_words: Whether each source has a single sample instead, whose size is fixed in words. It then misses its
+            target by at most half a document, but its number of documents depends on the seed.
         seed: Another seed draws another sample.
     """
 
@@ -42,7 +47,7 @@ class Mix:
     budget: float = 1.5
     max_copies: int = 2
     length_preference: float = 1.0
-    fix_words: bool = True
+    fix_words: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -66,18 +71,18 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     place = F.struct(identity("source"), F.monotonically_increasing_id().alias("row")).alias("place")
     sized = staged(texts(docs, "source").select(place, "source", size))
     # Keys are wrapped in structs, which are equal also where their fields are null.
-    classed = sized.withColumn("class", F.struct("source", F.length(F.bin("size")).alias("digits")))
+    classed = sized.withColumn("class", F.struct("source", _rounded("size", _CLASS_DIGITS).alias("length")))
     units = F.col("size") if mix.fix_words else F.least("size", F.lit(1))
     totals = F.sum("size").alias("class_size"), F.sum(units).alias("class_units")
     classes = group_values(classed, "class", "place", *totals)
-    rows = attach_group_values(classed, staged(_expected_copies(classes, mix)), "class", "place")
+    rows = attach_group_values(classed, staged(_with_samples(_expected_copies(classes, mix), mix)), "class", "place")
 
     certain = F.floor("expected_copies")
     chance = F.col("expected_copies") - certain
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "place.identity.doc_id"), 12) + 0.5) / 2**52
     ranked = rows.withColumn("rank", F.try_divide(uniform / (1 - uniform), chance / (1 - chance)))
     order = [F.col("rank").asc_nulls_last(), F.col("place")]
-    summed = running_totals(ranked, ["origin"], order, {"units": units})
+    summed = running_totals(ranked, ["origin", "stratum"], order, {"units": units})
     drawn = (chance > 0) & (F.col("running_units") - units / 2 <= F.col("sample_size"))
     copies = F.when(F.col("size") > 0, certain + drawn.cast("int")).otherwise(0).alias("copies")
     return summed.select(
@@ -90,22 +95,52 @@ def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return take_copies(docs, plan_mix(docs, mix), F.col("copies"), "source")
 
 
+def _rounded(size: str, digits: int) -> Column:
+    dropped = f"greatest(length(bin({size})) - {digits}, 0)"
+    return F.expr(f"shiftleft(shiftright({size}, {dropped}), {dropped})")
+
+
 def _expected_copies(classes: DataFrame, mix: Mix) -> DataFrame:
-    """Extend the size classes, of which a source has at most 64, by its target and sample size and by their copies."""
+    """Extend the size classes, of which a source has under a thousand, by its target and by their copies."""
     classes = staged(classes.withColumn("origin", F.struct("class.source")))
     sources = classes.groupBy("origin").agg(F.sum("class_size").alias("source_size"))
-    preference, words = F.pow("class.digits", mix.length_preference), F.col("class_size")
+    preference, words = F.pow(F.log2(F.col("class.length") + 2), mix.length_preference), F.col("class_size")
     # The level is found as in _targets. The most preferred classes are the first to reach the most copies.
     source = Window.partitionBy("origin")
-    words_before = F.sum(words).over(source.orderBy(preference.desc(), F.desc("class.digits"))) - words
-    weight_left = F.sum(preference * words).over(source.orderBy(preference, "class.digits"))
+    words_before = F.sum(words).over(source.orderBy(preference.desc(), F.desc("class.length"))) - words
+    weight_left = F.sum(preference * words).over(source.orderBy(preference, "class.length"))
     level = F.try_divide(F.col("target") - mix.max_copies * words_before, weight_left)
     supposed = classes.join(_targets(sources, mix), "origin").withColumn("level", zero_if_null(level))
     copies = F.least(F.max("level").over(source) * preference, F.lit(mix.max_copies))
-    filled = supposed.withColumn("expected_copies", copies)
-    left_to_chance = F.sum(F.col("expected_copies") % 1 * F.col("class_units")).over(source)
+    return staged(supposed.withColumn("expected_copies", copies).drop("level"))
+
+
+def _with_samples(classes: DataFrame, mix: Mix) -> DataFrame:
+    """Extend the size classes by their ``stratum`` and its ``sample_size``.
+
+    A stratum draws the whole number of documents that comes nearest to its expected words. What it then lacks, or has
+    too much, is owed to the next shorter one, whose documents can make up for it in finer steps.
+    """
+    classes = classes.withColumn("stratum", F.lit(0) if mix.fix_words else _rounded("class.length", _STRATUM_DIGITS))
+    chance = F.col("expected_copies") % 1
+    expected_words = F.sum(chance * F.col("class_size"))
     # Rounding keeps the order of addition from deciding about a document that lies exactly on the edge.
-    return filled.withColumn("sample_size", F.round(left_to_chance, 3)).drop("level", "class_size", "class_units")
+    words = F.round(expected_words, 3).alias("words")
+    mean_size = F.round(F.try_divide(expected_words, F.sum(chance * F.col("class_units"))), 3).alias("mean_size")
+    eligible = F.sum(F.when(chance > 0, F.col("class_units")).otherwise(0)).alias("eligible")
+    strata = classes.groupBy("origin", "stratum").agg(F.struct(words, mean_size, eligible).alias("own"))
+
+    def documents(owed: Column, stratum: Column) -> Column:
+        nearest = F.round(F.try_divide(owed + stratum["words"], stratum["mean_size"]))
+        return F.least(F.greatest(nearest, F.lit(0)), stratum["eligible"])
+
+    def still_owed(owed: Column, stratum: Column) -> Column:
+        return owed + stratum["words"] - zero_if_null(documents(owed, stratum) * stratum["mean_size"])
+
+    longer = Window.partitionBy("origin").orderBy(F.desc("stratum")).rowsBetween(Window.unboundedPreceding, -1)
+    owed = F.aggregate(F.collect_list("own").over(longer), F.lit(0.0), still_owed)
+    sized = strata.withColumn("sample_size", F.col("own.words") if mix.fix_words else documents(owed, F.col("own")))
+    return classes.join(sized, ["origin", "stratum"]).drop("own", "class_size", "class_units")
 
 
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:

@@ -1,8 +1,10 @@
 """Mixes reach their targets, and draw documents with the probabilities that they state."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from sharetrail.llm.mixing import Mix, mix_documents, plan_mix
 from tests.helpers import assert_rows, configured
@@ -56,17 +58,42 @@ def test_thousands_of_sources_get_their_targets_in_many_tasks(spark):
 
 
 def test_documents_of_one_source_are_drawn_with_their_unequal_probabilities(uneven_plan):
-    levels = Counter(row.expected_copies for row in uneven_plan if row.source == "hot")
-    common = [level for level, count in levels.items() if count > 300]
-    assert len(common) >= 3
-    for level in common:
-        drawn = sum(row.copies for row in uneven_plan if (row.source, row.expected_copies) == ("hot", level))
-        assert drawn / levels[level] == pytest.approx(level, abs=0.05)
-
-
-def test_a_sample_can_have_a_fixed_number_of_documents(spark):
-    sources = plan_mix(documents(spark, UNEVEN), Mix(fix_words=False)).groupBy("source")
-    assert all(taken == round(expected) for _, taken, expected in sources.sum("copies", "expected_copies").collect())
+    octaves = defaultdict(list)
+    for row in uneven_plan:
+        octaves[row.size.bit_length()] += [row] * (row.source == "hot")
+    common = {fmean(row.expected_copies for row in rows): rows for rows in octaves.values() if len(rows) > 300}
+    assert len(common) >= 3 and max(common) - min(common) > 0.2
+    for level, rows in common.items():
+        assert fmean(row.copies for row in rows) == pytest.approx(level, abs=0.05)
+
+
+def test_the_drawn_documents_are_those_with_the_least_odds_ratios(uneven_plan):
+    strata = defaultdict(list)
+    for row in uneven_plan:
+        hashed = xxh64_intdigest(row.doc_id.to_bytes(8, "little"), xxh64_intdigest(bytes(4), 42))
+        uniform = ((hashed >> 12) + 0.5) / 2**52
+        step = 2 ** max(row.size.bit_length() - 3, 0)
+        if chance := row.expected_copies % 1:
+            rank = uniform / (1 - uniform) / (chance / (1 - chance))
+            strata[row.source, row.size // step * step].append((rank, chance, row.size, row.doc_id))
+    owed, drawn = Counter(), set()
+    for (source, _), members in sorted(strata.items(), key=lambda stratum: -stratum[0][1]):
+        words = sum(chance * size for _, chance, size, _ in members)
+        mean_size = words / sum(chance for _, chance, _, _ in members)
+        sample = sorted(members)[: max(round((owed[source] + words) / mean_size), 0)]
+        owed[source] += words - len(sample) * mean_size
+        drawn |= {doc_id for *_, doc_id in sample}
+    assert len(drawn) > 1000
+    assert all(row.copies == int(row.expected_copies) + (row.doc_id in drawn) for row in uneven_plan)
+
+
+def test_every_seed_draws_the_same_number_of_documents(spark, uneven_plan):
+    wanted = Counter(row.source for row in uneven_plan for _ in range(row.copies))
+    assert_rows(plan_mix(documents(spark, UNEVEN), Mix(seed=2)).groupBy("source").sum("copies"), wanted.items())
+
+
+def test_a_sample_of_a_fixed_number_of_words_misses_its_target_by_half_a_document_at_most(spark):
+    assert_on_target(plan_mix(documents(spark, UNEVEN), Mix(fix_words=True)).collect(), UNEVEN)
 
 
 def test_the_draw_follows_the_seed_and_not_the_partitioning(spark, uneven_plan):
