@@ -1,34 +1,37 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Documents are tokenized and cut into pieces of at most one window. The pieces are dealt by hash into pools of about a
-fixed size, which also mixes the corpus, and each pool is packed on its own into windows of nearly equal load. That is
-the only shuffle.
+Documents are tokenized and dealt by hash into pools of about a fixed size, which also mixes the corpus. That is the
+only shuffle of their tokens. Each pool is cut into pieces of at most one window, and packed on its own into windows of
+nearly equal load.
 """
 
 import heapq
 import math
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
-from operator import itemgetter
+from itertools import batched, chain, count, groupby, pairwise
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sharetrail.llm.arrays import binary_column, bounds_of, bytes_and_bounds, ranges
-from sharetrail.llm.documents import texts
+from sharetrail.llm.arrays import binary_column, bounds_of
+from sharetrail.llm.documents import identity, texts
 from sharetrail.llm.encoding import ID_TYPE, TEXT_BATCH_BYTES, encoder_for, share_vocabulary
-from sharetrail.llm.tasks import each_group, sliced
+from sharetrail.llm.tasks import sliced
 from sharetrail.operators.batches import Batches, Columns, map_batches
-from sharetrail.runtime import shuffle_partitions
+from sharetrail.operators.ranking import running_totals
+from sharetrail.runtime import shuffle_partitions, staged
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _LOAD = itemgetter(0)
+_TOKENS_PER_BATCH = 2**20
 
 
 @dataclass(frozen=True)
@@ -39,54 +42,59 @@ class Packing:
         capacity: The most tokens in a sequence.
         end_id, pad_id: The id that ends each document, and the one that fills up a sequence.
         pool_pieces: About how many pieces are packed together.
-        spare_windows: The share of windows that a pool may take beyond the least that hold its tokens. If that is not
-            enough, as with many pieces of just over half a window, pieces are cut instead of padding any further.
+        unevenness: How far the heaviest window may lie above the mean load, as a share of the capacity. Pieces that
+            cannot be balanced so well, such as many of just over half a window, are cut and differenced again.
     """
 
     capacity: int = 4096
     end_id: int = 2
     pad_id: int = 0
     pool_pieces: int = 4096
-    spare_windows: float = 0.03
+    unevenness: float = 0.02
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.pool_pieces) < 1 or min(self.end_id, self.pad_id, self.spare_windows) < 0:
-            raise ValueError("sizes must be positive, and ids and the spare share must not be negative")
+        if min(self.capacity, self.pool_pieces) < 1 or min(self.end_id, self.pad_id, self.unevenness) < 0:
+            raise ValueError("sizes must be positive, and ids and the unevenness must not be negative")
+
+
+class _Piece(NamedTuple):
+    pool: int
+    doc_id: int | None
+    copy: int
+    start: int
+    doc_tokens: int
+    ids: np.ndarray
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, packing: Packing = Packing()) -> DataFrame:
     """Pack every document, with its end id, into sequences. Each id lies in exactly one piece, and reruns agree.
 
     A null or empty text is just the end id, and a text longer than a window is cut. A null id is kept. Rows with the
-    same id, such as the repeats of a mix, are all packed, and ``copy`` numbers their pieces from 0. An empty table
-    gives no rows. Other columns are ignored.
+    same id, be they the repeats of a mix or different texts, are all packed. ``copy`` numbers these rows from 0, and is
+    the same in all pieces of a row. An empty table gives no rows. Other columns are ignored.
 
     Returns:
         One row per sequence: a unique ``sequence_id``, ``n_tokens``, ``ids`` as little-endian 32-bit integers, and its
         ``pieces``, each with ``doc_id``, ``copy``, its ``start`` in the document, ``length``, ``doc_tokens`` and its
         ``offset`` in the sequence. ``ids`` is padded to the capacity unless ``n_tokens`` is a power of two.
     """
-    docs = texts(docs)
+    rows = texts(docs).select(identity(), "text")
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
     narrow_type = np.min_scalar_type(max(*Tokenizer.from_file(vocabulary_path).get_vocab().values(), packing.end_id))
     # A token has at least one byte, so this is never fewer than the pieces.
-    most_pieces = docs.agg(F.sum(F.floor(F.octet_length("text") / packing.capacity) + 1)).first()[0] or 1
-    pools = math.ceil(most_pieces / packing.pool_pieces)
+    most_pieces = F.sum(F.floor(F.octet_length("text") / packing.capacity) + 1).alias("pieces")
+    census = staged(rows.groupBy("identity").agg(F.count("*").alias("rows"), most_pieces))
+    pools = math.ceil((census.agg(F.sum("pieces")).first()[0] or 1) / packing.pool_pieces)
 
-    schema = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
-    pieces = map_batches(docs, schema, _cut_pieces, vocabulary, packing, narrow_type)
-    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
+    schema = "doc_id bigint, first_copy bigint, ids binary"
+    encoded = map_batches(_with_first_copy(rows, census), schema, _encode, vocabulary, packing.end_id, narrow_type)
+    pool = F.pmod(F.xxhash64("doc_id", "first_copy"), F.lit(pools)).cast("int").alias("pool")
     # Pools are equally large, so dealing them in turn is even, where hashing would give some tasks several times more.
-    dealt = pieces.withColumn("pool", pool).repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
-    order = "doc_id", "start", "doc_tokens", "ids"
-    copy = F.row_number().over(Window.partitionBy("pool", "doc_id", "start").orderBy("doc_tokens", "ids")) - 1
-    # Many rows under one id would all hash to one pool. What is far beyond a pool's size forms further pools.
-    overflow = F.floor(F.row_number().over(Window.partitionBy("pool").orderBy(*order)) / (2 * packing.pool_pieces))
-    pooled = dealt.withColumn("copy", copy).withColumn("pool", F.col("pool") + overflow * pools)
+    dealt = encoded.select(pool, "*").repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
     fields = ", ".join(f"{name}: bigint" for name in _PIECE_FIELDS)
     schema = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{fields}>>"
-    ordered = pooled.sortWithinPartitions("pool", "doc_id", "start", "copy")
-    return map_batches(ordered, schema, _pack_pools, packing, narrow_type)
+    ordered = dealt.sortWithinPartitions("pool", "doc_id", "first_copy")
+    return map_batches(ordered, schema, _pack_pools, packing, narrow_type, pools)
 
 
 def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -113,54 +121,70 @@ def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]
 
 
 def fit_windows(pieces: Sequence[range], packing: Packing) -> list[list[range]]:
-    """Balance pieces over the least windows that could hold them, and over more as long as one is over capacity."""
-    lengths = list(map(len, pieces))
-    windows = math.ceil(sum(lengths) / packing.capacity)
-    most = math.floor(windows * (1 + packing.spare_windows))
+    """Difference pieces over the least windows that could hold them, and over more whenever one is over capacity.
+
+    Pieces that are too coarse to give nearly equal windows are cut first. Differencing alone says where a piece goes.
+    """
+    total = sum(map(len, pieces))
+    windows = math.ceil(total / packing.capacity)
     while True:
-        balanced = balance(lengths, windows)
-        excess = sum(load - packing.capacity for load, _ in balanced if load > packing.capacity)
-        if not excess or windows == most:
-            return _move_excess([[pieces[item] for item in items] for _, items in balanced], packing.capacity)
-        windows = min(windows + math.ceil(excess / packing.capacity), most)
-
-
-def _move_excess(windows: list[list[range]], capacity: int) -> list[list[range]]:
-    """Cut off whatever is still over capacity, and fill the lightest windows up with it."""
-    offcuts = []
-    for window in windows:
-        excess = sum(map(len, window)) - capacity
-        while excess > 0:
-            last = window.pop()
-            offcuts.append(last[-excess:])
-            window.extend(filter(None, [last[:-excess]]))
-            excess -= len(last)
-    for window in windows:
-        room = capacity - sum(map(len, window))
-        while offcuts and room > 0:
-            offcut = offcuts.pop()
-            window.append(offcut[:room])
-            offcuts.extend(filter(None, [offcut[room:]]))
-            room -= len(offcut)
-    return windows
-
-
-def _cut_pieces(batches: Batches, vocabulary: Broadcast[bytes], packing: Packing, narrow_type: np.dtype) -> Columns:
+        balanced = [[pieces[item] for item in items] for _, items in balance(list(map(len, pieces)), windows)]
+        loads, level = [sum(map(len, window)) for window in balanced], math.ceil(total / windows)
+        if max(loads) <= packing.capacity:
+            return balanced
+        too_heavy = max(packing.capacity, level + packing.unevenness * packing.capacity)
+        finer = [_cut(window, load - level) if load > too_heavy else window for window, load in zip(balanced, loads)]
+        if finer == balanced:
+            windows += math.ceil(sum(max(load - packing.capacity, 0) for load in loads) / packing.capacity)
+        pieces = list(chain.from_iterable(finer))
+
+
+def _cut(window: list[range], surplus: int) -> list[range]:
+    """The window's pieces, with its surplus cut off the shortest one that allows it, or else the longest halved."""
+    piece = min((piece for piece in window if len(piece) > surplus), key=len, default=max(window, key=len))
+    place = len(piece) - surplus if len(piece) > surplus else len(piece) // 2
+    return [*(other for other in window if other is not piece), piece[:place], piece[place:]] if place else window
+
+
+def _with_first_copy(rows: DataFrame, census: DataFrame) -> DataFrame:
+    """Add how many rows with the same id and another text come before. Equal rows are numbered on from there."""
+    first_copy = F.lit(0)
+    if not census.groupBy("identity.doc_id").count().where("count > 1").isEmpty():
+        keyed = census.withColumn("id", F.struct("identity.doc_id"))
+        counted = running_totals(keyed, ["id"], [F.col("identity")], {"rows": F.col("rows")})
+        later = staged(counted.selectExpr("identity", "running_rows - rows AS first_copy").where("first_copy > 0"))
+        rows, first_copy = rows.join(later, "identity", "left"), F.coalesce("first_copy", first_copy)
+    return rows.select("identity.doc_id", first_copy.cast("bigint").alias("first_copy"), "text")
+
+
+def _encode(batches: Batches, vocabulary: Broadcast[bytes], end_id: int, narrow_type: np.dtype) -> Columns:
     for batch in sliced(batches, "text", TEXT_BATCH_BYTES):
-        ids, bounds = encoder_for(vocabulary.value).encode(batch["text"], packing.end_id)
-        doc_tokens = np.diff(bounds)
-        counts = -(-doc_tokens // packing.capacity)
-        rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * packing.capacity
-        pieces = binary_column(ids.astype(narrow_type), np.append(bounds[rows] + starts, len(ids)))
-        yield batch["doc_id"].take(rows), starts, doc_tokens[rows], pieces
+        ids, bounds = encoder_for(vocabulary.value).encode(batch["text"], end_id)
+        yield batch["doc_id"], batch["first_copy"], binary_column(ids.astype(narrow_type), bounds)
+
+
+def _pack_pools(batches: Batches, packing: Packing, narrow_type: np.dtype, pools: int) -> Columns:
+    for pool, pieces in groupby(_numbered_pieces(batches, packing.capacity, narrow_type), attrgetter("pool")):
+        sequence_ids = count(pool, pools)
+        # A huge document, or many equal rows, can make a pool far larger than planned. It is then packed in parts.
+        for part in batched(pieces, 2 * packing.pool_pieces):
+            yield from _sequences(part, packing, sequence_ids)
+
 
+def _numbered_pieces(batches: Batches, capacity: int, narrow_type: np.dtype) -> Iterator[_Piece]:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in sliced(batches, "ids", TEXT_BATCH_BYTES))
+    for (pool, doc_id, first_copy), equal_rows in groupby(rows, itemgetter(0, 1, 2)):
+        for copy, (*_, encoded) in enumerate(equal_rows, first_copy):
+            ids = np.frombuffer(encoded, narrow_type)
+            for start in range(0, len(ids), capacity):
+                yield _Piece(pool, doc_id, copy, start, len(ids), ids[start : start + capacity])
 
-def _pack_pools(batches: Batches, packing: Packing, narrow_type: np.dtype) -> Columns:
-    for pool in each_group(batches, "pool"):
-        data, byte_bounds = bytes_and_bounds(pool["ids"])
-        ids, row_bounds = data.view(narrow_type), byte_bounds // narrow_type.itemsize
-        windows = fit_windows([range(*ends) for ends in pairwise(row_bounds.tolist())], packing)
 
+def _sequences(pieces: Sequence[_Piece], packing: Packing, sequence_ids: Iterator[int]) -> Columns:
+    _, doc_ids, copies, starts, doc_tokens, parts = zip(*pieces, strict=True)
+    ids, row_bounds = np.concatenate(parts), bounds_of(list(map(len, parts)))
+    fitted = fit_windows([range(*ends) for ends in pairwise(row_bounds.tolist())], packing)
+    for windows in batched(fitted, math.ceil(_TOKENS_PER_BATCH / packing.capacity)):
         sources, lengths = np.array([(piece.start, len(piece)) for window in windows for piece in window]).T.copy()
         item_bounds = bounds_of(list(map(len, windows)))
         window_of, filled = np.repeat(np.arange(len(windows)), np.diff(item_bounds)), bounds_of(lengths)
@@ -171,10 +195,7 @@ def _pack_pools(batches: Batches, packing: Packing, narrow_type: np.dtype) -> Co
             sequences[target : target + length] = ids[source : source + length]
 
         rows = np.searchsorted(row_bounds, sources, "right") - 1
-        origins = pool.drop_columns("ids").take(rows)
-        starts = origins["start"].to_numpy() + sources - row_bounds[rows]
-        fields = origins["doc_id"], origins["copy"], starts, lengths, origins["doc_tokens"], offsets
-        pieces = pa.ListArray.from_arrays(item_bounds, pa.StructArray.from_arrays(fields, _PIECE_FIELDS))
-        most_windows = math.ceil(2 * packing.pool_pieces * (1 + packing.spare_windows))
-        numbers = pool["pool"][0].as_py() * most_windows + np.arange(len(windows))
-        yield numbers, loads, binary_column(sequences, padded_bounds), pieces
+        origins = pa.array(doc_ids, pa.int64()).take(rows), np.take(copies, rows)
+        places = np.take(starts, rows) + sources - row_bounds[rows], lengths, np.take(doc_tokens, rows), offsets
+        listed = pa.ListArray.from_arrays(item_bounds, pa.StructArray.from_arrays([*origins, *places], _PIECE_FIELDS))
+        yield np.fromiter(sequence_ids, np.int64, len(windows)), loads, binary_column(sequences, padded_bounds), listed

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sharetrail.llm.encoding import TEXT_BATCH_BYTES
 from sharetrail.llm.packing import Packing, balance, fit_windows, pack_documents
 from sharetrail.llm.queries import packed_pieces
 from tests.helpers import assert_rows, configured, final_plan
@@ -36,14 +38,22 @@ def test_balancing_is_multiway_differencing(windows):
     assert [sum(lengths[item] for item in items) for _, items in balanced] == differenced(lengths, windows)
 
 
-def test_windows_are_added_before_any_piece_is_cut():
-    windows = fit_windows(pieces_of([6, 6, 6]), Packing(capacity=10, spare_windows=0.5))
-    assert [list(map(len, window)) for window in windows] == [[6], [6], [6]]
+def test_the_window_count_rises_for_as_long_as_capacity_is_exceeded():
+    windows = fit_windows(pieces_of([6] * 100), Packing(capacity=10, unevenness=1))
+    assert [list(map(len, window)) for window in windows] == [[6]] * 100
 
 
-@pytest.mark.parametrize("length", [1366, 2049, 3000])
-def test_awkward_lengths_are_cut_rather_than_padded(length):
-    assert len(fit_windows(pieces_of([length] * 1000), Packing())) <= 1.031 * length * 1000 / 4096 + 1
+def test_pieces_that_balance_well_stay_whole():
+    pieces = pieces_of(Random(0).choices(range(1, 400), k=3000))
+    assert {piece for window in fit_windows(pieces, Packing()) for piece in window} == set(pieces)
+
+
+@pytest.mark.parametrize(("length", "pieces"), [(1366, 1000), (1500, 1000), (2049, 1000), (3000, 1000), (2100, 3)])
+def test_awkward_lengths_are_cut_and_then_differenced_into_nearly_equal_windows(length, pieces):
+    windows = fit_windows(pieces_of([length] * pieces), Packing())
+    loads = [sum(map(len, window)) for window in windows]
+    assert len(windows) <= 1.031 * length * pieces / 4096 + 1
+    assert max(loads) <= 4096 and loads == pytest.approx([sum(loads) / len(loads)] * len(loads), rel=0.04)
 
 
 @settings(derandomize=True, database=None)
@@ -59,6 +69,23 @@ def test_odd_rows(odd_docs, vocabularies):
     assert_packed(packed_pieces(odd_docs).collect(), ODD_ROWS, tokenizer)
 
 
+def test_all_pieces_of_a_row_have_one_copy_number_whatever_else_has_its_id(spark, vocabularies):
+    texts = [prose(1, 5), prose(2, 6000), prose(2, 6000), prose(3, 3000), prose(4, 1000) * 400]
+    pieces = packed_pieces(documents(spark, [(doc_id, text) for doc_id in (7, None) for text in texts])).collect()
+    tokenizer = Tokenizer.from_file(str(vocabularies / "word_bpe_49k.json"))
+    by_length = {len(token_ids(tokenizer, text)): text for text in texts}
+    firsts = sorted((piece for piece in pieces if not piece.start), key=lambda piece: piece.copy)
+    assert len(firsts) == 2 * len(texts) and len(texts[-1]) > TEXT_BATCH_BYTES
+    assert_packed(pieces, [(piece.doc_id, by_length[piece.doc_tokens]) for piece in firsts], tokenizer)
+
+
+def test_many_texts_under_one_id_are_packed_by_many_tasks(spark, vocabularies):
+    docs = documents(spark, [(None, prose(number, 20)) for number in range(1000)])
+    sequences = pack_documents(docs, str(vocabularies / "word_bpe_49k.json"), Packing(pool_pieces=125))
+    tokens = [row[1] for row in sequences.groupBy(F.spark_partition_id()).sum("n_tokens").collect()]
+    assert max(tokens) < 0.2 * sum(tokens)
+
+
 def test_no_documents(no_docs, vocabularies):
     assert packed_pieces(no_docs, str(vocabularies)).isEmpty()
 
