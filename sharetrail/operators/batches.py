@@ -24,6 +24,8 @@ def map_batches(rows: DataFrame, schema: str, task: Callable[..., Columns], *arg
         for columns in task((batch for batch in batches if batch.num_rows), *arguments):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, fields)
+        # Spark keeps the worker for later tasks, and Arrow would keep all the memory that this one has used.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = task.__name__
     return rows.mapInArrow(run, struct)
