@@ -2,31 +2,35 @@
 
 Tokenizers that split at white space encode a text as the concatenation of its words' ids. Most words of a corpus have
 been seen before, so looking them up is several times faster than encoding whole texts and gives the same ids. A
-tokenizer whose rules are not known to allow this gets the texts whole.
+tokenizer whose rules are not known to allow this gets the texts whole. The known words and their ids lie in two flat
+arrays of bounded size, since Spark keeps a worker, and all that it holds, for the tasks of later jobs.
 """
 
 import json
 import os
-from array import array
 from functools import cache, lru_cache
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from sharetrail.llm.arrays import binary_column, bounds_of, bytes_and_bounds
+from sharetrail.llm.tasks import slices
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BATCH_BYTES = 4 * 2**20
+TEXT_BATCH_BYTES = 2 * 2**20
 
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _LONGEST_REMEMBERED_BYTES = 48
 _WORDS_PER_BLOCK = 2**20
-_WORDS_PER_CALL = 2048
+_BYTES_PER_CALL = 2**13
+# Keeps words apart that go to the library in one text. No word holds it, since texts are cut before its space.
+_SEPARATOR = "\x00 \x01"
 
 # Normalizer and pre-tokenizer steps, by the settings that matter, which never look across a cut between words.
 _LOCAL_STEPS = [
@@ -54,25 +58,31 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(vocabulary: bytes) -> "Encoder":
+def encoder_for(vocabulary: bytes, *, special_as_text: bool = False) -> "Encoder":
     """This worker's encoder, which keeps the words that it knows from task to task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, special_as_text=special_as_text)
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    def __init__(self, vocabulary: bytes) -> None:
+    With ``special_as_text``, the strings of special tokens are encoded like any other text.
+    """
+
+    def __init__(self, vocabulary: bytes, *, special_as_text: bool = False) -> None:
+        self._cuts_words = _splits_between_words(json.loads(vocabulary))
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_between_words(json.loads(vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer.encode_special_tokens = special_as_text
+        if self._cuts_words:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each text's followed by ``end_id``, and their bounds by text."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each text's followed by ``end_id`` if there is one, and their bounds by text."""
         data, text_bounds = bytes_and_bounds(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
@@ -83,25 +93,41 @@ class Encoder:
         blocks = [self._look_up(words[at : at + _WORDS_PER_BLOCK]) for at in range(0, len(words), _WORDS_PER_BLOCK)]
         encoded, id_bounds = bytes_and_bounds(pa.chunked_array(blocks, pa.large_binary()).combine_chunks())
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
+        if end_id is None:
+            return encoded.view(ID_TYPE), bounds
         return np.insert(encoded.view(ID_TYPE), bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the later half is the one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for places in batched(missing, _WORDS_PER_CALL):
-            new_words = [distinct[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(distinct[place]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._known[distinct[place]] = found[place]
-        return pa.array(found, pa.large_binary()).take(coded.indices)
+        # Searching this way round hashes the block's words, which are fewer than the known ones.
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        old_ids, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        new_words = coded.dictionary.take(new)
+        new_ids = self._encode_each(new_words)
+        self._remember(pa.record_batch({"word": new_words, "ids": new_ids}))
+        rows = np.empty(len(coded.dictionary), np.int32)
+        rows[np.concatenate([old, new])] = np.arange(len(rows))
+        return pa.concat_arrays([old_ids, new_ids]).cast(pa.large_binary()).take(rows.take(coded.indices))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        if not self._cuts_words:
+            return pa.array([np.array(self._ids([text]), ID_TYPE).tobytes() for text in words.to_pylist()], pa.binary())
+        calls = (self._ids([*words[part].to_pylist(), b""]) for part in slices(words, _BYTES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ids(self, words: list[bytes]) -> list[int]:
+        text = _SEPARATOR.encode().join(words).decode()
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _remember(self, learned: pa.RecordBatch) -> None:
+        short = learned.filter(pc.less_equal(pc.binary_length(learned["word"]), _LONGEST_REMEMBERED_BYTES))
+        self._known = pa.concat_batches([self._known, short])
+        while len(self._known) and self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the last ones are those to forget.
+            self._known = self._known.take(np.arange(len(self._known) * 3 // 4))
 
 
 def _splits_between_words(config: dict) -> bool:

@@ -14,6 +14,7 @@ from sharetrail.llm.encoding import Encoder
 from tests.llm.samples import ODD_ROWS, prose
 
 FRAGMENTS = [*"ab A1,.'!\n\r\t\x00\x1c\x85\xa0éßİΣĠ中́᠎  　🌼", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += ["\x01", "\x00 \x01"]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=20)
 
 
@@ -36,9 +37,17 @@ def test_any_text_gets_the_ids_of_the_library(both, texts):
 
 
 def test_forgetting_words_and_working_in_blocks_changes_no_id(both, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 1500)
     monkeypatch.setattr(encoding, "_WORDS_PER_BLOCK", 700)
     assert_same_ids(*both, [text or "" for _, text, *_ in ODD_ROWS])
+    assert 0 < both[0]._known.nbytes <= 1500
+
+
+def test_special_strings_can_be_plain_text(vocabularies):
+    stored = (vocabularies / "byte_bpe_50k.json").read_bytes()
+    tokenizer = Tokenizer.from_buffer(stored)
+    tokenizer.encode_special_tokens = True
+    assert_same_ids(Encoder(stored, special_as_text=True), tokenizer, ["a<|endoftext|> <|endoftext|>b"])
 
 
 @pytest.mark.parametrize("change", [{"add_prefix_space": True}, {"use_regex": False}])
