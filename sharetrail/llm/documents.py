@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.operators.validation import require_columns
+from sharetrail.runtime import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 _IDENTITY_TYPE = "struct<doc_id: bigint, content: bigint>"
@@ -51,13 +52,20 @@ def identity(*others: str) -> Column:
 def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column, *others: str) -> DataFrame:
     """Every document, with all its columns, as often as the ``decisions`` with its :func:`identity` ask for in total.
 
-    Rows that share an identity are represented by the one whose remaining columns come first as JSON text.
+    There is one decision per row. Only those that differ from "once" are joined to the documents, so no text is
+    shuffled while they are few enough for Spark to broadcast. Rows that share an identity are represented by the one
+    whose remaining columns come first as JSON text.
     """
-    wanted = decisions.groupBy("identity").agg(F.sum(copies.cast("int")).alias("copies")).where("copies > 0")
+    wanted = decisions.groupBy("identity").agg(F.sum(copies.cast("int")).alias("copies"), F.count("*").alias("rows"))
+    exceptions = staged(wanted.where("copies != 1 OR rows > 1"))
     remaining = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     rows = docs.select(identity(*others), F.struct("*").alias("row"), F.to_json(F.struct(*remaining)).alias("order"))
-    distinct = rows.groupBy("identity").agg(F.min_by("row", "order").alias("row"))
-    return distinct.join(wanted, "identity").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    judged = rows.join(exceptions, "identity", "left").fillna(1, ["copies", "rows"])
+    taken = judged.where("rows = 1").select("copies", "row")
+    if not exceptions.where("rows > 1").isEmpty():
+        repeated = judged.where("rows > 1").groupBy("identity", "copies").agg(F.min_by("row", "order").alias("row"))
+        taken = taken.union(repeated.drop("identity"))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def word_lists(text: bytes) -> Iterator[list[bytes]]:

@@ -65,9 +65,30 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, fold
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
-def test_admitted_texts_are_shuffled_once(spark, odd_docs, folder):
-    with configured(spark, SCATTERED):
-        admitted = DigestIndex(spark, folder).admit(odd_docs)
-        admitted.collect()
-    by_identity = [line for line in final_plan(admitted).splitlines() if "Exchange" in line and "identity" in line]
-    assert len(by_identity) == 2, "one for the texts and one for the verdicts"
+def test_an_overlapping_batch_admits_nothing_twice(spark, folder):
+    index, first = DigestIndex(spark, folder), documents(spark, [(1, "a"), (2, "b")])
+    assert_rows(index.admit(first).select("doc_id"), [(1,), (2,)])
+    assert_rows(index.admit(documents(spark, [(2, "b"), (3, "c")])).select("doc_id"), [(3,)])
+    assert index.admit(first, batch="crawled again").isEmpty()
+
+
+def test_the_anti_join_removes_the_texts_of_earlier_instalments(spark, folder, monkeypatch):
+    index, sizes = DigestIndex(spark, folder), []
+
+    def counted(rows, anti_join=index.unknown):
+        sizes.append((rows.count(), anti_join(rows).count()))
+        return anti_join(rows)
+
+    monkeypatch.setattr(index, "unknown", counted)
+    verdicts = index.add(documents(spark, [(number, str(number % 40)) for number in range(90)]), instalments=3)
+    assert sizes == [(30, 30), (30, 10), (30, 0)]
+    assert_rows(verdicts.where("kept").select("doc_id"), zip(range(50, 90)))
+
+
+@pytest.mark.parametrize(("settings", "shuffles"), [({}, 0), (SCATTERED, 2)], ids=["few verdicts", "many verdicts"])
+def test_admitted_texts_are_shuffled_at_most_once(spark, folder, settings, shuffles):
+    docs = documents(spark, [(number, str(number % 40)) for number in range(90)])
+    with configured(spark, settings):
+        admitted = DigestIndex(spark, folder).admit(docs)
+        assert len(admitted.collect()) == 40
+    assert final_plan(admitted).count("Exchange hashpartitioning") == shuffles, "one for texts and one for verdicts"
