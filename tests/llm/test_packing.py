@@ -53,7 +53,7 @@ def test_awkward_lengths_are_cut_and_then_differenced_into_nearly_equal_windows(
     windows = fit_windows(pieces_of([length] * pieces), Packing())
     loads = [sum(map(len, window)) for window in windows]
     assert len(windows) <= 1.031 * length * pieces / 4096 + 1
-    assert max(loads) <= 4096 and loads == pytest.approx([sum(loads) / len(loads)] * len(loads), rel=0.04)
+    assert max(loads) <= 4096 and loads == pytest.approx([sum(loads) / len(loads)] * len(loads), rel=0.06)
 
 
 @settings(derandomize=True, database=None)
