@@ -46,3 +46,31 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_sha1,
     IF(page_id = holder, 'response', 'revisit') AS record_type, nullif(holder, page_id) AS refers_to
 FROM held
 """
+
+
+def crc32_sql(number: str) -> str:
+    """An expression for the CRC-32 of an integer in decimal, worked out bit by bit since DuckDB has no function."""
+    steps = f"flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split({number}::VARCHAR, '')])"
+    shifted = f"lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * {0xEDB88320})"
+    return f"xor(list_reduce({steps}, {shifted}, {2**32 - 1}), {2**32 - 1})"
+
+
+# The counts and the base score of language model scoring. SQL does not train, so the model's own score is left out.
+UNIGRAM_SCORES_SQL = rf"""
+WITH lowered AS (
+    SELECT doc_id, {crc32_sql("doc_id")} % 10 = 0 AS held_out,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), ' ')) AS word
+    FROM lowered
+), counts AS (
+    SELECT word, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY word
+), totals AS (
+    SELECT sum(seen)::BIGINT AS train_tokens, train_tokens + 0.1::DOUBLE * (count(*) + 1) AS smoothed FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 0.1::DOUBLE) / smoothed)) AS base_score
+FROM tokens LEFT JOIN counts USING (word), totals
+GROUP BY doc_id, held_out, train_tokens
+"""

@@ -18,9 +18,11 @@ from sharetrail.llm.documents import spread
 from sharetrail.llm.encoding import ID_TYPE
 from sharetrail.llm.fuzzy_lines import remove_fuzzy_lines
 from sharetrail.llm.language_id import identify_languages, train_language_model
+from sharetrail.llm.maxent import score_documents, train_maxent
 from sharetrail.llm.mixing import plan_mix
 from sharetrail.llm.packing import pack_documents
 from sharetrail.llm.simhash import near_duplicates
+from sharetrail.llm.token_alignment import align_tokens
 from sharetrail.llm.token_counts import count_tokens
 from sharetrail.llm.token_files import read_token_files, write_token_files
 from sharetrail.llm.warc import read_archives, write_archives
@@ -37,9 +39,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{escape_pattern(data_dir)}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether a document belongs to the third that the language model never learns from. A null id does not."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+def is_held_out(folds: int = 3, fold: int = 1) -> Column:
+    """Whether a document belongs to the one of so many folds that a model never learns from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,6 +123,22 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", languages)
 
 
+def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a maximum-entropy language model on nine tenths of the corpus, and score every document with it."""
+    docs, held_out = spread(read_corpus(spark, data_dir)), is_held_out(folds=10, fold=0)
+    model = train_maxent(docs.where(~held_out))
+    train_tokens = F.lit(model.counts.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and say how usual its linked tokens are in the corpus."""
+    paths = (_vocabulary(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(spread(read_corpus(spark, data_dir)), *paths).summaries()
+
+
 def _vocabulary(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -138,5 +156,7 @@ JOBS = {
         pareto_source_mix,
         web_archive_index,
         language_mixtures,
+        maxent_scores,
+        tokenizer_alignment,
     )
 }
