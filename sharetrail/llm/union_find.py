@@ -4,6 +4,9 @@ Each step has two halves. *Union*: a node's links meet in one task, which unites
 at the least one of its local set. *Find*: a join points every node at its grandparent, which halves all paths. The
 number of links never grows. Links are dealt by their greater end, so the members of a huge set never meet in a task,
 and the join is a plain one that adaptive execution splits where a root has many children.
+
+Before the first step, links are dealt by both ends and united where they land. That removes repeated links, and leaves
+a hub with one link per task, however many it had.
 """
 
 import numpy as np
@@ -38,10 +41,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     kind = links.schema["node"].dataType.simpleString()
     schema = f"node {kind}, parent {kind}, is_home boolean, changed boolean"
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
-    pointers = links.where("node != other").select(*ends, F.lit(True).alias("changed"))
+    distinct = links.where("node != other").select(*ends).distinct().withColumn("changed", F.lit(True))
+    pointers = map_batches(distinct, schema, _unite).drop("is_home")
     while True:
         dealt = pointers.withColumn("slot", F.xxhash64("node")).repartition("slot").sortWithinPartitions("slot")
-        forest = staged(map_batches(dealt, schema, _unite))
+        forest = staged(map_batches(dealt, schema, _unite_slots))
         if forest.where("changed").isEmpty():
             break
         parents = forest.where("is_home").selectExpr("node AS parent", "parent AS grandparent")
@@ -73,10 +77,14 @@ def with_leaders(members: DataFrame, roots: DataFrame, how: str) -> DataFrame:
     return attach_group_values(members, led.selectExpr("node", "leader", "node_salts AS _salts"), "node", "place", how)
 
 
+def _unite_slots(batches: Batches) -> Columns:
+    return _unite(whole_groups(batches, "slot"))
+
+
 def _unite(batches: Batches) -> Columns:
     """``is_home`` marks a node whose own links came to this task. Elsewhere it was only seen as a parent."""
     held, count = [], 0
-    for batch in whole_groups(batches, "slot"):
+    for batch in batches:
         held.append(batch)
         if (count := count + len(batch)) >= _LINKS_PER_UNION:
             yield _point_at_roots(pa.concat_batches(held))

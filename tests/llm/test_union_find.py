@@ -6,9 +6,12 @@ from random import Random
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sharetrail.llm import union_find
 from sharetrail.llm.tasks import each_group
 from sharetrail.llm.union_find import component_roots
+from sharetrail.operators.batches import map_batches
 from sharetrail.runtime import small_frame
 from tests.helpers import assert_rows, configured
 from tests.llm.brute_force import least_reachable
@@ -25,6 +28,20 @@ def test_long_chains_hubs_and_loops_are_resolved_across_partitions(spark):
         assert_rows(roots, least_reachable((a, b) for a, b in links if a != b).items())
 
 
+def test_a_hub_and_a_repeated_link_are_spread_over_tasks(spark, monkeypatch):
+    fullest = []
+
+    def measured(rows, *arguments):
+        fullest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(union_find, "map_batches", measured)
+    links = spark.range(200_000).selectExpr("500000L AS node", "least(id, 100000) AS other")
+    with configured(spark, SCATTERED):
+        assert_rows(component_roots(links).groupBy("root").count(), [(0, 100_002)])
+    assert max(fullest) < 22_000
+
+
 @settings(derandomize=True, database=None)
 @given(st.lists(st.integers(-2, 3)).map(sorted), st.integers(1, 5))
 def test_groups_stay_whole_wherever_batches_end(keys, size):
