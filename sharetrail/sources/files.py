@@ -2,9 +2,16 @@
 
 Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, and fail on names with a colon.
 A delivery may be any of these, so loose files are listed and read by tasks through Arrow's file systems instead.
+
+Files are dealt to tasks by their sizes. Only a file that is gone or forbidden counts as unreadable. Any other error may
+pass, so the read is tried again, and then fails the task for Spark to repeat: no total comes out short in silence.
 """
 
+import math
 import posixpath
+import time
+from collections.abc import Callable
+from functools import partial
 from itertools import batched, chain
 
 from pyarrow import fs
@@ -12,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.operators.batches import Batches, Columns, map_batches
+from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.validation import require_columns
 from sharetrail.runtime import shuffle_partitions, small_frame, staged
 from sharetrail.sources.filesystem import Folder, arrow_location
@@ -20,18 +28,27 @@ FILE_COLUMNS = ("file_path", "content")
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_ns bigint"
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 2**20
+LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
+_RETRY_PAUSES_SECONDS = (0.1, 0.5, 2.5)
+# Opening a file on an object store takes about as long as parsing this much text.
+_OPENING_BYTES = 2**16
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 2**23
 
 
+def is_packed(path: str) -> bool:
+    """Whether a path names a table into which files were packed, as opposed to loose files."""
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_files(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
     """Read loose files, or, if the path ends in ``.parquet``, a table into which files were packed.
 
     ``wanted`` is a condition on ``file_path``. Loose files that do not meet it are not even opened.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    if str(path).rstrip("/").endswith(".parquet"):
+    if is_packed(path):
         packed = require_columns(spark.read.parquet(str(path)), FILE_COLUMNS, str(path))
         return spread(packed.select(*FILE_COLUMNS).where(wanted))
     return read_listed(list_files(spark, path).where(wanted), path)
@@ -46,14 +63,15 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     top = staged(map_batches(small_frame(spark, [("",)], "file_path string"), schema, _list, address, False))
     subfolders = top.where("is_folder")
     if not subfolders.isEmpty():
-        top = top.union(staged(map_batches(_dealt(subfolders), schema, _list, address, True)))
+        dealt = subfolders.select("file_path").repartition(shuffle_partitions(spark), "file_path")
+        top = top.union(staged(map_batches(dealt, schema, _list, address, True)))
     return top.where("NOT is_folder").drop("is_folder")
 
 
 def read_listed(listing: DataFrame, path: str) -> DataFrame:
     """Read files that :func:`list_files` found at ``path`` as UTF-8. One that cannot be read has a null ``content``."""
     address = Folder(listing.sparkSession, path).path
-    files = map_batches(_dealt(listing), "file_path string, content binary", _read, address)
+    files = map_batches(dealt_by_size(listing, "file_path"), "file_path string, content binary", _read, address)
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
@@ -64,22 +82,47 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if size < cores * ROW_GROUP_BYTES else files
 
 
-def _dealt(listing: DataFrame) -> DataFrame:
-    return listing.select("file_path").repartition(shuffle_partitions(listing.sparkSession), "file_path")
+def dealt_by_size(parts: DataFrame, *keys: str) -> DataFrame:
+    """Partition files, or parts of files, so that every task has about the same ``size_bytes`` to read.
+
+    There is a task for every core, and more if ``spark.sql.files.maxPartitionBytes`` asks for it. The parts are laid
+    end to end, the largest first, and that line is cut evenly. A task is thus off by at most one part of its own size.
+    """
+    spark, weight = parts.sparkSession, F.coalesce("size_bytes", F.lit(0)) + _OPENING_BYTES
+    order = [F.desc("size_bytes"), *map(F.col, keys)]
+    lined_up = running_totals(parts.withColumn("_line", F.lit(0)), ["_line"], order, {"weight": weight})
+    (total,) = lined_up.select("total_weight").first() or (1,)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = max(math.ceil(total / task_bytes), min(spark.sparkContext.defaultParallelism, total // _OPENING_BYTES))
+    task = F.floor((F.col("running_weight") - weight / 2) / total * tasks).cast("int")
+    return lined_up.repartitionById(tasks, task).select(parts.columns)
+
+
+def with_retries[Result](read: Callable[[], Result]) -> Result:
+    """Call ``read``, and a few times more, after growing pauses, if it meets an error that may pass."""
+    for pause in _RETRY_PAUSES_SECONDS:
+        try:
+            return read()
+        except LASTING_ERRORS:
+            raise
+        except OSError:
+            time.sleep(pause)
+    return read()
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
-    """The file system, the folder that paths are relative to, and what lies at the address."""
+def locate(address: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
+    """For a task: the file system, the folder that listed paths are relative to, and what lies at the address."""
     system, path = arrow_location(address)
-    found = system.get_file_info(path)
+    found = with_retries(partial(system.get_file_info, path))
     return system, posixpath.dirname(path) if found.is_file else path, found
 
 
 def _list(batches: Batches, address: str, recursive: bool) -> Columns:
-    system, root, found = _locate(address)
+    system, root, found = locate(address)
     for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
         selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
-        for entries in batched([found] if found.is_file else system.get_file_info(selector), _NAMES_PER_BATCH):
+        listed = [found] if found.is_file else with_retries(partial(system.get_file_info, selector))
+        for entries in batched(listed, _NAMES_PER_BATCH):
             yield (
                 [entry.path.removeprefix(root).lstrip("/") for entry in entries],
                 [entry.size for entry in entries],
@@ -89,15 +132,19 @@ def _list(batches: Batches, address: str, recursive: bool) -> Columns:
 
 
 def _read(batches: Batches, address: str) -> Columns:
-    system, root, _ = _locate(address)
+    system, root, _ = locate(address)
     contents, held = {}, 0
     for name in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
         try:
-            with system.open_input_stream(posixpath.join(root, name), compression=None) as stream:
-                contents[name] = stream.read()
-        except OSError:
+            contents[name] = with_retries(partial(_read_whole, system, posixpath.join(root, name)))
+        except LASTING_ERRORS:
             contents[name] = None
         if (held := held + len(contents[name] or b"")) >= _BYTES_PER_BATCH:
             yield list(contents), list(contents.values())
             contents, held = {}, 0
     yield list(contents), list(contents.values())
+
+
+def _read_whole(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
