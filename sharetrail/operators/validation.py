@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrail.errors import DataQualityError, MissingColumnError
+from sharetrail.operators.field_counts import FieldCount
 
 QUARANTINE_SCHEMA = "source string, file_path string, reason string, value string, record string"
 
@@ -54,3 +55,16 @@ class Screened:
         if fault:
             place = f" in {fault.file_path}" if fault.file_path else ""
             raise DataQualityError(f"{fault.source}: {fault.reason} {fault.value!r}{place}: {fault.record}")
+
+
+@dataclass(frozen=True)
+class Loaded(Screened):
+    """Screened files.
+
+    Attributes:
+        records: Every record of the files that could be read, accepted or not, with null for what is of no use.
+        field_counts: How often each field was absent, null or malformed in these records.
+    """
+
+    records: DataFrame
+    field_counts: Sequence[FieldCount]

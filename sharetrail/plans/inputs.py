@@ -8,7 +8,8 @@ from sharetrail.operators.cleaning import clean_events, clean_sales
 from sharetrail.operators.features import account_features, account_sums
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.files import read_files, spread
+from sharetrail.sources.crm_files import PLACE_COLUMNS, bind_loose, bind_packed
+from sharetrail.sources.files import is_packed, read_files, spread
 from sharetrail.sources.tables import read_table, stream_table
 
 
@@ -35,6 +36,12 @@ class Inputs:
         """A table of whole files, ready to be parsed in parallel; or instead, the ``wanted`` files at ``path``."""
         return read_files(self._spark, path, wanted) if path else spread(self.table(name))
 
+    def crm_exports(self, path: str | None = None) -> DataFrame:
+        """The bound rows of the packed CRM exports; or instead, those of the file or folder at ``path``."""
+        is_loose = path and not is_packed(path)
+        bound = bind_loose(self._spark, path) if is_loose else bind_packed(self.files("crm_files", path))
+        return bound.drop(*PLACE_COLUMNS)
+
     @cached_property
     def dictionary(self) -> ProductDictionary:
         """The spelling dictionary."""

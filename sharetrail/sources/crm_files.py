@@ -1,60 +1,99 @@
 """CRM exports: CSV files whose column order differs from team to team.
 
-Files are independent, so reading them needs no shuffle and scales with their number.
+Every file is read by its own header, and no text is shuffled. Loose files may have any size, since they are read in
+byte ranges; see :mod:`sharetrail.sources.csv_ranges`. A file that was packed into a table is one value of a row.
+
+Both readers give *bound* rows: one per record with its fields as text, and one, for which ``is_record`` is false, for
+each file that is ``unreadable`` or has ``missing_columns``.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrail.functions.csv_text import split_fields, split_records
-from sharetrail.operators.arranging import with_column_once
+from sharetrail.functions.dates import parse_loose_day
+from sharetrail.operators.arranging import stack, with_column_once
 from sharetrail.operators.cleaning import EVENT_COLUMNS, screen_events
-from sharetrail.operators.validation import Screened, quarantined, require_columns
+from sharetrail.operators.field_counts import FieldCounter
+from sharetrail.operators.validation import Loaded, quarantined, require_columns
 from sharetrail.runtime import staged
-from sharetrail.sources.files import FILE_COLUMNS
+from sharetrail.sources.csv_ranges import RANGE_BYTES, plan_ranges, read_ranges
+from sharetrail.sources.files import FILE_COLUMNS, list_files
+
+PLACE_COLUMNS = ("record_number", "line_number")
+
+_FILE_STATE = ("unreadable", "missing_columns", "is_record")
+
+
+def bind_packed(files: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """The bound rows of a table of files, with their ``record_number``. A file may lack the ``optional`` columns."""
+    require_columns(files, FILE_COLUMNS, "CRM files")
+    flagged = files.withColumn("unreadable", F.isnull("content"))
+    split = with_column_once(flagged, "lines", split_records(F.col("content")))
+    bound = _with_places(split, F.get("lines", 0), optional)
+    body = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
+    records = bound.select("*", F.posexplode_outer(body).alias("before", "record"))
+    records = records.withColumns({"is_record": F.isnotnull("record"), "record_number": F.expr("before + 1L")})
+    return _with_fields(records, ["file_path", *_FILE_STATE, "record_number"], optional)
+
+
+def bind_loose(
+    spark: SparkSession, path: str, optional: Sequence[str] = (), range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """The bound rows of one file, or of all files under a folder, with their ``record_number`` and ``line_number``."""
+    ranges = _with_places(plan_ranges(list_files(spark, path), path, range_bytes), F.col("header"), optional)
+    is_usable = F.expr("missing_columns = '' AND NOT unreadable")
+    records = read_ranges(ranges.where(is_usable), path, "places")
+    fine = {"unreadable": F.lit(False), "missing_columns": F.lit(""), "is_record": F.lit(True)}
+    refused = ranges.where(~is_usable & (F.col("start") == 0)).withColumn("is_record", F.lit(False))
+    bound = _with_fields(records.withColumns(fine), ["file_path", *_FILE_STATE, *PLACE_COLUMNS], optional)
+    return stack([bound, refused.select("file_path", *_FILE_STATE)])
+
+
+def only_records(bound: DataFrame) -> DataFrame:
+    """The records among bound rows. Empty and missing fields are null."""
+    return bound.where("is_record").drop(*_FILE_STATE, "absent")
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """One row of text per record of the files that have all event columns. Empty and missing fields are null."""
-    return _only_records(_bind_by_header(files))
+    """One row of text per record of the packed files that have all event columns."""
+    return only_records(bind_packed(files)).drop(*PLACE_COLUMNS)
 
 
-def load_crm_files(files: DataFrame) -> Screened:
-    """The typed events of the files, each with its ``file_path``, and what had to be set aside.
+def load_crm_files(files: DataFrame) -> Loaded:
+    """The typed events of a table of files, each with its ``file_path``, and what had to be set aside."""
+    return load_bound(bind_packed(files).drop(*PLACE_COLUMNS))
 
-    The files are parsed once, and the outcome is staged for both results.
+
+def load_bound(bound: DataFrame) -> Loaded:
+    """Split bound rows into typed events and what has to be set aside, and count the faults of each field.
+
+    The files are parsed once, and the outcome is staged for all results.
     """
-    parsed = staged(_bind_by_header(files))
-    events = screen_events(_only_records(parsed))
-    incomplete = parsed.where(F.col("missing_columns") != "")
+    counter, day = FieldCounter(EVENT_COLUMNS), parse_loose_day(F.col("date"))
+    states = {name: (F.col("absent")[name], F.col(name), F.col(name)) for name in EVENT_COLUMNS}
+    parsed = staged(counter.watch(bound, F.col("is_record"), states | {"date": (*states["date"][:2], day)}))
+    events = screen_events(only_records(parsed))
+    incomplete = parsed.where("unreadable OR missing_columns != ''")
     reason = F.when(F.col("unreadable"), "unreadable").otherwise("missing_columns")
     value = F.when(F.col("unreadable"), F.col("file_path")).otherwise(F.col("missing_columns"))
-    bad_files = quarantined(incomplete, "events", reason, value, ["file_path"])
-    return Screened(events.accepted, bad_files.unionByName(events.rejected))
-
-
-def _bind_by_header(files: DataFrame) -> DataFrame:
-    """One row per record, and one for each file without any. ``missing_columns`` names what a header lacks."""
-    require_columns(files, FILE_COLUMNS, "CRM files")
-    flagged = files.withColumn("unreadable", F.isnull("content"))
-    split = with_column_once(flagged, "lines", split_records(F.col("content")))
-    split = with_column_once(split, "header", split_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
-    absent = [F.when(~F.array_contains("header", name), name) for name in EVENT_COLUMNS]
-    bound = split.withColumns(
-        {
-            "missing_columns": F.concat_ws(", ", *absent),
-            "places": F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in EVENT_COLUMNS)),
-        }
-    )
-    body = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
-    records = with_column_once(bound.withColumn("line", F.explode_outer(body)), "fields", split_fields(F.col("line")))
-    is_record = F.col("line").isNotNull().alias("is_record")
-    return records.select("file_path", "unreadable", "missing_columns", is_record, *map(_field, EVENT_COLUMNS))
+    rejected = quarantined(incomplete, "events", reason, value, ["file_path"]).unionByName(events.rejected)
+    return Loaded(events.accepted, rejected, only_records(parsed).withColumn("date", day), counter.counts())
 
 
-def _field(name: str) -> Column:
-    return F.nullif(F.get("fields", F.col("places")[name] - 1), F.lit("")).alias(name)
+def _with_places(rows: DataFrame, header: Column, optional: Sequence[str]) -> DataFrame:
+    """Add the ``places`` of the columns in a file's header, from 1, and the ``missing_columns`` among the required."""
+    named = with_column_once(rows, "names", split_fields(F.coalesce(header, F.lit(""))))
+    absent = (F.when(~F.array_contains("names", name), name) for name in EVENT_COLUMNS)
+    places = (F.array_position("names", name).cast("int").alias(name) for name in (*EVENT_COLUMNS, *optional))
+    return named.withColumns({"missing_columns": F.concat_ws(", ", *absent), "places": F.struct(*places)}).drop("names")
 
 
-def _only_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where("is_record").select("file_path", *EVENT_COLUMNS)
+def _with_fields(records: DataFrame, kept: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    """Split each ``record``. ``absent`` tells the fields that a short record lacks from those that are empty."""
+    place = F.col("places").getField
+    fields = (F.nullif(F.get("fields", place(name) - 1), F.lit("")).alias(name) for name in (*EVENT_COLUMNS, *optional))
+    absent = F.struct(*((place(name) > F.size("fields")).alias(name) for name in EVENT_COLUMNS)).alias("absent")
+    return with_column_once(records, "fields", split_fields(F.col("record"))).select(*kept, *fields, absent)
