@@ -4,11 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetrail.functions.numbers import sum_or_zero, zero_if_null
-from sharetrail.incremental.history import FIRST_LOAD, VERSION, SalesHistory, as_first_load, current_sales, file_month
+from sharetrail.incremental.history import (
+    FIRST_LOAD,
+    VERSION,
+    SalesHistory,
+    as_first_load,
+    current_sales,
+    file_month,
+    unseen_versions,
+)
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.skew import with_group_values
 from sharetrail.runtime import staged
-from sharetrail.sources.sales_files import decode
+from sharetrail.sources.sales_files import one_row_per_file, parse
 from sharetrail.sources.store import Snapshot, Store
 
 TABLE = "file_states"
@@ -30,19 +38,26 @@ class ClosingHistory:
 
     def load_folder(self, files: DataFrame) -> None:
         """The first load. Of its well-formed files, those of an earlier month than the latest are closed at once."""
-        deliveries = as_first_load(files)
-        seen = self._examine(deliveries)
-        latest = seen.where("status = 'ok'").agg(F.max(file_month())).scalar()
-        self._apply(deliveries, seen, closes=file_month() < latest)
+        parsed = self._parse(as_first_load(files))
+        latest = one_row_per_file(parsed).where("status = 'ok'").agg(F.max(file_month())).scalar()
+        self._apply(parsed, closes=file_month() < latest)
 
     def take(self, deliveries: DataFrame) -> None:
         """Apply deliveries, which also have an ``arrived_at``, in the order of their ids. Known ones are passed over.
 
         A well-formed delivery to an open path replaces its sales, unless its content equals the stored one. Either way
-        it closes the path if it arrived in a later month than that in the file's name.
+        it closes the path if it arrived in a later month than that in the file's name. What is pending is decided on
+        paths and ids, so a run that finds nothing reads no content, and any other parses each pending file once.
         """
-        seen = self._examine(deliveries, "arrived_at")
-        self._apply(deliveries, seen, closes=F.substring(F.col("arrived_at").cast("string"), 1, 7) > file_month())
+        snapshot = self.store.latest()
+        settled = _states(snapshot).select(F.col("file_path").alias("path"), "closed_by", "seen_id")
+        is_settled = F.expr("file_path = path AND (closed_by IS NOT NULL OR delivery_id <= seen_id)")
+        pending = staged(unseen_versions(snapshot, deliveries).join(settled, is_settled, "left_anti"))
+        parsed, oldest = None, pending.agg(F.min("delivery_id")).first()[0]
+        if oldest is not None:
+            recent = deliveries.where(F.col("delivery_id") >= oldest)
+            parsed = self._parse(recent.join(pending, VERSION, "left_semi"), "arrived_at")
+        self._apply(parsed, closes=F.substring(F.col("arrived_at").cast("string"), 1, 7) > file_month())
 
     def states(self) -> DataFrame:
         """Each file's last load and number of loads, whether and by what it was closed, and what it holds now."""
@@ -56,20 +71,21 @@ class ClosingHistory:
             "unit_sales",
         )
 
-    def _examine(self, deliveries: DataFrame, *carried: str) -> DataFrame:
-        """The status and digest of the deliveries that are newer than all that their path, if open, has seen."""
-        settled = _states(self.store.latest()).select(F.col("file_path").alias("path"), "closed_by", "seen_id")
-        is_settled = F.expr("file_path = path AND (closed_by IS NOT NULL OR delivery_id <= seen_id)")
-        pending = deliveries.join(settled, is_settled, "left_anti").withColumn("digest", F.sha2("content", 256))
-        return staged(decode(pending).select(*VERSION, "status", "digest", *carried))
+    def _parse(self, deliveries: DataFrame, *carried: str) -> DataFrame:
+        files = deliveries.select(*VERSION, "content", F.sha2("content", 256).alias("digest"), *carried)
+        return parse(files, self.history.dictionary)
 
-    def _apply(self, deliveries: DataFrame, seen: DataFrame, closes: Column) -> None:
+    def _apply(self, parsed: DataFrame | None, closes: Column) -> None:
         with self.store.commit() as draft:
             if self.history.restate_into(draft) and TABLE in draft:
                 draft.rewrite(TABLE, _with_totals(_states(draft), current_sales(draft), F.lit(True)))
-            advanced = staged(_advance(seen.where("status = 'ok'").withColumn("closes", closes), _states(draft)))
+            if parsed is None:
+                return
+            seen = one_row_per_file(parsed).select(*VERSION, "status", "digest", closes.alias("closes"))
+            advanced = staged(_advance(seen.where("status = 'ok'"), _states(draft)))
             wanted = advanced.where("reloaded").select(VERSION).union(seen.where("status != 'ok'").select(VERSION))
-            arrived = self.history.ingest_into(draft, deliveries, only=wanted)
+            loaded = parsed.drop("digest", "arrived_at").join(unseen_versions(draft, wanted), VERSION, "left_semi")
+            arrived = self.history.append_parsed(draft, loaded)
             if not advanced.isEmpty():
                 draft.upsert(TABLE, _with_totals(advanced, arrived, F.col("reloaded")).drop("reloaded"), ["file_path"])
 

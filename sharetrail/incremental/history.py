@@ -11,9 +11,9 @@ from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
-from sharetrail.runtime import run_together, staged
+from sharetrail.runtime import run_together, staged, staging_area
 from sharetrail.sources.files import LISTING_SCHEMA, list_files, read_listed
-from sharetrail.sources.sales_files import is_sales_path, parse, screen_parsed
+from sharetrail.sources.sales_files import is_sales_path, one_row_per_file, parse, screen_parsed
 from sharetrail.sources.store import Draft, Snapshot, Store
 
 # The files of the first load have no delivery id. Inside the store they carry this one, which ranks below all others.
@@ -71,7 +71,7 @@ class SalesHistory:
         self.restate_into(draft)
         fresh, entries = deliveries.select(*VERSION, "content"), []
         if "ledger" in draft or only is not None:
-            keys = (fresh if only is None else only).select(VERSION).join(_ledger(draft), VERSION, "left_anti")
+            keys = unseen_versions(draft, fresh if only is None else only)
             closed = _closed_paths(draft).where(F.lit(close_past_months)).withColumn("status", F.lit("closed"))
             keys = staged(keys.join(closed, "file_path", "left"))
             ignored, wanted = keys.where("status IS NOT NULL"), keys.where("status IS NULL")
@@ -80,8 +80,13 @@ class SalesHistory:
                     draft.append("ledger", ignored, compact=_evenly)
                 return stored_sales(draft).limit(0)
             fresh, entries = fresh.join(wanted, VERSION, "left_semi"), [ignored]
-        records = draft.append("records", _by_month(parse(fresh, self.dictionary)), partition_by=["sales_month"])
-        entries.append(records.where("position IS NULL OR position = 0").select(*VERSION, "status"))
+        with staging_area(draft.spark) as stage:
+            return self.append_parsed(draft, parse(fresh, self.dictionary, stage), *entries)
+
+    def append_parsed(self, draft: Draft, parsed: DataFrame, *entries: DataFrame) -> DataFrame:
+        """Store parsed deliveries that the ledger lacks, and further ledger ``entries``. Returns the appended sales."""
+        records = draft.append("records", _by_month(parsed), partition_by=["sales_month"])
+        entries = *entries, one_row_per_file(records).select(*VERSION, "status")
         run_together(
             draft.spark,
             lambda: draft.append("ledger", stack(entries), compact=_evenly),
@@ -149,6 +154,11 @@ class SalesHistory:
         return self.store.latest().read("quarantine", QUARANTINE_SCHEMA)
 
 
+def unseen_versions(snapshot: Snapshot, deliveries: DataFrame) -> DataFrame:
+    """The paths and ids of the deliveries that the ledger lacks. No content is read for this."""
+    return deliveries.select(VERSION).join(_ledger(snapshot), VERSION, "left_anti")
+
+
 def stored_sales(snapshot: Snapshot) -> DataFrame:
     """The sales of all stored versions of all files."""
     return _only_sales(snapshot.read("records", _RECORDS_SCHEMA))

@@ -10,8 +10,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -112,7 +113,17 @@ def checkpointed(frame: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
 
 def staged(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into shared Parquet, for wide results whose readers each need only a part."""
-    path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
+    return _written(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows")
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A form of :func:`staged` whose results last only for the block, so that those of a stream do not pile up."""
+    with Folder(spark, checkpoint_root(spark)).temporary(f"sharetrail-stage-{uuid.uuid4().hex}") as folder:
+        yield lambda frame: _written(frame, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

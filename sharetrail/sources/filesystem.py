@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -55,6 +57,16 @@ class Folder:
         self._files.deleteOnExit(self._inside(name))
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator["Folder"]:
+        """Like :meth:`make_temporary`, for a folder that is removed as soon as the block ends."""
+        folder = self.make_temporary(name)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._inside(name), True)
+            self._files.cancelDeleteOnExit(self._inside(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._inside(name))

@@ -1,10 +1,11 @@
 """Depot sales files: JSON encoded twice, an array of one string that holds an array of records.
 
-Files are independent, so decoding needs no shuffle and scales with their number. One file has to fit into one task.
+Files are independent, so decoding needs no shuffle and scales with their number. The few that are huge, or beyond the
+limits of Spark's parser, are cut at their records' boundaries first; see :mod:`sharetrail.sources.json_pieces`.
 The functions take a table of ``file_path`` and ``content``, and carry further columns such as ``delivery_id`` along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,18 @@ from sharetrail.functions.dates import parse_padded_day, parse_time
 from sharetrail.functions.json_text import as_integer, as_string, member
 from sharetrail.operators.arranging import with_column_once
 from sharetrail.operators.cleaning import SALE_COLUMNS, split_sales
+from sharetrail.operators.field_counts import FieldCounter
 from sharetrail.operators.products import ProductDictionary
-from sharetrail.operators.validation import Screened, quarantined, require_columns
+from sharetrail.operators.validation import Loaded, Screened, quarantined, require_columns
 from sharetrail.runtime import staged
 from sharetrail.sources.files import FILE_COLUMNS, read_files
+from sharetrail.sources.json_pieces import cut_into_pieces, may_exceed_parser
 
 MALFORMED = ["unreadable", "bad_wrapper", "bad_payload"]
+# Typing a payload of this size takes a task about a second. The records of a larger one are shared among many tasks.
+LARGEST_WHOLE_BYTES = 4 * 2**20
+
+Step = Callable[[DataFrame], DataFrame]
 
 # How each known field becomes its value, which is null if the field is not of its form.
 _FIELDS = {
@@ -52,28 +59,47 @@ def unwrap(files: DataFrame) -> DataFrame:
     return with_column_once(files, "payload", strings).withColumn("payload", only_string)
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Replace each file's content by its ``status`` and, if that is ``ok``, its ``records``.
+def decode(files: DataFrame, work: Step, stage: Step = staged) -> DataFrame:
+    """Parse every file once, let ``work`` make what it needs of the records, and ``stage`` the outcome.
+
+    ``work`` is given rows in which the content is replaced by a ``status`` and, if that is ``ok``, by ``records``. A
+    file that had to be cut has several rows, and ``first_position`` counts the records before each. ``work`` may add
+    columns and repeat rows, but must drop none. The outcome lacks ``records`` and ``first_position``.
 
     The other statuses are ``skipped``, ``unreadable``, ``bad_wrapper`` and ``bad_payload``. A record takes any JSON
     values, so a bad field cannot spoil its file, and audits and loads give every file the same status.
     """
-    parsed = with_column_once(unwrap(files), "records", json_text.parse_objects(F.col("payload")))
-    status = (
-        F.when(~is_sales_path(), "skipped")
-        .when(F.col("content").isNull(), "unreadable")
-        .when(F.col("payload").isNull(), "bad_wrapper")
-        .when(F.col("records").isNull(), "bad_payload")
-        .otherwise("ok")
-    )
-    return parsed.withColumn("status", status).drop("content", "payload")
+
+    def finish(payloads: DataFrame, text: Column, put_off: Column) -> DataFrame:
+        parsed = with_column_once(payloads, "records", json_text.parse_objects(text))
+        status = F.coalesce("status", F.when(F.isnull("records"), "bad_payload").otherwise("ok"))
+        marked = parsed.withColumns({"status": status, "payload": F.when(F.isnull("records") & put_off, payload)})
+        return stage(work(marked).drop("records", "first_position"))
+
+    payload = F.col("payload")
+    is_huge = F.octet_length(payload) > LARGEST_WHOLE_BYTES
+    fault = F.when(~is_sales_path(), "skipped").when(F.isnull("content"), "unreadable")
+    wrapped = {"status": fault.when(payload.isNull(), "bad_wrapper"), "first_position": F.lit(0)}
+    payloads = unwrap(files).withColumns(wrapped).drop("content")
+    done = finish(payloads, F.when(~is_huge, payload), is_huge | may_exceed_parser(payload))
+    waiting = done.where(payload.isNotNull()).select(*files.drop("content").columns, payload)
+    if waiting.count():
+        pieces = cut_into_pieces(waiting, "payload").withColumn("status", F.lit(None).cast("string"))
+        done = done.where(payload.isNull()).unionByName(finish(pieces, payload, F.lit(False)))
+    return done.drop("payload")
+
+
+def each_record(decoded: DataFrame) -> DataFrame:
+    """Work for :func:`decode`: a row for each ``record`` with its ``position`` from 0, or one with nulls."""
+    rows = decoded.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
+    return rows.withColumn("position", F.col("first_position") + F.col("position"))
 
 
 def file_statuses(files: DataFrame) -> DataFrame:
     """Every file with its status, its size and, if it is well formed, its number of records."""
-    decoded = decode(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")))
-    record_count = F.array_size("records").cast("bigint").alias("record_count")
-    return decoded.select("file_path", "status", "size_bytes", record_count)
+    sized = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    counted = decode(sized, lambda rows: rows.withColumn("record_count", F.array_size("records")))
+    return counted.groupBy("file_path", "status", "size_bytes").agg(F.sum("record_count").alias("record_count"))
 
 
 def field_presence(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
@@ -84,19 +110,22 @@ def field_presence(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> Da
         without_value = F.size(F.filter("records", lambda record: member(record, name).isNull()))
         return F.struct(
             F.lit(name).alias("field_name"),
-            F.size("records").cast("bigint").alias("record_count"),
-            absent.cast("bigint").alias("absent_count"),
-            (without_value - absent).cast("bigint").alias("null_count"),
+            F.size("records").alias("record_count"),
+            absent.alias("absent_count"),
+            (without_value - absent).alias("null_count"),
         )
 
-    well_formed = decode(files).where("records IS NOT NULL")
-    per_field = well_formed.select("file_path", F.inline(F.array(*map(counts, fields))))
-    return per_field.withColumn("column_missing", F.expr("record_count > 0 AND absent_count = record_count"))
+    counted = decode(files, lambda rows: rows.withColumn("counts", F.array(*map(counts, fields))))
+    per_field = counted.where("status = 'ok'").select("file_path", F.inline("counts"))
+    sums = (F.sum(name).alias(name) for name in ("record_count", "absent_count", "null_count"))
+    totals = per_field.groupBy("file_path", "field_name").agg(*sums)
+    return totals.withColumn("column_missing", F.expr("record_count > 0 AND absent_count = record_count"))
 
 
 def read_records(files: DataFrame, fields: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """One typed row per record of the well-formed files. A field that is absent or not of its form is null."""
-    return _typed_rows(files, fields).where("position IS NOT NULL").drop("status", "position", "record")
+    rows = decode(files, lambda decoded: _typed_rows(decoded, fields).drop("record"))
+    return rows.where("position IS NOT NULL").drop("status", "position")
 
 
 def faulty_values(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
@@ -115,26 +144,43 @@ def faulty_values(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
         )
         return F.struct(F.lit(name).alias("field_name"), reason.alias("reason"), as_string(value).alias("value_text"))
 
-    records = dictionary.resolve(_typed_rows(files, SALE_COLUMNS).where("position IS NOT NULL"))
-    faults = F.filter(F.array(*map(fault, SALE_COLUMNS)), lambda found: found["reason"].isNotNull())
-    return records.select(
-        "file_path",
-        (F.col("position") + 1).cast("bigint").alias("record_number"),
-        F.inline(faults),
-        (F.isnull("date") | F.isnull("product_name")).alias("dropped"),
-        json_text.object_text(F.col("record")).alias("record_json"),
-    )
+    def with_faults(decoded: DataFrame) -> DataFrame:
+        faults = F.filter(F.array(*map(fault, SALE_COLUMNS)), lambda found: found["reason"].isNotNull())
+        records = with_column_once(dictionary.resolve(_typed_rows(decoded, SALE_COLUMNS)), "faults", faults)
+        whole = F.when(F.size("faults") > 0, json_text.object_text(F.col("record")))
+        judged = records.withColumns({"dropped": F.isnull("date") | F.isnull("product_name"), "record_json": whole})
+        return judged.drop("record", "raw_name", *SALE_COLUMNS)
 
+    record_number = (F.col("position") + 1).cast("bigint").alias("record_number")
+    rows = decode(files, with_faults).where("position IS NOT NULL")
+    return rows.select("file_path", record_number, F.inline("faults"), "dropped", "record_json")
 
-def parse(files: DataFrame, dictionary: ProductDictionary) -> DataFrame:
-    """Everything that one pass learns about the files: a row per record, and one for each file without any.
+
+def parse(
+    files: DataFrame, dictionary: ProductDictionary, stage: Step = staged, counter: FieldCounter | None = None
+) -> DataFrame:
+    """Everything that one pass learns about the files, staged: a row per record, and one for each file without any.
 
     Records are typed and their names resolved. Every row has its file's ``status``. ``position`` counts a file's
     records from 0, and is null in the row of a file without records. ``date_text`` is a date that was refused.
     """
-    delivered = member(F.col("record"), "date")
-    date_text = F.when(F.isnull("date"), F.coalesce(as_string(delivered), delivered))
-    return dictionary.resolve(_typed_rows(files, SALE_COLUMNS).withColumn("date_text", date_text).drop("record"))
+
+    def work(decoded: DataFrame) -> DataFrame:
+        record = F.col("record")
+        date_text = F.when(F.isnull("date"), F.coalesce(as_string(member(record, "date")), member(record, "date")))
+        rows = dictionary.resolve(_typed_rows(decoded, SALE_COLUMNS).withColumn("date_text", date_text))
+        if counter:
+            typed = {name: F.col(name) for name in SALE_COLUMNS} | {"product_name": F.col("raw_name")}
+            states = {name: (~json_text.has_member(record, name), member(record, name), typed[name]) for name in typed}
+            rows = counter.watch(rows, F.isnotnull("position"), states)
+        return rows.drop("record")
+
+    return decode(files, work, stage)
+
+
+def one_row_per_file(parsed: DataFrame) -> DataFrame:
+    """The first row that :func:`parse` gives each file."""
+    return parsed.where("position IS NULL OR position = 0")
 
 
 def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) -> Screened:
@@ -145,28 +191,21 @@ def screen_parsed(parsed: DataFrame, origin: Sequence[str] = ("file_path",)) ->
     return Screened(records.accepted, bad_files.unionByName(records.rejected))
 
 
-def load_sales_files(files: DataFrame, dictionary: ProductDictionary, *, require_fields: bool = True) -> Screened:
-    """The clean sales of a folder, each with its ``file_path``, and what had to be set aside.
+def load_sales_files(files: DataFrame, dictionary: ProductDictionary, *, require_fields: bool = True) -> Loaded:
+    """The clean sales of a folder, each with its ``file_path``, what had to be set aside, and each field's faults.
 
-    The files are parsed once, and the outcome is staged for both results.
+    The files are parsed once, and the outcome is staged for all results.
 
     Raises:
         MissingColumnError: With ``require_fields``, if there are records but some field occurs in none of them.
     """
-    parsed = staged(parse(files, dictionary))
-    # One complete record settles the question, so the keys rarely have to be counted.
-    if require_fields and parsed.dropna(subset=SALE_COLUMNS).isEmpty():
-        _require_each_field(files)
-    return screen_parsed(parsed)
-
-
-def _typed_rows(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    rows = decode(files).select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
-    return rows.withColumns({name: _FIELDS[name](member(F.col("record"), name)) for name in fields})
+    counter = FieldCounter(SALE_COLUMNS)
+    parsed, counts = parse(files, dictionary, counter=counter), counter.counts()
+    if require_fields and (missing := sorted(count.field_name for count in counts if count.is_missing)):
+        raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")
+    screened, records = screen_parsed(parsed), parsed.where("position IS NOT NULL").select("file_path", *SALE_COLUMNS)
+    return Loaded(screened.accepted, screened.rejected, records, counts)
 
 
-def _require_each_field(files: DataFrame) -> None:
-    with_records = field_presence(files).where("record_count > 0")
-    fields = with_records.groupBy("field_name").agg(F.bool_and("column_missing").alias("is_missing"))
-    if missing := sorted(field.field_name for field in fields.where("is_missing").collect()):
-        raise MissingColumnError(f"no record of the sales files carries the field(s) {', '.join(missing)}")
+def _typed_rows(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return each_record(decoded).withColumns({name: _FIELDS[name](member(F.col("record"), name)) for name in fields})

@@ -145,6 +145,20 @@ def final_plan(result: DataFrame) -> str:
     return "\n".join(lines)
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of everything that the block writes."""
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def note_first(frame: DataFrame):
+        plans.append(final_plan(frame))
+        return writer_of(frame)
+
+    with patch.object(frame_type, "write", property(note_first)):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

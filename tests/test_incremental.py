@@ -7,6 +7,7 @@ import pytest
 
 from sharetrail.functions.dates import month_index
 from sharetrail.incremental import history as history_module
+from sharetrail.incremental.closing import ClosingHistory
 from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
@@ -32,6 +33,7 @@ from tests.helpers import (
     sales_file,
     stopping_at_version,
     write_files,
+    written_plans,
 )
 from tests.samples import awkward_tables
 
@@ -156,6 +158,17 @@ def test_files_close_with_their_first_delivery_after_the_month_however_runs_are_
     assert Store(spark, store_dir).latest().locations() == parts
 
 
+def test_a_monthly_close_parses_each_file_once_and_reads_none_if_nothing_is_pending(spark, awkward_data, store_dir):
+    with written_plans(spark) as plans:
+        states = refreshes.rolling_month_close(spark, awkward_data, store_dir=store_dir).collect()
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "content#" in line]
+    assert len(scans) == 2, "one of the first load and one of the deliveries"
+    inputs = Inputs(spark, awkward_data)
+    history = ClosingHistory(Store(spark, store_dir), inputs.dictionary)
+    history.take(inputs.table("sales_refreshes").drop("content"))
+    assert_rows(history.states(), states)
+
+
 def test_stored_history_and_units_follow_an_added_and_a_remapped_alias(spark, data_folder, tmp_path):
     content = sales_file(record("A", "q", 1, 1), record("A", "new", 1, 2), record("A", "p.", 1, 4))
     data = data_folder(sales_files=[(JANUARY, content)])

@@ -12,7 +12,7 @@ from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.skew import with_group_values
 from sharetrail.plans.catalog import JOBS
 from sharetrail.runtime import checkpoint_root
-from tests.helpers import assert_rows, configured, final_plan, month
+from tests.helpers import assert_rows, configured, final_plan, month, written_plans
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,7 +63,9 @@ def test_the_feature_table_needs_no_join_sort_or_unused_column(spark, small_data
 
 @pytest.mark.parametrize("job", ["required_fields_audit", "depot_records", "sales_repair_list"])
 def test_each_level_of_a_sales_file_is_parsed_once(spark, small_data, job):
-    assert plan_of(spark, job, small_data).count("from_json") == 2
+    with written_plans(spark) as plans:
+        plans.append(plan_of(spark, job, small_data))
+    assert "".join(plans).count("from_json") == 2
 
 
 def test_local_conditions_are_joined_before_any_gap_is_filled(spark, small_data):
