@@ -66,6 +66,11 @@ def as_integer(value: Column) -> Column:
     return F.when(~value.startswith(" "), value.try_cast("bigint"))
 
 
+def as_text(value: Column) -> Column:
+    """The text of a JSON string, and any other value as JSON."""
+    return F.coalesce(as_string(value), F.regexp_replace(value, f'" {_REST_OF_STRING}', '"$1'))
+
+
 def object_text(parsed: Column) -> Column:
     """An object as JSON again, with all its fields."""
 
@@ -73,7 +78,7 @@ def object_text(parsed: Column) -> Column:
         return F.btrim(F.to_json(F.array(as_string(value))), F.lit("[]"))
 
     def field(entry: Column) -> Column:
-        other = F.coalesce(F.regexp_replace(entry["value"], f'" {_REST_OF_STRING}', '"$1'), F.lit("null"))
+        other = F.coalesce(as_text(entry["value"]), F.lit("null"))
         value = F.when(entry["value"].startswith(" "), quoted(entry["value"])).otherwise(other)
         return F.concat(quoted(entry["key"]), F.lit(":"), value)
 

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetrail.analytics import quality, spellings
+from sharetrail.analytics import calendars, quality, spellings
 from sharetrail.functions.dates import month_date
 from sharetrail.operators import features
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS, screen_events, screen_sales
 from sharetrail.operators.monthly import MONTH_TOTAL_COLUMNS, focus_and_rest, month_totals
+from sharetrail.operators.schemas import DRIFT_SCHEMA, reconcile
 from sharetrail.plans.inputs import Inputs
+from sharetrail.runtime import small_frame
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 from sharetrail.sources import crm_files, sales_files
+from sharetrail.sources.inference import infer_sales
+from sharetrail.sources.store import Store
 
 REQUIRED_COLUMNS = {
     "sale_records": SALE_COLUMNS,
@@ -45,6 +49,38 @@ def union_sales_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([depot_records, inputs.table("sale_records")])
 
 
+def sales_schema_inference(
+    spark: SparkSession, data_dir: str, *, sales_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Discover the fields and types of the sales files, store all records under them, and report conflicting files."""
+    inferred = infer_sales(Inputs(spark, data_dir).files("sales_files", sales_path, sales_files.is_sales_path()))
+    return Store(spark, output_dir).publish(vars(inferred), csv=False).read("files")
+
+
+def sales_batch_drift(
+    spark: SparkSession, data_dir: str, *, sales_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Store first load, later deliveries and direct sales under one widened schema, and report how each differed."""
+    inputs = Inputs(spark, data_dir)
+    first_load = inputs.files("sales_files", sales_path, sales_files.is_sales_path())
+    delivered = {"sales_files": first_load, "sales_refreshes": inputs.files("sales_refreshes")}
+    batches = {name: infer_sales(files).records for name, files in delivered.items()}
+    reconciled = reconcile({"sale_records": inputs.table("sale_records"), **batches})
+    tables = {"records": reconciled.rows, "drifts": small_frame(spark, reconciled.drifts, DRIFT_SCHEMA).coalesce(1)}
+    return Store(spark, output_dir).publish(tables, csv=False).read("drifts")
+
+
+def stray_month_audit(
+    spark: SparkSession,
+    data_dir: str,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    gap_limit: int = calendars.GAP_LIMIT,
+) -> DataFrame:
+    """Before a run, name the outlying months that would stretch the gapless series, and the rows that each costs."""
+    inputs = Inputs(spark, data_dir)
+    return calendars.month_costs(inputs.sales, inputs.events, settings.focus_product, gap_limit)
+
+
 def column_contract_audit(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from sharetrail.functions.dates import loose_day_fault, month_date, month_start,
 from sharetrail.operators import features
 from sharetrail.operators.arranging import by_account_and_date, stack, with_line_in_account
 from sharetrail.operators.monthly import monthly_events, monthly_units
+from sharetrail.operators.schemas import reconcile
 from sharetrail.operators.series import fill_months
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
@@ -39,9 +40,9 @@ def unknown_depot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_spellings(depot_records(spark, data_dir), Inputs(spark, data_dir).dictionary)
 
 
-def crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_records(spark: SparkSession, data_dir: str, *, crm_path: str | None = None) -> DataFrame:
     """Read the records of the CRM exports by their headers, as text, before any date is parsed."""
-    return crm_files.read_records(Inputs(spark, data_dir).files("crm_files"))
+    return crm_files.only_records(Inputs(spark, data_dir).crm_exports(crm_path))
 
 
 def all_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,13 @@ def all_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([crm_records(spark, data_dir), Inputs(spark, data_dir).table("crm_events")])
 
 
+def widened_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the typed events of the CRM exports on the untyped stored ones, own and rival, without losing a value."""
+    inputs = Inputs(spark, data_dir)
+    stored = {name: inputs.table(name) for name in ("crm_events", "rival_events")}
+    return reconcile({"crm_files": crm_files.load_bound(inputs.crm_exports()).accepted, **stored}).rows
+
+
 def parsed_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each stored event's date text beside the day that it names, or the ``fault`` that it has."""
     text = F.col("date_text")
