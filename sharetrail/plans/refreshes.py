@@ -13,6 +13,7 @@ from sharetrail.incremental.closing import ClosingHistory
 from sharetrail.incremental.corrections import MonthlyUnits
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.incremental.tables import MaintainedAccountTable
+from sharetrail.incremental.versions import UnitVersions
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.features import ACCOUNT_FEATURES, account_sums
 from sharetrail.operators.monthly import combine_sums, focus_and_rest, monthly_events
@@ -42,6 +43,18 @@ def sales_corrections_merge(spark: SparkSession, data_dir: str, *, store_dir: st
     return units.merge(inputs.files("sales_refreshes"))
 
 
+def sales_version_history(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Keep every version of each account's monthly units, with the deliveries between which it held."""
+    return _extended_versions(spark, data_dir, store_dir).rows()
+
+
+def sales_as_of_delivery(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, delivery: int | None = None
+) -> DataFrame:
+    """Reproduce the monthly units as they stood after a delivery, by default before the first, from their versions."""
+    return _extended_versions(spark, data_dir, store_dir).as_of(delivery)
+
+
 def rolling_month_close(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Reload the sales folder month after month: load only new or changed files, and close each after its month."""
     inputs = Inputs(spark, data_dir)
@@ -100,6 +113,15 @@ def _split_at_cut_off(sales: DataFrame, events: DataFrame, focus_product: str) -
     return combine_sums(sums.where(is_early).drop("recorded")), combine_sums(sums.where(~is_early).drop("recorded"))
 
 
+def _extended_versions(spark: SparkSession, data_dir: str, store_dir: str | None) -> UnitVersions:
+    inputs = Inputs(spark, data_dir)
+    versions = UnitVersions(Store(spark, store_dir), inputs.dictionary)
+    if not versions.store.latest().version:
+        versions.load_folder(inputs.files("sales_files"))
+    versions.extend(inputs.files("sales_refreshes"))
+    return versions
+
+
 def _reloaded_history(spark: SparkSession, data_dir: str, store_dir: str | None) -> SalesHistory:
     inputs = Inputs(spark, data_dir)
     history = SalesHistory(Store(spark, store_dir), inputs.dictionary)
