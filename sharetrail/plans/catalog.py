@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sharetrail.plans import audits, features, market, modelling, outreach, refreshes, steps, streams, studies
+from sharetrail.plans import audits, features, lookups, market, modelling, outreach, refreshes, steps, streams, studies
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (features, refreshes, streams, audits, market, outreach, studies, modelling, steps)
+    for module in (features, refreshes, streams, audits, lookups, market, outreach, studies, modelling, steps)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

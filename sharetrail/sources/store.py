@@ -94,9 +94,11 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Each write returns the rows it wrote, read back from their files."""
 
-    def replace(self, name: str, rows: DataFrame, *, csv: bool = False, split: bool = True) -> DataFrame:
-        """Let ``rows`` be the whole table, as Parquet or as CSV, whose long partitions are ``split`` into files."""
-        return self._add_part(name, _Table(_schema_of(rows), (), csv=csv, split=split), rows)
+    def replace(
+        self, name: str, rows: DataFrame, *, csv: bool = False, split: bool = True, options: Mapping | None = None
+    ) -> DataFrame:
+        """Let ``rows`` be the whole table, as Parquet with ``options`` or as CSV, which is ``split`` into files."""
+        return self._add_part(name, _Table(_schema_of(rows), (), csv=csv, split=split), rows, options)
 
     def is_fragmented(self, name: str) -> bool:
         """Whether a table has so many parts that it should be rewritten."""
@@ -143,7 +145,7 @@ class Draft(Snapshot):
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
-    def _add_part(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+    def _add_part(self, name: str, table: _Table, rows: DataFrame, options: Mapping | None = None) -> DataFrame:
         # Spark reads several partitioned folders in one scan only if they look like partitions themselves.
         prefix = f"{_PART}=" if table.partition_by else ""
         part = f"{prefix}v{self.version:08d}-{uuid.uuid4().hex[:12]}"
@@ -151,7 +153,7 @@ class Draft(Snapshot):
         if table.csv:
             write_csv(rows, folder, MAX_RECORDS_PER_FILE if table.split else None)
         else:
-            rows.write.partitionBy(*table.partition_by).parquet(folder)
+            rows.write.options(**options or {}).partitionBy(*table.partition_by).parquet(folder)
         self._tables[name] = replace(table, parts=(*table.parts, part))
         return self._scan(replace(table, schema=_schema_of(rows)), [folder])
 

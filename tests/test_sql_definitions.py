@@ -15,6 +15,7 @@ from tests.helpers import assert_matches, expected, final_plan
 
 DEFINED = {entry.name.removesuffix(".sql") for entry in files("sharetrail.plans").joinpath("sql").iterdir()}
 DEFINITIONS = {name: name for name in JOBS if name in DEFINED} | {
+    "clustered_focus_sales": "focus_sales",
     "export_clean_sales": "clean_sales",
     "shares_with_activity": "account_features",
     "stream_account_features": "account_features",
