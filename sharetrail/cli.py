@@ -17,7 +17,10 @@ from sharetrail.runtime import application_session
 from sharetrail.settings import FeatureSettings
 from sharetrail.sources.store import Store
 
-_JOB_OPTIONS = ("sales_path", "crm_path", "dictionary", "strict", "compat", "files_per_batch", "account")
+_JOB_OPTIONS = (
+    *("sales_path", "crm_path", "dictionary", "export_dir", "strict", "compat", "files_per_batch"),
+    *("account", "delivery", "gap_limit"),
+)
 _FOLDER_PARAMETERS = ("output_dir", "store_dir", "export_dir")
 
 
@@ -48,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'sharetrail list'")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="the store to publish to; without it, the first rows are shown")
+    run.add_argument("--export-dir", help="the folder in which the whole run's tables lie at fixed paths")
     run.add_argument("--strict", action="store_true", default=None, help="fail on the first bad file or value")
     run.add_argument("--compat", action="store_true", default=None, help="use the denominator of older reports")
     run.add_argument("--sales-path", help="a folder of loose sales files, instead of the sales_files table")
@@ -55,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dictionary", type=_json_file, help="a JSON file from canonical names to lists of spellings")
     run.add_argument("--files-per-batch", type=int, help="the most files that a stream takes into one batch")
     run.add_argument("--account", help="the id of the one account to look at")
+    run.add_argument("--delivery", type=int, help="the id of the delivery after which the figures are wanted")
+    run.add_argument("--gap-limit", type=int, help="the run of empty months beyond which a month is outlying")
     run.add_argument("--focus-product", help="the canonical name of the product whose share is measured")
     run.add_argument("--sales-window", type=int, help="months in the trailing mean of units")
     run.add_argument("--events-window", type=int, help="months in the trailing mean of contacts")
@@ -80,7 +86,10 @@ def _job_arguments(options: argparse.Namespace) -> dict:
         raise ValueError(f"{options.job} does not take --{unused[0].replace('_', '-')}")
     if settings:
         arguments["settings"] = FeatureSettings(**settings)
-    return arguments | {name: options.output for name in _FOLDER_PARAMETERS if name in accepted}
+    if options.output and options.export_dir:
+        raise ValueError("give either --output or --export-dir")
+    folders = [name for name in _FOLDER_PARAMETERS if name in accepted]
+    return dict.fromkeys(folders[:1], options.output) | arguments
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, job_arguments: dict) -> None:

@@ -9,6 +9,10 @@ class MissingColumnError(DataQualityError):
     """A table lacks a column that a stage requires."""
 
 
+class ReconciliationError(RuntimeError):
+    """Published files do not hold what the run's own accounts say that they should."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer published to the same store first. Running the job again is safe."""
 

@@ -18,18 +18,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharetrail.analytics import legacy
+from sharetrail.analytics import ledger, legacy
 from sharetrail.analytics.quality import control_totals
 from sharetrail.incremental.history import SalesHistory, as_first_load
 from sharetrail.operators import features, monthly
 from sharetrail.operators.arranging import stack, with_line_in_account
 from sharetrail.operators.cleaning import screen_events, screen_sales
+from sharetrail.operators.field_counts import FIELD_COUNT_SCHEMA
 from sharetrail.operators.products import ProductDictionary
-from sharetrail.operators.validation import Screened
+from sharetrail.operators.validation import Loaded, Screened
 from sharetrail.plans.inputs import Inputs
-from sharetrail.runtime import checkpointed, run_together
+from sharetrail.runtime import checkpointed, run_together, small_frame
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.crm_files import load_crm_files
+from sharetrail.sources import crm_log
+from sharetrail.sources.crm_files import load_bound
 from sharetrail.sources.exports import Export
 from sharetrail.sources.sales_files import is_sales_path, load_sales_files
 from sharetrail.sources.store import Snapshot, Store
@@ -46,6 +48,7 @@ def account_features_from_files(
     crm_path: str | None = None,
     dictionary: ProductDictionary | None = None,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     strict: bool = False,
     compat: bool = False,
@@ -53,21 +56,67 @@ def account_features_from_files(
     """The whole run, from delivered sales files and CRM exports to the feature table, with every stage written out.
 
     The tables ``sales``, ``month_totals``, ``market_share``, ``crm_activity`` and ``account_features`` are published
-    together. With ``compat``, totals and shares are those of older reports; see :mod:`sharetrail.analytics.legacy`.
+    together: to the store, or with ``export_dir`` to fixed paths there instead. With ``compat``, totals and shares are
+    those of older reports; see :mod:`sharetrail.analytics.legacy`.
     """
+    if output_dir and export_dir:
+        raise ValueError("the run publishes either to output_dir or to export_dir")
     inputs = Inputs(spark, data_dir)
-    sales_files = inputs.files("sales_files", sales_path, is_sales_path())
-    crm_files = inputs.files("crm_files", crm_path)
     dictionary = dictionary or inputs.dictionary
-    sales, events = run_together(
-        spark, lambda: load_sales_files(sales_files, dictionary), lambda: load_crm_files(crm_files)
-    )
+    sales, events = _load_both(spark, inputs, sales_path, crm_path, dictionary)
     stages = _stages(sales.accepted, events.accepted, settings)
     if compat:
         stages["month_totals"] = legacy.month_totals(sales.accepted, dictionary)
         stages["market_share"] = shares = legacy.market_share(sales.accepted, dictionary, settings)
         stages["account_features"] = shares.join(stages["crm_activity"].hint("merge"), ["acct_id", "date"])
-    return _publish(Store(spark, output_dir), stages, [sales, events], strict, tolerated=()).read("account_features")
+    tables = _with_quarantine(stages, [sales, events], strict, tolerated=())
+    if not export_dir:
+        return Store(spark, output_dir).publish(tables).read("account_features")
+    export = Export(spark, export_dir)
+    export.publish(tables)
+    return export.read("account_features", stages["account_features"].schema)
+
+
+def published_run_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sales_path: str | None = None,
+    crm_path: str | None = None,
+    dictionary: ProductDictionary | None = None,
+    export_dir: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    strict: bool = False,
+) -> DataFrame:
+    """The daily run: publish the five tables once to fixed paths, and account for every record of the input files.
+
+    The ``quarantine``, the ``field_counts`` and the ``ledger`` lie next to the tables. The run fails if the feature
+    files, as a recipient reads them, disagree with the ledger; see :mod:`sharetrail.analytics.ledger`.
+    """
+    inputs, export = Inputs(spark, data_dir), Export(spark, export_dir)
+    sales, events = _load_both(spark, inputs, sales_path, crm_path, dictionary or inputs.dictionary)
+    tables = _with_quarantine(_stages(sales.accepted, events.accepted, settings), [sales, events], strict, tolerated=())
+    built = tables["account_features"]
+    fates = checkpointed(ledger.record_fates(sales.records, events.records, built, settings.focus_product))
+    export.publish({**tables, "ledger": fates, "field_counts": _field_counts(spark, sales=sales, crm=events)})
+    ledger.require_agreement(fates, export.read("account_features", built.schema))
+    return fates
+
+
+def load_field_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sales_path: str | None = None,
+    crm_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load sales files and CRM exports, and count each field's absent, null and malformed values in the same pass."""
+    inputs = Inputs(spark, data_dir)
+    sales, events = _load_both(spark, inputs, sales_path, crm_path, inputs.dictionary, require_fields=False)
+    counts = _field_counts(spark, sales=sales, crm=events)
+    tables = {"sales": sales.accepted, "events": events.accepted, "field_counts": counts}
+    return _publish(Store(spark, output_dir), tables, [sales, events], strict=False, csv=False).read("field_counts")
 
 
 def publish_current_outputs(
@@ -80,7 +129,7 @@ def publish_current_outputs(
     those of the files as a recipient reads them.
     """
     inputs, export = Inputs(spark, data_dir), Export(spark, export_dir)
-    history, events = SalesHistory(Store(spark), inputs.dictionary), load_crm_files(inputs.files("crm_files")).accepted
+    history, events = SalesHistory(Store(spark), inputs.dictionary), load_bound(inputs.crm_exports()).accepted
     for deliveries in (as_first_load(inputs.files("sales_files")), inputs.files("sales_refreshes")):
         history.ingest(deliveries)
         stages = _stages(history.sales().drop("delivery_id"), events, settings)
@@ -112,10 +161,22 @@ def load_crm_events(
     strict: bool = False,
 ) -> DataFrame:
     """Turn the field teams' CSV exports, each read by its own header, into one typed Parquet table of events."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path))
+    events = load_bound(Inputs(spark, data_dir).crm_exports(crm_path))
     return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict, csv=False).read("events")
 
 
+def load_crm_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crm_path: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load one CSV log of any size, by default ``crm_log.csv``, keeping each record's number and line."""
+    return crm_log.load_crm_log(crm_path or f"{data_dir}/crm_log.csv", Store(spark, output_dir), strict=strict)
+
+
 def month_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Size the whole market: the units of all accounts and products in each month that has a sale."""
     totals = monthly.month_totals(Inputs(spark, data_dir).sales)
@@ -147,7 +208,7 @@ def crm_activity(
     strict: bool = False,
 ) -> DataFrame:
     """Count each account's contacts in the CRM exports month by month, with a trailing mean and a weighted sum."""
-    events = load_crm_files(Inputs(spark, data_dir).files("crm_files", crm_path))
+    events = load_bound(Inputs(spark, data_dir).crm_exports(crm_path))
     activity = features.crm_activity(events.accepted, settings)
     return _publish(Store(spark, output_dir), {"crm_activity": activity}, [events], strict).read("crm_activity")
 
@@ -182,6 +243,28 @@ def export_sorted_features(
     return with_line_in_account(located).select(*ordered.columns, "line_in_account", "file_name")
 
 
+def _load_both(
+    spark: SparkSession,
+    inputs: Inputs,
+    sales_path: str | None,
+    crm_path: str | None,
+    dictionary: ProductDictionary,
+    *,
+    require_fields: bool = True,
+) -> list[Loaded]:
+    sales_files = inputs.files("sales_files", sales_path, is_sales_path())
+    return run_together(
+        spark,
+        lambda: load_sales_files(sales_files, dictionary, require_fields=require_fields),
+        lambda: load_bound(inputs.crm_exports(crm_path)),
+    )
+
+
+def _field_counts(spark: SparkSession, **sources: Loaded) -> DataFrame:
+    rows = [(source, *count) for source, loaded in sources.items() for count in loaded.field_counts]
+    return small_frame(spark, rows, f"source string, {FIELD_COUNT_SCHEMA}").coalesce(1)
+
+
 def _stages(sales: DataFrame, events: DataFrame, settings: FeatureSettings) -> dict[str, DataFrame]:
     packed = checkpointed(features.histories(features.account_sums(sales, events, settings.focus_product)))
     tables = features.MARKET_SHARE, features.CRM_ACTIVITY, features.ACCOUNT_FEATURES
@@ -190,17 +273,16 @@ def _stages(sales: DataFrame, events: DataFrame, settings: FeatureSettings) -> d
 
 
 def _publish(
-    store: Store,
-    tables: Mapping[str, DataFrame],
-    inputs: Sequence[Screened],
-    strict: bool,
-    *,
-    csv: bool = True,
-    tolerated: Sequence[str] = _HARMLESS,
+    store: Store, tables: Mapping[str, DataFrame], inputs: Sequence[Screened], strict: bool, *, csv: bool = True
 ) -> Snapshot:
+    return store.publish(_with_quarantine(tables, inputs, strict, _HARMLESS), csv=csv)
+
+
+def _with_quarantine(
+    tables: Mapping[str, DataFrame], inputs: Sequence[Screened], strict: bool, tolerated: Sequence[str]
+) -> dict[str, DataFrame]:
     if strict:
         for screened in inputs:
             screened.enforce(tolerated)
     # Refused rows are few and scattered; without rebalancing, every scan task would write a tiny file of its own.
-    quarantine = stack(screened.rejected for screened in inputs).hint("rebalance")
-    return store.publish({**tables, "quarantine": quarantine}, csv=csv)
+    return {**tables, "quarantine": stack(screened.rejected for screened in inputs).hint("rebalance")}
