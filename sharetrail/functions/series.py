@@ -3,6 +3,11 @@
 A packed series is three columns, made by :func:`sharetrail.operators.series.pack_series`: the map ``<name>_by_month``,
 and its first and last month, ``<name>_first`` and ``<name>_last``. Looking months up in the map gives what a window
 over a gapless table would give, without ever shuffling or sorting the filled-in rows.
+
+A map is searched entry by entry, which is quickest for a few lookups in a few years. For anything longer there is the
+*dense* form, ``<name>_running``, which :func:`~sharetrail.operators.series.unpack` offers: the total so far in every
+month from the first to the last. Any window's sum is the difference of two of these, found by their position, so the
+cost per row depends on neither the window nor the calendar.
 """
 
 from collections.abc import Sequence
@@ -12,10 +17,15 @@ from pyspark.sql import functions as F
 
 from sharetrail.functions.numbers import add_up, zero_if_null
 
-# Windows up to this length are spelled out term by term, which Spark compiles; longer ones use a loop.
+# Windows up to this length are spelled out term by term, which Spark compiles; longer ones use the dense form.
 LONGEST_UNROLLED_WINDOW = 12
 
 
+def is_long(window: int) -> bool:
+    """Whether a window is read from the dense form of its series."""
+    return window > LONGEST_UNROLLED_WINDOW
+
+
 class MonthlySeries:
     """A packed series as seen from a row's ``month`` column. Months without an entry count as 0.
 
@@ -23,9 +33,11 @@ class MonthlySeries:
         name: The name of the series.
         since: The month in which the series' calendar starts, if that is not the month of its first entry. Trailing
             values are null while their window reaches before it.
+        dense: Whether single months are read from the dense form too, and not only long windows.
     """
 
-    def __init__(self, name: str, since: Column | None = None) -> None:
+    def __init__(self, name: str, since: Column | None = None, *, dense: bool = False) -> None:
+        self._name, self._dense = name, dense
         self.values = F.col(f"{name}_by_month")
         self.first = F.col(f"{name}_first")
         self.last = F.col(f"{name}_last")
@@ -34,7 +46,7 @@ class MonthlySeries:
 
     def at(self, month: Column) -> Column:
         """The value of any month."""
-        return zero_if_null(self.values[month])
+        return self._sum_between(month - 1, month) if self._dense else zero_if_null(self.values[month])
 
     def value(self, months_back: int = 0) -> Column:
         """The value of the row's month, or of one so many months before it."""
@@ -42,10 +54,9 @@ class MonthlySeries:
 
     def recent_sum(self, window: int) -> Column:
         """The sum over the ``window`` months that end with the row's month, even if they start before the calendar."""
-        if window <= LONGEST_UNROLLED_WINDOW:
-            return add_up(self.value(back) for back in range(window))
-        inside = F.map_filter(self.values, lambda month, _: (self._month - month).between(0, window - 1))
-        return F.aggregate(F.map_values(inside), F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+        if self._dense or is_long(window):
+            return self._sum_between(self._month - window, self._month)
+        return add_up(self.value(back) for back in range(window))
 
     def trailing_sum(self, window: int) -> Column:
         """The sum over the ``window`` months that end with the row's month."""
@@ -58,7 +69,7 @@ class MonthlySeries:
     def trailing_weighted_sum(self, weights: Sequence[float]) -> Column:
         """The months that end with the row's month, each times its weight. Weights are given oldest month first."""
         oldest = len(weights) - 1
-        if len(weights) <= LONGEST_UNROLLED_WINDOW:
+        if not is_long(len(weights)):
             total = add_up(self.value(oldest - place) * float(weight) for place, weight in enumerate(weights))
         else:
             factors = F.lit([float(weight) for weight in weights])
@@ -66,5 +77,10 @@ class MonthlySeries:
             total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
         return self._once_filled(len(weights), total)
 
+    def _sum_between(self, before: Column, last: Column) -> Column:
+        places = (F.least(month, self.last) - self.first for month in (before, last))
+        earlier, later = (zero_if_null(F.get(f"{self._name}_running", place)) for place in places)
+        return later - earlier
+
     def _once_filled(self, window: int, value: Column) -> Column:
         return F.when(self._month - self._since >= window - 1, value)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetrail.functions.series import MonthlySeries
+from sharetrail.functions.series import MonthlySeries, is_long
 from sharetrail.operators.arranging import stack
 from sharetrail.operators.cleaning import EVENT_COLUMNS, SALE_COLUMNS
 from sharetrail.operators.monthly import focus_and_rest, measures_of, monthly_events
@@ -63,15 +63,17 @@ def activity_measures(events: MonthlySeries, settings: FeatureSettings) -> dict[
 
 def share_layout(settings: FeatureSettings, prefix: str = "") -> Layout:
     """An account with any sale in its series, even of 0 units, has a share in every month of the whole market."""
-    market = MonthlySeries(f"total_{prefix}unit_sales")
-    units = MonthlySeries(f"{prefix}unit_sales", since=market.first)
+    dense = is_long(settings.sales_window)
+    market = MonthlySeries(f"total_{prefix}unit_sales", dense=dense)
+    units = MonthlySeries(f"{prefix}unit_sales", since=market.first, dense=dense)
     first = F.when(units.first.isNotNull(), market.first)
     return Layout(first, market.last, share_measures(units, market.value(), settings.sales_window))
 
 
 def activity_layout(settings: FeatureSettings, prefix: str = "") -> Layout:
     """An account's activity runs from its own first to its own last event month."""
-    events = MonthlySeries(f"{prefix}sum_events")
+    dense = is_long(max(settings.events_window, len(settings.event_weights)))
+    events = MonthlySeries(f"{prefix}sum_events", dense=dense)
     return Layout(events.first, events.last, activity_measures(events, settings))
 
 

@@ -18,6 +18,19 @@ from sharetrail.functions.dates import month_date, whole_range
 from sharetrail.functions.series import MonthlySeries
 from sharetrail.operators.monthly import measures_of
 
+# The running totals of a map, each repeated up to the month of the next. Spark has no scan over an array, and appending
+# to one copies it, so the totals are built by doubling: step n adds what lies 2^n places back.
+_RUNNING_TOTALS = """
+    transform(array(sort_array(map_entries(`{}`))), entries -> aggregate(
+        sequence(0, INT(log2(greatest(size(entries), 2) - 0.5))),
+        entries.value,
+        (sums, step) -> transform(sums, (own, place) -> own + coalesce(get(sums, place - shiftleft(1, step)), 0)),
+        sums -> flatten(transform(
+            sums, (own, place) -> array_repeat(own, coalesce(get(entries, place + 1).key - entries[place].key, 1))
+        ))
+    ))[0]
+"""
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,13 +77,16 @@ def with_totals(rows: DataFrame, sums: DataFrame, *measures: str) -> DataFrame:
 def unpack(packed: DataFrame, keys: Sequence[str], layout: Layout, only: Column | None = None) -> DataFrame:
     """The keys, ``date`` and the measures for every month of the layout. A null in the first key gives no rows.
 
-    Where the array ``only`` is given and not null, the months outside it are not even generated.
+    Where the array ``only`` is given and not null, the months outside it are not even generated. The measures may read
+    any series of whole numbers in its dense form; Spark builds only those that they do.
     """
+    maps = [name for name, kind in packed.dtypes if name.endswith("_by_month") and kind == "map<int,bigint>"]
+    dense = {f"{name.removesuffix('_by_month')}_running": F.expr(_RUNNING_TOTALS.format(name)) for name in maps}
     months = whole_range(layout.first, layout.last)
     if only is not None:
         months = F.coalesce(F.array_intersect(months, only), months)
     months = F.when(F.col(keys[0]).isNotNull(), months)
-    return packed.withColumn("month", F.explode(months)).select(
+    return packed.withColumns(dense).withColumn("month", F.explode(months)).select(
         *keys, month_date("month").alias("date"), *(value.alias(name) for name, value in layout.measures.items())
     )
 

@@ -1,12 +1,15 @@
 """Properties of gapless series and their trailing values, over generated sums."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sharetrail.functions.series import LONGEST_UNROLLED_WINDOW, MonthlySeries
+from sharetrail.operators.features import ACCOUNT_FEATURES, histories
 from sharetrail.operators.series import Layout, fill_months, pack_series, unpack
 from sharetrail.runtime import small_frame
-from tests.helpers import assert_rows, month
+from sharetrail.settings import FeatureSettings
+from tests.helpers import assert_rows, final_plan, month
 
 # The month index of December 2020, which the tests' helper calls month 0.
 ORIGIN = 611
@@ -37,10 +40,11 @@ def test_filling_adds_only_zeros_and_leaves_no_gap(spark, values, shared):
     assert_rows(fill_months(frame_of(spark, values), ["key"], shared_calendar=shared), wanted)
 
 
+@pytest.mark.parametrize("dense", [False, True])
 @few_examples
 @given(sums, weight_lists)
-def test_trailing_values_equal_those_over_the_filled_series(spark, values, weights):
-    window, units, wanted = len(weights), MonthlySeries("units"), []
+def test_trailing_values_equal_those_over_the_filled_series(spark, dense, values, weights):
+    window, units, wanted = len(weights), MonthlySeries("units", dense=dense), []
     for key, span in spans_of(values).items():
         for number in span:
             recent = [values.get((key, earlier), 0) for earlier in span if 0 <= number - earlier < window]
@@ -49,3 +53,22 @@ def test_trailing_values_equal_those_over_the_filled_series(spark, values, weigh
     measures = {"mean": units.trailing_mean(window), "weighted": units.trailing_weighted_sum(weights)}
     packed = pack_series(frame_of(spark, values), ["key"], ["units"])
     assert_rows(unpack(packed, ["key"], Layout(units.first, units.last, measures)), wanted)
+
+
+def test_running_totals_are_right_for_any_number_of_entries(spark):
+    values = {(str(size), 3 * entry): 7 * entry - 20 for size in range(1, 70) for entry in range(size)}
+    wanted = [
+        (key, month(number), sum(values.get((key, number - back), 0) for back in range(50)))
+        for key, span in spans_of(values).items()
+        for number in range(span.start - 2, span.stop + 2)
+    ]
+    units, packed = MonthlySeries("units"), pack_series(frame_of(spark, values), ["key"], ["units"])
+    assert_rows(unpack(packed, ["key"], Layout(units.first - 2, units.last + 2, {"sum": units.recent_sum(50)})), wanted)
+
+
+def test_a_long_window_costs_a_row_no_search_and_a_short_one_builds_no_dense_form(spark):
+    packed = histories(spark.range(9).selectExpr("'A' acct_id", "INT(id) month", "id unit_sales", "id sum_events"))
+    short, long = (final_plan(ACCOUNT_FEATURES.build(packed, FeatureSettings("", size, size))) for size in (3, 120))
+    per_row, _, per_account = long.partition("Generate")
+    assert "_running" not in short and "array_repeat" in per_account
+    assert not [word for word in ("_by_month", "lambda") if word in per_row]
