@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest
 
 from sharetrail.llm.arrays import binary_column, bytes_and_bounds, ranges
 from sharetrail.llm.documents import texts
@@ -35,20 +35,21 @@ from sharetrail.runtime import shuffle_partitions
 _CHOICES = 16
 _SUBCLASSES = _CHOICES**3
 # For each of a word's three softmaxes, where its choice lies in the subclass, and the first softmax of its level.
-_SHIFTS = np.array([[8], [4], [0]])
-_FIRST_SOFTMAXES = np.array([[0], [1], [1 + _CHOICES]])
+_SHIFTS = np.array([[8], [4], [0]], np.uint32)
+_FIRST_SOFTMAXES = np.array([[0], [1], [1 + _CHOICES]], np.uint32)
 _RUNNING_SUM = np.triu(np.ones((_CHOICES, _CHOICES), np.float32))
-# Sums of exponentials stay finite and positive in 32 bits within this.
-_LOGIT_LIMIT = 80
+# Fetching rows from memory is most of the work. Weights are therefore 16-bit integers, in which this stands for 1.
+_UNIT = 1024
+_EXPONENTIALS = np.exp(np.arange(-(2**15), 2**15) / _UNIT).astype(np.float32)
 
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _TOKENS_PER_STEP = 2048
 _TOKENS_PER_TRAINER = 2**17, 2**24
 _ROWS_PER_SHARD = 2**11
 _CHANGES_PER_MERGE = 256
-_CHANGE = np.dtype([("uses", "<f4"), ("weights", "<f2", _CHOICES)])
+_CHANGE = np.dtype([("uses", "<f4"), ("weights", "<i2", _CHOICES)])
 _CHANGE_SCHEMA = "trainer bigint, shard bigint, change binary"
-_WIDE_MIXER, _NARROW_MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
+_MIXER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Training:
     Attributes:
         word_features, class_features: For each feature, how far back its words, or their subclasses, lie. ``(1, 2)``
             makes a trigram with the predicted word, and ``(2,)`` skips one.
-        table_bits: The weight table has two to this power of rows, of 64 bytes each. It is broadcast in every round.
+        table_bits: The weight table has two to this power of rows, of 32 bytes each. It is broadcast in every round.
         rounds: How often the tasks' changes are averaged. Each round scans the documents for its share of them.
         learning_rate, inertia: A row's step size is the rate over the square root of the inertia plus its uses so far.
     """
@@ -105,8 +106,8 @@ class Weights:
     """All that a task needs of the model. Its size does not depend on the corpus.
 
     Attributes:
-        priors: By softmax and choice, the log of the choice's share of the smoothed counts.
-        table: By row and choice, what a feature adds to that.
+        priors: By softmax and choice, the choice's share of the smoothed counts.
+        table: By row and choice, what a feature adds to the log of that.
         uses: By row, how often it was moved.
     """
 
@@ -119,31 +120,35 @@ class Weights:
     def steps(self, tokens: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[Step]:
         """The decisions for all tokens, a few thousand at a time."""
         words, codes = tokens.dictionary, tokens.indices.to_numpy()
-        subclasses, earlier = self.classes.of(words), ranges(0, np.diff(bounds))
-        hashes = np.fromiter(map(xxh64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64, len(words))
-        features = [(hashes, distances) for distances in self.training.word_features]
-        features += product([subclasses.astype(np.uint16) + 1], self.training.class_features)
+        subclasses = self.classes.of(words).astype(np.uint32)
+        hashes = np.fromiter(map(xxh32_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint32, len(words))
+        features = [*product([0], self.training.word_features), *product([1], self.training.class_features)]
+        by_kind, reach = np.stack([hashes, subclasses + 1]), max(max(distances) for _, distances in features)
+        earlier = np.minimum(ranges(0, np.diff(bounds)), reach).astype(np.min_scalar_type(reach))
         for first in range(0, len(codes), _TOKENS_PER_STEP):
-            places = np.arange(first, min(first + _TOKENS_PER_STEP, len(codes)))
-            contexts, own = np.empty((len(features), 1, len(places)), np.uint32), slice(first, first + len(places))
-            for number, (values, distances) in enumerate(features):
-                keys = np.uint64((number + 1) << 32)
+            own = slice(first, min(first + _TOKENS_PER_STEP, len(codes)))
+            around = by_kind.take(codes.take(np.arange(first - reach, own.stop), mode="clip"), axis=1)
+            contexts = np.empty((len(features), 1, own.stop - first), np.uint32)
+            for number, (kind, distances) in enumerate(features):
+                keys = np.uint32((number + 1) << 16)
                 for distance in distances:
-                    seen = values.take(codes.take(places - distance, mode="clip")) * (earlier[own] >= distance)
-                    keys = (keys + seen) * _WIDE_MIXER
-                contexts[number] = keys >> 32
-            paths = subclasses.take(codes[own]) >> _SHIFTS
+                    keys = (keys + around[kind, reach - distance : -distance] * (earlier[own] >= distance)) * _MIXER
+                    keys ^= keys >> 15
+                contexts[number] = keys
+            paths = (around[1, reach:] - 1) >> _SHIFTS
             softmaxes = paths // _CHOICES + _FIRST_SOFTMAXES
-            rows = (contexts + softmaxes.astype(np.uint32)) * _NARROW_MIXER >> (32 - self.training.table_bits)
-            rows = rows.astype(np.int64).reshape(len(features), -1)
-            yield Step(own, softmaxes.ravel(), paths.ravel() & (_CHOICES - 1), rows)
+            rows = ((contexts + softmaxes) * _MIXER >> (32 - self.training.table_bits)).reshape(len(features), -1)
+            choices = paths & (_CHOICES - 1)
+            yield Step(own, softmaxes.ravel().astype(np.intp), choices.ravel().astype(np.intp), rows.astype(np.intp))
 
     def odds(self, step: Step) -> np.ndarray:
         """By decision and choice, numbers in proportion to the probabilities."""
-        logits = self.priors.take(step.softmaxes, axis=0)
+        logits = np.full((len(step.choices), _CHOICES), len(_EXPONENTIALS) // 2, np.int32)
         for rows in step.rows:
             logits += self.table.take(rows, axis=0)
-        return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        odds = _EXPONENTIALS.take(logits, mode="clip")
+        odds *= self.priors.take(step.softmaxes, axis=0)
+        return odds
 
     def learn(self, step: Step, draws: np.ndarray) -> None:
         """Move the step's rows up the gradient of its log-likelihood, given a uniform draw for each decision.
@@ -156,7 +161,8 @@ class Weights:
         wrong = np.flatnonzero(drawn != step.choices)
         rows = step.rows.take(wrong, axis=1)
         np.add.at(self.uses, rows.ravel(), np.float32(1))
-        rates = self.training.learning_rate / np.sqrt(self.training.inertia + self.uses.take(rows.ravel()))
+        rates = _UNIT * self.training.learning_rate / np.sqrt(self.training.inertia + self.uses.take(rows.ravel()))
+        rates = np.ceil(rates).astype(np.int16)
         np.add.at(self.table.ravel(), (rows * _CHOICES + step.choices[wrong]).ravel(), rates)
         np.subtract.at(self.table.ravel(), (rows * _CHOICES + drawn[wrong]).ravel(), rates)
 
@@ -165,9 +171,10 @@ class Weights:
         gains = np.empty(len(tokens))
         for step in self.steps(tokens, bounds):
             odds = self.odds(step)
-            taken = np.log(odds[np.arange(len(odds)), step.choices]) - np.log(odds @ _RUNNING_SUM[0])
-            gains[step.places] = (taken - self.priors[step.softmaxes, step.choices]).reshape(3, -1).sum(axis=0)
-        return gains / math.log(10)
+            taken = odds.take(np.arange(0, odds.size, _CHOICES) + step.choices) / (odds @ _RUNNING_SUM[0])
+            ratios = taken / self.priors.take(step.softmaxes * _CHOICES + step.choices)
+            gains[step.places] = ratios.reshape(3, -1).prod(axis=0, dtype=float)
+        return np.log10(gains)
 
 
 @dataclass(frozen=True)
@@ -237,9 +244,9 @@ def _untrained(counts: WordCounts, training: Training) -> Weights:
     for subclass, count, words in partial.groupBy("subclass").sum("count", "words").collect():
         masses[subclass] += count + SMOOTHING * words
     by_choice = np.concatenate([masses.reshape(-1, _CHOICES, 1 << shift).sum(axis=2) for shift in _SHIFTS.ravel()])
-    priors = np.log(by_choice / by_choice.sum(axis=1, keepdims=True)).astype(np.float32)
+    priors = (by_choice / by_choice.sum(axis=1, keepdims=True)).astype(np.float32)
     rows = 2**training.table_bits
-    return Weights(training, classes, priors, np.zeros((rows, _CHOICES), np.float32), np.zeros(rows, np.float32))
+    return Weights(training, classes, priors, np.zeros((rows, _CHOICES), np.int16), np.zeros(rows, np.float32))
 
 
 def _count_subclasses(batches: Batches, classes: WordClasses) -> Columns:
@@ -252,7 +259,8 @@ def _count_subclasses(batches: Batches, classes: WordClasses) -> Columns:
 
 def _train(batches: Batches, current: Broadcast[Weights], round_number: int) -> Columns:
     start, trainer = current.value, TaskContext.get().partitionId()
-    own = replace(start, table=start.table.copy(), uses=start.uses.copy())
+    # Unpickled arrays have type objects of their own, and NumPy scatters into those many times more slowly.
+    own = replace(start, table=start.table.copy().view(np.int16), uses=start.uses.copy().view(np.float32))
     random = np.random.default_rng([round_number, trainer])
     for batch in sliced(batches, "text", _BATCH_BYTES):
         for step in own.steps(*tokens_of(batch["text"])):
@@ -281,7 +289,7 @@ def _merge(batches: Batches, shards: int) -> Columns:
         merged = np.empty(changes.shape[1], _CHANGE)
         merged["uses"] = changes["uses"].sum(axis=0)
         says = changes["uses"] / np.maximum(merged["uses"], 1)
-        merged["weights"] = (changes["weights"] * says[:, :, None]).sum(axis=0)
+        merged["weights"] = (changes["weights"] * says[:, :, None]).sum(axis=0).round()
         yield *([number] for number in divmod(group["group"][0].as_py(), shards)), [merged.tobytes()]
 
 

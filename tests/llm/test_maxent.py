@@ -98,22 +98,22 @@ def test_the_probabilities_of_all_next_words_add_up_to_one_and_make_up_the_score
 
 def chances(weights: Weights, step: Step) -> np.ndarray:
     """The probability of each right choice, by a plain softmax."""
-    odds = np.exp(weights.priors[step.softmaxes].astype(float) + weights.table[step.rows].sum(axis=0))
+    odds = weights.priors[step.softmaxes] * np.exp(weights.table[step.rows].sum(axis=0) / maxent._UNIT)
     return odds[np.arange(len(odds)), step.choices] / odds.sum(axis=1)
 
 
 def test_steps_follow_the_gradient_of_the_likelihood_on_average(model):
-    table = np.random.default_rng(0).normal(0, 0.2, (2048, 16))
+    table = np.random.default_rng(0).integers(-300, 300, (2048, 16), np.int16)
     training = Training(table_bits=11, learning_rate=1e4, inertia=1e8)
-    weights = replace(model.weights, training=training, table=table, uses=np.zeros(2048))
-    (step,), change = weights.steps(*tokens_of(pa.array([prose(99, 30) + " ka ka ka ka"]))), np.zeros_like(table)
+    weights = replace(model.weights, training=training, table=table.astype(float))
+    (step,), change = weights.steps(*tokens_of(pa.array([prose(99, 30) + " ka ka ka ka"]))), np.zeros(table.shape)
     for draw in np.arange(0.0005, 1, 0.001):
         moved = replace(weights, table=table.copy(), uses=np.zeros(2048))
         moved.learn(step, np.full(len(step.choices), draw))
-        change += (moved.table - table) / 1000
+        change += (moved.table - table) / maxent._UNIT / 1000
     for row, choice in product(step.rows[:, ::9].ravel(), range(16)):
         before = np.log(chances(weights, step)).sum()
-        table[row, choice] += 1e-6
+        weights.table[row, choice] += 1e-6 * maxent._UNIT
         assert change[row, choice] == pytest.approx((np.log(chances(weights, step)).sum() - before) / 1e-6, abs=0.005)
 
 
@@ -136,12 +136,12 @@ def test_a_planted_rule_is_learned_only_with_its_feature(spark, third, needed):
 
 def test_changes_are_averaged_by_use_in_a_tree(spark, monkeypatch):
     random, changes = np.random.default_rng(0), np.zeros((9, 2, 4), maxent._CHANGE)
-    changes["uses"], changes["weights"] = random.integers(0, 3, (9, 2, 4)), random.normal(size=(9, 2, 4, 16))
+    changes["uses"], changes["weights"] = random.integers(0, 3, (9, 2, 4)), random.normal(0, 1024, (9, 2, 4, 16))
     rows = [(trainer, shard, changes[trainer, shard].tobytes()) for trainer in range(9) for shard in range(2)]
     monkeypatch.setattr(maxent, "_CHANGES_PER_MERGE", 4)
     merged = maxent._averaged(small_frame(spark, rows, maxent._CHANGE_SCHEMA), 9, 2)
     wanted = (changes["weights"] * changes["uses"][..., None]).sum(axis=0) / changes["uses"].sum(axis=0)[..., None]
-    assert merged["weights"] == pytest.approx(wanted.reshape(8, 16), abs=2e-3)
+    assert merged["weights"] == pytest.approx(wanted.reshape(8, 16), abs=1)
 
 
 def test_on_the_sample_corpus_the_counts_match_their_sql_and_the_model_beats_them(spark, medium_data):
