@@ -6,7 +6,8 @@
    one link per line to the first of those that it is connected with.
 4. Union-find joins the links. A bucket that had to be split into blocks is mostly one component by then. Its remaining
    lines are compared with the whole bucket, tile by tile, so splitting loses no link. Where many remain, as with lines
-   that fill in one template, an exact prefix filter first narrows the bucket to the lines that can still match.
+   that fill in one template, an exact prefix filter first narrows the bucket to the lines that can still match. Lines
+   that it cannot tell apart are put into new buckets by longer bands of the same high recall.
 5. The first line of each component stays.
 """
 
@@ -22,6 +23,7 @@ from sharetrail.llm import minhash
 from sharetrail.llm.arrays import binary_column, bytes_and_bounds, run_bounds
 from sharetrail.llm.documents import WORD, identity, texts
 from sharetrail.llm.prefix_filter import main_component, narrow_buckets
+from sharetrail.llm.sharper_bands import comparisons_per_line, sharper_buckets
 from sharetrail.llm.tasks import each_group, sliced, whole_groups
 from sharetrail.llm.union_find import component_roots, local_roots, merge_components, with_leaders
 from sharetrail.operators.batches import Batches, Columns, map_batches
@@ -49,6 +51,8 @@ class LineMatching:
             rest of a split bucket is compared. They have no effect on the result.
         narrow_above: The number of tiles that a bucket's rest may fill before narrowing is cheaper than comparing it.
             It has no effect on the result either.
+        sharpen_above: The comparisons per line that narrowing may leave before longer bands take its place. These miss
+            a further 0.1% of the pairs at the threshold; infinity compares all pairs that are left instead.
     """
 
     threshold: float = 0.8
@@ -58,6 +62,7 @@ class LineMatching:
     block_bytes: int = 2**18
     tile_bytes: int = 2**20
     narrow_above: int = 2
+    sharpen_above: float = 4096
 
     def __post_init__(self) -> None:
         sizes = self.shingle_chars, self.bands - 1, self.band_rows, self.block_bytes, self.tile_bytes
@@ -170,13 +175,21 @@ def _line_components(candidates: DataFrame, matching: LineMatching) -> DataFrame
     rest = {"is_row": F.col("root") != F.col("main_root"), "row_weight": F.col("rest_weight")}
     grids = split.join(unfinished, "bucket").withColumns(rest)
     if any_crowded:
-        narrowed = narrow_buckets(grids.where("is_crowded"), matching.shingle_chars, matching.threshold)
+        narrowed = _thinned_out(grids.where("is_crowded"), matching)
         grids = grids.where("NOT is_crowded").select(*narrowed.columns).union(narrowed)
     # Here a line stands for its component, so only links between components are left to unite.
     tiles = grids.select("root", "line", F.inline(_tiles(matching.tile_bytes)))
     return merge_components(roots, _verified_links(tiles.withColumnRenamed("root", "node"), matching))
 
 
+def _thinned_out(crowded: DataFrame, matching: LineMatching) -> DataFrame:
+    crowded = staged(crowded.select("bucket", "node", "line", "weight", "root"))
+    narrowed = narrow_buckets(crowded, matching.shingle_chars, matching.threshold)
+    if (comparisons := comparisons_per_line(narrowed)) <= matching.sharpen_above:
+        return narrowed
+    return sharper_buckets(crowded, matching.shingle_chars, matching.threshold, matching.band_rows, comparisons)
+
+
 def _block_count(weight: str, limit: int) -> Column:
     return F.ceil(F.col(weight) / limit)
 

@@ -13,8 +13,8 @@ _MATRIX_CELLS = 2**22
 _SHINGLES_PER_STEP = 2**19
 
 
-def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -> np.ndarray:
-    """One 64-bit key per line and band. Every line must be at least one shingle long.
+def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int, seed: int = 0) -> np.ndarray:
+    """One 64-bit key per line and band, independent of those of other seeds. No line may be shorter than a shingle.
 
     The signature comes from one-permutation hashing with optimal densification (Shrivastava, 2017): each shingle is
     hashed once and competes in one bin, and an empty bin borrows from the first filled one in an order of its own.
@@ -23,6 +23,7 @@ def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -
     bins = bands * band_rows
     lenders, multipliers = _random_tables(bins)
     characters, lengths = _characters(lines)
+    characters = characters ^ np.uint32(seed * 0x85EBCA6B % 2**32)
     bounds, minima = bounds_of(lengths), np.full(len(lines) * bins, _EMPTY, np.uint32)
     crossing_line_ends = (bounds[1:, None] - np.arange(1, shingle_chars)).ravel()
     for start in range(0, len(characters) - shingle_chars + 1, _SHINGLES_PER_STEP):

@@ -24,18 +24,22 @@ def main_component() -> tuple[Column, Column]:
 def narrow_buckets(members: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
     """Replace buckets by narrower ones in which all their matching lines of different components still meet.
 
-    ``members`` has a row for each ``bucket`` of a ``line``, with its ``node``, ``weight`` and component ``root``.
+    ``members`` has a row for each ``bucket`` of a ``line``, with its ``node``, ``weight`` and component ``root``. It
+    is read several times.
 
     Returns:
         The same columns; ``is_row``, which holds for at least one line of every such match; and the ``bucket_weight``
         and ``row_weight`` of all the bucket's lines and of these.
     """
-    members = staged(members.select("bucket", "node", "line", "weight", "root"))
     lines = members.groupBy("node", "line", "weight", "root").agg(F.collect_set("bucket").alias("buckets"))
     prefixes = _prefixes(lines, shingle_chars, threshold).hint("merge").join(lines.drop("line"), "node")
     entries = staged(prefixes).withColumn("bucket", F.explode("buckets"))
-    entries = staged(_with_possible_partner(entries.withColumn("bucket", F.xxhash64("bucket", "shingle"))))
+    return lay_out(_with_possible_partner(entries.withColumn("bucket", F.xxhash64("bucket", "shingle"))), lines)
 
+
+def lay_out(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The result of :func:`narrow_buckets` for new buckets, whose ``entries`` say if the line ``may_be_smaller``."""
+    entries = staged(entries)
     placed = entries.join(_unfinished_buckets(entries).hint("merge"), "bucket")
     # Each match has a line outside the main component, and one that is not the larger. The lighter kind are the rows.
     by_component = F.col("row_weight") == F.col("rest_weight")

@@ -32,6 +32,13 @@ def test_no_documents(no_docs):
     assert remove_fuzzy_lines(no_docs).isEmpty()
 
 
+def test_different_texts_under_one_id_are_documents_of_their_own(spark):
+    shared, own = prose(1, 30), [prose(seed, 30) for seed in (2, 3, 4)]
+    result = remove_fuzzy_lines(documents(spark, [(7, f"{line}\n{shared}") for line in own])).collect()
+    assert sorted(line for row in result for line in row.text.split("\n")) == sorted([shared, *own])
+    assert sorted(list(map(tuple, row.removed)) for row in result) == [[], [(1, 7, 1)], [(1, 7, 1)]]
+
+
 def test_the_threshold_is_exact_and_matches_chain(spark):
     text, other, long = unrepeated_text(1, 200), unrepeated_text(2, 200), prose(3, 30_000)
     # 90 shingles each. A shift by 10 gives a similarity of exactly 0.8, and one by 11 just less.
@@ -51,8 +58,9 @@ def test_the_threshold_is_exact_and_matches_chain(spark):
         LineMatching(bands=32),
         LineMatching(bands=32, block_bytes=600, tile_bytes=9000),
         LineMatching(bands=32, block_bytes=600, tile_bytes=9000, narrow_above=10**6),
+        LineMatching(bands=32, block_bytes=600, tile_bytes=9000, sharpen_above=0),
     ],
-    ids=["blocks", "narrowed", "tiles"],
+    ids=["blocks", "narrowed", "tiles", "sharpened"],
 )
 def test_splitting_crowded_buckets_loses_no_link(spark, matching):
     random, template = Random(0), prose(1, 40).split()
