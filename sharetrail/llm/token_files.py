@@ -35,7 +35,13 @@ _MARK = b"REPAIR01"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, vocabulary_path: str, *, end_id: int = 2, shard_tokens: int = 2**18
+    docs: DataFrame,
+    path: str,
+    vocabulary_path: str,
+    *,
+    end_id: int = 2,
+    shard_tokens: int = 2**18,
+    min_gain: float = 0.01,
 ) -> DataFrame:
     """Write the ids of all documents, each followed by ``end_id``, in ascending order of ``doc_id``.
 
@@ -43,6 +49,9 @@ def write_token_files(
     are ordered by their text, and a repeated row is written again. An empty table gives a set without files. Other
     columns are ignored.
 
+    Pairs are replaced until a pass shortens a shard by no more than the fraction ``min_gain``. With 0 that goes on
+    while any pair pays for its rule, which takes much longer and seldom gives a smaller file.
+
     Returns:
         The manifest: each ``file`` with its ``n_documents``, ``n_tokens``, ``n_bytes`` and the ``start`` of its ids.
     """
@@ -50,10 +59,11 @@ def write_token_files(
         raise ValueError(f"a shard holds from 1 to {MAX_SHARD_TOKENS} tokens")
     spark = docs.sparkSession
     folder, vocabulary = file_sets.new_folder(spark, path), share_vocabulary(spark, vocabulary_path)
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered = ordered.withColumn("part", F.spark_partition_id())
+    # The start of the text lets many rows under one id be cut into several files.
+    dealt = texts(docs).repartitionByRange("doc_id", F.substring("text", 1, 64))
+    ordered = dealt.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
     schema = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
-    files = map_batches(ordered, schema, _write_file, folder, vocabulary, end_id, shard_tokens)
+    files = map_batches(ordered, schema, _write_file, folder, vocabulary, end_id, shard_tokens, min_gain)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     file_sets.commit(files.withColumn("start", start), folder)
     return file_sets.manifest(spark, folder)
@@ -97,7 +107,9 @@ class TokenFile:
             start += count
 
 
-def _write_file(batches: Batches, folder: str, vocabulary: Broadcast[bytes], end_id: int, shard_tokens: int) -> Columns:
+def _write_file(
+    batches: Batches, folder: str, vocabulary: Broadcast[bytes], end_id: int, shard_tokens: int, min_gain: float
+) -> Columns:
     if (first := next(batches, None)) is None:
         return
     name, encoder = f"tokens-{first['part'][0].as_py():08d}.repair", encoder_for(vocabulary.value)
@@ -117,7 +129,7 @@ def _write_file(batches: Batches, folder: str, vocabulary: Broadcast[bytes], end
             yield waiting
 
     with file_sets.create(folder, name) as stream:
-        shard_sizes = [stream.write(Grammar.compress(shard).to_bytes()) for shard in shards()]
+        shard_sizes = [stream.write(Grammar.compress(shard, min_gain).to_bytes()) for shard in shards()]
         all_ids, bounds = pa.concat_arrays(doc_ids), bounds_of(np.concatenate(doc_lengths))
         stream.write(np.concatenate([bounds_of(shard_sizes), bounds, all_ids.fill_null(0)]).astype("<i8").tobytes())
         stream.write(all_ids.is_null().to_numpy(zero_copy_only=False).tobytes())

@@ -1,5 +1,6 @@
 """Grammar-compressed token files give back exactly what was written, from any position."""
 
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sharetrail.llm.encoding import TEXT_BATCH_BYTES
 from sharetrail.llm.grammar import MAX_SHARD_TOKENS, Grammar
 from sharetrail.llm.token_files import TokenFile, read_token_files, read_token_range, write_token_files
 from tests.helpers import configured
-from tests.llm.samples import ODD_ROWS, SCATTERED, id_order
+from tests.llm.brute_force import checksum, token_ids
+from tests.llm.samples import ODD_ROWS, SCATTERED, documents, id_order, prose
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -63,6 +66,21 @@ def test_odd_rows_come_back_in_id_order_across_files_and_shards(spark, odd_docs,
         TokenFile(pa.BufferReader(Path(folder, files[0].file).read_bytes()[:-1]))
 
 
+def test_texts_under_one_id_lie_in_text_order_and_one_may_be_longer_than_a_batch(spark, vocabularies, tmp_path):
+    texts, vocabulary = sorted([prose(1, 9), prose(2, 1000) * 400, prose(3, 70)]), vocabularies / "byte_bpe_50k.json"
+    write_token_files(documents(spark, [(5, text) for text in texts[::-1]]), str(tmp_path), str(vocabulary))
+    stored, tokenizer = read_token_files(spark, str(tmp_path)).orderBy("start"), Tokenizer.from_file(str(vocabulary))
+    assert max(map(len, texts)) > TEXT_BATCH_BYTES
+    assert [zlib.crc32(row.ids) for row in stored.collect()] == [checksum(token_ids(tokenizer, text)) for text in texts]
+
+
+def test_many_texts_without_an_id_fill_several_files(spark, vocabularies, tmp_path):
+    docs = documents(spark, [(None, prose(seed, 9)) for seed in range(500)])
+    with configured(spark, SCATTERED):
+        files = write_token_files(docs, str(tmp_path), str(vocabularies / "byte_bpe_50k.json"), min_gain=0).collect()
+    assert sum(file.n_documents for file in files) == 500 > 3 * max(file.n_documents for file in files)
+
+
 def test_no_documents_give_a_set_without_files(spark, no_docs, vocabularies, tmp_path):
     assert write_token_files(no_docs, str(tmp_path), str(vocabularies / "byte_bpe_50k.json")).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
