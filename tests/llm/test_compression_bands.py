@@ -4,9 +4,11 @@ import base64
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+import zstandard
 
-from sharetrail.llm.compression_bands import Bands, judge_quality
+from sharetrail.llm.compression_bands import PROSE_LIMITS, Bands, judge_quality
 from tests.helpers import assert_rows
 from tests.llm.brute_force import words_of
 from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, prose
@@ -74,3 +76,25 @@ def test_limits_follow_the_length(spark):
     assert_rows(result.select("doc_id", "kept"), [(40, True), (800, False)])
     with pytest.raises(ValueError, match="rising"):
         Bands(limits=bands.limits[::-1])
+
+
+def ratio_and_verdict(data: bytes) -> tuple[float, bool]:
+    frame = zstandard.compress(data, 3)
+    ratio = (len(frame) - zstandard.frame_header_size(frame) - 3) / len(data)
+    lengths, *limits = zip(*PROSE_LIMITS, strict=True)
+    lowest, highest = (np.interp(np.log(len(data)), np.log(lengths), limit) for limit in limits)
+    return ratio, bool(lowest <= ratio <= highest)
+
+
+def test_ratios_and_verdicts_equal_a_plain_computation(spark):
+    random, rows, wanted = Random(0), [], []
+    for number in range(300):
+        parts = prose(number, random.randrange(900)), encoded(random.randrange(6000)), boilerplate(random.randrange(90))
+        rows.append((number, "\n".join([*random.sample(parts, random.randint(1, 3)), "end"])))
+        data = rows[-1][1].encode()
+        chunks = [data[at : at + 2048] for at in range(0, len(data), 2048)]
+        outside = sum(len(chunk) for chunk in chunks if not ratio_and_verdict(chunk)[1])
+        ratio, is_inside = ratio_and_verdict(data)
+        wanted.append((number, ratio, is_inside and outside <= 0.4 * len(data) and not base_counts(rows[-1][1])[-1]))
+    assert 30 < sum(kept for *_, kept in wanted) < 270
+    assert_rows(judge_quality(documents(spark, rows)).select("doc_id", "ratio", "kept"), wanted)

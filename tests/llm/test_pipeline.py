@@ -6,10 +6,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sharetrail.llm.encoding import TEXT_BATCH_BYTES
 from sharetrail.llm.queries import read_corpus
 from sharetrail.runtime import staged
 from tests.helpers import assert_rows
 from tests.llm import brute_force
+from tests.llm.samples import documents, prose
 
 
 def test_each_stage_does_its_work_and_the_run_is_their_chain(spark, small_data, vocabularies):
@@ -48,3 +50,13 @@ def test_filtering_stages_pass_odd_rows_on_with_all_their_columns(spark, odd_doc
 def test_an_empty_corpus_passes_through_all_stages(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_text_longer_than_any_batch_and_another_under_its_id_pass_all_stages_whole(spark, vocabularies, tmp_path):
+    texts = [prose(1, 1000) * 800, prose(2, 50)]
+    tokenizer = Tokenizer.from_file(str(vocabularies / "word_bpe_49k.json"))
+    documents(spark, [(1, text, "aa", text[:9]) for text in texts]).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    taken = [texts[tokens < 4096] for _, tokens in sorted({(piece.copy, piece.doc_tokens) for piece in pieces})]
+    assert len(texts[0]) > 2 * TEXT_BATCH_BYTES and set(taken) == set(texts)
+    brute_force.assert_packed(pieces, [(1, text) for text in taken], tokenizer)
