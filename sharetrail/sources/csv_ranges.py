@@ -174,10 +174,11 @@ class _File:
 
     def _next_line(self, place: int, limit: int) -> int:
         """The first start of a line from ``place`` on, or else the limit."""
+        step = _LOOK_AHEAD_BYTES
         while 0 < place < min(limit, self.size):
-            if (end := self._read(place - 1, place - 1 + _LOOK_AHEAD_BYTES).find(_LF)) >= 0:
+            if (end := self._read(place - 1, place - 1 + step).find(_LF)) >= 0:
                 return place + end
-            place += _LOOK_AHEAD_BYTES
+            place, step = place + step, min(8 * step, RANGE_BYTES)
         return min(place, limit, self.size)
 
     def _read(self, start: int, stop: int) -> bytes:

@@ -12,7 +12,7 @@ from sharetrail.plans.inputs import Inputs
 from sharetrail.sources import json_pieces, sales_files
 from sharetrail.sources.json_pieces import pieces_of
 from sharetrail.sources.sales_files import decode, each_record
-from tests.helpers import assert_matches, assert_rows, expected, record, sales_file
+from tests.helpers import assert_matches, assert_rows, expected, record
 
 words = st.text('a"\\{}[],: é\n', max_size=4)
 values = st.recursive(
