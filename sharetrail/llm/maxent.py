@@ -6,7 +6,7 @@ share one, in which a last softmax tells them apart by their unigram feature; it
 So every word of the corpus, however rare, has its own probability, and so has an unseen word in each stretch.
 
 The features are n-grams and skip-grams of the words before, and of their subclasses. A feature and a softmax are hashed
-to one row of a weight table of fixed size. All weights start at 0, where the model equals that of the counts alone.
+to one row of the weight table. All weights start at 0, where the model equals that of the counts alone.
 
 Training is one pass over all documents, in rounds (McDonald et al., 2010). In each, every task takes gradient steps
 through its share from the current weights, and the tasks' changes are averaged. No text is shuffled.
@@ -44,9 +44,12 @@ _EXPONENTIALS = np.exp(np.arange(-(2**15), 2**15) / _UNIT).astype(np.float32)
 
 _BATCH_BYTES = 4 * 2**20
 _TOKENS_PER_STEP = 2048
-_TOKENS_PER_TRAINER = 2**17, 2**24
+_TOKENS_PER_ROW = 512
+# The tokens for which a trainer is worth starting, and those that it takes at most, per row of the table that it sends.
+_TRAINER_TOKENS_PER_ROW = 0.5, 32
 _ROWS_PER_SHARD = 2**11
 _CHANGES_PER_MERGE = 256
+_ARRAY_TYPES = {"priors": np.float32, "table": np.int16, "uses": np.float32}
 _CHANGE = np.dtype([("uses", "<f4"), ("weights", "<i2", _CHOICES)])
 _CHANGE_SCHEMA = "trainer bigint, shard bigint, change binary"
 _MIXER = np.uint32(0x9E3779B1)
@@ -59,14 +62,17 @@ class Training:
     Attributes:
         word_features, class_features: For each feature, how far back its words, or their subclasses, lie. ``(1, 2)``
             makes a trigram with the predicted word, and ``(2,)`` skips one.
-        table_bits: The weight table has two to this power of rows, of 32 bytes each. It is broadcast in every round.
-        rounds: How often the tasks' changes are averaged. Each round scans the documents for its share of them.
+        table_bits, max_table_bits: The weight table starts with two to the first power of rows, of 32 bytes each. It
+            doubles with the corpus, up to the second power, which bounds what is broadcast.
+        rounds: The most rounds. A task hands in its changes after a number of tokens that is in proportion to the
+            table. Since each round scans the documents for its share, a larger corpus gets more tasks in each.
         learning_rate, inertia: A row's step size is the rate over the square root of the inertia plus its uses so far.
     """
 
     word_features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     class_features: tuple[tuple[int, ...], ...] = ((1,), (2,))
     table_bits: int = 18
+    max_table_bits: int = 21
     rounds: int = 4
     learning_rate: float = 0.3
     inertia: float = 5.0
@@ -75,7 +81,7 @@ class Training:
         distances = [distance for feature in self.word_features + self.class_features for distance in feature]
         if min(distances, default=0) < 1 or self.rounds < 1 or min(self.learning_rate, self.inertia) <= 0:
             raise ValueError("there must be features, and their distances, the rounds and the rates must be positive")
-        if not _ROWS_PER_SHARD <= 2**self.table_bits <= 2**24:
+        if not _ROWS_PER_SHARD <= 2**self.table_bits <= 2**self.max_table_bits <= 2**24:
             raise ValueError(f"the weight table has from {_ROWS_PER_SHARD} to {2**24} rows")
 
 
@@ -103,7 +109,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Weights:
-    """All that a task needs of the model. Its size does not depend on the corpus.
+    """All that a task needs of the model.
 
     Attributes:
         priors: By softmax and choice, the choice's share of the smoothed counts.
@@ -117,6 +123,10 @@ class Weights:
     table: np.ndarray
     uses: np.ndarray
 
+    def copy(self) -> "Weights":
+        """A task's own copy. Unpickled arrays have type objects of their own, which NumPy's fast paths do not take."""
+        return replace(self, **{name: getattr(self, name).copy().view(kind) for name, kind in _ARRAY_TYPES.items()})
+
     def steps(self, tokens: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[Step]:
         """The decisions for all tokens, a few thousand at a time."""
         words, codes = tokens.dictionary, tokens.indices.to_numpy()
@@ -137,7 +147,7 @@ class Weights:
                 contexts[number] = keys
             paths = (around[1, reach:] - 1) >> _SHIFTS
             softmaxes = paths // _CHOICES + _FIRST_SOFTMAXES
-            rows = ((contexts + softmaxes) * _MIXER >> (32 - self.training.table_bits)).reshape(len(features), -1)
+            rows = ((contexts + softmaxes) * _MIXER >> (33 - len(self.table).bit_length())).reshape(len(features), -1)
             choices = paths & (_CHOICES - 1)
             yield Step(own, softmaxes.ravel().astype(np.intp), choices.ravel().astype(np.intp), rows.astype(np.intp))
 
@@ -195,11 +205,11 @@ def train_maxent(docs: DataFrame, training: Training = Training()) -> MaxentMode
     docs = texts(docs)
     context, counts = docs.sparkSession.sparkContext, count_words(docs)
     weights = _untrained(counts, training)
-    # Each trainer sends a whole table of changes, so there are no more of them than the cores or the tokens call for.
-    most, fewest = (math.ceil(counts.tokens / training.rounds / tokens) for tokens in _TOKENS_PER_TRAINER)
-    trainers = max(fewest, min(most, context.defaultParallelism), 1)
-    for number in range(training.rounds):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number).select("text")
+    most, fewest = (math.ceil((counts.tokens + 1) / (len(weights.table) * share)) for share in _TRAINER_TOKENS_PER_ROW)
+    rounds = min(training.rounds, math.ceil(fewest / context.defaultParallelism))
+    trainers = max(math.ceil(fewest / rounds), min(most, context.defaultParallelism))
+    for number in range(rounds):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
         current = context.broadcast(weights)
         changes = map_batches(share.coalesce(trainers), _CHANGE_SCHEMA, _train, current, number)
         if len(change := _averaged(changes, trainers, len(weights.uses) // _ROWS_PER_SHARD)):
@@ -245,7 +255,7 @@ def _untrained(counts: WordCounts, training: Training) -> Weights:
         masses[subclass] += count + SMOOTHING * words
     by_choice = np.concatenate([masses.reshape(-1, _CHOICES, 1 << shift).sum(axis=2) for shift in _SHIFTS.ravel()])
     priors = (by_choice / by_choice.sum(axis=1, keepdims=True)).astype(np.float32)
-    rows = 2**training.table_bits
+    rows = 2 ** min(max((counts.tokens // _TOKENS_PER_ROW).bit_length(), training.table_bits), training.max_table_bits)
     return Weights(training, classes, priors, np.zeros((rows, _CHOICES), np.int16), np.zeros(rows, np.float32))
 
 
@@ -259,9 +269,7 @@ def _count_subclasses(batches: Batches, classes: WordClasses) -> Columns:
 
 def _train(batches: Batches, current: Broadcast[Weights], round_number: int) -> Columns:
     start, trainer = current.value, TaskContext.get().partitionId()
-    # Unpickled arrays have type objects of their own, and NumPy scatters into those many times more slowly.
-    own = replace(start, table=start.table.copy().view(np.int16), uses=start.uses.copy().view(np.float32))
-    random = np.random.default_rng([round_number, trainer])
+    own, random = start.copy(), np.random.default_rng([round_number, trainer])
     for batch in sliced(batches, "text", _BATCH_BYTES):
         for step in own.steps(*tokens_of(batch["text"])):
             own.learn(step, random.random(len(step.choices), np.float32))
@@ -294,7 +302,8 @@ def _merge(batches: Batches, shards: int) -> Columns:
 
 
 def _score(batches: Batches, weights: Broadcast[Weights], frequent: Broadcast[pa.Table]) -> Columns:
+    own = weights.value.copy()
     for batch in sliced(batches, "text", _BATCH_BYTES):
         tokens, bounds = tokens_of(batch["text"])
-        gains = np.add.reduceat(weights.value.context_gains(tokens, bounds), bounds[:-1])
+        gains = np.add.reduceat(own.context_gains(tokens, bounds), bounds[:-1])
         yield batch["doc_id"], gains, *look_up(tokens, bounds, frequent.value)

@@ -134,6 +134,20 @@ def test_a_planted_rule_is_learned_only_with_its_feature(spark, third, needed):
     assert per_triple == pytest.approx([math.log10(1 / 125), math.log10(1 / 25)], abs=0.1)
 
 
+def test_the_table_grows_with_the_corpus_up_to_its_bound(model):
+    tables = (maxent._untrained(replace(model.counts, tokens=10**power), Training()).table for power in (3, 9, 13))
+    assert [len(table) for table in tables] == [2**18, 2**21, 2**21]
+
+
+def test_each_round_goes_on_from_the_averaged_weights(spark, monkeypatch):
+    docs, scores = documents(spark, TRAINING), []
+    monkeypatch.setattr(maxent, "_TRAINER_TOKENS_PER_ROW", (1e-4, 1e-3))
+    for rounds in (1, 3):
+        trained = train_maxent(docs.coalesce(1), Training(rounds=rounds))
+        scores.append(score_documents(docs, trained).selectExpr("sum(score - base_score)").first()[0])
+    assert scores[0] > 1000 and scores[1] == pytest.approx(scores[0], rel=0.1)
+
+
 def test_changes_are_averaged_by_use_in_a_tree(spark, monkeypatch):
     random, changes = np.random.default_rng(0), np.zeros((9, 2, 4), maxent._CHANGE)
     changes["uses"], changes["weights"] = random.integers(0, 3, (9, 2, 4)), random.normal(0, 1024, (9, 2, 4, 16))
