@@ -2,7 +2,7 @@
 
 A source's target gives each of its documents an expected number of copies. The whole copies are certain. The fraction
 that is left is the document's probability of one more. Documents are ranked by random odds over those inclusion odds,
-and the sample is the start of that ranking. Its number of documents is fixed before the draw. Each source has one sample
+and the sample is the start of that ranking. Its number of documents is fixed before the draw. Each source has a sample
 per stratum of lengths, within which they differ by a quarter at most, so the words taken depend little on the draw.
 
 Texts are read once and never shuffled. The ranking is cut into even slices, so no task sorts a whole source, and
@@ -75,7 +75,9 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     units = F.col("size") if mix.fix_words else F.least("size", F.lit(1))
     totals = F.sum("size").alias("class_size"), F.sum(units).alias("class_units")
     classes = group_values(classed, "class", "place", *totals)
-    rows = attach_group_values(classed, staged(_with_samples(_expected_copies(classes, mix), mix)), "class", "place")
+    # Spark would judge the classes by their size before each is copied for its salts, and broadcast too many.
+    planned = staged(_with_samples(_expected_copies(classes, mix), mix))
+    rows = attach_group_values(classed.hint("merge"), planned, "class", "place")
 
     certain = F.floor("expected_copies")
     chance = F.col("expected_copies") - certain
