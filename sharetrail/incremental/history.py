@@ -44,8 +44,8 @@ class SalesHistory:
 
     Records are written once and only appended; those that are no sales have no month. The ledger decides which version
     of a file counts, so replacing a file's rows, even by none, takes one ledger entry and no rewrite of old months.
-    Superseded versions are dropped whenever the parts become many. Names are stored as typed too, so a history that is
-    opened with another dictionary is restated before it takes in anything new.
+    Superseded versions are dropped when their part is merged with younger ones. Names are stored as typed too, so a
+    history that is opened with another dictionary is restated before it takes in anything new.
     """
 
     store: Store
@@ -92,8 +92,7 @@ class SalesHistory:
             lambda: draft.append("ledger", stack(entries), compact=_evenly),
             lambda: draft.append("quarantine", _refused(records), compact=_evenly),
         )
-        if draft.is_fragmented("records"):
-            _compact(draft)
+        draft.condense("records", lambda younger: _by_month(_without_superseded(younger, draft)))
         return _only_sales(records)
 
     def is_stale(self, snapshot: Snapshot) -> bool:
@@ -130,7 +129,7 @@ class SalesHistory:
     def compact(self) -> None:
         """Rewrite the records into one part now, without superseded versions. This changes no result."""
         with self.store.commit() as draft:
-            _compact(draft)
+            draft.rewrite("records", _by_month(_current_records(draft)))
 
     def typed_records(self) -> DataFrame:
         """The records of the versions that count, with names as typed and their product, if any, as ``stored_name``."""
@@ -166,7 +165,7 @@ def stored_sales(snapshot: Snapshot) -> DataFrame:
 
 def current_sales(snapshot: Snapshot) -> DataFrame:
     """The sales of the versions that count. Superseded versions are few, so leaving them out rarely needs a shuffle."""
-    return stored_sales(snapshot).join(superseded_versions(snapshot), VERSION, "left_anti")
+    return _without_superseded(stored_sales(snapshot), snapshot)
 
 
 def superseded_versions(snapshot: Snapshot) -> DataFrame:
@@ -186,11 +185,11 @@ def _closed_paths(snapshot: Snapshot) -> DataFrame:
 
 
 def _current_records(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read("records", _RECORDS_SCHEMA).join(superseded_versions(snapshot), VERSION, "left_anti")
+    return _without_superseded(snapshot.read("records", _RECORDS_SCHEMA), snapshot)
 
 
-def _compact(draft: Draft) -> None:
-    draft.rewrite("records", _by_month(_current_records(draft)))
+def _without_superseded(records: DataFrame, snapshot: Snapshot) -> DataFrame:
+    return records.join(superseded_versions(snapshot), VERSION, "left_anti")
 
 
 def _by_month(records: DataFrame) -> DataFrame:

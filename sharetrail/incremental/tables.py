@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sharetrail.analytics.contacts import daily_sums, followups
 from sharetrail.functions.numbers import constant
+from sharetrail.incremental.market import MarketTotals
 from sharetrail.operators.arranging import filter_in_place, stack
 from sharetrail.operators.features import KEY_TYPES, AccountTable, histories
 from sharetrail.operators.monthly import combine_sums, measures_of
@@ -48,13 +49,11 @@ class MaintainedTable(ABC):
         if sequence <= self._notes_in(before)["merged"].get(feed, -1):
             return
         with self.store.commit(before) as draft:
+            notes = self._open_notes(draft)
+            notes["merged"][feed] = sequence
             stored = draft.read(self._sums_name) if self._sums_name in draft else None
             added = draft.append(self._sums_name, increments, compact=self._combine)
-            if stored is None:
-                self._upsert(draft, self._build(added).withColumn("change_type", F.lit("insert")))
-            else:
-                self._upsert(draft, self._restate(stored, added))
-            draft.notes[self.name]["merged"][feed] = sequence
+            self._upsert(draft, self._changes(stored, added, notes))
 
     def rows(self) -> DataFrame:
         """The stored table."""
@@ -68,8 +67,11 @@ class MaintainedTable(ABC):
         change_type = F.when(is_fresh, F.col("change_type")).otherwise("none")
         return rows.withColumn("change_type", change_type).drop("changed_in")
 
-    def _upsert(self, draft: Draft, changed: DataFrame) -> None:
+    def _open_notes(self, draft: Draft) -> dict:
         draft.notes[self.name] = self._notes_in(draft) | {"version": draft.version}
+        return draft.notes[self.name]
+
+    def _upsert(self, draft: Draft, changed: DataFrame) -> None:
         stamped = changed.withColumn("changed_in", F.lit(draft.version))
         draft.upsert(self.name, stamped, self._keys, deleted=F.col("change_type") == "delete")
 
@@ -85,12 +87,11 @@ class MaintainedTable(ABC):
         """Condense stacked sums to one row per key."""
 
     @abstractmethod
-    def _build(self, sums: DataFrame) -> DataFrame:
-        """All rows that follow from the sums."""
+    def _changes(self, stored: DataFrame | None, added: DataFrame, notes: dict) -> DataFrame:
+        """The rows that adding to the stored sums, if there are any, makes new or different, with a ``change_type``.
 
-    @abstractmethod
-    def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The rows that adding to the stored sums makes new or different, with their ``change_type``."""
+        What is left in ``notes`` is published together with them, and handed to the next update.
+        """
 
 
 class MaintainedAccountTable(MaintainedTable):
@@ -99,7 +100,8 @@ class MaintainedAccountTable(MaintainedTable):
     Changes are found by evaluating the table's layout over an account's old and new series side by side, in one row.
     The stored rows, which far outnumber the sums, are neither read nor shuffled. An account with new records is
     evaluated in all its months. Any other can only be reached through the market, and is evaluated in just the months
-    whose total, or place in the calendar, has changed.
+    whose total, or place in the calendar, has changed. The totals are published with each version, so an update adds up
+    only its own sums.
     """
 
     def __init__(self, store: Store, table: AccountTable, settings: FeatureSettings = DEFAULT_SETTINGS) -> None:
@@ -112,38 +114,37 @@ class MaintainedAccountTable(MaintainedTable):
         Records may also have been corrected or withdrawn. Nothing is written if the stored sums agree.
         """
         before, names = self.store.latest(), measures_of(all_sums)
-        stored = before.read(self._sums_name).withColumnsRenamed({name: f"old_{name}" for name in names})
+        sums = before.read(self._sums_name)
+        stored = sums.withColumnsRenamed({name: f"old_{name}" for name in names})
         both = checkpointed(combine_sums(stack([all_sums, stored])))
         if not both.where(~_same_as_old(names)).isEmpty():
+            old, new = _stored_market(self._notes_in(before), sums), MarketTotals.of(both)
             with self.store.commit(before) as draft:
+                self._open_notes(draft)["market"] = sorted(new.units.items())
                 draft.rewrite(self._sums_name, both.select(all_sums.columns).dropna(how="all", subset=names))
-                self._upsert(draft, self._differences(self._side_by_side(histories(both))))
+                series = histories(both, market_sums=new.beside(old, draft.spark))
+                self._upsert(draft, self._differences(self._side_by_side(series)))
 
-    def rows_in_reach(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The rows that adding to the stored sums might change, each with its old and its new values."""
-        as_old = {f"old_{name}": F.col(name) for name in measures_of(stored)}
-        market = stack([stored.withColumns(as_old), added])
-        months, calendar = self._restated_months(market) if "unit_sales" in added.columns else ([], range(0))
+    def rows_in_reach(self, stored: DataFrame, added: DataFrame, notes: dict | None = None) -> DataFrame:
+        """The rows that adding to the stored sums might change, each with its old and its new values.
+
+        The market's totals are taken from the table's ``notes``, and brought up to date there. Only if these lack them
+        are the stored sums added up.
+        """
+        notes = {} if notes is None else notes
+        old = _stored_market(notes, stored)
+        new = old + MarketTotals.of(added)
+        notes["market"] = sorted(new.units.items())
+        months, calendar = new.restated_since(old, self._settings.sales_window), new.calendar
         if not months:
             needed = stored.join(added.select("acct_id").distinct(), "acct_id", "left_semi")
         else:
             # Picking sums out only pays while it leaves most of them behind.
             needed = self._with_context(stored, added, months) if 2 * len(months) < len(calendar) else stored
+        as_old = {f"old_{name}": F.col(name) for name in measures_of(stored)}
         sums = combine_sums(stack([needed.withColumns(as_old), added.withColumn("added", F.lit(1))]))
         only = F.when(F.isnull("added_first"), constant(months, "array<int>"))
-        return self._side_by_side(histories(sums, market_sums=market), only)
-
-    def _restated_months(self, market: DataFrame) -> tuple[list[int], range]:
-        """The months that change for accounts without new records, and all months. One row per month is fetched."""
-        totals = market.where("unit_sales IS NOT NULL").groupBy("month").sum("old_unit_sales", "unit_sales").collect()
-        if not (earlier := [month for month, old, _ in totals if old is not None]):
-            return [], range(0)
-        before, calendar = range(min(earlier), max(earlier) + 1), range(min(totals)[0], max(totals)[0] + 1)
-        months = {month for month, old, new in totals if (old or 0) != new} | set(calendar).difference(before)
-        if calendar.start < before.start:
-            # An earlier start also fills the trailing windows that had reached before the calendar.
-            months.update(before[: self._settings.sales_window - 1])
-        return sorted(months), calendar
+        return self._side_by_side(histories(sums, market_sums=new.beside(old, added.sparkSession)), only)
 
     def _with_context(self, stored: DataFrame, added: DataFrame, months: list[int]) -> DataFrame:
         """All sums of the touched accounts; of the others, those that the months look back on, and where series end."""
@@ -165,11 +166,13 @@ class MaintainedAccountTable(MaintainedTable):
         # With an account's sums in one file, the ends of its series are found before the shuffle.
         return combine_sums(sums.repartition("acct_id"))
 
-    def _build(self, sums: DataFrame) -> DataFrame:
-        return self._table.build(histories(sums), self._settings)
-
-    def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        return self._differences(self.rows_in_reach(stored, added))
+    def _changes(self, stored: DataFrame | None, added: DataFrame, notes: dict) -> DataFrame:
+        if stored is not None:
+            return self._differences(self.rows_in_reach(stored, added, notes))
+        market = MarketTotals.of(added)
+        notes["market"] = sorted(market.units.items())
+        series = histories(added, market_sums=market.beside(MarketTotals(), added.sparkSession))
+        return _inserted(self._table.build(series, self._settings))
 
     def _side_by_side(self, old_and_new: DataFrame, only: Column | None = None) -> DataFrame:
         old, new = self._table.layout(self._settings, "old_"), self._table.layout(self._settings, "")
@@ -207,7 +210,9 @@ class MaintainedFollowups(MaintainedTable):
     def _build(self, sums: DataFrame) -> DataFrame:
         return followups(sums, self._within_days)
 
-    def _restate(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+    def _changes(self, stored: DataFrame | None, added: DataFrame, notes: dict) -> DataFrame:
+        if stored is None:
+            return _inserted(self._build(added))
         # A new day can only change the contact days shortly before it, and these only depend on the days shortly after.
         reach = added.groupBy(F.col("acct_id").alias("account")).agg(
             F.date_sub(F.min("day"), self._within_days).alias("from_day"),
@@ -221,5 +226,13 @@ class MaintainedFollowups(MaintainedTable):
         return changed.select(*new.columns, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"))
 
 
+def _stored_market(notes: dict, stored: DataFrame) -> MarketTotals:
+    return MarketTotals(dict(notes["market"])) if "market" in notes else MarketTotals.of(stored)
+
+
+def _inserted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("change_type", F.lit("insert"))
+
+
 def _same_as_old(names: Iterable[str]) -> Column:
     return reduce(and_, (F.equal_null(name, f"old_{name}") for name in names))

@@ -44,6 +44,10 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_bytes(self) -> int:
+        """The length of all files inside, at any depth."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name inside that matches a pattern. Only that one crosses over from the JVM."""
         matches = self._files.globStatus(self._hadoop_path(f"{escape_pattern(self.path)}/{pattern}"))

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from sharetrail.errors import ConcurrentWriteError
 from sharetrail.operators.arranging import stack
 from sharetrail.runtime import run_together, scratch_folder, small_frame
+from sharetrail.sources.compaction import settled_parts
 from sharetrail.sources.csv_files import MAX_RECORDS_PER_FILE, read_csv, write_csv
 from sharetrail.sources.filesystem import Folder, escape_pattern
 
-# A table that can be compacted is rewritten into one part once it has more parts than this.
+# A table that can be compacted has its younger parts merged once it has more parts than this.
 MAX_PARTS = 16
 _DELETED = "_deleted"
 _PART = "part"
@@ -60,20 +61,17 @@ class Snapshot:
 
     def locations(self) -> dict[str, list[str]]:
         """For each table, the folders that hold its files."""
-        return {name: [f"{self._path}/{name}/{part}" for part in table.parts] for name, table in self._tables.items()}
+        return {name: self._folders(name) for name in self._tables}
 
     def read(self, name: str, schema_if_absent: str | None = None) -> DataFrame:
         """The rows of a table. If a schema is given, a table that was never written is empty instead of an error."""
         if name not in self and schema_if_absent:
             return small_frame(self.spark, [], schema_if_absent)
-        table, folders = self._tables[name], self.locations()[name]
+        table, folders = self._tables[name], self._folders(name)
         if not table.keys or len(folders) == 1:
             return self._scan(table, folders)
-        with_flag = replace(table, schema=f"{table.schema}, {_DELETED} boolean")
-        upserts = (self._scan(with_flag, [folder]) for folder in reversed(folders[1:]))
-        changes = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
-        recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy("_age"))
-        newest = changes.withColumn("_age", recency).where((F.col("_age") == 1) & ~F.col(_DELETED))
+        changes = self._upserts(table, folders[1:])
+        newest = _newest(changes, table.keys).where(~F.col(_DELETED))
         untouched = self._scan(table, folders[:1])
         return stack([untouched.join(changes, list(table.keys), "left_anti"), newest]).select(untouched.columns)
 
@@ -81,6 +79,14 @@ class Snapshot:
         """The next version, so far with the same content."""
         return Draft(self.spark, self._path, self.version + 1, dict(self._tables), deepcopy(self.notes))
 
+    def _folders(self, name: str) -> list[str]:
+        return [f"{self._path}/{name}/{part}" for part in self._tables[name].parts]
+
+    def _upserts(self, table: _Table, folders: list[str]) -> DataFrame:
+        with_flag = replace(table, schema=f"{table.schema}, {_DELETED} boolean")
+        upserts = (self._scan(with_flag, [folder]) for folder in reversed(folders))
+        return stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
+
     def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
         patterns = [escape_pattern(folder) for folder in folders]
         if table.csv:
@@ -100,9 +106,18 @@ class Draft(Snapshot):
         """Let ``rows`` be the whole table, as Parquet with ``options`` or as CSV, which is ``split`` into files."""
         return self._add_part(name, _Table(_schema_of(rows), (), csv=csv, split=split), rows, options)
 
-    def is_fragmented(self, name: str) -> bool:
-        """Whether a table has so many parts that it should be rewritten."""
-        return name in self and len(self._tables[name].parts) > MAX_PARTS
+    def condense(self, name: str, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """If a table's parts have become many, merge the younger ones, passing their rows through ``compact``."""
+        table = self._tables[name]
+        if len(table.parts) <= MAX_PARTS:
+            return
+        folders = self._folders(name)
+        kept = settled_parts([Folder(self.spark, folder).size_bytes() for folder in folders], upserted=bool(table.keys))
+        if table.keys:
+            rows = _newest(self._upserts(table, folders[kept:]), table.keys) if kept else self.read(name)
+        else:
+            rows = self._scan(table, folders[kept:])
+        self._add_part(name, replace(table, parts=table.parts[:kept]), compact(rows))
 
     def append(
         self,
@@ -112,11 +127,11 @@ class Draft(Snapshot):
         partition_by: Sequence[str] = (),
         compact: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Add rows to a table. ``compact``, if given, condenses the table whenever its parts become many."""
+        """Add rows to a table. With ``compact``, which has to work on any of its parts, also :meth:`condense` it."""
         table = self._tables.get(name) or _Table(_schema_of(rows), (), partition_by=partition_by)
         written = self._add_part(name, table, rows)
-        if compact and self.is_fragmented(name):
-            self.rewrite(name, compact(self.read(name)))
+        if compact:
+            self.condense(name, compact)
         return written
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], *, deleted: Column | None = None) -> DataFrame:
@@ -132,8 +147,7 @@ class Draft(Snapshot):
         if list(table.keys) != list(keys):
             raise ValueError(f"{name} in {self._path} is not kept by the keys {', '.join(keys)}; use a new store")
         written = self._add_part(name, table, rows.withColumn(_DELETED, deleted))
-        if self.is_fragmented(name):
-            self.rewrite(name, self.read(name))
+        self.condense(name)
         return written.drop(_DELETED)
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
@@ -205,5 +219,11 @@ class Store:
         return sorted(set(published).difference(*latest.locations().values()))
 
 
+def _newest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last word on each key. A deletion is kept as such, since an older part may still hold the row."""
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+    return upserts.withColumn("_age", recency).where("_age = 1").drop("_age")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes)
