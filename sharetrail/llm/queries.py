@@ -1,9 +1,9 @@
 """The corpus operators as jobs over a data folder, with the settings used in production.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``) and ``pages.parquet`` (``page_id``,
-``url``, ``html``). Vocabulary files are looked up in ``tokenizer_dir``, by default the folder that the environment
-variable ``TOKENIZER_DIR`` names. A job that writes files puts them into ``output_dir``, by default into shared scratch
-space that lasts as long as the application.
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``pages.parquet`` (``page_id``,
+``url``, ``html``) and ``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``). Vocabulary files are
+looked up in ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names. A job that
+writes files puts them into ``output_dir``, by default into shared scratch space that lasts as long as the application.
 """
 
 import os
@@ -19,8 +19,10 @@ from sharetrail.llm.encoding import ID_TYPE
 from sharetrail.llm.fuzzy_lines import remove_fuzzy_lines
 from sharetrail.llm.language_id import identify_languages, train_language_model
 from sharetrail.llm.maxent import score_documents, train_maxent
+from sharetrail.llm.maxent_files import read_maxent, write_maxent
 from sharetrail.llm.mixing import plan_mix
 from sharetrail.llm.packing import pack_documents
+from sharetrail.llm.prefix_trie import build_prefix_trie
 from sharetrail.llm.simhash import near_duplicates
 from sharetrail.llm.token_alignment import align_tokens
 from sharetrail.llm.token_counts import count_tokens
@@ -133,6 +135,24 @@ def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maxent_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train that model on a whole trusted corpus, keep it for later crawls, and list the counts of its words."""
+    folder = output_dir or scratch_folder(spark, "maxent")
+    write_maxent(train_maxent(spread(read_corpus(spark, data_dir))), folder)
+    return read_maxent(spark, folder).counts.table
+
+
+def stored_model_scores(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score every document with a model that was kept, and give its perplexity, which does not grow with length."""
+    scored = score_documents(spread(read_corpus(spark, data_dir)), read_maxent(spark, model_dir))
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def conversation_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and the text that sharing saves."""
+    return build_prefix_trie(read_corpus(spark, data_dir, "conversations")).nodes
+
+
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align every document's tokens under two tokenizers, and say how usual its linked tokens are in the corpus."""
     paths = (_vocabulary(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -157,6 +177,9 @@ JOBS = {
         web_archive_index,
         language_mixtures,
         maxent_scores,
+        maxent_model,
+        stored_model_scores,
+        conversation_openings,
         tokenizer_alignment,
     )
 }

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sharetrail.llm import prefix_trie
+from sharetrail.llm import prefix_trie, queries
 from sharetrail.llm.perfect_hash import PerfectHash
 from sharetrail.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from sharetrail.operators.batches import map_batches
@@ -72,6 +72,13 @@ def test_turns_that_tie_have_the_same_order_in_every_conversation(spark):
     assert_rows(nodes.select("depth", "n_convs"), [(depth, 2) for depth in range(5)])
 
 
+def test_the_job_lists_the_openings_of_a_data_folder(spark, tmp_path):
+    rows = [(1, 0, "me", "hello"), (1, 1, "bot", "hi"), (2, 0, "me", "hello")]
+    small_frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/conversations.parquet")
+    openings = queries.conversation_openings(spark, str(tmp_path))
+    assert_rows(openings.select("depth", "n_convs", "saved_bytes"), [(0, 2, 5), (1, 2, 5), (2, 1, 0)])
+
+
 def test_no_conversations(spark):
     assert_trie(build_prefix_trie(small_frame(spark, [], SCHEMA)), {})
 
