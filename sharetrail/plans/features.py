@@ -31,7 +31,6 @@ from sharetrail.plans.inputs import Inputs
 from sharetrail.runtime import checkpointed, run_together, small_frame
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
 from sharetrail.sources import crm_log
-from sharetrail.sources.crm_files import load_bound
 from sharetrail.sources.exports import Export
 from sharetrail.sources.sales_files import is_sales_path, load_sales_files
 from sharetrail.sources.store import Snapshot, Store
@@ -129,7 +128,7 @@ def publish_current_outputs(
     those of the files as a recipient reads them.
     """
     inputs, export = Inputs(spark, data_dir), Export(spark, export_dir)
-    history, events = SalesHistory(Store(spark), inputs.dictionary), load_bound(inputs.crm_exports()).accepted
+    history, events = SalesHistory(Store(spark), inputs.dictionary), inputs.crm_exports().accepted
     for deliveries in (as_first_load(inputs.files("sales_files")), inputs.files("sales_refreshes")):
         history.ingest(deliveries)
         stages = _stages(history.sales().drop("delivery_id"), events, settings)
@@ -161,7 +160,7 @@ def load_crm_events(
     strict: bool = False,
 ) -> DataFrame:
     """Turn the field teams' CSV exports, each read by its own header, into one typed Parquet table of events."""
-    events = load_bound(Inputs(spark, data_dir).crm_exports(crm_path))
+    events = Inputs(spark, data_dir).crm_exports(crm_path)
     return _publish(Store(spark, output_dir), {"events": events.accepted}, [events], strict, csv=False).read("events")
 
 
@@ -208,7 +207,7 @@ def crm_activity(
     strict: bool = False,
 ) -> DataFrame:
     """Count each account's contacts in the CRM exports month by month, with a trailing mean and a weighted sum."""
-    events = load_bound(Inputs(spark, data_dir).crm_exports(crm_path))
+    events = Inputs(spark, data_dir).crm_exports(crm_path)
     activity = features.crm_activity(events.accepted, settings)
     return _publish(Store(spark, output_dir), {"crm_activity": activity}, [events], strict).read("crm_activity")
 
@@ -256,7 +255,7 @@ def _load_both(
     return run_together(
         spark,
         lambda: load_sales_files(sales_files, dictionary, require_fields=require_fields),
-        lambda: load_bound(inputs.crm_exports(crm_path)),
+        lambda: inputs.crm_exports(crm_path),
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sharetrail.operators.cleaning import clean_events, clean_sales
 from sharetrail.operators.features import account_features, account_sums
 from sharetrail.operators.products import ProductDictionary
+from sharetrail.operators.validation import Loaded
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources.crm_files import PLACE_COLUMNS, bind_loose, bind_packed
+from sharetrail.sources import crm_files
 from sharetrail.sources.files import is_packed, read_files, spread
 from sharetrail.sources.tables import read_table, stream_table
 
@@ -36,11 +37,17 @@ class Inputs:
         """A table of whole files, ready to be parsed in parallel; or instead, the ``wanted`` files at ``path``."""
         return read_files(self._spark, path, wanted) if path else spread(self.table(name))
 
-    def crm_exports(self, path: str | None = None) -> DataFrame:
-        """The bound rows of the packed CRM exports; or instead, those of the file or folder at ``path``."""
-        is_loose = path and not is_packed(path)
-        bound = bind_loose(self._spark, path) if is_loose else bind_packed(self.files("crm_files", path))
-        return bound.drop(*PLACE_COLUMNS)
+    def crm_records(self, path: str | None = None) -> DataFrame:
+        """The records of the packed CRM exports as text; or instead, those of the file or folder at ``path``."""
+        if path and not is_packed(path):
+            return crm_files.only_records(self._loose_exports(path))
+        return crm_files.read_records(self.files("crm_files", path))
+
+    def crm_exports(self, path: str | None = None) -> Loaded:
+        """The same records, loaded: the typed events, what had to be set aside, and each field's faults."""
+        if path and not is_packed(path):
+            return crm_files.load_bound(self._loose_exports(path))
+        return crm_files.load_crm_files(self.files("crm_files", path))
 
     @cached_property
     def dictionary(self) -> ProductDictionary:
@@ -69,3 +76,6 @@ class Inputs:
     def features(self, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
         """The feature table of the direct sales and own contacts."""
         return account_features(self.sales, self.events, settings)
+
+    def _loose_exports(self, path: str) -> DataFrame:
+        return crm_files.bind_loose(self._spark, path).drop(*crm_files.PLACE_COLUMNS)

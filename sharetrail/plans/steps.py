@@ -15,7 +15,7 @@ from sharetrail.operators.schemas import reconcile
 from sharetrail.operators.series import fill_months
 from sharetrail.plans.inputs import Inputs
 from sharetrail.settings import DEFAULT_SETTINGS, FeatureSettings
-from sharetrail.sources import crm_files, sales_files
+from sharetrail.sources import sales_files
 from sharetrail.sources.store import Store
 
 
@@ -42,7 +42,7 @@ def unknown_depot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_records(spark: SparkSession, data_dir: str, *, crm_path: str | None = None) -> DataFrame:
     """Read the records of the CRM exports by their headers, as text, before any date is parsed."""
-    return crm_files.only_records(Inputs(spark, data_dir).crm_exports(crm_path))
+    return Inputs(spark, data_dir).crm_records(crm_path)
 
 
 def all_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def widened_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the typed events of the CRM exports on the untyped stored ones, own and rival, without losing a value."""
     inputs = Inputs(spark, data_dir)
     stored = {name: inputs.table(name) for name in ("crm_events", "rival_events")}
-    return reconcile({"crm_files": crm_files.load_bound(inputs.crm_exports()).accepted, **stored}).rows
+    return reconcile({"crm_files": inputs.crm_exports().accepted, **stored}).rows
 
 
 def parsed_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:

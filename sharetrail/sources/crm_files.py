@@ -1,13 +1,14 @@
 """CRM exports: CSV files whose column order differs from team to team.
 
 Every file is read by its own header, and no text is shuffled. Loose files may have any size, since they are read in
-byte ranges; see :mod:`sharetrail.sources.csv_ranges`. A file that was packed into a table is one value of a row.
+byte ranges; see :mod:`sharetrail.sources.csv_ranges`. A file that was packed into a table is one value of a row, and is
+split where it lies unless it is huge.
 
 Both readers give *bound* rows: one per record with its fields as text, and one, for which ``is_record`` is false, for
 each file that is ``unreadable`` or has ``missing_columns``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,20 @@ from sharetrail.operators.arranging import stack, with_column_once
 from sharetrail.operators.cleaning import EVENT_COLUMNS, screen_events
 from sharetrail.operators.field_counts import FieldCounter
 from sharetrail.operators.validation import Loaded, quarantined, require_columns
-from sharetrail.runtime import staged
+from sharetrail.runtime import scratch_folder, staged
 from sharetrail.sources.csv_ranges import RANGE_BYTES, plan_ranges, read_ranges
-from sharetrail.sources.files import FILE_COLUMNS, list_files
+from sharetrail.sources.files import FILE_COLUMNS, list_files, unpack_files
 
 PLACE_COLUMNS = ("record_number", "line_number")
+# Up to this size, one task splits a packed file sooner than the passes of the range reader can be started.
+LARGEST_WHOLE_BYTES = 16 * 2**20
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _FILE_STATE = ("unreadable", "missing_columns", "is_record")
 
 
-def bind_packed(files: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+def bind_packed(files: DataFrame, optional: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
     """The bound rows of a table of files, with their ``record_number``. A file may lack the ``optional`` columns."""
     require_columns(files, FILE_COLUMNS, "CRM files")
     flagged = files.withColumn("unreadable", F.isnull("content"))
@@ -36,20 +41,33 @@ def bind_packed(files: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     body = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
     records = bound.select("*", F.posexplode_outer(body).alias("before", "record"))
     records = records.withColumns({"is_record": F.isnotnull("record"), "record_number": F.expr("before + 1L")})
-    return _with_fields(records, ["file_path", *_FILE_STATE, "record_number"], optional)
+    return _with_fields(records, ["file_path", *_FILE_STATE, "record_number", *carried], optional)
 
 
 def bind_loose(
     spark: SparkSession, path: str, optional: Sequence[str] = (), range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """The bound rows of one file, or of all files under a folder, with their ``record_number`` and ``line_number``."""
-    ranges = _with_places(plan_ranges(list_files(spark, path), path, range_bytes), F.col("header"), optional)
-    is_usable = F.expr("missing_columns = '' AND NOT unreadable")
-    records = read_ranges(ranges.where(is_usable), path, "places")
-    fine = {"unreadable": F.lit(False), "missing_columns": F.lit(""), "is_record": F.lit(True)}
-    refused = ranges.where(~is_usable & (F.col("start") == 0)).withColumn("is_record", F.lit(False))
-    bound = _with_fields(records.withColumns(fine), ["file_path", *_FILE_STATE, *PLACE_COLUMNS], optional)
-    return stack([bound, refused.select("file_path", *_FILE_STATE)])
+    return _bind_ranges(plan_ranges(list_files(spark, path), path, range_bytes), path, optional)
+
+
+def stage_packed(files: DataFrame, stage: Stage = staged) -> DataFrame:
+    """The bound rows of a table of files of any size, without their places, as ``stage`` has written them.
+
+    The first pass only notes the huge files. If there are any, a second one unpacks them into shared scratch space,
+    where many tasks read them in byte ranges.
+    """
+    spark, is_huge = files.sparkSession, (F.octet_length("content") > LARGEST_WHOLE_BYTES).eqNullSafe(True)
+    marks = {"put_off": is_huge, "content": F.when(~is_huge, F.col("content"))}
+    marked = require_columns(files, FILE_COLUMNS, "CRM files").withColumns(marks)
+    whole = stage(bind_packed(marked, carried=["put_off"]).drop(*PLACE_COLUMNS))
+    if not whole.where("put_off").count():
+        return whole.drop("put_off")
+    folder = scratch_folder(spark, "unpacked")
+    listing = unpack_files(files.where(is_huge), folder)
+    ranges = plan_ranges(listing, folder).join(listing.select("file_path", "packed_path"), "file_path")
+    ranged = _bind_ranges(ranges, folder, carried=["packed_path"]).withColumn("file_path", F.col("packed_path"))
+    return stack([whole.where("NOT put_off").drop("put_off"), stage(ranged.drop("packed_path", *PLACE_COLUMNS))])
 
 
 def only_records(bound: DataFrame) -> DataFrame:
@@ -59,12 +77,12 @@ def only_records(bound: DataFrame) -> DataFrame:
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row of text per record of the packed files that have all event columns."""
-    return only_records(bind_packed(files)).drop(*PLACE_COLUMNS)
+    return only_records(stage_packed(files))
 
 
 def load_crm_files(files: DataFrame) -> Loaded:
     """The typed events of a table of files, each with its ``file_path``, and what had to be set aside."""
-    return load_bound(bind_packed(files).drop(*PLACE_COLUMNS))
+    return _load(lambda stage: stage_packed(files, stage))
 
 
 def load_bound(bound: DataFrame) -> Loaded:
@@ -72,9 +90,14 @@ def load_bound(bound: DataFrame) -> Loaded:
 
     The files are parsed once, and the outcome is staged for all results.
     """
+    return _load(lambda stage: stage(bound))
+
+
+def _load(bind: Callable[[Stage], DataFrame]) -> Loaded:
     counter, day = FieldCounter(EVENT_COLUMNS), parse_loose_day(F.col("date"))
     states = {name: (F.col("absent")[name], F.col(name), F.col(name)) for name in EVENT_COLUMNS}
-    parsed = staged(counter.watch(bound, F.col("is_record"), states | {"date": (*states["date"][:2], day)}))
+    states["date"] = *states["date"][:2], day
+    parsed = bind(lambda bound: staged(counter.watch(bound, F.col("is_record"), states)))
     events = screen_events(only_records(parsed))
     incomplete = parsed.where("unreadable OR missing_columns != ''")
     reason = F.when(F.col("unreadable"), "unreadable").otherwise("missing_columns")
@@ -83,6 +106,16 @@ def load_bound(bound: DataFrame) -> Loaded:
     return Loaded(events.accepted, rejected, only_records(parsed).withColumn("date", day), counter.counts())
 
 
+def _bind_ranges(planned: DataFrame, path: str, optional: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    ranges = _with_places(planned, F.col("header"), optional)
+    is_usable = F.expr("missing_columns = '' AND NOT unreadable")
+    records = read_ranges(ranges.where(is_usable), path, "places", *carried)
+    fine = {"unreadable": F.lit(False), "missing_columns": F.lit(""), "is_record": F.lit(True)}
+    refused = ranges.where(~is_usable & (F.col("start") == 0)).withColumn("is_record", F.lit(False))
+    bound = _with_fields(records.withColumns(fine), ["file_path", *_FILE_STATE, *PLACE_COLUMNS, *carried], optional)
+    return stack([bound, refused.select("file_path", *_FILE_STATE, *carried)])
+
+
 def _with_places(rows: DataFrame, header: Column, optional: Sequence[str]) -> DataFrame:
     """Add the ``places`` of the columns in a file's header, from 1, and the ``missing_columns`` among the required."""
     named = with_column_once(rows, "names", split_fields(F.coalesce(header, F.lit(""))))

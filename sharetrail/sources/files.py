@@ -10,6 +10,7 @@ pass, so the read is tried again, and then fails the task for Spark to repeat: n
 import math
 import posixpath
 import time
+import uuid
 from collections.abc import Callable
 from functools import partial
 from itertools import batched, chain
@@ -18,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrail.operators.arranging import stack
 from sharetrail.operators.batches import Batches, Columns, map_batches
 from sharetrail.operators.ranking import running_totals
 from sharetrail.operators.validation import require_columns
@@ -57,15 +59,15 @@ def read_files(spark: SparkSession, path: str, wanted: Column | None = None) ->
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One file, or every file under a folder whatever its name, with the columns of :data:`LISTING_SCHEMA`.
 
-    Paths are relative to the folder. One task lists the folder itself, and its subfolders are shared among many.
+    Paths are relative to the folder. The tree is walked level by level, with each level's folders shared among all
+    tasks, so a branch that holds most of the files is not left to one. A subfolder that vanishes meanwhile is empty.
     """
     schema, address = f"{LISTING_SCHEMA}, is_folder boolean", Folder(spark, path).path
-    top = staged(map_batches(small_frame(spark, [("",)], "file_path string"), schema, _list, address, False))
-    subfolders = top.where("is_folder")
-    if not subfolders.isEmpty():
+    levels = [staged(map_batches(small_frame(spark, [("",)], "file_path string"), schema, _list, address))]
+    while not (subfolders := levels[-1].where("is_folder")).isEmpty():
         dealt = subfolders.select("file_path").repartition(shuffle_partitions(spark), "file_path")
-        top = top.union(staged(map_batches(dealt, schema, _list, address, True)))
-    return top.where("NOT is_folder").drop("is_folder")
+        levels.append(staged(map_batches(dealt, schema, _list, address)))
+    return stack(levels).where("NOT is_folder").drop("is_folder")
 
 
 def read_listed(listing: DataFrame, path: str) -> DataFrame:
@@ -75,6 +77,15 @@ def read_listed(listing: DataFrame, path: str) -> DataFrame:
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
+def unpack_files(files: DataFrame, path: str) -> DataFrame:
+    """Write packed files into a folder, and list each one's ``file_path`` there, ``size_bytes`` and ``packed_path``.
+
+    Names are made up afresh by each attempt, so whatever a lost task leaves behind is simply not listed.
+    """
+    schema, address = "file_path string, size_bytes bigint, packed_path string", Folder(files.sparkSession, path).path
+    return staged(map_batches(files.select(*FILE_COLUMNS), schema, _unpack, address))
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse if the table is too small for its scan to do so. Larger tables stay put."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -117,10 +128,10 @@ def locate(address: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
     return system, posixpath.dirname(path) if found.is_file else path, found
 
 
-def _list(batches: Batches, address: str, recursive: bool) -> Columns:
+def _list(batches: Batches, address: str) -> Columns:
     system, root, found = locate(address)
     for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+        selector = fs.FileSelector(posixpath.join(root, folder), allow_not_found=bool(folder))
         listed = [found] if found.is_file else with_retries(partial(system.get_file_info, selector))
         for entries in batched(listed, _NAMES_PER_BATCH):
             yield (
@@ -145,6 +156,16 @@ def _read(batches: Batches, address: str) -> Columns:
     yield list(contents), list(contents.values())
 
 
+def _unpack(batches: Batches, address: str) -> Columns:
+    system, root = arrow_location(address)
+    for batch in batches:
+        for packed_path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
+            name = uuid.uuid4().hex
+            with system.open_output_stream(posixpath.join(root, name), compression=None) as stream:
+                size = stream.write(content.as_buffer())
+            yield [name], [size], [packed_path]
+
+
 def _read_whole(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()

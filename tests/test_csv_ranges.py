@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from sharetrail.errors import DataQualityError
 from sharetrail.plans import features
 from sharetrail.runtime import small_frame
+from sharetrail.sources import crm_files
 from sharetrail.sources.crm_files import bind_loose, bind_packed, load_bound, only_records
 from sharetrail.sources.crm_log import load_crm_log
 from sharetrail.sources.csv_ranges import plan_ranges, read_ranges
 from sharetrail.sources.files import list_files
 from sharetrail.sources.store import Store
-from tests.helpers import assert_rows, final_plan, month, write_files
+from tests.helpers import assert_rows, final_plan, month, write_files, written_plans
 
 HEADER = "acct_id,event_type,date\n"
 LOG = (
@@ -77,6 +78,22 @@ def test_one_large_file_is_read_evenly_by_all_cores_without_shuffling_text(spark
     assert "Exchange" not in final_plan(records).partition("MapInArrow")[0]
 
 
+def test_huge_packed_files_are_shared_among_tasks_and_load_like_small_ones(spark, monkeypatch):
+    rows = [[str(number), "two\nlines " * 50, f"2021-1-{number % 33}"] for number in range(14_000)]
+    contents = {"../huge.csv": HEADER + written(rows), "log.csv": LOG, "other.csv": "a,b\n" * 50, "lost.csv": None}
+    files = small_frame(spark, (contents | {"small.csv": f"{HEADER}A"}).items(), "file_path string, content string")
+    with written_plans(spark) as plans:
+        whole = crm_files.load_crm_files(files)
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+    monkeypatch.setattr(crm_files, "LARGEST_WHOLE_BYTES", 100)
+    shared = crm_files.load_crm_files(files)
+    assert_rows(shared.accepted, whole.accepted)
+    assert_rows(shared.rejected, whole.rejected)
+    assert shared.field_counts == whole.field_counts
+    by_task = shared.records.select(F.input_file_name().alias("part")).groupBy("part").count().collect()
+    assert max(size for _, size in by_task) < len(rows) / 2
+
+
 def test_files_without_a_usable_header_are_set_aside_once(spark, tmp_path):
     contents = {"empty": "", "blank": "\r\n" * 9, "other": "acct_id,event_type,Date\nA,call,2021-1-1\n", "bare": HEADER}
     loaded = load_bound(bind_loose(spark, str(write_files(tmp_path, contents)), range_bytes=4))

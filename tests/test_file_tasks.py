@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharetrail.sources import files
-from sharetrail.sources.files import dealt_by_size, read_files
+from sharetrail.sources.files import dealt_by_size, list_files, read_files
 from tests.helpers import assert_rows, configured, write_files
 
 
@@ -31,6 +31,14 @@ def test_the_number_of_tasks_follows_the_bytes_and_a_giant_gets_its_own(spark):
     assert giant == 900_000_000 and len(usual) > 40 and max(usual) < 1.1 * 2**28
 
 
+def test_a_branch_that_holds_nearly_all_files_is_listed_by_many_tasks(spark, tmp_path):
+    contents = {f"exports/2021/day-{number % 40}/{number}.csv": "x" for number in range(200)} | {"top.csv": "x"}
+    listing = list_files(spark, str(write_files(tmp_path, contents)))
+    assert_rows(listing.select("file_path", "size_bytes"), [(name, 1) for name in contents])
+    by_task = listing.select(F.input_file_name().alias("part")).groupBy("part").count().collect()
+    assert max(size for _, size in by_task) < len(contents) / 3
+
+
 def failing(marks: Path, times: int):
     """A reader that times out so many times for each file. The marks count the attempts across processes."""
     read = files._read_whole
