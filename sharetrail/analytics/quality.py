@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetrail.functions.dates import loose_day_fault, month_index, month_start
+from sharetrail.functions.dates import loose_day_fault, month_date, month_index, month_start
 from sharetrail.functions.numbers import sum_or_zero, zero_if_null
 from sharetrail.functions.text import trim_white_space
 from sharetrail.operators.arranging import stack, with_column_once
@@ -16,6 +16,9 @@ from sharetrail.operators.validation import Screened, require_columns
 from sharetrail.runtime import checkpointed
 from sharetrail.settings import FOCUS_PRODUCT
 
+# The whole years whose months fit into the bits of one number.
+_MONTHS_PER_MASK = 60
+
 
 def null_counts(rows: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:
     """One row for each required column of a stage, with its number of nulls. Fails if the stage lacks the column."""
@@ -156,9 +159,25 @@ def feed_health(records: DataFrame, dictionary: ProductDictionary) -> DataFrame:
 
 
 def control_totals(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per month, the figures by which a recipient checks a table: its rows, its accounts and its main measure's sum."""
+    """Per month, the figures by which a recipient checks a table: its rows, its accounts and its main measure's sum.
+
+    The table is read once. An account is shuffled with a bit for each month that it occurs in, not once per month.
+    """
     measure = next(name for name in ("unit_sales", "sum_events", "all_product_unit_sales") if name in rows.columns)
-    accounts = F.count_distinct("acct_id") if "acct_id" in rows.columns else F.lit(0).cast("bigint")
-    return rows.groupBy(F.lit(table_name).alias("table_name"), month_start("date").alias("date")).agg(
-        F.count("*").alias("row_count"), accounts.alias("account_count"), sum_or_zero(measure).alias("control_total")
+    account = F.col("acct_id") if "acct_id" in rows.columns else F.lit(None).cast("string")
+    keyed = rows.select(account.alias("acct_id"), month_index("date").alias("month"), measure)
+    place = F.coalesce(F.pmod("month", F.lit(_MONTHS_PER_MASK)), F.lit(0))
+    placed = keyed.withColumns({"place": place, "first": F.col("month") - place})
+    groups = placed.groupingSets([["month"], ["acct_id", "first"]], "month", "acct_id", "first").agg(
+        (F.grouping("month") == 0).alias("is_month"),
+        F.count("*").alias("row_count"),
+        F.sum(measure).alias("total"),
+        F.expr("bit_or(shiftleft(1L, place))").alias("mask"),
+    )
+    places = groups.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_MASK - 1))))
+    months = places.where("bit_get(mask, place) = 1").withColumn("month", F.expr("IF(is_month, month, first + place)"))
+    return months.groupBy(F.lit(table_name).alias("table_name"), month_date("month").alias("date")).agg(
+        sum_or_zero(F.when(F.col("is_month"), F.col("row_count"))).alias("row_count"),
+        F.count("acct_id").alias("account_count"),
+        sum_or_zero(F.when(F.col("is_month"), F.col("total"))).alias("control_total"),
     )

@@ -11,7 +11,7 @@ from sharetrail.operators.cleaning import SALE_COLUMNS
 from sharetrail.operators.products import ProductDictionary
 from sharetrail.operators.skew import with_group_values
 from sharetrail.operators.validation import QUARANTINE_SCHEMA
-from sharetrail.runtime import run_together, staged, staging_area
+from sharetrail.runtime import DENSE_PARQUET, run_together, staged, staging_area
 from sharetrail.sources.files import LISTING_SCHEMA, list_files, read_listed
 from sharetrail.sources.sales_files import is_sales_path, one_row_per_file, parse, screen_parsed
 from sharetrail.sources.store import Draft, Snapshot, Store
@@ -19,7 +19,15 @@ from sharetrail.sources.store import Draft, Snapshot, Store
 # The files of the first load have no delivery id. Inside the store they carry this one, which ranks below all others.
 FIRST_LOAD = -(2**63)
 VERSION = ["file_path", "delivery_id"]
-
+# A list of versions up to this size, some 800,000 of them, is sent to the tasks. A longer one is joined by a shuffle.
+MAX_BROADCAST_BYTES = 64 * 2**20
+# New records are gathered by month only if their files would otherwise hold fewer than this on average.
+MIN_RECORDS_PER_FILE = 5_000
+
+# What a version takes up in a join's hash table, apart from its path.
+_VERSION_BYTES = 48
+# A scan gives a task only so many files. Short ones thus bound the records that it sorts by month, however they shrink.
+_STAGING_OPTIONS = DENSE_PARQUET | {"maxRecordsPerFile": 100_000}
 _LEDGER_SCHEMA = "file_path string, delivery_id bigint, status string"
 _RECORDS_SCHEMA = (
     "file_path string, delivery_id bigint, acct_id string, product_name string, date date, unit_sales bigint, "
@@ -79,13 +87,13 @@ class SalesHistory:
                 if not ignored.isEmpty():
                     draft.append("ledger", ignored, compact=_evenly)
                 return stored_sales(draft).limit(0)
-            fresh, entries = fresh.join(wanted, VERSION, "left_semi"), [ignored]
-        with staging_area(draft.spark) as stage:
+            fresh, entries = fresh.join(_broadcast_if_few(wanted), VERSION, "left_semi"), [ignored]
+        with staging_area(draft.spark, _STAGING_OPTIONS) as stage:
             return self.append_parsed(draft, parse(fresh, self.dictionary, stage), *entries)
 
     def append_parsed(self, draft: Draft, parsed: DataFrame, *entries: DataFrame) -> DataFrame:
         """Store parsed deliveries that the ledger lacks, and further ledger ``entries``. Returns the appended sales."""
-        records = draft.append("records", _by_month(parsed), partition_by=["sales_month"])
+        records = draft.append("records", _to_append(parsed), partition_by=["sales_month"], options=DENSE_PARQUET)
         entries = *entries, one_row_per_file(records).select(*VERSION, "status")
         run_together(
             draft.spark,
@@ -189,12 +197,29 @@ def _current_records(snapshot: Snapshot) -> DataFrame:
 
 
 def _without_superseded(records: DataFrame, snapshot: Snapshot) -> DataFrame:
-    return records.join(superseded_versions(snapshot), VERSION, "left_anti")
+    return records.join(_broadcast_if_few(superseded_versions(snapshot)), VERSION, "left_anti")
+
+
+def _broadcast_if_few(versions: DataFrame) -> DataFrame:
+    """Measure the versions now. Left to itself, Spark shuffles the other side of a join while it finds their size."""
+    (size,) = versions.agg(F.sum(F.coalesce(F.octet_length("file_path"), F.lit(0)) + _VERSION_BYTES)).first()
+    return F.broadcast(versions) if (size or 0) <= MAX_BROADCAST_BYTES else versions
+
+
+def _with_month(records: DataFrame) -> DataFrame:
+    return records.withColumn("sales_month", F.when(F.col("product_name").isNotNull(), month_start("date")))
 
 
 def _by_month(records: DataFrame) -> DataFrame:
-    sales_month = F.when(F.col("product_name").isNotNull(), month_start("date"))
-    return records.withColumn("sales_month", sales_month).hint("rebalance", "sales_month")
+    return _with_month(records).hint("rebalance", "sales_month")
+
+
+def _to_append(parsed: DataFrame) -> DataFrame:
+    """Add the month. Every task writes a file for each month that it holds, which needs no shuffle if these fill up."""
+    records = _with_month(parsed)
+    files = records.select("sales_month").groupBy(F.spark_partition_id(), "sales_month").count()
+    (per_file,) = files.agg(F.avg("count")).first()
+    return records if (per_file or 0) >= MIN_RECORDS_PER_FILE else _by_month(parsed)
 
 
 def _as_typed(records: DataFrame) -> DataFrame:

@@ -112,11 +112,14 @@ CRM_ACTIVITY = AccountTable("crm_activity", ACTIVITY_TYPES, activity_layout)
 ACCOUNT_FEATURES = AccountTable("account_features", SHARE_TYPES | ACTIVITY_TYPES, feature_layout)
 
 
-def account_sums(sales: DataFrame, events: DataFrame, focus_product: str) -> DataFrame:
-    """The monthly ``unit_sales`` and ``sum_events`` that the feature table is made from, stacked."""
+def account_sums(sales: DataFrame, events: DataFrame, focus_product: str, *, by_year: bool = False) -> DataFrame:
+    """The monthly ``unit_sales`` and ``sum_events`` that the feature table is made from, stacked.
+
+    ``by_year`` changes only how they are shuffled; see :mod:`sharetrail.operators.monthly`.
+    """
     require_columns(sales, SALE_COLUMNS, "sales")
     require_columns(events, EVENT_COLUMNS, "events")
-    return stack([focus_and_rest(sales, focus_product), monthly_events(events)])
+    return stack([focus_and_rest(sales, focus_product, by_year=by_year), monthly_events(events, by_year=by_year)])
 
 
 def market_share(sales: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -3,6 +3,9 @@
 Spark adds up within each task before it shuffles, so an account with a third of all rows still sends only one row per
 task and month. From here on no account has more rows than the calendar has months. ``month`` is always a
 :func:`~sharetrail.functions.dates.month_index`.
+
+With ``by_year`` the sums are the same, but a key's months cross the shuffle side by side, in one row for each year.
+That is less to send where a task sees many months of the same accounts, as in the files of a depot or a team.
 """
 
 from collections.abc import Sequence
@@ -18,8 +21,10 @@ from sharetrail.operators.validation import require_columns
 MONTH_TOTAL_COLUMNS = ("date", "all_product_unit_sales")
 
 
-def monthly_units(sales: DataFrame, *keys: Column | str) -> DataFrame:
+def monthly_units(sales: DataFrame, *keys: Column | str, by_year: bool = False) -> DataFrame:
     """``unit_sales`` per key and month that has a sale."""
+    if by_year:
+        return _summed_by_year(sales, keys, zero_if_null("unit_sales"), "unit_sales")
     return sales.groupBy(*keys, month_index("date").alias("month")).agg(sum_or_zero("unit_sales").alias("unit_sales"))
 
 
@@ -30,8 +35,12 @@ def monthly_sales(sales: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def monthly_events(events: DataFrame, *more_keys: Column | str, name: str = "sum_events") -> DataFrame:
+def monthly_events(
+    events: DataFrame, *more_keys: Column | str, name: str = "sum_events", by_year: bool = False
+) -> DataFrame:
     """The number of events, whatever their type, per account and month that has one."""
+    if by_year:
+        return _summed_by_year(events, ["acct_id", *more_keys], F.lit(1), name)
     return events.groupBy("acct_id", *more_keys, month_index("date").alias("month")).agg(F.count("*").alias(name))
 
 
@@ -50,12 +59,12 @@ def focus_account(focus_product: str) -> Column:
     return F.when(F.col("product_name") == focus_product, F.col("acct_id")).alias("acct_id")
 
 
-def focus_and_rest(sales: DataFrame, focus_product: str, *more_keys: Column | str) -> DataFrame:
+def focus_and_rest(sales: DataFrame, focus_product: str, *more_keys: Column | str, by_year: bool = False) -> DataFrame:
     """Each account's monthly units of the focus product, with the rest of the market under a null account.
 
     Both the accounts' series and the size of the whole market follow from this, so the sales are scanned only once.
     """
-    return monthly_units(sales, focus_account(focus_product), *more_keys)
+    return monthly_units(sales, focus_account(focus_product), *more_keys, by_year=by_year)
 
 
 def of_known_accounts(sums: DataFrame) -> DataFrame:
@@ -88,3 +97,12 @@ def pivot_products(sales: DataFrame, products: Sequence[str]) -> DataFrame:
         *(cell.alias(f"unit_sales_{product.lower()}") for product, cell in cells.items()),
         add_up(cells.values()).alias("complete_total"),
     )
+
+
+def _summed_by_year(rows: DataFrame, keys: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    keyed = rows.select(*keys, month_index("date").alias("month"), value.alias(name))
+    names, place = keyed.columns[:-2], F.pmod("month", F.lit(12))
+    cells = (F.sum(F.when(place == number, F.col(name))) for number in range(12))
+    years = keyed.groupBy(*names, (F.col("month") - place).alias("_january")).agg(F.array(*cells).alias("_cells"))
+    months = years.select("*", F.posexplode("_cells").alias("_place", name)).where(F.isnotnull(name))
+    return months.select(*names, (F.col("_january") + F.col("_place")).alias("month"), name)

@@ -265,7 +265,8 @@ def _field_counts(spark: SparkSession, **sources: Loaded) -> DataFrame:
 
 
 def _stages(sales: DataFrame, events: DataFrame, settings: FeatureSettings) -> dict[str, DataFrame]:
-    packed = checkpointed(features.histories(features.account_sums(sales, events, settings.focus_product)))
+    sums = features.account_sums(sales, events, settings.focus_product, by_year=True)
+    packed = checkpointed(features.histories(sums, market_sums=monthly.monthly_units(sales)))
     tables = features.MARKET_SHARE, features.CRM_ACTIVITY, features.ACCOUNT_FEATURES
     built = {table.name: table.build(packed, settings) for table in tables}
     return {"sales": sales, "month_totals": monthly.month_totals(sales), **built}

@@ -10,7 +10,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from sharetrail.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Options for tables that consist largely of ids, which Spark's default codec hardly shrinks.
+DENSE_PARQUET = {"compression": "zstd"}
 
 _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -117,14 +119,14 @@ def staged(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging_area(spark: SparkSession, options: Mapping | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A form of :func:`staged` whose results last only for the block, so that those of a stream do not pile up."""
     with Folder(spark, checkpoint_root(spark)).temporary(f"sharetrail-stage-{uuid.uuid4().hex}") as folder:
-        yield lambda frame: _written(frame, f"{folder.path}/{uuid.uuid4().hex}")
+        yield lambda frame: _written(frame, f"{folder.path}/{uuid.uuid4().hex}", options)
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _written(frame: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
+    frame.write.options(**options or {}).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -87,10 +87,10 @@ def unpack_files(files: DataFrame, path: str) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to parse if the table is too small for its scan to do so. Larger tables stay put."""
+    """Give every core some files to parse if the table's scan would leave most cores idle. Other tables stay put."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return files.repartition(cores) if size < cores * ROW_GROUP_BYTES else files
+    return files if size >= cores * ROW_GROUP_BYTES or _keeps_busy(files, cores / 2) else files.repartition(cores)
 
 
 def dealt_by_size(parts: DataFrame, *keys: str) -> DataFrame:
@@ -128,6 +128,15 @@ def locate(address: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
     return system, posixpath.dirname(path) if found.is_file else path, found
 
 
+def _keeps_busy(files: DataFrame, cores: float) -> bool:
+    """Whether no task of the scan gets more than its share of the files among so many cores. No content is read."""
+    tasks = files.select(F.spark_partition_id().alias("task"))
+    if tasks.rdd.getNumPartitions() < cores:
+        return False
+    total, most = tasks.groupBy("task").count().agg(F.sum("count"), F.max("count")).first()
+    return not total or total >= most * cores
+
+
 def _list(batches: Batches, address: str) -> Columns:
     system, root, found = locate(address)
     for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):

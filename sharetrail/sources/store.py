@@ -126,10 +126,11 @@ class Draft(Snapshot):
         *,
         partition_by: Sequence[str] = (),
         compact: Callable[[DataFrame], DataFrame] | None = None,
+        options: Mapping | None = None,
     ) -> DataFrame:
         """Add rows to a table. With ``compact``, which has to work on any of its parts, also :meth:`condense` it."""
         table = self._tables.get(name) or _Table(_schema_of(rows), (), partition_by=partition_by)
-        written = self._add_part(name, table, rows)
+        written = self._add_part(name, table, rows, options)
         if compact:
             self.condense(name, compact)
         return written
